@@ -1,0 +1,47 @@
+"""Streaming alert-level transitions with per-city state.
+
+The enriched stream is grouped by city and handed to
+``applyInPandasWithState``. The state of a city is the offset and level of its
+last record seen; records at or below that offset were seen before (a copy
+landed again) and are skipped, so the output does not depend on how the input
+is cut into micro-batches, and the state survives restarts through the
+checkpoint. Only five narrow columns reach Python.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+OUTPUT_SCHEMA = ("partition INT, seq BIGINT, city STRING, timestamp TIMESTAMP, "
+                 "previous_level STRING, alert_level STRING")
+STATE_SCHEMA = "last_seq BIGINT, last_level STRING"
+_COLUMNS = ["partition", "seq", "city", "timestamp", "previous_level", "alert_level"]
+
+
+def _transitions(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    last_seq, last_level = (state.get if state.exists else (None, None))
+    frame = pd.concat(list(batches), ignore_index=True)
+    frame = frame.drop_duplicates(subset=["partition", "seq"]).sort_values(["seq", "partition"])
+    if last_seq is not None:
+        frame = frame[frame["seq"] > last_seq]
+    if frame.empty:
+        return
+    previous = frame["alert_level"].shift(1)
+    previous.iloc[0] = last_level
+    changed = previous.isna() & (frame["alert_level"] != "normal") | \
+        previous.notna() & (previous != frame["alert_level"])
+    out = frame.assign(previous_level=previous)[changed][_COLUMNS]
+    state.update((int(frame["seq"].iloc[-1]), str(frame["alert_level"].iloc[-1])))
+    if not out.empty:
+        yield out
+
+
+def alert_transitions_stream(enriched_stream: DataFrame) -> DataFrame:
+    """Level changes per city in arrival order, as a streaming DataFrame (append)."""
+    narrow = enriched_stream.select("partition", "seq", "city", "timestamp", "alert_level")
+    return narrow.groupBy("city").applyInPandasWithState(
+        _transitions, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
