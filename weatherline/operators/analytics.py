@@ -14,6 +14,7 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from weatherline.functions.conditions import level_of_rank, level_rank, weather_description
@@ -118,7 +119,7 @@ def duplicate_messages(messages: DataFrame) -> DataFrame:
         F.col("_first.offset").alias("first_offset"))
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def fold_name(names: pd.Series) -> pd.Series:
     """Trim white space and apply Unicode case folding (``ß`` -> ``ss``)."""
     return names.str.strip().str.casefold()
