@@ -276,6 +276,11 @@ def read_rejects(spark: SparkSession, store: TableStore, batch_id: int | None) -
     return _read_log(spark, store, "rejects", REJECT_SCHEMA, batch_id, False)
 
 
+def read_landed(spark: SparkSession, store: TableStore, batch_id: int | None) -> DataFrame:
+    """Raw topic records stored by the ``landed`` output, each once."""
+    return _read_log(spark, store, "landed", MESSAGE_SCHEMA, batch_id, False)
+
+
 def read_enriched(spark: SparkSession, store: TableStore, batch_id: int | None) -> DataFrame:
     return _read_log(spark, store, "enriched", ENRICHED_SCHEMA, batch_id, False)
 

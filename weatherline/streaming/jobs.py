@@ -17,7 +17,7 @@ from weatherline.operators.decode import parse_records
 from weatherline.operators.enrich import enrich
 from weatherline.plans import store as tables
 from weatherline.plans.reports import AS_OF
-from weatherline.schemas import DECODED_COLUMNS, MESSAGE_SCHEMA
+from weatherline.schemas import DECODED_COLUMNS
 from weatherline.session import scratch_path
 from weatherline.streaming.consumer import message_stream, run_until_caught_up, start_consumer
 from weatherline.streaming.transitions import alert_transitions_stream
@@ -65,11 +65,7 @@ def stream_resume(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
 def message_source(spark: SparkSession, folder: str, starting_offsets: str = "earliest") -> DataFrame:
     """The topic read as a stream: each record once, columns unchanged."""
     store = consume(spark, folder, "source", outputs=("landed",), starting_offsets=starting_offsets)
-    batch = tables.published_batch(spark, store)
-    if batch is None:
-        return spark.createDataFrame([], MESSAGE_SCHEMA)
-    landed = spark.read.schema(MESSAGE_SCHEMA).parquet(store.path("landed"))
-    return landed.select(*MESSAGE_SCHEMA.fieldNames())
+    return tables.read_landed(spark, store, tables.published_batch(spark, store))
 
 
 def _enriched_stream(spark: SparkSession, folder: str) -> DataFrame:
