@@ -13,9 +13,21 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One landed table of ``folder`` (a Parquet file or folder named ``name.parquet``)."""
-    return spark.read.parquet(table_path(folder, name))
+def read_table(spark: SparkSession, folder: str, name: str, spread: bool = True) -> DataFrame:
+    """One landed table of ``folder`` (a Parquet file or folder named ``name.parquet``).
+
+    A landing made of few large row groups scans as fewer tasks than the
+    cluster has cores, which would leave the per-row work (JSON parsing) on
+    a handful of cores. With ``spread``, such a scan is redistributed
+    round-robin to the default parallelism; a landing with enough splits is
+    left as it is, so large inputs pay no extra shuffle.
+    """
+    df = spark.read.parquet(table_path(folder, name))
+    if spread:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
+    return df
 
 
 def read_messages(spark: SparkSession, folder: str) -> DataFrame:
@@ -23,7 +35,7 @@ def read_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_stations(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "stations")
+    return read_table(spark, folder, "stations", spread=False)
 
 
 def read_responses(spark: SparkSession, folder: str) -> DataFrame:
