@@ -316,3 +316,246 @@ def fetch_failures(spark: SparkSession, folder: str) -> DataFrame:
 
 def station_poll_success(spark: SparkSession, folder: str) -> DataFrame:
     return responses.station_poll_success(read_responses(spark, folder))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, over the landed tables registered as views under
+# their names). Each statement states what its report returns; the tests run
+# it next to the Spark report on the same tables.
+# ---------------------------------------------------------------------------
+
+# Each distinct topic record, parsed: reason (NULL when accepted) and fields.
+PARSED_RECORDS_SQL = r"""
+parsed_records AS (
+  WITH rec AS (
+    SELECT topic, "partition", "offset", any_value(key) AS key, any_value(value) AS value
+    FROM messages GROUP BY topic, "partition", "offset"),
+  txt AS (
+    SELECT *, CASE WHEN starts_with(try(decode(value)), chr(65279)) THEN substr(try(decode(value)), 2)
+                   ELSE try(decode(value)) END AS s
+    FROM rec),
+  shaped AS (
+    SELECT *, CASE WHEN s IS NOT NULL AND json_valid(s) THEN json_type(s) END AS kind FROM txt),
+  fields AS (
+    SELECT *,
+      CASE WHEN kind = 'OBJECT' AND json_type(s, '$.city') = 'VARCHAR'
+           THEN json_extract_string(s, '$.city') END AS city_t,
+      CASE WHEN kind = 'OBJECT' AND json_type(s, '$.timestamp') = 'VARCHAR'
+                AND regexp_full_match(json_extract_string(s, '$.timestamp'),
+                  '[0-9]{4}-[0-9]{2}-[0-9]{2}T([01][0-9]|2[0-3]):[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?(Z|[+-][0-9]{2}:[0-9]{2})')
+           THEN timezone('UTC', try_cast(json_extract_string(s, '$.timestamp') AS TIMESTAMPTZ)) END AS ts_t
+    FROM shaped)
+  SELECT topic, "partition", "offset", key, value,
+    CASE WHEN value IS NULL OR octet_length(value) = 0 THEN 'no_value'
+         WHEN kind IS DISTINCT FROM 'OBJECT' THEN 'not_object'
+         WHEN city_t IS NULL OR city_t = '' THEN 'no_city'
+         WHEN ts_t IS NULL THEN 'bad_timestamp' END AS reason,
+    city_t AS city,
+    CASE WHEN kind = 'OBJECT' AND json_type(s, '$.country') = 'VARCHAR'
+         THEN json_extract_string(s, '$.country') END AS country,
+    CAST(ts_t AS TIMESTAMP) AS "timestamp",
+    s
+  FROM fields)
+"""
+
+_NUM = ("CASE WHEN json_type(s, '$.{f}') IN ('DOUBLE', 'BIGINT', 'UBIGINT', 'HUGEINT') "
+        "AND NOT isnan(CAST(json_extract(s, '$.{f}') AS DOUBLE)) "
+        "AND NOT isinf(CAST(json_extract(s, '$.{f}') AS DOUBLE)) "
+        "THEN CAST(json_extract(s, '$.{f}') AS DOUBLE) END AS {f}")
+
+# Accepted observations: partition, seq and the 13 fields.
+DECODED_RECORDS_SQL = PARSED_RECORDS_SQL + r""",
+decoded AS (
+  SELECT "partition", "offset" AS seq, city, country,
+    """ + ",\n    ".join(_NUM.format(f=f) for f in ["latitude", "longitude"]) + r""",
+    "timestamp",
+    """ + ",\n    ".join(_NUM.format(f=f) for f in [
+        "temperature_c", "humidity_pct", "apparent_temperature_c", "precipitation_mm",
+        "wind_speed_kmh", "wind_gusts_kmh"]) + r""",
+    CASE WHEN json_type(s, '$.weather_code') IN ('BIGINT', 'UBIGINT')
+              AND CAST(json_extract(s, '$.weather_code') AS HUGEINT) BETWEEN -2147483648 AND 2147483647
+         THEN CAST(json_extract(s, '$.weather_code') AS INTEGER) END AS weather_code,
+    """ + _NUM.format(f="pressure_hpa") + r"""
+  FROM parsed_records WHERE reason IS NULL)
+"""
+
+# Enriched observations: the decoded fields plus the seven derived ones.
+ENRICHED_RECORDS_SQL = DECODED_RECORDS_SQL + r""",
+with_level AS (
+  SELECT *,
+    CAST(printf('%.1f', temperature_c * 9 / 5 + 32) AS DOUBLE) AS temperature_f,
+    CAST(printf('%.1f', apparent_temperature_c * 9 / 5 + 32) AS DOUBLE) AS apparent_temperature_f,
+    CAST(printf('%.1f', wind_speed_kmh * CAST(0.621371 AS DOUBLE)) AS DOUBLE) AS wind_speed_mph,
+    CAST(printf('%.1f', wind_gusts_kmh * CAST(0.621371 AS DOUBLE)) AS DOUBLE) AS wind_gusts_mph,
+    coalesce(CASE weather_code
+      WHEN 0 THEN 'Clear sky' WHEN 1 THEN 'Mostly clear' WHEN 2 THEN 'Partly cloudy'
+      WHEN 3 THEN 'Overcast' WHEN 45 THEN 'Fog' WHEN 48 THEN 'Depositing rime fog'
+      WHEN 51 THEN 'Light drizzle' WHEN 53 THEN 'Moderate drizzle' WHEN 55 THEN 'Dense drizzle'
+      WHEN 56 THEN 'Freezing drizzle' WHEN 57 THEN 'Dense freezing drizzle'
+      WHEN 61 THEN 'Slight rain' WHEN 63 THEN 'Moderate rain' WHEN 65 THEN 'Heavy rain'
+      WHEN 66 THEN 'Freezing rain' WHEN 67 THEN 'Heavy freezing rain'
+      WHEN 71 THEN 'Slight snowfall' WHEN 73 THEN 'Moderate snowfall' WHEN 75 THEN 'Heavy snowfall'
+      WHEN 77 THEN 'Snow grains' WHEN 80 THEN 'Rain showers' WHEN 81 THEN 'Moderate rain showers'
+      WHEN 82 THEN 'Violent rain showers' WHEN 85 THEN 'Snow showers' WHEN 86 THEN 'Heavy snow showers'
+      WHEN 95 THEN 'Thunderstorm' WHEN 96 THEN 'Thunderstorm with hail' WHEN 99 THEN 'Severe thunderstorm'
+      END, 'Unknown') AS weather_description,
+    CASE
+      WHEN temperature_c > 45 OR temperature_c < -30 OR wind_speed_kmh > 100 OR weather_code IN (96, 99)
+        THEN 'severe'
+      WHEN temperature_c > 40 OR temperature_c < -20 OR wind_speed_kmh > 70 OR precipitation_mm > 10
+           OR weather_code = 95 THEN 'warning'
+      WHEN temperature_c > 35 OR temperature_c < -10 OR wind_speed_kmh > 50 OR precipitation_mm > 5
+        THEN 'advisory'
+      ELSE 'normal' END AS alert_level
+  FROM decoded),
+enriched AS (
+  SELECT *,
+    concat_ws(' | ',
+      coalesce(city, 'Unknown') || ': ' || upper(alert_level) || ' - ' || weather_description,
+      CASE WHEN temperature_c > 35 THEN 'Extreme heat (' || printf('%.1f', temperature_c) || '°C)' END,
+      CASE WHEN temperature_c < -10 THEN 'Extreme cold (' || printf('%.1f', temperature_c) || '°C)' END,
+      CASE WHEN wind_speed_kmh > 50 THEN 'High winds (' || printf('%.1f', wind_speed_kmh) || ' km/h)' END,
+      CASE WHEN precipitation_mm > 5 THEN 'Heavy precipitation (' || printf('%.1f', precipitation_mm) || ' mm)' END
+    ) AS alert_message
+  FROM with_level)
+"""
+
+_STORED = ("city, country, latitude, longitude, \"timestamp\", temperature_c, temperature_f, humidity_pct, "
+           "apparent_temperature_c, apparent_temperature_f, precipitation_mm, wind_speed_kmh, wind_speed_mph, "
+           "wind_gusts_kmh, wind_gusts_mph, weather_code, weather_description, pressure_hpa, alert_level")
+_ENRICHED = ("\"partition\", seq, city, country, latitude, longitude, \"timestamp\", temperature_c, humidity_pct, "
+             "apparent_temperature_c, precipitation_mm, wind_speed_kmh, wind_gusts_kmh, weather_code, pressure_hpa, "
+             "temperature_f, apparent_temperature_f, wind_speed_mph, wind_gusts_mph, weather_description, "
+             "alert_level, alert_message")
+
+# Snapshot: per city, the enriched record with the greatest offset.
+SNAPSHOT_SQL = ENRICHED_RECORDS_SQL + r""",
+snapshot AS (
+  SELECT * FROM enriched QUALIFY row_number() OVER (PARTITION BY city ORDER BY seq DESC, "partition" DESC) = 1)
+"""
+
+# Retained history and alerts at 2026-03-08 18:00 UTC (24 hours, no upper bound).
+RETAINED_SQL = ENRICHED_RECORDS_SQL + r""",
+history AS (
+  SELECT ("partition"::BIGINT << 40) + seq AS id, * FROM enriched
+  WHERE "timestamp" >= TIMESTAMP '2026-03-07 18:00:00'),
+alerts AS (SELECT * FROM history WHERE alert_level <> 'normal')
+"""
+
+MESSAGE_DECODE_SQL = "WITH " + DECODED_RECORDS_SQL + "SELECT * FROM decoded"
+MESSAGE_REJECTS_SQL = "WITH " + PARSED_RECORDS_SQL + r"""
+SELECT topic, "partition", "offset", try(decode(key)) AS key_text, try(decode(value)) AS value_text, reason
+FROM parsed_records WHERE reason IS NOT NULL"""
+ENRICH_SQL = "WITH " + ENRICHED_RECORDS_SQL + f"SELECT {_ENRICHED} FROM enriched"
+ROUND_TENTHS_SQL = "WITH " + DECODED_RECORDS_SQL + r"""
+SELECT "partition", seq, temperature_c, CAST(printf('%.1f', temperature_c) AS DOUBLE) AS temperature_r FROM decoded"""
+CELSIUS_TO_FAHRENHEIT_SQL = "WITH " + ENRICHED_RECORDS_SQL + \
+    'SELECT "partition", seq, temperature_c, temperature_f FROM enriched'
+KMH_TO_MPH_SQL = "WITH " + ENRICHED_RECORDS_SQL + \
+    'SELECT "partition", seq, wind_speed_kmh, wind_speed_mph FROM enriched'
+WEATHER_DESCRIPTION_SQL = "WITH " + ENRICHED_RECORDS_SQL + \
+    'SELECT "partition", seq, weather_code, weather_description FROM enriched'
+ALERT_LEVEL_SQL = "WITH " + ENRICHED_RECORDS_SQL + \
+    'SELECT "partition", seq, temperature_c, wind_speed_kmh, precipitation_mm, weather_code, alert_level FROM enriched'
+ALERT_MESSAGE_SQL = "WITH " + ENRICHED_RECORDS_SQL + 'SELECT "partition", seq, alert_message FROM enriched'
+ISO_TIMESTAMP_SQL = "WITH " + DECODED_RECORDS_SQL + r"""
+SELECT "partition", seq, "timestamp", strftime("timestamp", '%Y-%m-%dT%H:%M:%S.%f') || '+00:00' AS timestamp_text
+FROM decoded"""
+ALERT_COLOR_SQL = "WITH " + ENRICHED_RECORDS_SQL + r"""
+SELECT DISTINCT alert_level, CASE alert_level WHEN 'severe' THEN 'red' WHEN 'warning' THEN 'orange'
+  WHEN 'advisory' THEN 'blue' ELSE 'gray' END AS color FROM enriched"""
+ALERT_EVENTS_SQL = "WITH " + ENRICHED_RECORDS_SQL + r"""
+SELECT "partition", seq, city, "timestamp", alert_level, alert_message FROM enriched WHERE alert_level <> 'normal'"""
+ROW_IDS_SQL = "WITH " + DECODED_RECORDS_SQL + \
+    'SELECT "partition", seq, city, ("partition"::BIGINT << 40) + seq AS id FROM decoded'
+LATEST_PER_CITY_SQL = "WITH " + SNAPSHOT_SQL + f'SELECT "partition", seq, {_STORED} FROM snapshot'
+LATEST_PER_CITY_EVENT_TIME_SQL = "WITH " + ENRICHED_RECORDS_SQL + f"""
+SELECT "partition", seq, {_STORED} FROM enriched
+QUALIFY row_number() OVER (PARTITION BY city ORDER BY "timestamp" DESC, seq DESC, "partition" DESC) = 1"""
+STALE_OVERWRITES_SQL = "WITH " + DECODED_RECORDS_SQL + r"""
+SELECT city, arg_max(seq, seq) AS seq, arg_max("timestamp", seq) AS last_timestamp,
+       max("timestamp") AS newest_timestamp,
+       (epoch_us(max("timestamp")) - epoch_us(arg_max("timestamp", seq))) / 1e6 AS lag_seconds
+FROM decoded GROUP BY city HAVING arg_max("timestamp", seq) < max("timestamp")"""
+CURRENT_WEATHER_SQL = "WITH " + SNAPSHOT_SQL + f"SELECT {_STORED} FROM snapshot ORDER BY city"
+CITY_LIST_SQL = "WITH " + SNAPSHOT_SQL + "SELECT city FROM snapshot ORDER BY city"
+CITY_FILTER_SQL = "WITH " + SNAPSHOT_SQL + f"""
+SELECT {_STORED} FROM snapshot WHERE city IN ('Kelmere Point', 'kelmere point', 'Nowhere') ORDER BY city"""
+MAP_POINTS_SQL = "WITH " + SNAPSHOT_SQL + "SELECT latitude, longitude FROM snapshot"
+COMPARISON_UNPIVOT_SQL = "WITH " + SNAPSHOT_SQL + r"""
+SELECT city, 'temperature_c' AS "Metric", temperature_c AS "Value" FROM snapshot
+UNION ALL SELECT city, 'humidity_pct', humidity_pct FROM snapshot"""
+_EXACT_MEAN = ("CAST(sign(sum(CAST({c} AS DECIMAL(18,8)))) * "
+               "((20 * abs(CAST(sum(CAST({c} AS DECIMAL(18,8))) * 100000000 AS HUGEINT)) "
+               "+ count({c}) * 100000000) // (2 * count({c}) * 100000000)) AS DOUBLE) / 10")
+SNAPSHOT_STATS_SQL = "WITH " + SNAPSHOT_SQL + f"""
+SELECT count(*)::BIGINT AS city_count,
+  {_EXACT_MEAN.format(c='temperature_c')} AS avg_temp_c,
+  {_EXACT_MEAN.format(c='temperature_f')} AS avg_temp_f,
+  round(CAST(CAST(max(wind_speed_kmh) AS VARCHAR) AS DECIMAL(18,8)), 1)::DOUBLE AS max_wind_kmh,
+  round(CAST(CAST(max(wind_speed_mph) AS VARCHAR) AS DECIMAL(18,8)), 1)::DOUBLE AS max_wind_mph,
+  count_if(alert_level <> 'normal')::BIGINT AS active_alerts
+FROM snapshot"""
+HISTORY_WINDOW_SQL = "WITH " + RETAINED_SQL + f"""
+SELECT id, "partition", seq, {_STORED} FROM history WHERE "timestamp" >= TIMESTAMP '2026-03-08 12:00:00'
+ORDER BY "timestamp", city, seq"""
+HISTORY_WINDOW_DAY_SQL = "WITH " + RETAINED_SQL + f"""
+SELECT id, "partition", seq, {_STORED} FROM history WHERE "timestamp" >= TIMESTAMP '2026-03-08 00:00:00'
+ORDER BY "timestamp", city, seq"""
+ACTIVE_ALERTS_SQL = "WITH " + RETAINED_SQL + r"""
+SELECT id, "partition", seq, city, "timestamp", alert_level, alert_message FROM alerts
+WHERE "timestamp" >= TIMESTAMP '2026-03-08 12:00:00' ORDER BY "timestamp" DESC, city, seq"""
+ACTIVE_ALERTS_DAY_SQL = "WITH " + RETAINED_SQL + r"""
+SELECT id, "partition", seq, city, "timestamp", alert_level, alert_message FROM alerts
+WHERE "timestamp" >= TIMESTAMP '2026-03-08 00:00:00' ORDER BY "timestamp" DESC, city, seq"""
+TEMPERATURE_SERIES_SQL = "WITH " + RETAINED_SQL + r"""
+SELECT city, "timestamp", temperature_c FROM history WHERE "timestamp" >= TIMESTAMP '2026-03-08 12:00:00'
+ORDER BY "timestamp", city, seq"""
+WIND_SERIES_SQL = "WITH " + RETAINED_SQL + r"""
+SELECT city, "timestamp", wind_speed_kmh FROM history WHERE "timestamp" >= TIMESTAMP '2026-03-08 12:00:00'
+ORDER BY "timestamp", city, seq"""
+ALERT_FEED_SQL = "WITH " + RETAINED_SQL + r"""
+SELECT "partition", seq,
+  upper(alert_level) || ' | ' || city || ' - ' || strftime("timestamp", '%Y-%m-%dT%H:%M:%S.%f') || '+00:00'
+    AS headline,
+  alert_message AS message,
+  CASE alert_level WHEN 'severe' THEN 'red' WHEN 'warning' THEN 'orange' WHEN 'advisory' THEN 'blue'
+    ELSE 'gray' END AS color
+FROM alerts WHERE "timestamp" >= TIMESTAMP '2026-03-08 12:00:00' ORDER BY "timestamp" DESC, city, seq"""
+HISTORY_COUNT_SQL = "WITH " + RETAINED_SQL + "SELECT count(*)::BIGINT AS data_points FROM history"
+WEATHER_CODE_COUNTS_SQL = "WITH " + ENRICHED_RECORDS_SQL + r"""
+SELECT weather_code, any_value(weather_description) AS weather_description, count(*)::BIGINT AS n_records
+FROM enriched GROUP BY weather_code"""
+CITY_ALERT_COUNTS_SQL = "WITH " + ENRICHED_RECORDS_SQL + r"""
+SELECT city, alert_level, count(*)::BIGINT AS n_alerts, min("timestamp") AS first_timestamp,
+       max("timestamp") AS last_timestamp
+FROM enriched WHERE alert_level <> 'normal' GROUP BY city, alert_level"""
+TOP_MESSAGE_CITIES_SQL = "WITH " + DECODED_RECORDS_SQL + r""",
+counts AS (SELECT city, count(*)::BIGINT AS n_records FROM decoded GROUP BY city)
+SELECT CAST(row_number() OVER (ORDER BY n_records DESC, city) AS INTEGER) AS rank, city, n_records
+FROM counts ORDER BY n_records DESC, city LIMIT 10"""
+STATION_STALENESS_SQL = "WITH " + DECODED_RECORDS_SQL + r""",
+newest AS (SELECT city, max("timestamp") AS last_timestamp FROM decoded GROUP BY city)
+SELECT s.station_id, s.city, n.last_timestamp,
+       (n.last_timestamp IS NULL OR n.last_timestamp < TIMESTAMP '2026-03-08 15:00:00') AS is_stale
+FROM stations s LEFT JOIN newest n ON s.city = n.city"""
+DUPLICATE_MESSAGES_SQL = r"""
+WITH rec AS (
+  SELECT topic, "partition", "offset", any_value(key) AS key, any_value(value) AS value
+  FROM messages WHERE value IS NOT NULL GROUP BY topic, "partition", "offset")
+SELECT try(decode(key)) AS key_text, octet_length(value)::BIGINT AS value_bytes,
+       count(*)::BIGINT AS n_copies,
+       min({'p': "partition", 'o': "offset"}).p AS first_partition,
+       min({'p': "partition", 'o': "offset"}).o AS first_offset
+FROM rec GROUP BY key, value HAVING count(*) >= 2"""
+READING_ANOMALIES_SQL = "WITH " + DECODED_RECORDS_SQL + r""",
+vals AS (SELECT "partition", seq, city, "timestamp", temperature_c FROM decoded WHERE temperature_c IS NOT NULL),
+med AS (SELECT city, quantile_cont(temperature_c, 0.5) AS city_median FROM vals GROUP BY city),
+dev AS (SELECT v.*, m.city_median FROM vals v JOIN med m USING (city)),
+mad AS (SELECT city, quantile_cont(abs(temperature_c - city_median), 0.5) AS city_mad FROM dev GROUP BY city)
+SELECT d."partition", d.seq, d.city, d."timestamp", d.temperature_c, d.city_median, m.city_mad
+FROM dev d JOIN mad m USING (city)
+WHERE m.city_mad > 0 AND abs(d.temperature_c - d.city_median) > 6 * m.city_mad"""
+STATION_CATALOG_SQL = r"""
+SELECT row_number() OVER (ORDER BY station_id)::BIGINT AS position, station_id, city, country, latitude, longitude
+FROM stations"""
