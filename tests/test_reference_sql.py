@@ -9,7 +9,8 @@ import os
 import duckdb
 import pytest
 
-from weatherline.plans import reports
+from weatherline.plans import jobs, reports
+from weatherline.streaming import jobs as stream_jobs
 
 PAIRS = {
     "message_decode": (reports.message_decode, reports.MESSAGE_DECODE_SQL),
@@ -49,10 +50,33 @@ PAIRS = {
     "duplicate_messages": (reports.duplicate_messages, reports.DUPLICATE_MESSAGES_SQL),
     "reading_anomalies": (reports.reading_anomalies, reports.READING_ANOMALIES_SQL),
     "station_catalog": (reports.station_catalog, reports.STATION_CATALOG_SQL),
+    "history_append": (jobs.history_append, reports.ALL_HISTORY_SQL),
+    "alerts_append": (jobs.alerts_append, reports.ALL_ALERTS_SQL),
+    "retention_purge": (jobs.retention_purge, reports.RETAINED_HISTORY_SQL),
+    "batch_backfill": (jobs.batch_backfill, reports.RETAINED_HISTORY_SQL),
+    "stream_resume": (stream_jobs.stream_resume, reports.RETAINED_HISTORY_SQL),
+    "stream_to_tables": (stream_jobs.stream_to_tables, reports.SNAPSHOT_TABLE_SQL),
+    "stream_enrich": (stream_jobs.stream_enrich, reports.ENRICH_SQL),
+    "current_upsert": (jobs.current_upsert, reports.CURRENT_UPSERT_SQL),
+    "message_source": (stream_jobs.message_source, reports.MESSAGE_SOURCE_SQL),
+    "message_sink": (jobs.message_sink, reports.MESSAGE_SINK_SQL),
+    "kpi_summary": (reports.kpi_summary, reports.KPI_SUMMARY_SQL),
+    "kpi_cards": (reports.kpi_cards, reports.KPI_CARDS_SQL),
+    "hourly_city_summary": (reports.hourly_city_summary, reports.HOURLY_CITY_SUMMARY_SQL),
+    "alert_transitions": (stream_jobs.alert_transitions, reports.ALERT_TRANSITIONS_SQL),
+    "alert_episodes": (reports.alert_episodes, reports.ALERT_EPISODES_SQL),
+    "fetch_failures": (reports.fetch_failures, reports.FETCH_FAILURES_SQL),
+    "response_parse": (reports.response_parse, reports.RESPONSE_PARSE_SQL),
+    "response_station_join": (reports.response_station_join, reports.RESPONSE_STATION_JOIN_SQL),
+    "response_flatten": (reports.response_flatten, reports.RESPONSE_FLATTEN_SQL),
+    "poll_to_messages": (jobs.poll_to_messages, reports.POLL_TO_MESSAGES_SQL),
+    "station_poll_success": (reports.station_poll_success, reports.STATION_POLL_SUCCESS_SQL),
 }
 
 ORDERED = {"current_weather", "city_list", "city_filter", "history_window", "history_window_day",
-           "active_alerts", "active_alerts_day", "alert_feed"}
+           "active_alerts", "active_alerts_day", "alert_feed", "kpi_cards"}
+# Means summed in a different order may differ in the last bits.
+LOOSE = {"hourly_city_summary"}
 
 
 def run_sql(folder: str, sql: str):
@@ -73,9 +97,9 @@ def _norm(v):
     return v
 
 
-def _same(a, b) -> bool:
+def _same(a, b, tol: float = 1e-12) -> bool:
     if isinstance(a, float) and isinstance(b, float):
-        return math.isclose(a, b, rel_tol=1e-12, abs_tol=1e-12)
+        return math.isclose(a, b, rel_tol=tol, abs_tol=tol)
     return a == b
 
 
@@ -96,5 +120,6 @@ def test_report_matches_reference_sql(spark, request, which, name):
     if name not in ORDERED:
         got, want = sorted(got, key=_key), sorted(want, key=_key)
     assert len(got) == len(want)
-    bad = [(g, w) for g, w in zip(got, want) if not all(_same(a, b) for a, b in zip(g, w))]
+    tol = 1e-9 if name in LOOSE else 1e-12
+    bad = [(g, w) for g, w in zip(got, want) if not all(_same(a, b, tol) for a, b in zip(g, w))]
     assert not bad[:3]

@@ -559,3 +559,157 @@ WHERE m.city_mad > 0 AND abs(d.temperature_c - d.city_median) > 6 * m.city_mad""
 STATION_CATALOG_SQL = r"""
 SELECT row_number() OVER (ORDER BY station_id)::BIGINT AS position, station_id, city, country, latitude, longitude
 FROM stations"""
+
+# Every enriched record with its row id, no retention (appends into empty tables).
+ALL_HISTORY_SQL = "WITH " + ENRICHED_RECORDS_SQL + f"""
+SELECT ("partition"::BIGINT << 40) + seq AS id, "partition", seq, {_STORED} FROM enriched"""
+ALL_ALERTS_SQL = "WITH " + ENRICHED_RECORDS_SQL + r"""
+SELECT ("partition"::BIGINT << 40) + seq AS id, "partition", seq, city, "timestamp", alert_level, alert_message
+FROM enriched WHERE alert_level <> 'normal'"""
+# History left by the consumer (or a backfill, or a purge) at 2026-03-08 18:00 UTC.
+RETAINED_HISTORY_SQL = "WITH " + RETAINED_SQL + f'SELECT id, "partition", seq, {_STORED} FROM history'
+# The snapshot with arrival position, as the consumer leaves it.
+SNAPSHOT_TABLE_SQL = LATEST_PER_CITY_SQL
+# Snapshot after merging the records sent from 2026-03-05 into those sent before.
+CURRENT_UPSERT_SQL = r"""
+WITH """ + ENRICHED_RECORDS_SQL + r""",
+sent AS (SELECT topic, "partition", "offset", any_value("timestamp") AS sent_at
+         FROM messages GROUP BY topic, "partition", "offset"),
+tagged AS (
+  SELECT e.*, s.sent_at >= TIMESTAMPTZ '2026-03-05 00:00:00+00' AS later
+  FROM enriched e JOIN sent s ON s."partition" = e."partition" AND s."offset" = e.seq),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY city ORDER BY later DESC, seq DESC, "partition" DESC) AS rn
+  FROM tagged)
+SELECT "partition", seq, """ + _STORED + " FROM ranked WHERE rn = 1"
+# Each distinct topic record, columns unchanged.
+MESSAGE_SOURCE_SQL = r"""
+SELECT any_value(key) AS key, any_value(value) AS value, topic, "partition", "offset",
+       any_value("timestamp") AS "timestamp", any_value("timestampType") AS "timestampType"
+FROM messages GROUP BY topic, "partition", "offset" """
+# What a reader decodes back from the message sink.
+MESSAGE_SINK_SQL = "WITH " + DECODED_RECORDS_SQL + r"""
+SELECT "partition", seq, CASE WHEN city <> '' THEN city END AS key_text, city, country, latitude, longitude,
+       "timestamp", temperature_c, humidity_pct, apparent_temperature_c, precipitation_mm, wind_speed_kmh,
+       wind_gusts_kmh, weather_code, pressure_hpa
+FROM decoded"""
+KPI_SUMMARY_SQL = r"""
+WITH stats AS (""" + SNAPSHOT_STATS_SQL + r"""),
+points AS (""" + HISTORY_COUNT_SQL + r""")
+SELECT * FROM stats, points"""
+KPI_CARDS_SQL = r"""
+WITH k AS (""" + KPI_SUMMARY_SQL + r""")
+SELECT 1 AS position, 'Cities Tracked' AS label, CAST(city_count AS VARCHAR) AS value FROM k
+UNION ALL SELECT 2, 'Avg Temperature', coalesce(printf('%.1f', avg_temp_c), 'None') || ' °C' FROM k
+UNION ALL SELECT 3, 'Max Wind Speed', coalesce(printf('%.1f', max_wind_kmh), 'None') || ' km/h' FROM k
+UNION ALL SELECT 4, 'Active Alerts', CAST(active_alerts AS VARCHAR) FROM k
+UNION ALL SELECT 5, 'Data Points', CAST(data_points AS VARCHAR) FROM k
+ORDER BY position"""
+HOURLY_CITY_SUMMARY_SQL = "WITH " + ENRICHED_RECORDS_SQL + r"""
+SELECT city, date_trunc('hour', "timestamp") AS hour, count(*)::BIGINT AS n_records,
+  avg(temperature_c) AS avg_temp_c, min(temperature_c) AS min_temp_c, max(temperature_c) AS max_temp_c,
+  max(wind_speed_kmh) AS max_wind_kmh, max(precipitation_mm) AS max_precip_mm,
+  CASE max(CASE alert_level WHEN 'normal' THEN 0 WHEN 'advisory' THEN 1 WHEN 'warning' THEN 2 ELSE 3 END)
+    WHEN 0 THEN 'normal' WHEN 1 THEN 'advisory' WHEN 2 THEN 'warning' ELSE 'severe' END AS worst_level
+FROM enriched GROUP BY city, date_trunc('hour', "timestamp")"""
+ALERT_TRANSITIONS_SQL = "WITH " + ENRICHED_RECORDS_SQL + r""",
+ordered AS (
+  SELECT "partition", seq, city, "timestamp", alert_level,
+         lag(alert_level) OVER (PARTITION BY city ORDER BY seq, "partition") AS previous_level
+  FROM enriched)
+SELECT "partition", seq, city, "timestamp", previous_level, alert_level FROM ordered
+WHERE (previous_level IS NULL AND alert_level <> 'normal') OR previous_level <> alert_level"""
+ALERT_EPISODES_SQL = "WITH " + ENRICHED_RECORDS_SQL + r""",
+marked AS (
+  SELECT *, alert_level <> 'normal' AS alerting,
+         coalesce(lag(alert_level <> 'normal') OVER (PARTITION BY city ORDER BY seq, "partition"), false) AS before
+  FROM enriched),
+numbered AS (
+  SELECT *, sum(CASE WHEN alerting AND NOT before THEN 1 ELSE 0 END)
+              OVER (PARTITION BY city ORDER BY seq, "partition" ROWS UNBOUNDED PRECEDING) AS episode
+  FROM marked)
+SELECT city, min(seq) AS start_seq, max(seq) AS end_seq,
+       arg_min("timestamp", seq) AS start_timestamp, arg_max("timestamp", seq) AS end_timestamp,
+       count(*)::BIGINT AS n_records,
+       CASE max(CASE alert_level WHEN 'advisory' THEN 1 WHEN 'warning' THEN 2 ELSE 3 END)
+         WHEN 1 THEN 'advisory' WHEN 2 THEN 'warning' ELSE 'severe' END AS worst_level
+FROM numbered WHERE alerting GROUP BY city, episode"""
+
+# Poll responses: each landed poll classified, with its elements.
+CLASSIFIED_POLLS_SQL = r"""
+polls AS (
+  SELECT *, CASE WHEN status BETWEEN 200 AND 299 AND body IS NOT NULL AND json_valid(body)
+                 THEN json_type(body) END AS kind
+  FROM api_responses),
+classified AS (
+  SELECT *,
+    CAST(CASE kind WHEN 'ARRAY' THEN json_array_length(body) WHEN 'OBJECT' THEN 1 END AS BIGINT) AS n_elements,
+    len(station_ids) AS n_stations,
+    CASE WHEN status IS NULL OR status NOT BETWEEN 200 AND 299 THEN 'http'
+         WHEN kind IS NULL OR kind NOT IN ('ARRAY', 'OBJECT') THEN 'parse'
+         WHEN CASE kind WHEN 'ARRAY' THEN json_array_length(body) ELSE 1 END < len(station_ids) THEN 'short'
+    END AS reason
+  FROM polls),
+elements AS (
+  SELECT c.request_id, c.requested_at, c.reason, c.station_ids, i + 1 AS element_no,
+         CASE WHEN c.kind = 'ARRAY' THEN json_extract(c.body, '$[' || i || ']') ELSE json(c.body) END AS e
+  FROM classified c, range(c.n_elements) AS t(i)
+  WHERE c.kind IN ('ARRAY', 'OBJECT') AND c.status BETWEEN 200 AND 299),
+currents AS (
+  SELECT *, CASE WHEN json_type(e) = 'OBJECT' AND json_type(e, '$.current') = 'OBJECT'
+                 THEN json_extract(e, '$.current') END AS cur
+  FROM elements)
+"""
+_API_NUM = ("CASE WHEN json_type(cur, '$.{f}') IN ('DOUBLE', 'BIGINT', 'UBIGINT') "
+            "THEN CAST(json_extract(cur, '$.{f}') AS DOUBLE) END")
+_API_INT = ("CASE WHEN json_type(cur, '$.weather_code') IN ('BIGINT', 'UBIGINT') "
+            "THEN CAST(json_extract(cur, '$.weather_code') AS INTEGER) END")
+_API_FIELDS = ["temperature_2m", "relative_humidity_2m", "apparent_temperature", "precipitation",
+               "wind_speed_10m", "wind_gusts_10m", "weather_code", "surface_pressure"]
+_OBS_NAMES = ["temperature_c", "humidity_pct", "apparent_temperature_c", "precipitation_mm",
+              "wind_speed_kmh", "wind_gusts_kmh", "weather_code", "pressure_hpa"]
+
+
+def _api_measures(names) -> str:
+    return ",\n  ".join((_API_INT if f == "weather_code" else _API_NUM.format(f=f)) + f" AS {n}"
+                        for f, n in zip(_API_FIELDS, names))
+
+
+FETCH_FAILURES_SQL = "WITH " + CLASSIFIED_POLLS_SQL + r"""
+SELECT request_id, CAST(requested_at AS TIMESTAMP) AS requested_at, status, error, reason,
+       CAST(n_stations AS INTEGER) AS n_stations, CAST(n_elements AS INTEGER) AS n_elements
+FROM classified WHERE reason IS NOT NULL"""
+RESPONSE_PARSE_SQL = "WITH " + CLASSIFIED_POLLS_SQL + f"""
+SELECT request_id, CAST(element_no AS INTEGER) AS element_no, cur IS NOT NULL AS has_current,
+  {_api_measures(_API_FIELDS)}
+FROM currents"""
+RESPONSE_STATION_JOIN_SQL = "WITH " + CLASSIFIED_POLLS_SQL + r"""
+SELECT request_id, CAST(element_no AS INTEGER) AS position, station_ids[element_no] AS station_id,
+  CASE WHEN json_type(e, '$.latitude') IN ('DOUBLE', 'BIGINT', 'UBIGINT')
+       THEN CAST(json_extract(e, '$.latitude') AS DOUBLE) END AS element_latitude,
+  CASE WHEN json_type(e, '$.longitude') IN ('DOUBLE', 'BIGINT', 'UBIGINT')
+       THEN CAST(json_extract(e, '$.longitude') AS DOUBLE) END AS element_longitude
+FROM currents WHERE reason IS NULL AND element_no <= len(station_ids)"""
+RESPONSE_FLATTEN_SQL = "WITH " + CLASSIFIED_POLLS_SQL + f"""
+SELECT c.request_id, CAST(c.element_no AS INTEGER) AS position, s.city, s.country, s.latitude, s.longitude,
+  CAST(c.requested_at AS TIMESTAMP) AS "timestamp",
+  {_api_measures(_OBS_NAMES)}
+FROM currents c LEFT JOIN stations s ON s.station_id = c.station_ids[c.element_no]
+WHERE c.reason IS NULL AND c.element_no <= len(c.station_ids)"""
+POLL_TO_MESSAGES_SQL = "WITH " + CLASSIFIED_POLLS_SQL + f"""
+SELECT c.request_id, CAST(c.element_no AS INTEGER) AS position,
+  CASE WHEN s.city <> '' THEN s.city END AS key_text, s.city, s.country, s.latitude, s.longitude,
+  CAST(c.requested_at AS TIMESTAMP) AS "timestamp",
+  {_api_measures(_OBS_NAMES)}
+FROM currents c LEFT JOIN stations s ON s.station_id = c.station_ids[c.element_no]
+WHERE c.reason IS NULL AND c.element_no <= len(c.station_ids)"""
+STATION_POLL_SUCCESS_SQL = "WITH " + CLASSIFIED_POLLS_SQL + r""",
+listed AS (
+  SELECT c.request_id, c.requested_at, c.reason, c.body, c.kind, i + 1 AS pos, c.station_ids[i + 1] AS station_id
+  FROM classified c, range(CAST(len(c.station_ids) AS BIGINT)) AS t(i)),
+judged AS (
+  SELECT l.*, (l.reason IS NULL AND cur.cur IS NOT NULL) AS ok
+  FROM listed l LEFT JOIN currents cur ON cur.request_id = l.request_id AND cur.element_no = l.pos)
+SELECT station_id, count(*)::BIGINT AS n_requests, count_if(ok)::BIGINT AS n_ok,
+       CAST(max(CASE WHEN ok THEN requested_at END) AS TIMESTAMP) AS last_ok_at
+FROM judged GROUP BY station_id"""
