@@ -19,6 +19,8 @@ from pyspark.sql.window import Window
 
 from weatherline.functions.conditions import level_of_rank, level_rank, weather_description
 from weatherline.operators.decode import RECORD_KEY
+from weatherline.operators.row_ids import OFFSET_BITS
+from weatherline.session import reuse
 
 
 def weather_code_counts(enriched: DataFrame) -> DataFrame:
@@ -86,8 +88,8 @@ def reading_anomalies(observations: DataFrame, threshold: float = 6.0) -> DataFr
     tasks), so median and MAD follow the written rule: the mean of the two
     middle values for an even count.
     """
-    values = observations.where(F.col("temperature_c").isNotNull()) \
-        .select("partition", "seq", "city", "timestamp", "temperature_c")
+    values = reuse(observations.where(F.col("temperature_c").isNotNull())
+                   .select("partition", "seq", "city", "timestamp", "temperature_c"))
     medians = values.groupBy("city").agg(F.percentile("temperature_c", 0.5).alias("city_median"))
     with_median = values.join(medians, "city")
     mads = (with_median.groupBy("city")
@@ -109,14 +111,18 @@ def duplicate_messages(messages: DataFrame) -> DataFrame:
         *RECORD_KEY, "key", F.sha2("value", 256).alias("_digest"),
         F.length("value").cast("bigint").alias("value_bytes"))
     records = narrow.distinct()
+    # The first (partition, offset) packed into one long keeps the
+    # aggregation hash-based (a struct minimum would force a sort).
+    position = F.shiftleft(F.col("partition").cast("bigint"), OFFSET_BITS) + F.col("offset")
     groups = records.groupBy("key", "_digest", "value_bytes").agg(
         F.count(F.lit(1)).cast("bigint").alias("n_copies"),
-        F.min(F.struct("partition", "offset")).alias("_first"))
+        F.min(position).alias("_first"))
+    low = F.lit((1 << OFFSET_BITS) - 1)
     return groups.where(F.col("n_copies") >= 2).select(
         F.make_valid_utf8(F.col("key").cast("string")).alias("key_text"),
         "value_bytes", "n_copies",
-        F.col("_first.partition").alias("first_partition"),
-        F.col("_first.offset").alias("first_offset"))
+        F.shiftright(F.col("_first"), OFFSET_BITS).cast("int").alias("first_partition"),
+        F.col("_first").bitwiseAND(low).alias("first_offset"))
 
 
 @F.pandas_udf(T.StringType())

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from weatherline.plans.views import as_of_column
+from weatherline.session import reuse
 
 TRAIN_UNTIL = "2026-03-08 00:00:00"
 LAGS = 3
@@ -102,9 +103,11 @@ def forecast_next_temperature(observations: DataFrame, train_until: str = TRAIN_
                               bucket_hours: int = 1) -> DataFrame:
     """Predicted temperature of every reading at or after ``train_until`` that
     has an earlier reading in its city."""
-    feats = features(observations, bucket_hours).where(F.col("lag1").isNotNull())
+    observations = reuse(observations.where(F.col("temperature_c").isNotNull())
+                         .select("partition", "seq", "city", "timestamp", "temperature_c"))
+    feats = reuse(features(observations, bucket_hours).where(F.col("lag1").isNotNull()))
     split = as_of_column(train_until)
-    history = observations.where((F.col("timestamp") < split) & F.col("temperature_c").isNotNull())
+    history = observations.where(F.col("timestamp") < split)
     profile = history.groupBy("city", F.hour("timestamp").alias("hour")).agg(
         F.percentile_approx("temperature_c", 0.5, 1000).alias("x_profile"))
     feats = feats.join(profile, ["city", "hour"], "left") \

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from weatherline.functions.conditions import level_of_rank, level_rank
+from weatherline.session import reuse
 
 DEFAULT_BUCKET_WIDTH = 1 << 20
 
@@ -54,7 +55,7 @@ def alert_transitions(enriched: DataFrame, bucket_width: int = DEFAULT_BUCKET_WI
     A city's first record is reported only when it is not normal (with a NULL
     previous level). Observation time plays no part.
     """
-    rows = enriched.select("partition", "seq", "city", "timestamp", "alert_level")
+    rows = reuse(enriched.select("partition", "seq", "city", "timestamp", "alert_level"))
     scanned = with_previous(rows, "city", ["seq", "partition"], ["alert_level"], arrival_bucket(bucket_width))
     prev = F.col("prev_alert_level")
     changed = (prev.isNull() & (F.col("alert_level") != F.lit("normal"))) | \
@@ -70,7 +71,7 @@ def alert_episodes(enriched: DataFrame, bucket_width: int = DEFAULT_BUCKET_WIDTH
     normal (or missing). Episode numbers are a running count of starts: counted
     per bucket, offset by the starts of the city's earlier buckets.
     """
-    rows = enriched.select("partition", "seq", "city", "timestamp", "alert_level") \
+    rows = reuse(enriched.select("partition", "seq", "city", "timestamp", "alert_level")) \
         .withColumn("_alert", F.col("alert_level") != F.lit("normal"))
     scanned = with_previous(rows, "city", ["seq", "partition"], ["_alert"], arrival_bucket(bucket_width))
     starts = scanned.withColumn("_start", (F.col("_alert") & ~F.coalesce(F.col("prev__alert"), F.lit(False)))

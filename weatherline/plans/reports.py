@@ -33,6 +33,7 @@ from weatherline.operators.latest import (
 from weatherline.operators.row_ids import with_row_ids
 from weatherline.plans import views
 from weatherline.schemas import SNAPSHOT_COLUMNS
+from weatherline.session import reuse
 from weatherline.sources.landed import read_messages, read_responses, read_stations
 from weatherline.sources.landed import station_catalog as catalog_of
 
@@ -228,7 +229,8 @@ def history_count(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
 
 
 def kpi_summary(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
-    enriched = _enriched(spark, folder)
+    # Snapshot and history count both read the records: decode them once.
+    enriched = reuse(_enriched(spark, folder).select(*SNAPSHOT_COLUMNS))
     return views.kpi_summary(latest_of(enriched), enriched, as_of)
 
 

@@ -8,9 +8,10 @@ after its size has been measured.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
@@ -22,6 +23,7 @@ SESSION_DEFAULTS = {
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
@@ -48,21 +50,37 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and intermediate tables.
 
     It comes from ``spark.checkpoint.dir``, or from a checkpoint directory set
-    on the SparkContext. Jobs never fall back to a machine-local folder: if
-    neither is set, this raises and the caller must configure one.
+    on the SparkContext. On a cluster nothing falls back to a machine-local
+    folder: if neither is set, this raises. In local mode the machine is the
+    whole cluster, so a fresh temporary folder is used and recorded.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder "
-            "(for example an object-store prefix) before running stateful jobs")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a shared folder "
+                "(for example an object-store prefix) before running stateful jobs")
+        root = tempfile.mkdtemp(prefix="weatherline-")
+        spark.conf.set("spark.checkpoint.dir", root)
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
+def reuse(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once for a plan that reads it several times.
+
+    The rows are checkpointed to the shared checkpoint folder, which cuts the
+    lineage: later branches read the stored rows instead of repeating the
+    upstream work (parsing every JSON value, say), and a lost executor does
+    not send the job back to the raw input. Pass the narrowest projection.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder under the shared checkpoint root for one run."""
     return f"{checkpoint_root(spark)}/weatherline/{name}-{uuid.uuid4().hex[:12]}"
