@@ -56,7 +56,7 @@ def test_hand_made_records(spark):
         7: b'{"city": 12, "timestamp": "2026-03-04T10:17:00Z"}', 8: b"[1, 2]", 9: b"null",
         10: b'{"city": "X", "timestamp": "2026-03-04T10:17:00Z", "temperature_c": "hot", "extra": {"a": 1}}',
         11: b'{"city": "X", "timestamp": "2026-03-04T10:17:00Z", "temperature_c": NaN, "weather_code": 3.0}',
-        12: "﻿".encode() + good.encode(), 13: b"{'city': 'X', 'timestamp': '2026-03-04T10:17:00Z'}",
+        12: "\ufeff".encode() + good.encode(), 13: b"{'city': 'X', 'timestamp': '2026-03-04T10:17:00Z'}",
         14: good.encode() + b"{", 15: b'{"city": "X", "timestamp": "2026-02-30T10:17:00Z"}',
         16: b'{"city": "X", "timestamp": "2026-03-04T10:17:00Z", "humidity_pct": Infinity, "weather_code": 7}',
         17: b'{"city": "X", "timestamp": 1772600000}', 18: b"\xff\xfe",
@@ -101,5 +101,7 @@ def test_decode_plan_parses_once(spark, small):
 def test_enrich_is_row_local(spark, small):
     df = enrich(decode_messages(read_messages(spark, small)))
     plan = df._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("Exchange") == 1  # only the record de-duplication
+    # Only the record de-duplication shuffles by key (a single-split landing is
+    # also spread round-robin over the cores).
+    assert plan.count("Exchange hashpartitioning") == 1
     assert df.where(F.col("alert_level").isNull()).count() == 0

@@ -16,6 +16,8 @@ object without usable fields from broken JSON.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -101,17 +103,21 @@ def parse_records(records: DataFrame) -> DataFrame:
     return df.select(*records.columns, F.inline(packed))
 
 
-def accepted(parsed: DataFrame) -> DataFrame:
+def accepted(parsed: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """The decoded observations of :func:`parse_records` output, each record once.
 
     Copies of a record (same topic, partition and offset) decode to identical
-    rows, so a hash ``distinct`` over the decoded columns removes them. It runs
-    on the narrow decoded rows rather than the raw JSON, with map-side partial
-    deduplication, and the exchange hashes on all columns, so no key is hot.
+    rows, so a hash ``distinct`` over the record key and the decoded columns
+    removes them. It runs on the narrow decoded rows rather than the raw JSON,
+    with map-side partial de-duplication, and the exchange hashes on all of
+    its columns, so no key is hot. ``columns`` limits the decoded fields to
+    what the caller needs, which narrows that shuffle further.
     """
+    wanted = [c for c in DECODED_COLUMNS if c not in ("partition", "seq")
+              and (columns is None or c in columns)]
     return (parsed.where(F.col("reason").isNull())
-                  .select("topic", "partition",
-                          *[F.col(f"obs_{c}").alias(c) for c in DECODED_COLUMNS if c != "partition"])
+                  .select("topic", "partition", F.col("obs_seq").alias("seq"),
+                          *[F.col(f"obs_{c}").alias(c) for c in wanted])
                   .distinct()
                   .drop("topic"))
 
@@ -125,9 +131,13 @@ def rejected(parsed: DataFrame) -> DataFrame:
         "reason").dropDuplicates(RECORD_KEY)
 
 
-def decode_messages(messages: DataFrame) -> DataFrame:
-    """Typed observations of the distinct records that can be decoded."""
-    return accepted(parse_records(messages))
+def decode_messages(messages: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """Typed observations of the distinct records that can be decoded.
+
+    With ``columns``, only those observation fields (besides ``partition``
+    and ``seq``) are returned.
+    """
+    return accepted(parse_records(messages), columns)
 
 
 def message_rejects(messages: DataFrame) -> DataFrame:

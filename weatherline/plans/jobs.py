@@ -173,5 +173,6 @@ def dashboard_refresh(spark: SparkSession, folder: str, as_of=AS_OF, cities=None
 
 def temperature_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Next-reading temperature forecast per city, trained before the split instant."""
-    return forecast_ops.forecast_next_temperature(decode_messages(read_messages(spark, folder)))
+    observations = decode_messages(read_messages(spark, folder), ["city", "timestamp", "temperature_c"])
+    return forecast_ops.forecast_next_temperature(observations)
 

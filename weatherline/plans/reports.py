@@ -44,8 +44,8 @@ AS_OF = "2026-03-08 18:00:00"
 FILTER_CITIES = ("Kelmere Point", "kelmere point", "Nowhere")
 
 
-def _observations(spark: SparkSession, folder: str) -> DataFrame:
-    return decode_messages(read_messages(spark, folder))
+def _observations(spark: SparkSession, folder: str, columns=None) -> DataFrame:
+    return decode_messages(read_messages(spark, folder), columns)
 
 
 def _enriched(spark: SparkSession, folder: str) -> DataFrame:
@@ -92,31 +92,31 @@ def message_encode(spark: SparkSession, folder: str) -> DataFrame:
 
 def round_tenths_report(spark: SparkSession, folder: str) -> DataFrame:
     """Temperatures rounded to one decimal on their exact binary value."""
-    obs = _observations(spark, folder)
+    obs = _observations(spark, folder, ["temperature_c"])
     return obs.select("partition", "seq", "temperature_c",
                       round_tenths(F.col("temperature_c")).alias("temperature_r"))
 
 
 def celsius_to_fahrenheit_report(spark: SparkSession, folder: str) -> DataFrame:
-    obs = _observations(spark, folder)
+    obs = _observations(spark, folder, ["temperature_c"])
     return obs.select("partition", "seq", "temperature_c",
                       celsius_to_fahrenheit(F.col("temperature_c")).alias("temperature_f"))
 
 
 def kmh_to_mph_report(spark: SparkSession, folder: str) -> DataFrame:
-    obs = _observations(spark, folder)
+    obs = _observations(spark, folder, ["wind_speed_kmh"])
     return obs.select("partition", "seq", "wind_speed_kmh",
                       kmh_to_mph(F.col("wind_speed_kmh")).alias("wind_speed_mph"))
 
 
 def weather_description_report(spark: SparkSession, folder: str) -> DataFrame:
-    obs = _observations(spark, folder)
+    obs = _observations(spark, folder, ["weather_code"])
     return obs.select("partition", "seq", "weather_code",
                       weather_description(F.col("weather_code")).alias("weather_description"))
 
 
 def alert_level_report(spark: SparkSession, folder: str) -> DataFrame:
-    obs = _observations(spark, folder)
+    obs = _observations(spark, folder, ["temperature_c", "wind_speed_kmh", "precipitation_mm", "weather_code"])
     level = alert_level(F.col("temperature_c"), F.col("wind_speed_kmh"),
                         F.col("precipitation_mm"), F.col("weather_code"))
     return obs.select("partition", "seq", "temperature_c", "wind_speed_kmh", "precipitation_mm",
@@ -131,7 +131,7 @@ def alert_message_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def iso_timestamp_report(spark: SparkSession, folder: str) -> DataFrame:
-    obs = _observations(spark, folder)
+    obs = _observations(spark, folder, ["timestamp"])
     return obs.select("partition", "seq", "timestamp",
                       iso_timestamp(F.col("timestamp")).alias("timestamp_text"))
 
@@ -147,7 +147,7 @@ def alert_events(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def row_ids(spark: SparkSession, folder: str) -> DataFrame:
-    obs = _observations(spark, folder).select("partition", "seq", "city")
+    obs = _observations(spark, folder, ["city"]).select("partition", "seq", "city")
     return with_row_ids(obs).select("partition", "seq", "city", "id")
 
 
@@ -162,7 +162,7 @@ def latest_per_city_event_time(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stale_overwrites(spark: SparkSession, folder: str) -> DataFrame:
-    return stale_of(_observations(spark, folder))
+    return stale_of(_observations(spark, folder, ["city", "timestamp"]))
 
 
 # --- dashboard views -------------------------------------------------------
@@ -253,19 +253,19 @@ def hourly_city_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def top_message_cities(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
-    return analytics.top_message_cities(_observations(spark, folder), k)
+    return analytics.top_message_cities(_observations(spark, folder, ["city"]), k)
 
 
 def approx_distinct_cities(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.approx_distinct_cities(_observations(spark, folder))
+    return analytics.approx_distinct_cities(_observations(spark, folder, ["city"]))
 
 
 def approx_temperature_quantiles(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.approx_temperature_quantiles(_observations(spark, folder))
+    return analytics.approx_temperature_quantiles(_observations(spark, folder, ["city", "temperature_c"]))
 
 
 def reading_anomalies(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.reading_anomalies(_observations(spark, folder))
+    return analytics.reading_anomalies(_observations(spark, folder, ["city", "timestamp", "temperature_c"]))
 
 
 def duplicate_messages(spark: SparkSession, folder: str) -> DataFrame:
@@ -273,11 +273,12 @@ def duplicate_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def unknown_cities(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.unknown_cities(_observations(spark, folder), read_stations(spark, folder))
+    return analytics.unknown_cities(_observations(spark, folder, ["city"]), read_stations(spark, folder))
 
 
 def station_staleness(spark: SparkSession, folder: str, as_of=AS_OF, limit_hours: float = 3.0) -> DataFrame:
-    return analytics.station_staleness(_observations(spark, folder), read_stations(spark, folder),
+    return analytics.station_staleness(_observations(spark, folder, ["city", "timestamp"]),
+                                       read_stations(spark, folder),
                                        views.as_of_column(as_of), limit_hours)
 
 

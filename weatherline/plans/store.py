@@ -95,7 +95,7 @@ def published_batch(spark: SparkSession, store: TableStore, before: int | None =
 
 
 def is_committed(spark: SparkSession, store: TableStore, batch_id: int) -> bool:
-    return not commits(spark, store).where(F.col("batch_id") == batch_id).isEmpty()
+    return _batch_state(spark, store, batch_id)[0]
 
 
 def _high_water(spark: SparkSession, store: TableStore, batch_id: int | None) -> DataFrame:
@@ -107,7 +107,7 @@ def _high_water(spark: SparkSession, store: TableStore, batch_id: int | None) ->
 
 def _write_partitioned(df: DataFrame, path: str) -> None:
     (df.withColumn("event_date", F.to_date("timestamp"))
-       .sortWithinPartitions("event_date", "city", "timestamp")
+       .sortWithinPartitions("event_date", "batch_id", "city", "timestamp")
        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
        .partitionBy("event_date", "batch_id").parquet(path))
 
@@ -132,6 +132,14 @@ def purge(spark: SparkSession, store: TableStore, as_of=None,
     marker.write.mode("append").parquet(store.path("purges"))
 
 
+def _batch_state(spark: SparkSession, store: TableStore, batch_id: int) -> tuple[bool, int | None]:
+    """(is ``batch_id`` committed, the highest committed id below it), in one pass."""
+    row = commits(spark, store).agg(
+        F.max(F.when(F.col("batch_id") == batch_id, F.lit(1))).alias("done"),
+        F.max(F.when(F.col("batch_id") < batch_id, F.col("batch_id"))).alias("previous")).first()
+    return row["done"] is not None, (None if row["previous"] is None else int(row["previous"]))
+
+
 def apply_batch(spark: SparkSession, store: TableStore, batch: DataFrame, batch_id: int,
                 as_of=None, retention_hours: float | None = RETENTION_HOURS,
                 outputs: tuple[str, ...] = ALL_OUTPUTS, skip_existing: bool = False) -> bool:
@@ -141,9 +149,9 @@ def apply_batch(spark: SparkSession, store: TableStore, batch: DataFrame, batch_
     ``skip_existing`` marks every record of a first batch as seen without
     storing it (a reader that starts at the latest offsets).
     """
-    if is_committed(spark, store, batch_id):
+    done, previous = _batch_state(spark, store, batch_id)
+    if done:
         return False
-    previous = published_batch(spark, store, before=batch_id)
     marks = _high_water(spark, store, previous)
     # One row per topic partition: a bounded broadcast side.
     fresh = (batch.join(F.broadcast(marks), ["topic", "partition"], "left")
@@ -151,17 +159,22 @@ def apply_batch(spark: SparkSession, store: TableStore, batch: DataFrame, batch_
                   .drop("max_offset"))
     fresh = fresh.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        if fresh.isEmpty():
+        # The new high marks are one row per topic partition, so they can be
+        # brought to the driver; no rows at all means an empty batch.
+        batch_marks = fresh.groupBy("topic", "partition").agg(F.max("offset").alias("max_offset")).collect()
+        if not batch_marks:
             return False
-        cutoff = _retention_cutoff(as_of, retention_hours)
-        new_marks = (fresh.groupBy("topic", "partition").agg(F.max("offset").alias("max_offset"))
-                          .unionByName(marks)
-                          .groupBy("topic", "partition").agg(F.max("max_offset").alias("max_offset")))
+        merged = {(r["topic"], r["partition"]): r["max_offset"] for r in marks.collect()}
+        for r in batch_marks:
+            key = (r["topic"], r["partition"])
+            merged[key] = max(merged.get(key, r["max_offset"]), r["max_offset"])
         if not (skip_existing and previous is None):
             _write_outputs(spark, store, fresh, batch_id, previous, outputs)
-        commit = new_marks.select(
-            F.lit(batch_id).cast("bigint").alias("batch_id"), "topic", "partition", "max_offset",
-            cutoff.alias("purge_cutoff"), F.current_timestamp().alias("committed_at"))
+        commit = spark.createDataFrame(
+            [(batch_id, t, p, m) for (t, p), m in merged.items()],
+            "batch_id BIGINT, topic STRING, partition INT, max_offset BIGINT")
+        commit = commit.select("*", _retention_cutoff(as_of, retention_hours).alias("purge_cutoff"),
+                               F.current_timestamp().alias("committed_at"))
         commit.coalesce(1).write.mode("overwrite").parquet(f"{store.path('commits')}/batch_id={batch_id}")
         return True
     finally:
