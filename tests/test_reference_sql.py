@@ -71,10 +71,12 @@ PAIRS = {
     "response_flatten": (reports.response_flatten, reports.RESPONSE_FLATTEN_SQL),
     "poll_to_messages": (jobs.poll_to_messages, reports.POLL_TO_MESSAGES_SQL),
     "station_poll_success": (reports.station_poll_success, reports.STATION_POLL_SUCCESS_SQL),
+    "current_table": (reports.current_table, reports.CURRENT_TABLE_SQL),
+    "alert_transitions_batch": (reports.alert_transitions_batch, reports.ALERT_TRANSITIONS_SQL),
 }
 
 ORDERED = {"current_weather", "city_list", "city_filter", "history_window", "history_window_day",
-           "active_alerts", "active_alerts_day", "alert_feed", "kpi_cards"}
+           "active_alerts", "active_alerts_day", "alert_feed", "kpi_cards", "current_table"}
 # Means summed in a different order may differ in the last bits.
 LOOSE = {"hourly_city_summary"}
 

@@ -176,3 +176,12 @@ def test_streaming_jobs_match_batch(spark, odd):
     source = stream_jobs.message_source(spark, odd)
     assert source.count() == read_messages(spark, odd).dropDuplicates(["topic", "partition", "offset"]).count()
     assert stream_jobs.message_source(spark, odd, starting_offsets="latest").count() == 0
+
+
+def test_init_tables_is_repeatable_and_typed(spark):
+    store = tables.TableStore(scratch_path(spark, "init"))
+    tables.init_tables(spark, store)
+    tables.init_tables(spark, store)
+    assert tables.read_history(spark, store, 0, apply_retention=False).count() == 0
+    assert tables.read_alerts(spark, store, 0, apply_retention=False).columns[0] == "id"
+    assert tables.read_rejects(spark, store, 0).count() == 0

@@ -159,3 +159,15 @@ def test_row_ids_unique_and_growing(spark, small):
     assert all(ids == sorted(ids) for ids in by_city.values())
     again = {(r["partition"], r["seq"]): r["id"] for r in _rows(reports.row_ids(spark, small))}
     assert again == {(r["partition"], r["seq"]): r["id"] for r in rows}
+
+
+def test_current_table_labels_follow_units(spark, small):
+    metric = reports.current_table(spark, small)
+    assert metric.columns == ["City", "Country", "Condition", "Temp (°C)", "Feels Like (°C)", "Wind (km/h)",
+                              "Gusts (km/h)", "Humidity (%)", "Precip (mm)", "Pressure (hPa)", "Alert"]
+    imperial = reports.current_table(spark, small, use_fahrenheit=True)
+    assert imperial.columns[3:7] == ["Temp (°F)", "Feels Like (°F)", "Wind (mph)", "Gusts (mph)"]
+    assert imperial.columns[8:10] == ["Precip (mm)", "Pressure (hPa)"]
+    from weatherline.plans import views
+    partial = views.current_table(reports.latest_per_city(spark, small).drop("country", "wind_gusts_kmh"))
+    assert "Country" not in partial.columns and "Gusts (km/h)" not in partial.columns

@@ -171,6 +171,11 @@ def current_weather(spark: SparkSession, folder: str, cities=None) -> DataFrame:
     return views.current_weather(_snapshot(spark, folder), cities)
 
 
+def current_table(spark: SparkSession, folder: str, use_fahrenheit: bool = False, cities=None) -> DataFrame:
+    """The current-conditions table with display labels, sorted by city."""
+    return views.current_table(_snapshot(spark, folder), use_fahrenheit, cities)
+
+
 def city_list(spark: SparkSession, folder: str) -> DataFrame:
     return views.city_list(_snapshot(spark, folder))
 
@@ -716,3 +721,9 @@ judged AS (
 SELECT station_id, count(*)::BIGINT AS n_requests, count_if(ok)::BIGINT AS n_ok,
        CAST(max(CASE WHEN ok THEN requested_at END) AS TIMESTAMP) AS last_ok_at
 FROM judged GROUP BY station_id"""
+CURRENT_TABLE_SQL = "WITH " + SNAPSHOT_SQL + r"""
+SELECT city AS "City", country AS "Country", weather_description AS "Condition", temperature_c AS "Temp (°C)",
+  apparent_temperature_c AS "Feels Like (°C)", wind_speed_kmh AS "Wind (km/h)", wind_gusts_kmh AS "Gusts (km/h)",
+  humidity_pct AS "Humidity (%)", precipitation_mm AS "Precip (mm)", pressure_hpa AS "Pressure (hPa)",
+  alert_level AS "Alert"
+FROM snapshot ORDER BY city"""

@@ -132,6 +132,20 @@ def purge(spark: SparkSession, store: TableStore, as_of=None,
     marker.write.mode("append").parquet(store.path("purges"))
 
 
+def init_tables(spark: SparkSession, store: TableStore) -> None:
+    """Create the empty, typed tables of a store; running it again changes nothing."""
+    empty = {
+        "history": (HISTORY_SCHEMA, ("event_date", "batch_id")),
+        "alerts": (ALERT_SCHEMA, ("event_date", "batch_id")),
+        "rejects": (REJECT_SCHEMA, ("batch_id",)),
+    }
+    for name, (schema, parts) in empty.items():
+        df = spark.createDataFrame([], schema).withColumn("batch_id", F.lit(None).cast("bigint"))
+        if "event_date" in parts:
+            df = df.withColumn("event_date", F.lit(None).cast("date"))
+        df.write.mode("ignore").partitionBy(*parts).parquet(store.path(name))
+
+
 def _batch_state(spark: SparkSession, store: TableStore, batch_id: int) -> tuple[bool, int | None]:
     """(is ``batch_id`` committed, the highest committed id below it), in one pass."""
     row = commits(spark, store).agg(
@@ -191,7 +205,11 @@ def _write_outputs(spark: SparkSession, store: TableStore, fresh: DataFrame, bat
               .partitionBy("batch_id").parquet(store.path("landed")))
         if outputs == ("landed",):
             return
-    parsed = parse_records(fresh).persist(StorageLevel.MEMORY_AND_DISK)
+    # Raw bytes are kept only where the rejects need them, so the cached
+    # parse holds decoded rows plus the few undecodable records.
+    parsed = parse_records(fresh)
+    parsed = parsed.withColumns({c: F.when(F.col("reason").isNotNull(), F.col(c)) for c in ("key", "value")})
+    parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         bid = F.lit(batch_id).cast("bigint").alias("batch_id")
         if "rejects" in outputs:

@@ -92,6 +92,39 @@ def current_weather(snapshot: DataFrame, cities: Cities = None) -> DataFrame:
     return select_cities(snapshot, cities).select(*STORED_COLUMNS).orderBy("city")
 
 
+# Display columns of the current-conditions table, in order: (source column
+# in metric units, source column with the imperial switch, label in metric,
+# label with the imperial switch). Precipitation and pressure stay metric.
+TABLE_COLUMNS = [
+    ("city", "city", "City", "City"),
+    ("country", "country", "Country", "Country"),
+    ("weather_description", "weather_description", "Condition", "Condition"),
+    ("temperature_c", "temperature_f", "Temp (°C)", "Temp (°F)"),
+    ("apparent_temperature_c", "apparent_temperature_f", "Feels Like (°C)", "Feels Like (°F)"),
+    ("wind_speed_kmh", "wind_speed_mph", "Wind (km/h)", "Wind (mph)"),
+    ("wind_gusts_kmh", "wind_gusts_mph", "Gusts (km/h)", "Gusts (mph)"),
+    ("humidity_pct", "humidity_pct", "Humidity (%)", "Humidity (%)"),
+    ("precipitation_mm", "precipitation_mm", "Precip (mm)", "Precip (mm)"),
+    ("pressure_hpa", "pressure_hpa", "Pressure (hPa)", "Pressure (hPa)"),
+    ("alert_level", "alert_level", "Alert", "Alert"),
+]
+
+
+def current_table(snapshot: DataFrame, use_fahrenheit: bool = False, cities: Cities = None) -> DataFrame:
+    """The current-conditions table with display labels, in the chosen units.
+
+    Columns missing from the input are skipped; rows are sorted by city.
+    """
+    present = set(snapshot.columns)
+    picks = []
+    for metric, imperial, metric_label, imperial_label in TABLE_COLUMNS:
+        source, label = (imperial, imperial_label) if use_fahrenheit else (metric, metric_label)
+        if source in present:
+            picks.append(F.col(source).alias(label))
+    rows = select_cities(snapshot, cities)
+    return rows.orderBy("city").select(*picks)
+
+
 def city_list(snapshot: DataFrame) -> DataFrame:
     """The snapshot's cities, sorted, for the city selector."""
     return snapshot.where(F.col("city").isNotNull()).select("city").distinct().orderBy("city")
