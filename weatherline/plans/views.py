@@ -217,8 +217,16 @@ def history_count(history: DataFrame, as_of=None, hours: float = RETENTION_HOURS
 
 
 def kpi_summary(snapshot: DataFrame, history: DataFrame, as_of=None) -> DataFrame:
-    """Snapshot figures and the history count as one row (two one-row inputs)."""
-    return snapshot_stats(snapshot).crossJoin(history_count(history, as_of))
+    """Snapshot figures and the history count as one row.
+
+    Both inputs are one-row aggregates; they are stacked and folded by one
+    more aggregation rather than joined.
+    """
+    stats = snapshot_stats(snapshot)
+    count = history_count(history, as_of)
+    stacked = stats.withColumn("data_points", F.lit(None).cast("bigint")).unionByName(
+        count.select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in stats.schema.fields], "data_points"))
+    return stacked.agg(*[F.max(c).alias(c) for c in stacked.columns])
 
 
 def kpi_cards(summary: DataFrame, use_fahrenheit: bool = False) -> DataFrame:

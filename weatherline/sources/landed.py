@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 TABLES = ("stations", "api_responses", "messages")
 
@@ -45,10 +43,11 @@ def read_responses(spark: SparkSession, folder: str) -> DataFrame:
 def station_catalog(stations: DataFrame) -> DataFrame:
     """The station list in its explicit order: ``position`` is the rank by id.
 
-    The catalog is a dimension (one row per station), so the global ordering
-    window stays small; it is the order polling requests are cut in.
+    Ranking goes through value buckets of ``station_id`` (see
+    :func:`weatherline.operators.ranking.ordinal_rank`), so even a very large
+    catalog is never ranked in a single task.
     """
-    order = Window.orderBy("station_id")
-    return stations.select(
-        F.row_number().over(order).cast("bigint").alias("position"),
-        "station_id", "city", "country", "latitude", "longitude")
+    from weatherline.operators.ranking import ordinal_rank
+    ranked = ordinal_rank(stations.select("station_id", "city", "country", "latitude", "longitude"),
+                          "station_id", "position")
+    return ranked.select("position", "station_id", "city", "country", "latitude", "longitude")
