@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weatherline.functions.timefmt import iso_timestamp
-from weatherline.schemas import MEASURES, MESSAGE_SCHEMA, OBSERVATION_FIELDS
+from weatherline.schemas import MEASURES, MESSAGE_SCHEMA
 
 _JSON = {"ignoreNullFields": "false"}
 
@@ -68,6 +68,3 @@ def publish_to_kafka(encoded: DataFrame, bootstrap_servers: str, topic: str) ->
 def read_message_files(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(MESSAGE_SCHEMA).parquet(path)
 
-
-__all__ = ["OBSERVATION_FIELDS", "encode_observations", "message_key", "message_value",
-           "publish_to_kafka", "read_message_files", "to_message_rows", "write_message_files"]

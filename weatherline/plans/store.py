@@ -40,7 +40,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from weatherline.operators.decode import RECORD_KEY, accepted, parse_records, rejected
+from weatherline.operators.decode import accepted, parse_records, rejected
 from weatherline.operators.enrich import enrich
 from weatherline.operators.latest import latest_per_city
 from weatherline.operators.row_ids import with_row_ids
