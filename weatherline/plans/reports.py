@@ -593,7 +593,7 @@ SELECT "partition", seq, """ + _STORED + " FROM ranked WHERE rn = 1"
 # Each distinct topic record, columns unchanged.
 MESSAGE_SOURCE_SQL = r"""
 SELECT any_value(key) AS key, any_value(value) AS value, topic, "partition", "offset",
-       any_value("timestamp") AS "timestamp", any_value("timestampType") AS "timestampType"
+       timezone('UTC', any_value("timestamp")) AS "timestamp", any_value("timestampType") AS "timestampType"
 FROM messages GROUP BY topic, "partition", "offset" """
 # What a reader decodes back from the message sink.
 MESSAGE_SINK_SQL = "WITH " + DECODED_RECORDS_SQL + r"""
@@ -684,7 +684,7 @@ def _api_measures(names) -> str:
 
 
 FETCH_FAILURES_SQL = "WITH " + CLASSIFIED_POLLS_SQL + r"""
-SELECT request_id, CAST(requested_at AS TIMESTAMP) AS requested_at, status, error, reason,
+SELECT request_id, timezone('UTC', requested_at) AS requested_at, status, error, reason,
        CAST(n_stations AS INTEGER) AS n_stations, CAST(n_elements AS INTEGER) AS n_elements
 FROM classified WHERE reason IS NOT NULL"""
 RESPONSE_PARSE_SQL = "WITH " + CLASSIFIED_POLLS_SQL + f"""
@@ -700,14 +700,14 @@ SELECT request_id, CAST(element_no AS INTEGER) AS position, station_ids[element_
 FROM currents WHERE reason IS NULL AND element_no <= len(station_ids)"""
 RESPONSE_FLATTEN_SQL = "WITH " + CLASSIFIED_POLLS_SQL + f"""
 SELECT c.request_id, CAST(c.element_no AS INTEGER) AS position, s.city, s.country, s.latitude, s.longitude,
-  CAST(c.requested_at AS TIMESTAMP) AS "timestamp",
+  timezone('UTC', c.requested_at) AS "timestamp",
   {_api_measures(_OBS_NAMES)}
 FROM currents c LEFT JOIN stations s ON s.station_id = c.station_ids[c.element_no]
 WHERE c.reason IS NULL AND c.element_no <= len(c.station_ids)"""
 POLL_TO_MESSAGES_SQL = "WITH " + CLASSIFIED_POLLS_SQL + f"""
 SELECT c.request_id, CAST(c.element_no AS INTEGER) AS position,
   CASE WHEN s.city <> '' THEN s.city END AS key_text, s.city, s.country, s.latitude, s.longitude,
-  CAST(c.requested_at AS TIMESTAMP) AS "timestamp",
+  timezone('UTC', c.requested_at) AS "timestamp",
   {_api_measures(_OBS_NAMES)}
 FROM currents c LEFT JOIN stations s ON s.station_id = c.station_ids[c.element_no]
 WHERE c.reason IS NULL AND c.element_no <= len(c.station_ids)"""
@@ -719,7 +719,7 @@ judged AS (
   SELECT l.*, (l.reason IS NULL AND cur.cur IS NOT NULL) AS ok
   FROM listed l LEFT JOIN currents cur ON cur.request_id = l.request_id AND cur.element_no = l.pos)
 SELECT station_id, count(*)::BIGINT AS n_requests, count_if(ok)::BIGINT AS n_ok,
-       CAST(max(CASE WHEN ok THEN requested_at END) AS TIMESTAMP) AS last_ok_at
+       timezone('UTC', max(CASE WHEN ok THEN requested_at END)) AS last_ok_at
 FROM judged GROUP BY station_id"""
 CURRENT_TABLE_SQL = "WITH " + SNAPSHOT_SQL + r"""
 SELECT city AS "City", country AS "Country", weather_description AS "Condition", temperature_c AS "Temp (°C)",
