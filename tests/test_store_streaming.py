@@ -185,3 +185,14 @@ def test_init_tables_is_repeatable_and_typed(spark):
     assert tables.read_history(spark, store, 0, apply_retention=False).count() == 0
     assert tables.read_alerts(spark, store, 0, apply_retention=False).columns[0] == "id"
     assert tables.read_rejects(spark, store, 0).count() == 0
+
+
+def test_readers_prune_date_partitions(spark, odd):
+    store = tables.TableStore(scratch_path(spark, "prune"))
+    tables.backfill(spark, store, read_messages(spark, odd), as_of=AS_OF)
+    batch = tables.published_batch(spark, store)
+    window = views.history_window(tables.read_history(spark, store, batch), AS_OF, 6)
+    plan = window._jdf.queryExecution().executedPlan().toString()
+    filters = plan.split("PartitionFilters: [", 1)[1].split("]")[0]
+    assert "event_date" in filters and "batch_id" in filters
+    assert "PushedFilters: [IsNotNull(timestamp), GreaterThanOrEqual(timestamp" in plan
