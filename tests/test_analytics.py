@@ -168,3 +168,20 @@ def test_scans_never_window_a_whole_city(spark, small):
     plan = sequences.alert_episodes(df, 4096)._jdf.queryExecution().executedPlan().toString()
     windows = [line for line in plan.splitlines() if "Window [" in line]
     assert windows and all("_bucket" in line or "city" not in line.split("[", 2)[-1] for line in windows)
+
+
+@pytest.mark.parametrize("bucket_hours", [1, 6, 24 * 30])
+def test_observation_gaps_any_bucket(spark, odd, bucket_hours):
+    from weatherline.operators import analytics
+    acc, _, _ = expected_records(odd)
+    stamps = collections.defaultdict(set)
+    for r in acc:
+        stamps[r["city"]].add(r["timestamp"])
+    want = set()
+    for city, ts in stamps.items():
+        ordered = sorted(ts)
+        for a, b in zip(ordered, ordered[1:]):
+            if (b - a).total_seconds() / 60 > 30:
+                want.add((city, a, b))
+    got = analytics.observation_gaps(decode_messages(read_messages(spark, odd)), 30.0, bucket_hours)
+    assert {(r.city, r.gap_start, r.gap_end) for r in got.collect()} == want and want

@@ -73,12 +73,14 @@ PAIRS = {
     "station_poll_success": (reports.station_poll_success, reports.STATION_POLL_SUCCESS_SQL),
     "current_table": (reports.current_table, reports.CURRENT_TABLE_SQL),
     "alert_transitions_batch": (reports.alert_transitions_batch, reports.ALERT_TRANSITIONS_SQL),
+    "observation_gaps": (reports.observation_gaps, reports.OBSERVATION_GAPS_SQL),
+    "rejects_by_reason_hourly": (reports.rejects_by_reason_hourly, reports.REJECTS_BY_REASON_HOURLY_SQL),
 }
 
 ORDERED = {"current_weather", "city_list", "city_filter", "history_window", "history_window_day",
            "active_alerts", "active_alerts_day", "alert_feed", "kpi_cards", "current_table"}
 # Means summed in a different order may differ in the last bits.
-LOOSE = {"hourly_city_summary"}
+LOOSE = {"hourly_city_summary", "observation_gaps"}
 
 
 def run_sql(folder: str, sql: str):

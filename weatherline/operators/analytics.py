@@ -155,3 +155,28 @@ def station_staleness(observations: DataFrame, stations: DataFrame, as_of_col,
     joined = stations.select("station_id", "city").join(newest, "city", "left")
     stale = F.col("last_timestamp").isNull() | (F.col("last_timestamp") < limit)
     return joined.select("station_id", "city", "last_timestamp", stale.alias("is_stale"))
+
+
+def observation_gaps(observations: DataFrame, limit_minutes: float = 30.0, bucket_hours: int = 6) -> DataFrame:
+    """Silences in each city's feed: consecutive observation times more than
+    ``limit_minutes`` apart.
+
+    The scan runs over the city's distinct observation times, bucketed by
+    time, so a city that reports every minute is never one window.
+    """
+    from weatherline.operators.forecast import with_lags
+    stamps = observations.select("city", F.unix_micros("timestamp").alias("_t")).distinct()
+    bucket = F.floor(F.col("_t") / F.lit(3600 * 1_000_000 * bucket_hours)).cast("bigint")
+    lagged = with_lags(stamps, "city", ["_t"], "_t", 1, bucket)
+    gap = (F.col("_t") - F.col("lag1")) / F.lit(60_000_000.0)
+    return lagged.where(F.col("lag1").isNotNull() & (gap > F.lit(limit_minutes))).select(
+        "city", F.timestamp_micros("lag1").alias("gap_start"), F.timestamp_micros("_t").alias("gap_end"),
+        gap.alias("gap_minutes"))
+
+
+def rejects_by_reason_hourly(parsed: DataFrame) -> DataFrame:
+    """Rejected records per reason and send hour (the message time), each record once."""
+    rejects = (parsed.where(F.col("reason").isNotNull())
+               .select(*RECORD_KEY, "reason", F.date_trunc("hour", "timestamp").alias("hour"))
+               .distinct())
+    return rejects.groupBy("reason", "hour").agg(F.count(F.lit(1)).cast("bigint").alias("n_records"))

@@ -287,6 +287,17 @@ def station_staleness(spark: SparkSession, folder: str, as_of=AS_OF, limit_hours
                                        views.as_of_column(as_of), limit_hours)
 
 
+def observation_gaps(spark: SparkSession, folder: str, limit_minutes: float = 30.0) -> DataFrame:
+    """Per city, silences longer than ``limit_minutes`` between observations."""
+    return analytics.observation_gaps(_observations(spark, folder, ["city", "timestamp"]), limit_minutes)
+
+
+def rejects_by_reason_hourly(spark: SparkSession, folder: str) -> DataFrame:
+    """Rejected topic records per reason and send hour, to watch the producer."""
+    from weatherline.operators.decode import parse_records
+    return analytics.rejects_by_reason_hourly(parse_records(read_messages(spark, folder)))
+
+
 def alert_episodes(spark: SparkSession, folder: str) -> DataFrame:
     return sequences.alert_episodes(_enriched(spark, folder))
 
@@ -727,3 +738,15 @@ SELECT city AS "City", country AS "Country", weather_description AS "Condition",
   humidity_pct AS "Humidity (%)", precipitation_mm AS "Precip (mm)", pressure_hpa AS "Pressure (hPa)",
   alert_level AS "Alert"
 FROM snapshot ORDER BY city"""
+OBSERVATION_GAPS_SQL = "WITH " + DECODED_RECORDS_SQL + r""",
+stamps AS (SELECT DISTINCT city, "timestamp" FROM decoded),
+ordered AS (SELECT city, lag("timestamp") OVER (PARTITION BY city ORDER BY "timestamp") AS gap_start,
+                   "timestamp" AS gap_end FROM stamps)
+SELECT city, gap_start, gap_end, (epoch_us(gap_end) - epoch_us(gap_start)) / 60000000.0 AS gap_minutes
+FROM ordered WHERE gap_start IS NOT NULL AND (epoch_us(gap_end) - epoch_us(gap_start)) / 60000000.0 > 30"""
+REJECTS_BY_REASON_HOURLY_SQL = "WITH " + PARSED_RECORDS_SQL + r""",
+sent AS (SELECT topic, "partition", "offset", timezone('UTC', any_value("timestamp")) AS sent_at
+         FROM messages GROUP BY topic, "partition", "offset")
+SELECT p.reason, date_trunc('hour', s.sent_at) AS hour, count(*)::BIGINT AS n_records
+FROM parsed_records p JOIN sent s USING (topic, "partition", "offset")
+WHERE p.reason IS NOT NULL GROUP BY p.reason, date_trunc('hour', s.sent_at)"""
