@@ -24,3 +24,33 @@ def iso_timestamp(ts: Column) -> Column:
     """``yyyy-MM-ddTHH:mm:ss.ffffff+00:00`` in UTC, whatever the session zone."""
     utc_wall = F.to_utc_timestamp(ts, F.current_timezone())
     return F.concat(F.date_format(utc_wall, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"), F.lit("+00:00"))
+
+
+_HOUR_US = 3_600_000_000
+_DAY_US = 24 * _HOUR_US
+
+
+def _floor_micros(ts: Column, unit: int) -> Column:
+    """Microseconds since the epoch, rounded down to a multiple of ``unit`` (exact)."""
+    micros = F.unix_micros(ts)
+    return micros - F.pmod(micros, F.lit(unit).cast("bigint"))
+
+
+def utc_hour_start(ts: Column) -> Column:
+    """The start of the UTC hour of ``ts``, whatever the session time zone."""
+    return F.timestamp_micros(_floor_micros(ts, _HOUR_US))
+
+
+def utc_day_start(ts: Column) -> Column:
+    """UTC midnight of the day of ``ts``, whatever the session time zone."""
+    return F.timestamp_micros(_floor_micros(ts, _DAY_US))
+
+
+def utc_date(ts: Column) -> Column:
+    """The UTC calendar date of ``ts``."""
+    return F.date_from_unix_date((_floor_micros(ts, _DAY_US) / F.lit(_DAY_US)).cast("int"))
+
+
+def utc_hour_of_day(ts: Column) -> Column:
+    """0-23, the UTC hour of ``ts``."""
+    return (F.pmod(F.unix_micros(ts), F.lit(_DAY_US).cast("bigint")) / F.lit(_HOUR_US)).cast("int")

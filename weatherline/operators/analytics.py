@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from weatherline.functions.conditions import level_of_rank, level_rank, weather_description
+from weatherline.functions.timefmt import utc_hour_start
 from weatherline.operators.decode import RECORD_KEY
 from weatherline.operators.row_ids import OFFSET_BITS
 from weatherline.session import reuse
@@ -40,7 +41,7 @@ def city_alert_counts(alert_rows: DataFrame) -> DataFrame:
 
 def hourly_city_summary(enriched: DataFrame) -> DataFrame:
     """Per city and UTC hour: count, temperature range and mean, peaks, worst level."""
-    return enriched.groupBy("city", F.date_trunc("hour", "timestamp").alias("hour")).agg(
+    return enriched.groupBy("city", utc_hour_start(F.col("timestamp")).alias("hour")).agg(
         F.count(F.lit(1)).cast("bigint").alias("n_records"),
         F.avg("temperature_c").alias("avg_temp_c"),
         F.min("temperature_c").alias("min_temp_c"),
@@ -177,6 +178,6 @@ def observation_gaps(observations: DataFrame, limit_minutes: float = 30.0, bucke
 def rejects_by_reason_hourly(parsed: DataFrame) -> DataFrame:
     """Rejected records per reason and send hour (the message time), each record once."""
     rejects = (parsed.where(F.col("reason").isNotNull())
-               .select(*RECORD_KEY, "reason", F.date_trunc("hour", "timestamp").alias("hour"))
+               .select(*RECORD_KEY, "reason", utc_hour_start(F.col("timestamp")).alias("hour"))
                .distinct())
     return rejects.groupBy("reason", "hour").agg(F.count(F.lit(1)).cast("bigint").alias("n_records"))

@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from weatherline.functions.timefmt import utc_hour_of_day
 from weatherline.plans.views import as_of_column
 from weatherline.session import reuse
 
@@ -80,7 +81,7 @@ def features(observations: DataFrame, bucket_hours: int = 1) -> DataFrame:
     joined = readings.join(lagged, ["city", "timestamp"])
     med = _median3(F.col("lag1"), F.col("lag2"), F.col("lag3"))
     last = F.when(F.abs(F.col("lag1") - med) > F.lit(GLITCH_C), med).otherwise(F.col("lag1"))
-    return joined.withColumns({"x_median": med, "x_last": last, "hour": F.hour(F.col("timestamp"))})
+    return joined.withColumns({"x_median": med, "x_last": last, "hour": utc_hour_of_day(F.col("timestamp"))})
 
 
 def fit(train: DataFrame) -> np.ndarray:
@@ -108,7 +109,7 @@ def forecast_next_temperature(observations: DataFrame, train_until: str = TRAIN_
     feats = reuse(features(observations, bucket_hours).where(F.col("lag1").isNotNull()))
     split = as_of_column(train_until)
     history = observations.where(F.col("timestamp") < split)
-    profile = history.groupBy("city", F.hour("timestamp").alias("hour")).agg(
+    profile = history.groupBy("city", utc_hour_of_day(F.col("timestamp")).alias("hour")).agg(
         F.percentile_approx("temperature_c", 0.5, 1000).alias("x_profile"))
     feats = feats.join(profile, ["city", "hour"], "left") \
         .withColumn("x_profile", F.coalesce(F.col("x_profile"), F.col("x_median")))

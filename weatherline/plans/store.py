@@ -40,6 +40,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from weatherline.functions.timefmt import utc_date
 from weatherline.operators.decode import accepted, parse_records, rejected
 from weatherline.operators.enrich import enrich
 from weatherline.operators.latest import latest_per_city
@@ -106,7 +107,7 @@ def _high_water(spark: SparkSession, store: TableStore, batch_id: int | None) ->
 
 
 def _write_partitioned(df: DataFrame, path: str) -> None:
-    (df.withColumn("event_date", F.to_date("timestamp"))
+    (df.withColumn("event_date", utc_date(F.col("timestamp")))
        .sortWithinPartitions("event_date", "batch_id", "city", "timestamp")
        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
        .partitionBy("event_date", "batch_id").parquet(path))
@@ -289,7 +290,7 @@ def _read_log(spark: SparkSession, store: TableStore, name: str, schema, batch_i
         if micros is not None:
             limit = F.timestamp_micros(F.lit(micros))
             # The date predicate prunes whole event_date folders.
-            rows = rows.where((F.col("event_date") >= F.to_date(limit)) & (F.col("timestamp") >= limit))
+            rows = rows.where((F.col("event_date") >= utc_date(limit)) & (F.col("timestamp") >= limit))
     return rows.select(*columns)
 
 

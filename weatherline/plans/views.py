@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weatherline.functions.conditions import alert_color
-from weatherline.functions.timefmt import iso_timestamp
+from weatherline.functions.timefmt import iso_timestamp, utc_day_start
 from weatherline.schemas import ALERT_COLUMNS, HISTORY_COLUMNS, STORED_COLUMNS
 
 RETENTION_HOURS = 24
@@ -52,7 +52,7 @@ def cutoff(as_of: dt.datetime | str | None, hours: float, mode: str = "rolling")
     if mode == "rolling":
         return start
     if mode == "calendar_day":
-        return F.date_trunc("day", start)
+        return utc_day_start(start)
     raise ValueError(f"unknown cutoff mode {mode!r}")
 
 
