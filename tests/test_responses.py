@@ -128,10 +128,12 @@ def test_poll_publishes_decodable_messages(spark, small):
     published = {(r.request_id, r.position): r for r in rows.collect()}
     back = decode_messages(read_message_files(spark, f"{out}/messages")).collect()
     assert len(back) == len(published)
+    partitions = {}
     for r in back:
-        src = published[(r.partition, r.seq)]
+        src = published[(r.seq >> 20, r.seq & ((1 << 20) - 1))]
         assert (r.city, r.timestamp, r.temperature_c, r.weather_code) == \
             (src.city, src.timestamp, src.temperature_c, src.weather_code)
+        assert partitions.setdefault(r.city, r.partition) == r.partition and 0 <= r.partition < 48
     failures = spark.read.parquet(f"{out}/failures").count()
     assert failures == reports.fetch_failures(spark, small).count()
 

@@ -27,6 +27,8 @@ from weatherline.sources.api import fetch_current_conditions, offline_transport
 from weatherline.sources.landed import read_messages, read_responses, read_stations
 
 TOPIC = "wx-observations"
+TOPIC_PARTITIONS = 48
+POSITIONS_PER_REQUEST = 1 << 20
 # Split instant of the two-batch snapshot merge (message send time, UTC).
 UPSERT_SPLIT = "2026-03-05 00:00:00"
 
@@ -34,21 +36,26 @@ UPSERT_SPLIT = "2026-03-05 00:00:00"
 # --- producer ---------------------------------------------------------------
 
 def publish_poll(spark: SparkSession, responses_df: DataFrame, stations: DataFrame,
-                 out_root: str, topic: str = TOPIC) -> DataFrame:
+                 out_root: str, topic: str = TOPIC, partitions: int = TOPIC_PARTITIONS) -> DataFrame:
     """Turn landed responses into one keyed message per station of each good request.
 
-    Failed requests are recorded under ``failures/`` and publish nothing; the
-    messages are landed under ``messages/`` (the file form of the topic, with
-    ``partition`` = request id and ``offset`` = position). Returns the
+    Failed requests are recorded under ``failures/`` and publish nothing. The
+    messages are landed under ``messages/`` in the topic's file form: records
+    with the same key go to the same partition (a hash of the key), and the
+    offset ``request_id * 2^20 + position`` grows with the polls. Returns the
     published observations with ``key_text``.
     """
     failures = responses.fetch_failures(responses_df)
     failures.write.mode("overwrite").parquet(f"{out_root}/failures")
     rows = responses.response_flatten(responses_df, stations)
-    encoded = encode_observations(rows, ("request_id", "position"))
-    write_message_files(to_message_rows(encoded, topic, "request_id", "position"), f"{out_root}/messages")
-    return rows.select("request_id", "position", message_key(F.col("city")).alias("key_text"),
-                       *OBSERVATION_FIELDS)
+    key = message_key(F.col("city"))
+    placed = rows.withColumns({
+        "_partition": F.pmod(F.xxhash64(key), F.lit(partitions)).cast("int"),
+        "_offset": F.col("request_id") * F.lit(POSITIONS_PER_REQUEST) + F.col("position"),
+    })
+    encoded = encode_observations(placed, ("_partition", "_offset"))
+    write_message_files(to_message_rows(encoded, topic, "_partition", "_offset"), f"{out_root}/messages")
+    return rows.select("request_id", "position", key.alias("key_text"), *OBSERVATION_FIELDS)
 
 
 def poll_to_messages(spark: SparkSession, folder: str) -> DataFrame:
