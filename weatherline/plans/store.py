@@ -46,6 +46,7 @@ from weatherline.operators.enrich import enrich
 from weatherline.operators.latest import latest_per_city
 from weatherline.operators.row_ids import with_row_ids
 from weatherline.plans.views import RETENTION_HOURS, as_of_column
+from weatherline.sources.landed import spread_over_cores
 from weatherline.schemas import (
     ALERT_COLUMNS, ALERT_SCHEMA, ENRICHED_COLUMNS, ENRICHED_TYPES, HISTORY_COLUMNS,
     HISTORY_SCHEMA, MESSAGE_SCHEMA, REJECT_COLUMNS, REJECT_SCHEMA, SNAPSHOT_COLUMNS, SNAPSHOT_SCHEMA, struct_of,
@@ -169,7 +170,7 @@ def apply_batch(spark: SparkSession, store: TableStore, batch: DataFrame, batch_
         return False
     marks = _high_water(spark, store, previous)
     # One row per topic partition: a bounded broadcast side.
-    fresh = (batch.join(F.broadcast(marks), ["topic", "partition"], "left")
+    fresh = (spread_over_cores(batch).join(F.broadcast(marks), ["topic", "partition"], "left")
                   .where(F.col("max_offset").isNull() | (F.col("offset") > F.col("max_offset")))
                   .drop("max_offset"))
     fresh = fresh.persist(StorageLevel.MEMORY_AND_DISK)

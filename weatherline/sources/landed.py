@@ -21,11 +21,17 @@ def read_table(spark: SparkSession, folder: str, name: str, spread: bool = True)
     left as it is, so large inputs pay no extra shuffle.
     """
     df = spark.read.parquet(table_path(folder, name))
-    if spread:
-        cores = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < cores:
-            df = df.repartition(cores)
-    return df
+    return spread_over_cores(df) if spread else df
+
+
+def spread_over_cores(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the default parallelism when it has fewer partitions.
+
+    Inputs with at least as many partitions as cores are returned unchanged,
+    so only small or single-split inputs pay the extra exchange.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
 
 
 def read_messages(spark: SparkSession, folder: str) -> DataFrame:
