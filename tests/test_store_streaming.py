@@ -196,3 +196,18 @@ def test_readers_prune_date_partitions(spark, odd):
     filters = plan.split("PartitionFilters: [", 1)[1].split("]")[0]
     assert "event_date" in filters and "batch_id" in filters
     assert "PushedFilters: [IsNotNull(timestamp), GreaterThanOrEqual(timestamp" in plan
+
+
+@pytest.mark.parametrize("by", ["partition", "offset"])
+def test_streamed_transitions_ignore_batch_boundaries(spark, odd, by):
+    want = {tuple(r) for r in sequences.alert_transitions(enrich(decode_messages(read_messages(spark, odd)))).collect()}
+    root = scratch_path(spark, f"transitions-{by}")
+    landing = _land_split(spark, odd, f"{root}/landing", 3, by)
+    store = tables.TableStore(f"{root}/tables")
+    stream = spark.readStream.schema(MESSAGE_SCHEMA).option("maxFilesPerTrigger", "1") \
+        .option("recursiveFileLookup", "true").parquet(landing)
+    query = start_consumer(stream, store, f"{root}/checkpoint", trigger="availableNow", as_of=AS_OF,
+                           outputs=("transitions",))
+    run_until_caught_up(query)
+    got = tables.read_transitions(spark, store, tables.published_batch(spark, store))
+    assert {tuple(r) for r in got.collect()} == want

@@ -38,6 +38,7 @@ from dataclasses import dataclass
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from weatherline.functions.timefmt import utc_date
@@ -45,6 +46,7 @@ from weatherline.operators.decode import accepted, parse_records, rejected
 from weatherline.operators.enrich import enrich
 from weatherline.operators.latest import latest_per_city
 from weatherline.operators.row_ids import with_row_ids
+from weatherline.operators.sequences import level_changes
 from weatherline.plans.views import RETENTION_HOURS, as_of_column
 from weatherline.sources.landed import spread_over_cores
 from weatherline.schemas import (
@@ -56,6 +58,11 @@ COMMIT_SCHEMA = ("batch_id BIGINT, topic STRING, partition INT, max_offset BIGIN
                  "purge_cutoff TIMESTAMP, committed_at TIMESTAMP")
 
 ENRICHED_SCHEMA = struct_of(ENRICHED_COLUMNS, ENRICHED_TYPES)
+TRANSITION_SCHEMA = T.StructType([
+    T.StructField("partition", T.IntegerType()), T.StructField("seq", T.LongType()),
+    T.StructField("city", T.StringType()), T.StructField("timestamp", T.TimestampType()),
+    T.StructField("previous_level", T.StringType()), T.StructField("alert_level", T.StringType()),
+])
 
 ALL_OUTPUTS = ("rejects", "history", "alerts", "snapshot")
 
@@ -229,7 +236,14 @@ def _write_outputs(spark: SparkSession, store: TableStore, fresh: DataFrame, bat
                 alerts = with_row_ids(enriched.where(F.col("alert_level") != F.lit("normal"))
                                       .select(*[c for c in ALERT_COLUMNS if c != "id"]))
                 _write_partitioned(alerts.select(*ALERT_COLUMNS, bid), store.path("alerts"))
-            if "snapshot" in outputs:
+            if "transitions" in outputs:
+                # The previous snapshot is each city's state: its last level.
+                rows = enriched.select("partition", "seq", "city", "timestamp", "alert_level")
+                changes = level_changes(rows, read_snapshot(spark, store, previous))
+                (changes.select(*TRANSITION_SCHEMA.fieldNames(), bid)
+                        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+                        .partitionBy("batch_id").parquet(store.path("transitions")))
+            if "snapshot" in outputs or "transitions" in outputs:
                 upsert_snapshot(spark, store, enriched, batch_id, previous)
         finally:
             enriched.unpersist()
@@ -309,6 +323,11 @@ def read_rejects(spark: SparkSession, store: TableStore, batch_id: int | None) -
     return _read_log(spark, store, "rejects", REJECT_SCHEMA, batch_id, False)
 
 
+def read_transitions(spark: SparkSession, store: TableStore, batch_id: int | None) -> DataFrame:
+    """Alert-level changes written by the ``transitions`` output."""
+    return _read_log(spark, store, "transitions", TRANSITION_SCHEMA, batch_id, False)
+
+
 def read_landed(spark: SparkSession, store: TableStore, batch_id: int | None) -> DataFrame:
     """Raw topic records stored by the ``landed`` output, each once."""
     return _read_log(spark, store, "landed", MESSAGE_SCHEMA, batch_id, False)

@@ -20,7 +20,6 @@ from weatherline.plans.reports import AS_OF
 from weatherline.schemas import DECODED_COLUMNS
 from weatherline.session import scratch_path
 from weatherline.streaming.consumer import message_stream, run_until_caught_up, start_consumer
-from weatherline.streaming.transitions import alert_transitions_stream
 
 HOURLY_WATERMARK = "48 hours"
 
@@ -76,14 +75,15 @@ def _enriched_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def alert_transitions(spark: SparkSession, folder: str) -> DataFrame:
-    """Streaming level changes per city (state kept across batches and restarts)."""
-    root = scratch_path(spark, "transitions")
-    out = alert_transitions_stream(_enriched_stream(spark, folder))
-    query = (out.writeStream.format("parquet").option("path", f"{root}/out")
-             .option("checkpointLocation", f"{root}/checkpoint").outputMode("append")
-             .trigger(availableNow=True).start())
-    run_until_caught_up(query)
-    return spark.read.parquet(f"{root}/out")
+    """Streaming level changes per city, with per-city state across batches.
+
+    Each micro-batch finds its level changes with the bucketed per-city scan;
+    a city's level before the batch comes from the previous snapshot version,
+    which the consumer keeps (and a restart resumes from). No city's records
+    are ever gathered into one group.
+    """
+    store = consume(spark, folder, "transitions", outputs=("transitions",))
+    return tables.read_transitions(spark, store, tables.published_batch(spark, store))
 
 
 def hourly_summary_stream(enriched_stream: DataFrame, watermark: str = HOURLY_WATERMARK) -> DataFrame:
