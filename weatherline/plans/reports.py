@@ -37,7 +37,7 @@ from weatherline.session import reuse
 from weatherline.sources.landed import read_messages, read_responses, read_stations
 from weatherline.sources.landed import station_catalog as catalog_of
 
-# Reference instant for reports over the landed week (UTC).
+# As-of instant of reports over the landed week (UTC).
 AS_OF = "2026-03-08 18:00:00"
 # Default selection of the city filter report: an exact name, a case variant
 # and an absent name.

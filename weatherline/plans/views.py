@@ -35,7 +35,7 @@ _EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
 
 
 def as_of_column(as_of: dt.datetime | str | None) -> Column:
-    """The reference instant as a timestamp column; naive values are UTC."""
+    """The as-of instant as a timestamp column; naive values are UTC."""
     if as_of is None:
         return F.current_timestamp()
     if isinstance(as_of, str):
