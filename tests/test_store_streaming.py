@@ -15,6 +15,7 @@ from weatherline.operators import sequences
 from weatherline.operators.decode import decode_messages
 from weatherline.operators.enrich import enrich
 from weatherline.operators.latest import latest_per_city
+from weatherline.plans import jobs, reports
 from weatherline.plans import store as tables
 from weatherline.plans import views
 from weatherline.schemas import MESSAGE_SCHEMA, SNAPSHOT_COLUMNS
@@ -211,3 +212,31 @@ def test_streamed_transitions_ignore_batch_boundaries(spark, odd, by):
     run_until_caught_up(query)
     got = tables.read_transitions(spark, store, tables.published_batch(spark, store))
     assert {tuple(r) for r in got.collect()} == want
+
+
+def test_streamed_hourly_summary_matches_batch_for_closed_hours(spark, odd):
+    batch = {(r.city, r.hour): r for r in reports.hourly_city_summary(spark, odd).collect()}
+    newest = max(hour for _, hour in batch)
+    streamed = stream_jobs.stream_hourly_summary(spark, odd, watermark="0 seconds").collect()
+    assert streamed
+    for r in streamed:
+        b = batch[(r.city, r.hour)]
+        assert (r.n_records, r.min_temp_c, r.max_temp_c, r.worst_level) == \
+            (b.n_records, b.min_temp_c, b.max_temp_c, b.worst_level)
+    # Every hour that closed before the newest observation was emitted.
+    closed = {k for k in batch if k[1] + dt.timedelta(hours=1) <= newest}
+    assert {(r.city, r.hour) for r in streamed} >= closed
+
+
+def test_dashboard_refresh_panels(spark, odd):
+    import json
+    rows = jobs.dashboard_refresh(spark, odd)
+    panels = {}
+    for r in rows.collect():
+        panels.setdefault(r.panel, []).append(json.loads(r.row))
+    assert set(panels) == {"current_weather", "kpi_cards", "temperature_series", "wind_series", "comparison",
+                           "map_points", "alert_feed"}
+    assert len(panels["current_weather"]) == reports.current_weather(spark, odd).count()
+    assert len(panels["temperature_series"]) == reports.history_window(spark, odd).count()
+    assert len(panels["alert_feed"]) == reports.active_alerts(spark, odd).count()
+    assert [c["label"] for c in sorted(panels["kpi_cards"], key=lambda c: c["position"])][0] == "Cities Tracked"
