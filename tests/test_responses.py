@@ -154,3 +154,25 @@ def test_api_fetch_lands_one_row_per_request(spark, small):
     assert response_parse(fetched).where("temperature_2m = 1.5").count() == len(landed(small, "stations"))
     offline = jobs.api_fetch(spark, small)
     assert offline.where("error IS NULL").count() == 0 and offline.count() == requests.count()
+
+
+def test_odd_elements_null_only_themselves(spark):
+    import datetime as dt
+    from weatherline.operators.responses import response_flatten, response_parse
+    # Made-up response bodies: a stray number, a text `current`, a text measure, null elements.
+    at = dt.datetime(2026, 3, 1)
+    rows = [(1, [1, 2], at, 200, '[1, {"current": {"temperature_2m": 2.5}}]', None),
+            (2, [1, 2], at, 200, '[{"current": "x"}, {"current": {"temperature_2m": "n/a", "weather_code": 3}}]',
+             None),
+            (3, [1], at, 200, '{"current": {"temperature_2m": 4.0}}', None),
+            (4, [1, 2], at, 200, '[null, {"current": null}]', None)]
+    df = spark.createDataFrame(rows, API_RESPONSE_SCHEMA)
+    got = {(r.request_id, r.element_no): (r.has_current, r.temperature_2m, r.weather_code)
+           for r in response_parse(df).collect()}
+    assert got == {(1, 1): (False, None, None), (1, 2): (True, 2.5, None), (2, 1): (False, None, None),
+                   (2, 2): (True, None, 3), (3, 1): (True, 4.0, None), (4, 1): (False, None, None),
+                   (4, 2): (False, None, None)}
+    stations = spark.createDataFrame([(1, "A", None, 1.0, 2.0), (2, "B", "XX", 3.0, 4.0)],
+                                     "station_id long, city string, country string, latitude double, longitude double")
+    flat = {(r.request_id, r.position): (r.city, r.temperature_c) for r in response_flatten(df, stations).collect()}
+    assert flat[(1, 2)] == ("B", 2.5) and flat[(1, 1)] == ("A", None) and len(flat) == 7
