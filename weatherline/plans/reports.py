@@ -504,15 +504,15 @@ MAP_POINTS_SQL = "WITH " + SNAPSHOT_SQL + "SELECT latitude, longitude FROM snaps
 COMPARISON_UNPIVOT_SQL = "WITH " + SNAPSHOT_SQL + r"""
 SELECT city, 'temperature_c' AS "Metric", temperature_c AS "Value" FROM snapshot
 UNION ALL SELECT city, 'humidity_pct', humidity_pct FROM snapshot"""
-_EXACT_MEAN = ("CAST(sign(sum(CAST({c} AS DECIMAL(18,8)))) * "
-               "((20 * abs(CAST(sum(CAST({c} AS DECIMAL(18,8))) * 100000000 AS HUGEINT)) "
+_EXACT_MEAN = ("CAST(sign(sum(CAST({c} AS DECIMAL(38,8)))) * "
+               "((20 * abs(CAST(sum(CAST({c} AS DECIMAL(38,8))) * 100000000 AS HUGEINT)) "
                "+ count({c}) * 100000000) // (2 * count({c}) * 100000000)) AS DOUBLE) / 10")
 SNAPSHOT_STATS_SQL = "WITH " + SNAPSHOT_SQL + f"""
 SELECT count(*)::BIGINT AS city_count,
   {_EXACT_MEAN.format(c='temperature_c')} AS avg_temp_c,
   {_EXACT_MEAN.format(c='temperature_f')} AS avg_temp_f,
-  round(CAST(CAST(max(wind_speed_kmh) AS VARCHAR) AS DECIMAL(18,8)), 1)::DOUBLE AS max_wind_kmh,
-  round(CAST(CAST(max(wind_speed_mph) AS VARCHAR) AS DECIMAL(18,8)), 1)::DOUBLE AS max_wind_mph,
+  round(CAST(CAST(max(wind_speed_kmh) AS VARCHAR) AS DECIMAL(38,8)), 1)::DOUBLE AS max_wind_kmh,
+  round(CAST(CAST(max(wind_speed_mph) AS VARCHAR) AS DECIMAL(38,8)), 1)::DOUBLE AS max_wind_mph,
   count_if(alert_level <> 'normal')::BIGINT AS active_alerts
 FROM snapshot"""
 HISTORY_WINDOW_SQL = "WITH " + RETAINED_SQL + f"""

@@ -169,15 +169,18 @@ def alert_feed(alert_rows: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 # Measures are summed as exact decimals of their shortest spelling, in units
-# of 1e-8, so means do not depend on partitioning or summation order.
-_DEC = "decimal(20,8)"
+# of 1e-8, so means do not depend on partitioning or summation order. Values
+# beyond 1e22 in magnitude (no physical measure) do not fit and are left out
+# of both the sum and the count rather than failing the query.
+_DEC = "decimal(30,8)"
 _UNITS = 100_000_000
 
 
 def _exact_mean_tenths(values: Column) -> tuple[Column, Column]:
     """Aggregates whose combination is the mean rounded half away from zero."""
-    units = (values.cast(_DEC) * F.lit(_UNITS)).cast("decimal(20,0)")
-    return F.sum(units), F.count(values)
+    exact = values.try_cast(_DEC)
+    units = (exact * F.lit(_UNITS)).try_cast("decimal(38,0)")
+    return F.sum(units), F.count(units)
 
 
 def _round_mean(total: str, n: str) -> Column:
