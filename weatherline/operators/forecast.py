@@ -97,6 +97,9 @@ def fit(train: DataFrame) -> np.ndarray:
         for j in range(i, n):
             xtx[i, j] = xtx[j, i] = next(it) or 0.0
     xty = np.array([v or 0.0 for v in row[n * (n + 1) // 2:]])
+    if not xtx.any():
+        # No training rows: fall back to the median of the last readings.
+        return np.array([1.0, 0.0, 0.0, 0.0])
     return np.linalg.lstsq(xtx + 1e-9 * np.eye(n), xty, rcond=None)[0]
 
 

@@ -98,24 +98,28 @@ def round_tenths_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def celsius_to_fahrenheit_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Temperatures in °F, one decimal."""
     obs = _observations(spark, folder, ["temperature_c"])
     return obs.select("partition", "seq", "temperature_c",
                       celsius_to_fahrenheit(F.col("temperature_c")).alias("temperature_f"))
 
 
 def kmh_to_mph_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Wind speeds in mph, one decimal."""
     obs = _observations(spark, folder, ["wind_speed_kmh"])
     return obs.select("partition", "seq", "wind_speed_kmh",
                       kmh_to_mph(F.col("wind_speed_kmh")).alias("wind_speed_mph"))
 
 
 def weather_description_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Condition text of each record's weather code."""
     obs = _observations(spark, folder, ["weather_code"])
     return obs.select("partition", "seq", "weather_code",
                       weather_description(F.col("weather_code")).alias("weather_description"))
 
 
 def alert_level_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Alert tier of each record from its temperature, wind, precipitation and code."""
     obs = _observations(spark, folder, ["temperature_c", "wind_speed_kmh", "precipitation_mm", "weather_code"])
     level = alert_level(F.col("temperature_c"), F.col("wind_speed_kmh"),
                         F.col("precipitation_mm"), F.col("weather_code"))
@@ -124,6 +128,7 @@ def alert_level_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def alert_message_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Alert text of each enriched record."""
     rows = _enriched(spark, folder)
     message = alert_message(F.col("city"), F.col("alert_level"), F.col("weather_description"),
                             F.col("temperature_c"), F.col("wind_speed_kmh"), F.col("precipitation_mm"))
@@ -131,6 +136,7 @@ def alert_message_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def iso_timestamp_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Observation times as ISO-8601 UTC text with six fraction digits."""
     obs = _observations(spark, folder, ["timestamp"])
     return obs.select("partition", "seq", "timestamp",
                       iso_timestamp(F.col("timestamp")).alias("timestamp_text"))
@@ -143,10 +149,12 @@ def alert_color_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def alert_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Records that raise an alert, with the alert fields."""
     return alert_events_of(_enriched(spark, folder))
 
 
 def row_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Stable row ids of the records (partition and offset packed)."""
     obs = _observations(spark, folder, ["city"]).select("partition", "seq", "city")
     return with_row_ids(obs).select("partition", "seq", "city", "id")
 
@@ -154,20 +162,24 @@ def row_ids(spark: SparkSession, folder: str) -> DataFrame:
 # --- per-city picks --------------------------------------------------------
 
 def latest_per_city(spark: SparkSession, folder: str) -> DataFrame:
+    """Per city, the last record to arrive (the snapshot)."""
     return _snapshot(spark, folder)
 
 
 def latest_per_city_event_time(spark: SparkSession, folder: str) -> DataFrame:
+    """Per city, the record with the newest observation time."""
     return newest_of(_enriched(spark, folder))
 
 
 def stale_overwrites(spark: SparkSession, folder: str) -> DataFrame:
+    """Cities whose last arrival is older than their newest observation."""
     return stale_of(_observations(spark, folder, ["city", "timestamp"]))
 
 
 # --- dashboard views -------------------------------------------------------
 
 def current_weather(spark: SparkSession, folder: str, cities=None) -> DataFrame:
+    """The snapshot, one row per city, sorted by city."""
     return views.current_weather(_snapshot(spark, folder), cities)
 
 
@@ -177,111 +189,136 @@ def current_table(spark: SparkSession, folder: str, use_fahrenheit: bool = False
 
 
 def city_list(spark: SparkSession, folder: str) -> DataFrame:
+    """Cities of the snapshot, sorted."""
     return views.city_list(_snapshot(spark, folder))
 
 
 def city_filter(spark: SparkSession, folder: str, cities=FILTER_CITIES) -> DataFrame:
+    """Snapshot rows of the chosen cities (exact text)."""
     return views.current_weather(_snapshot(spark, folder), cities)
 
 
 def map_points(spark: SparkSession, folder: str, cities=None) -> DataFrame:
+    """Coordinates of the snapshot rows."""
     return views.map_points(_snapshot(spark, folder), cities)
 
 
 def comparison_unpivot(spark: SparkSession, folder: str, cities=None,
                        use_fahrenheit: bool = False) -> DataFrame:
+    """Snapshot temperature and humidity as (city, Metric, Value)."""
     return views.comparison_unpivot(_snapshot(spark, folder), cities, use_fahrenheit)
 
 
 def snapshot_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Six figures over the snapshot."""
     return views.snapshot_stats(_snapshot(spark, folder))
 
 
 def history_window(spark: SparkSession, folder: str, as_of=AS_OF, hours: float = 6,
                    cities=None) -> DataFrame:
+    """Retained history of the last ``hours``, oldest first."""
     return views.history_window(_history(spark, folder, as_of), as_of, hours, cities)
 
 
 def history_window_day(spark: SparkSession, folder: str, as_of=AS_OF, hours: float = 6,
                        cities=None) -> DataFrame:
+    """Retained history since UTC midnight of the cutoff's date, oldest first."""
     return views.history_window(_history(spark, folder, as_of), as_of, hours, cities, mode="calendar_day")
 
 
 def active_alerts(spark: SparkSession, folder: str, as_of=AS_OF, cities=None) -> DataFrame:
+    """Retained alerts of the last six hours, newest first."""
     return views.active_alerts(_alerts(spark, folder, as_of), as_of, cities)
 
 
 def active_alerts_day(spark: SparkSession, folder: str, as_of=AS_OF, cities=None) -> DataFrame:
+    """Retained alerts since UTC midnight of the date six hours before, newest first."""
     return views.active_alerts(_alerts(spark, folder, as_of), as_of, cities, mode="calendar_day")
 
 
 def temperature_series(spark: SparkSession, folder: str, as_of=AS_OF, hours: float = 6, cities=None,
                        use_fahrenheit: bool = False) -> DataFrame:
+    """Per-city temperature points of the history window."""
     return views.temperature_series(history_window(spark, folder, as_of, hours, cities), use_fahrenheit)
 
 
 def wind_series(spark: SparkSession, folder: str, as_of=AS_OF, hours: float = 6, cities=None,
                 use_fahrenheit: bool = False) -> DataFrame:
+    """Per-city wind points of the history window."""
     return views.wind_series(history_window(spark, folder, as_of, hours, cities), use_fahrenheit)
 
 
 def alert_feed(spark: SparkSession, folder: str, as_of=AS_OF, cities=None) -> DataFrame:
+    """Alert list entries of the recent alerts."""
     return views.alert_feed(active_alerts(spark, folder, as_of, cities))
 
 
 def history_count(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
+    """Rows of the retained history."""
     return views.history_count(_enriched(spark, folder), as_of)
 
 
 def kpi_summary(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
+    """Snapshot figures and the history count as one row."""
     # Snapshot and history count both read the records: decode them once.
     enriched = reuse(_enriched(spark, folder).select(*SNAPSHOT_COLUMNS))
     return views.kpi_summary(latest_of(enriched), enriched, as_of)
 
 
 def kpi_cards(spark: SparkSession, folder: str, as_of=AS_OF, use_fahrenheit: bool = False) -> DataFrame:
+    """Five labelled metric cards in the chosen unit system."""
     return views.kpi_cards(kpi_summary(spark, folder, as_of), use_fahrenheit)
 
 
 # --- summaries and data quality --------------------------------------------
 
 def weather_code_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Records per weather code with its text."""
     return analytics.weather_code_counts(_enriched(spark, folder))
 
 
 def city_alert_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Alert rows per city and level with first and last time."""
     return analytics.city_alert_counts(alert_events_of(_enriched(spark, folder)))
 
 
 def hourly_city_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per city and UTC hour: counts, temperature range and mean, peaks, worst level."""
     return analytics.hourly_city_summary(_enriched(spark, folder))
 
 
 def top_message_cities(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """The ``k`` cities with the most records."""
     return analytics.top_message_cities(_observations(spark, folder, ["city"]), k)
 
 
 def approx_distinct_cities(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate number of distinct city names."""
     return analytics.approx_distinct_cities(_observations(spark, folder, ["city"]))
 
 
 def approx_temperature_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate temperature median, p90 and p99 per city."""
     return analytics.approx_temperature_quantiles(_observations(spark, folder, ["city", "temperature_c"]))
 
 
 def reading_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    """Temperatures far from their city's median, in MADs."""
     return analytics.reading_anomalies(_observations(spark, folder, ["city", "timestamp", "temperature_c"]))
 
 
 def duplicate_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Records sent more than once (same key and value at other offsets)."""
     return analytics.duplicate_messages(read_messages(spark, folder))
 
 
 def unknown_cities(spark: SparkSession, folder: str) -> DataFrame:
+    """Reported city names missing from the catalog, with the likely match."""
     return analytics.unknown_cities(_observations(spark, folder, ["city"]), read_stations(spark, folder))
 
 
 def station_staleness(spark: SparkSession, folder: str, as_of=AS_OF, limit_hours: float = 3.0) -> DataFrame:
+    """Catalog stations whose newest observation is too old, or missing."""
     return analytics.station_staleness(_observations(spark, folder, ["city", "timestamp"]),
                                        read_stations(spark, folder),
                                        views.as_of_column(as_of), limit_hours)
@@ -299,6 +336,7 @@ def rejects_by_reason_hourly(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def alert_episodes(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs of consecutive non-normal records per city."""
     return sequences.alert_episodes(_enriched(spark, folder))
 
 
@@ -310,30 +348,37 @@ def alert_transitions_batch(spark: SparkSession, folder: str) -> DataFrame:
 # --- producer side ---------------------------------------------------------
 
 def station_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """The station list with its 1-based position by id."""
     return catalog_of(read_stations(spark, folder))
 
 
 def request_batches(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
+    """API request parameters for each batch of ``n`` catalog stations."""
     return responses.request_batches(read_stations(spark, folder), n)
 
 
 def response_parse(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per element of every successful JSON response body."""
     return responses.response_parse(read_responses(spark, folder))
 
 
 def response_station_join(spark: SparkSession, folder: str) -> DataFrame:
+    """Each requested station paired with the element at its position."""
     return responses.response_station_join(read_responses(spark, folder))
 
 
 def response_flatten(spark: SparkSession, folder: str) -> DataFrame:
+    """The 13-field observation of each paired station and element."""
     return responses.response_flatten(read_responses(spark, folder), read_stations(spark, folder))
 
 
 def fetch_failures(spark: SparkSession, folder: str) -> DataFrame:
+    """Failed poll requests with the first reason that applies."""
     return responses.fetch_failures(read_responses(spark, folder))
 
 
 def station_poll_success(spark: SparkSession, folder: str) -> DataFrame:
+    """Per station: polls listing it, polls with usable conditions, last good poll."""
     return responses.station_poll_success(read_responses(spark, folder))
 
 
