@@ -1,0 +1,33 @@
+"""Connected components of links between 64-bit ids, by alternating stars."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from weatherline.llm.common import stored
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """(node, root) for every node of ``links`` (a, b); root is the component's smallest node.
+
+    Each round hangs every node's larger neighbours, then its smaller ones, on
+    the smallest node that it knows, until all nodes hang on their root. The
+    number of links never grows, and the rounds grow with the logarithm of the
+    longest chain. Links stay in tables; only their count and checksum are read.
+    """
+    links = stored(links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+                   .distinct(), "links")
+    state = None
+    while True:
+        both = links.union(links.select("b", "a"))
+        least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("least"))
+        large = both.join(least, "a").where("b > a and b != least").select(F.col("b").alias("a"), F.col("least").alias("b"))
+        links = stored(large.distinct(), "links")
+        least = links.groupBy("a").agg(F.min("b").alias("least"))
+        small = links.join(least, "a").where("b != least").select(F.col("b").alias("a"), F.col("least").alias("b"))
+        links = stored(small.union(least).distinct(), "links")
+        before, state = state, links.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
+        if state == before:
+            return links.select(F.col("a").alias("node"), F.col("b").alias("root")).union(
+                links.select("b", "b").distinct())
