@@ -81,7 +81,9 @@ def repeated_chunks(documents: DataFrame) -> DataFrame:
     chunks = stored(rows.mapInArrow(_chunks, "doc_id BIGINT, key BIGINT, start BIGINT, stop BIGINT, hash BIGINT"),
                     "line-chunks")
     place = F.struct("doc_id", "key", "start")
-    again = chunks.groupBy("hash").agg(F.count("*").alias("places"), F.min(place).alias("first")).where("places > 1")
+    # A table of its own, so that Spark can split the rows of a hot chunk in the join.
+    again = stored(chunks.groupBy("hash").agg(F.count("*").alias("places"), F.min(place).alias("first")).where("places > 1"),
+                   "chunk-counts")
     found = stored(chunks.join(again, "hash").select("doc_id", "key", "start", "stop", "hash",
                                                      (place != F.col("first")).alias("later")), "repeated-chunks")
     by_document = found.groupBy("doc_id", "key").agg(F.collect_set(F.struct("start", "stop", "hash")).alias("chunks"))

@@ -179,8 +179,10 @@ def repeated_spans(documents: DataFrame, length: int = 400) -> DataFrame:
     rows = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), row_key().alias("key"), "text")
     places = stored(find_places(rows, length), "passages")
     # A prefix of one place repeats nothing. If all of its places have the same bytes around, they are copies.
-    prefixes = (places.groupBy("prefix").agg(F.count("*").alias("count"), F.min("around").alias("a"), F.max("around").alias("b"))
-                .where("count > 1").select("prefix", (F.col("a") == F.col("b")).alias("copies")))
+    # Totals are tables of their own, so that Spark can split the rows of a hot prefix in the joins with them.
+    prefixes = stored(places.groupBy("prefix")
+                      .agg(F.count("*").alias("count"), F.min("around").alias("a"), F.max("around").alias("b"))
+                      .where("count > 1").select("prefix", (F.col("a") == F.col("b")).alias("copies")), "shared-prefixes")
     found = stored(places.join(prefixes, "prefix"), "repeated-prefixes")
 
     distinct = stored(found.where("not copies").groupBy("prefix", "around")
@@ -201,8 +203,8 @@ def repeated_spans(documents: DataFrame, length: int = 400) -> DataFrame:
     again = passages.groupBy("passage").agg(F.sum("places").alias("count")).where("count > 1")
     single = passages.join(again, "passage").select("prefix", "around", F.col("distance").alias("least"),
                                                     F.col("distance").alias("most"))
-    covered = scanned.union(single).groupBy("prefix", "around").agg(
-        F.collect_set(F.struct("least", "most")).alias("ranges"))
+    covered = stored(scanned.union(single).groupBy("prefix", "around")
+                     .agg(F.collect_set(F.struct("least", "most")).alias("ranges")), "covered-passages")
 
     def span(least, most):
         """Passages that start from ``most`` to ``least`` bytes left of the anchor, as far as they are in the run."""

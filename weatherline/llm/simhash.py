@@ -180,8 +180,9 @@ def near_duplicates(documents: DataFrame, width: int = 4, distance: int = 4) ->
     smallest = (roots.join(distinct, roots["node"] == distinct["fingerprint"])
                 .groupBy("root").agg(F.min("first_id").alias("component_id")))
     groups = roots.join(smallest, "root").select(F.col("node").alias("fingerprint"), "component_id")
-    named = (distinct.join(groups, "fingerprint", "left")
-             .select("fingerprint", F.coalesce("component_id", "first_id").alias("component_id")))
+    # A table of its own, so that Spark can split the rows of a hot fingerprint in the join.
+    named = stored(distinct.join(groups, "fingerprint", "left")
+                   .select("fingerprint", F.coalesce("component_id", "first_id").alias("component_id")), "groups")
     return rows.join(named, "fingerprint").select("doc_id", "key", "fingerprint", "component_id")
 
 
