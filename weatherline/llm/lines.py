@@ -71,11 +71,9 @@ def _chunk_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def repeated_chunks(documents: DataFrame) -> DataFrame:
-    """(doc_id, key, spans): the byte spans of chunks that an earlier place already has.
+    """(doc_id, key, start, stop, hash, later): the chunks whose hash occurs in several places.
 
-    The first place is the one of the smallest doc_id. Chunks that share a hash
-    are repeated only if the least and the greatest of their texts are the same
-    bytes; Spark compares them where they are, so no task gathers a group.
+    All are ``later`` but the one of the smallest doc_id.
     """
     rows = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), row_key().alias("key"), "text")
     chunks = stored(rows.mapInArrow(_chunks, "doc_id BIGINT, key BIGINT, start BIGINT, stop BIGINT, hash BIGINT"),
@@ -84,14 +82,8 @@ def repeated_chunks(documents: DataFrame) -> DataFrame:
     # A table of its own, so that Spark can split the rows of a hot chunk in the join.
     again = stored(chunks.groupBy("hash").agg(F.count("*").alias("places"), F.min(place).alias("first")).where("places > 1"),
                    "chunk-counts")
-    found = stored(chunks.join(again, "hash").select("doc_id", "key", "start", "stop", "hash",
-                                                     (place != F.col("first")).alias("later")), "repeated-chunks")
-    by_document = found.groupBy("doc_id", "key").agg(F.collect_set(F.struct("start", "stop", "hash")).alias("chunks"))
-    same = (with_spans(rows, by_document).where(F.col("chunks").isNotNull()).select("text", "chunks")
-            .mapInArrow(_chunk_bytes, "hash BIGINT, bytes BINARY")
-            .groupBy("hash").agg((F.min("bytes") == F.max("bytes")).alias("same")).where("same"))
-    return (found.where("later").join(same, "hash").groupBy("doc_id", "key")
-            .agg(F.array_sort(F.collect_set(F.struct("start", "stop"))).alias("spans")))
+    return stored(chunks.join(again, "hash").select("doc_id", "key", "start", "stop", "hash",
+                                                    (place != F.col("first")).alias("later")), "repeated-chunks")
 
 
 def with_spans(rows: DataFrame, spans: DataFrame) -> DataFrame:
@@ -122,15 +114,22 @@ def without_repeated_chunks(documents: DataFrame) -> DataFrame:
     several lines, and ``n_chars``, if present, follows it. Null texts stay null.
     Rows that repeat both id and text are one document and lose the same.
     """
-    spans = stored(repeated_chunks(documents).select(F.struct("doc_id", "key").alias("__row"), F.col("spans").alias("__spans")),
-                   "line-spans")
-    row = F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), row_key().alias("key"))
-    joined = documents.join(spans, row.eqNullSafe(F.col("__row")), "left")
-    text = F.when(F.col("__spans").isNotNull(), cut_spans("text", F.coalesce("__spans", F.array()))).otherwise(F.col("text"))
-    whole = joined.withColumn("text", text).select(*[F.col(f"`{c}`") for c in documents.columns])
-    if "n_chars" not in documents.columns:
-        return whole
-    return whole.withColumn("n_chars", F.length("text").cast(documents.schema["n_chars"].dataType))
+    found = repeated_chunks(documents)
+    in_document = found.groupBy("doc_id", "key")
+    every = in_document.agg(F.collect_set(F.struct("start", "stop", "hash")).alias("chunks"))
+    # Both joins take the same rows, so Spark moves the texts once and reads them twice.
+    rows = documents.select(F.struct(*[F.col(f"`{c}`") for c in documents.columns if c != "text"]).alias("others"), "text",
+                            F.col("doc_id").cast("bigint").alias("doc_id"), row_key().alias("key"))
+    # Chunks that share a hash by chance differ between the least and the greatest of their bytes.
+    chance = (with_spans(rows, every).where(F.col("chunks").isNotNull()).mapInArrow(_chunk_bytes, "hash BIGINT, bytes BINARY")
+              .groupBy("hash").agg((F.min("bytes") != F.max("bytes")).alias("differ")).where("differ"))
+    later = (found.where("later").join(chance, "hash", "left_anti").groupBy("doc_id", "key")
+             .agg(F.array_sort(F.collect_set(F.struct("start", "stop"))).alias("spans")))
+    text = F.when(F.col("spans").isNotNull(), cut_spans("text", F.coalesce("spans", F.array()))).otherwise(F.col("text"))
+    whole = with_spans(rows, later).withColumn("text", text)
+    changed = {"text": F.col("text")} | ({"n_chars": F.length("text").cast(documents.schema["n_chars"].dataType)}
+                                         if "n_chars" in documents.columns else {})
+    return whole.select(*[changed.get(c, F.col(f"others.`{c}`")).alias(c) for c in documents.columns])
 
 
 def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
