@@ -62,6 +62,7 @@ class Network:
         owner = np.repeat(np.arange(len(texts)), counts)
         within = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)
         responses = self.responses(np.frombuffer(b"".join(padded) + bytes(WIDTH - STRIDE), np.uint8))
+        responses[firsts + places - 1] = -np.inf  # these reach into the next text
         pooled = np.maximum(np.maximum.reduceat(responses, firsts[owner] + within * CHUNK) + self.bias, 0)
         together = np.add.reduceat(pooled, np.cumsum(counts) - counts) / counts[:, None]
         return 1 / (1 + np.exp(-(together @ self.joint[:-1] + self.joint[-1]).astype(float)))

@@ -15,6 +15,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from weatherline.llm.common import mix, read_table, row_key, slices, stored
 
@@ -96,7 +97,7 @@ def with_spans(rows: DataFrame, spans: DataFrame) -> DataFrame:
 def _cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
     kept = []
     for text, found in zip(texts.cast(pa.binary()).to_pylist(), spans.to_pylist()):
-        at, parts = 0, []
+        text, at, parts = text or b"", 0, []
         for span in found:
             parts.append(text[at:span["start"]])
             at = span["stop"]
@@ -104,7 +105,7 @@ def _cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
     return pa.array(kept, pa.string())
 
 
-cut_spans = F.arrow_udf(_cut, "STRING")
+cut_spans = F.arrow_udf(_cut, T.StringType())
 
 
 def without_repeated_chunks(documents: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from weatherline.llm.common import mix, read_table, window_hashes, word_hashes
 
@@ -25,7 +26,7 @@ _MARKS = b"!?.,;:"
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_upper", "n_marks",
             "n_digits", "n_lines")
-_STRUCT = "STRUCT<" + ", ".join(f"{m}: BIGINT" for m in MEASURES) + ">"
+_STRUCT = T.StructType([T.StructField(m, T.LongType()) for m in MEASURES])
 
 # What a rule may look at: measures in proportion to the text.
 RATES = {
