@@ -4,20 +4,27 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-# Bare NaN / Infinity literals, which the readers accept but the strict
-# parser does not; they are neutralised before the strict check.
-_NON_NUMERIC = r"([:\[,]\s*)-?(NaN|Infinity)(?=\s*[,}\]])"
+OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "true"}
+END = "end of document"
 
 
-def is_json(text: Column) -> Column:
-    """True when ``text`` is one complete JSON document (NaN literals allowed)."""
-    return F.try_parse_json(F.regexp_replace(text, _NON_NUMERIC, "$1null")).isNotNull()
+def parse_document(text: Column, kind: T.DataType) -> Column:
+    """Parse ``text`` as one JSON document: a struct of ``value`` and, if all of it is one, END as true.
+
+    Spark's reader stops after the first value and ignores what follows. Here the
+    text stands inside an object, before a field of our own, which is only
+    reached if the text is one whole value. NaN and Infinity literals and
+    repeated field names are accepted.
+    """
+    wrapped = F.concat(F.lit('{"value":'), text, F.lit(f',"{END}":true}}'))
+    schema = T.StructType([T.StructField("value", kind), T.StructField(END, T.BooleanType())])
+    return F.from_json(wrapped, schema, OPTIONS)
 
 
 def json_kind(text: Column) -> Column:
-    """'array', 'object' or 'other' for valid JSON; NULL when not JSON."""
-    return (F.when(~is_json(text), F.lit(None).cast("string"))
-             .when(F.json_array_length(text).isNotNull(), F.lit("array"))
-             .when(F.json_object_keys(text).isNotNull(), F.lit("object"))
-             .otherwise(F.lit("other")))
+    """'array', 'object' or 'other' for one JSON document; NULL for other text."""
+    first = F.substring(F.ltrim(F.translate(text, "\t\n\r", "   ")), 1, 1)
+    return F.when(parse_document(text, T.StringType())[END],
+                  F.when(first == "[", "array").when(first == "{", "object").otherwise("other"))

@@ -20,7 +20,6 @@ from pyspark.sql.window import Window
 from weatherline.functions.conditions import level_of_rank, level_rank, weather_description
 from weatherline.functions.timefmt import utc_hour_start
 from weatherline.operators.decode import RECORD_KEY
-from weatherline.operators.row_ids import OFFSET_BITS
 from weatherline.session import reuse
 
 
@@ -82,22 +81,42 @@ def approx_temperature_quantiles(observations: DataFrame, accuracy: int = 10_000
                 F.col("_q")[2].alias("p99"))
 
 
+def _median(weighted: DataFrame, value: str, name: str) -> DataFrame:
+    """(city, name): the mean of the two middle values, from distinct values with counts.
+
+    Values are summed up in ranges first, so no city's values meet in one window.
+    """
+    ranged = weighted.withColumn("_range", F.floor(F.col(value)))
+    before = Window.partitionBy("city").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = (ranged.groupBy("city", "_range").agg(F.sum("n").alias("_n"))
+              .withColumns({"_before": F.coalesce(F.sum("_n").over(before), F.lit(0)),
+                            "_total": F.sum("_n").over(Window.partitionBy("city"))}))
+    within = Window.partitionBy("city", "_range").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    last = F.col("_before") + F.sum("n").over(within)
+    low, high = F.floor((F.col("_total") + 1) / 2), F.floor(F.col("_total") / 2) + 1
+    middle = ranges.where((F.col("_before") < high) & (F.col("_before") + F.col("_n") >= low)).drop("_n")
+    return (ranged.join(middle, ["city", "_range"]).withColumn("_last", last)
+            .where((F.col("_last") >= low) & (F.col("_last") - F.col("n") < high))
+            .groupBy("city").agg(((F.min(value) + F.max(value)) / 2).alias(name)))
+
+
 def reading_anomalies(observations: DataFrame, threshold: float = 6.0) -> DataFrame:
     """Temperatures more than ``threshold`` MADs from their city's median.
 
-    ``percentile`` is exact (a value -> count map per group, merged across
-    tasks), so median and MAD follow the written rule: the mean of the two
-    middle values for an even count.
+    Both medians are exact and come from the counts of each city's distinct
+    values; only the small result is joined to the readings.
     """
     values = reuse(observations.where(F.col("temperature_c").isNotNull())
                    .select("partition", "seq", "city", "timestamp", "temperature_c"))
-    medians = values.groupBy("city").agg(F.percentile("temperature_c", 0.5).alias("city_median"))
-    with_median = values.join(medians, "city")
-    mads = (with_median.groupBy("city")
-            .agg(F.percentile(F.abs(F.col("temperature_c") - F.col("city_median")), 0.5).alias("city_mad")))
-    scored = with_median.join(mads, "city")
+    counts = values.groupBy("city", "temperature_c").agg(F.count(F.lit(1)).alias("n"))
+    medians = _median(counts, "temperature_c", "city_median")
+    distances = (counts.join(medians, "city")
+                 .groupBy("city", "city_median", F.abs(F.col("temperature_c") - F.col("city_median")).alias("_far"))
+                 .agg(F.sum("n").alias("n")))
+    # One row per city; a table of its own lets Spark split a hot city's readings in the join.
+    limits = reuse(_median(distances, "_far", "city_mad").join(medians, "city").where("city_mad > 0"))
     far = F.abs(F.col("temperature_c") - F.col("city_median")) > F.lit(threshold) * F.col("city_mad")
-    return scored.where((F.col("city_mad") > 0) & far).select(
+    return values.join(limits, "city").where(far).select(
         "partition", "seq", "city", "timestamp", "temperature_c", "city_median", "city_mad")
 
 
@@ -112,18 +131,13 @@ def duplicate_messages(messages: DataFrame) -> DataFrame:
         *RECORD_KEY, "key", F.sha2("value", 256).alias("_digest"),
         F.length("value").cast("bigint").alias("value_bytes"))
     records = narrow.distinct()
-    # The first (partition, offset) packed into one long keeps the
-    # aggregation hash-based (a struct minimum would force a sort).
-    position = F.shiftleft(F.col("partition").cast("bigint"), OFFSET_BITS) + F.col("offset")
     groups = records.groupBy("key", "_digest", "value_bytes").agg(
         F.count(F.lit(1)).cast("bigint").alias("n_copies"),
-        F.min(position).alias("_first"))
-    low = F.lit((1 << OFFSET_BITS) - 1)
+        F.min(F.struct("partition", "offset")).alias("_first"))
     return groups.where(F.col("n_copies") >= 2).select(
         F.make_valid_utf8(F.col("key").cast("string")).alias("key_text"),
         "value_bytes", "n_copies",
-        F.shiftright(F.col("_first"), OFFSET_BITS).cast("int").alias("first_partition"),
-        F.col("_first").bitwiseAND(low).alias("first_offset"))
+        F.col("_first.partition").alias("first_partition"), F.col("_first.offset").alias("first_offset"))
 
 
 @F.pandas_udf(T.StringType())

@@ -7,11 +7,9 @@ is ISO-8601 text with an offset. Accepted records keep their arrival position
 the first reason that applies: ``no_value``, ``not_object``, ``no_city``,
 ``bad_timestamp``.
 
-The value is parsed once with ``from_json``. ``city`` and ``country`` are read
-as variants so that a number or an object in them is recognised as "not text"
-rather than turned into its JSON spelling. A second, strict parse runs only on
-the rare records that ``from_json`` could not read at all, to tell a valid
-object without usable fields from broken JSON.
+The value is parsed once, strictly: text after the object makes it no object.
+``city`` and ``country`` are read as variants so that a number or an object in
+them is recognised as "not text" rather than turned into its JSON spelling.
 """
 
 from __future__ import annotations
@@ -22,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from weatherline.functions.jsontext import END, parse_document
 from weatherline.functions.timefmt import parse_iso_timestamp
 from weatherline.schemas import DECODED_COLUMNS, MEASURES, OBSERVATION_TYPES
 
@@ -34,24 +33,11 @@ _PARSE_SCHEMA = T.StructType(
     + [T.StructField(c, T.DoubleType()) for c in ["latitude", "longitude"]]
     + [T.StructField("timestamp", T.StringType())]
     + [T.StructField(c, OBSERVATION_TYPES[c]) for c in MEASURES]
-    + [T.StructField("_corrupt", T.StringType())]
 )
 
-_JSON_OPTIONS = {
-    "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": "_corrupt",
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "true",
-}
-
 _WS = "[ \\t\\n\\r]*"
 
 
-def distinct_records(messages: DataFrame) -> DataFrame:
-    """Each (topic, partition, offset) once: rows landed twice are copies."""
-    return messages.dropDuplicates(RECORD_KEY)
-
-
 def _text_or_null(v: Column) -> Column:
     return F.when(F.schema_of_variant(v) == F.lit("STRING"), F.variant_get(v, "$", "string"))
 
@@ -68,17 +54,9 @@ def parse_records(records: DataFrame) -> DataFrame:
     """
     raw = F.col("value").cast("string")
     text = F.regexp_replace(raw, "^\ufeff", "")
-    parsed = F.from_json(text, _PARSE_SCHEMA, _JSON_OPTIONS)
-    df = records.withColumns({"_text": text, "_j": parsed})
-    j = F.col("_j")
-    any_field = F.coalesce(*[j[c].isNotNull() for c in _PARSE_SCHEMA.fieldNames() if c != "_corrupt"],
-                           F.lit(False))
-    # Non-numeric literals are valid here but not for the strict parser.
-    strict_text = F.regexp_replace(F.col("_text"), r"([:\[,]\s*)-?(NaN|Infinity)(?=\s*[,}\]])", "$1null")
-    shaped = F.col("_text").rlike(f"^{_WS}\\{{") & F.col("_text").rlike(f"\\}}{_WS}$")
-    is_object = (F.is_valid_utf8(raw) & shaped
-                 & F.when(j["_corrupt"].isNull() | any_field, F.lit(True))
-                    .otherwise(F.try_parse_json(strict_text).isNotNull()))
+    df = records.withColumns({"_text": text, "_j": parse_document(text, _PARSE_SCHEMA)})
+    j = F.col("_j.value")
+    is_object = F.is_valid_utf8(raw) & F.col("_text").rlike(f"^{_WS}\\{{") & F.coalesce(F.col("_j")[END], F.lit(False))
     city = _text_or_null(j["city"])
     ts = parse_iso_timestamp(j["timestamp"])
     reason = (F.when(F.col("value").isNull() | (F.length(F.col("value")) == 0), F.lit("no_value"))

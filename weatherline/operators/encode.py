@@ -48,12 +48,12 @@ def to_message_rows(encoded: DataFrame, topic: str, partition_col: str = "partit
 
 
 def write_message_files(messages: DataFrame, path: str) -> None:
-    """Land messages as Parquet with the source's columns.
+    """Add messages to a landed topic, as Parquet with the source's columns.
 
     The write job commits only when every task has written its file, which is
     the flush: once it returns, a reader of ``path`` sees every message.
     """
-    messages.select(*MESSAGE_SCHEMA.fieldNames()).write.mode("overwrite").parquet(path)
+    messages.select(*MESSAGE_SCHEMA.fieldNames()).write.mode("append").parquet(path)
 
 
 def publish_to_kafka(encoded: DataFrame, bootstrap_servers: str, topic: str) -> None:

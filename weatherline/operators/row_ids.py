@@ -9,7 +9,8 @@ bits and the topic offset (``seq``) in the low 40 bits. That makes it
 * the same when a batch is computed again or replayed,
 
 and it needs no shuffle, no global window and no running counter. The limits
-are 2^40 offsets per partition and 2^23 partitions per topic.
+are 2^40 offsets per partition and 2^23 partitions per topic; a greater offset
+is an error.
 """
 
 from __future__ import annotations
@@ -21,7 +22,9 @@ OFFSET_BITS = 40
 
 
 def row_id(partition: Column, seq: Column) -> Column:
-    return F.shiftleft(partition.cast("bigint"), OFFSET_BITS) + seq.cast("bigint")
+    fits = (seq >= 0) & (seq < F.lit(1 << OFFSET_BITS))
+    wrong = F.raise_error(F.concat(F.lit("offset outside the range of row ids: "), seq.cast("string"))).cast("bigint")
+    return F.when(fits | seq.isNull(), F.shiftleft(partition.cast("bigint"), OFFSET_BITS) + seq.cast("bigint")).otherwise(wrong)
 
 
 def with_row_ids(df: DataFrame) -> DataFrame:

@@ -46,7 +46,7 @@ def publish_poll(spark: SparkSession, responses_df: DataFrame, stations: DataFra
     published observations with ``key_text``.
     """
     failures = responses.fetch_failures(responses_df)
-    failures.write.mode("overwrite").parquet(f"{out_root}/failures")
+    failures.write.mode("append").parquet(f"{out_root}/failures")
     rows = responses.response_flatten(responses_df, stations)
     key = message_key(F.col("city"))
     placed = rows.withColumns({

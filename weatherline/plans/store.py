@@ -16,14 +16,14 @@ Layout under one root folder (one root per stream checkpoint):
 Applying a batch:
 
 1. A batch whose commit exists is a replay and changes nothing.
-2. Records at or below the committed offset of their topic partition were
-   applied before (a copy landed again) and are dropped; copies inside the
-   batch are removed by the decoder. Offsets grow with arrival order in each
-   partition, so this keeps each record exactly once for any split of the
-   input into batches.
+2. Records above the highest offset applied in their topic partition are new.
+   The others may be copies landed again, or late: they are compared with the
+   positions stored under ``positions/`` and kept if they aren't there. Copies
+   inside the batch are removed by the decoder. So each record is applied once
+   for any split of the input into batches, in any order.
 3. Decode once, persist, then write rejects, history, alerts and the new
-   snapshot (previous snapshot minus the batch's cities, plus each batch
-   city's last arrival), then the commit.
+   snapshot (for each city the record of the greatest offset so far), then the
+   positions and the commit.
 
 Retention is applied through the commit's cutoff: readers keep rows stamped at
 or after ``as_of - retention`` (no upper bound), and time windows also prune
@@ -42,7 +42,7 @@ from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from weatherline.functions.timefmt import utc_date
-from weatherline.operators.decode import accepted, parse_records, rejected
+from weatherline.operators.decode import RECORD_KEY, accepted, parse_records, rejected
 from weatherline.operators.enrich import enrich
 from weatherline.operators.latest import latest_per_city
 from weatherline.operators.row_ids import with_row_ids
@@ -58,10 +58,10 @@ COMMIT_SCHEMA = ("batch_id BIGINT, topic STRING, partition INT, max_offset BIGIN
                  "purge_cutoff TIMESTAMP, committed_at TIMESTAMP")
 
 ENRICHED_SCHEMA = struct_of(ENRICHED_COLUMNS, ENRICHED_TYPES)
-TRANSITION_SCHEMA = T.StructType([
+LEVEL_SCHEMA = T.StructType([
     T.StructField("partition", T.IntegerType()), T.StructField("seq", T.LongType()),
     T.StructField("city", T.StringType()), T.StructField("timestamp", T.TimestampType()),
-    T.StructField("previous_level", T.StringType()), T.StructField("alert_level", T.StringType()),
+    T.StructField("alert_level", T.StringType()),
 ])
 
 ALL_OUTPUTS = ("rejects", "history", "alerts", "snapshot")
@@ -103,10 +103,6 @@ def published_batch(spark: SparkSession, store: TableStore, before: int | None =
     return None if top is None else int(top)
 
 
-def is_committed(spark: SparkSession, store: TableStore, batch_id: int) -> bool:
-    return _batch_state(spark, store, batch_id)[0]
-
-
 def _high_water(spark: SparkSession, store: TableStore, batch_id: int | None) -> DataFrame:
     rows = commits(spark, store)
     if batch_id is None:
@@ -143,16 +139,12 @@ def purge(spark: SparkSession, store: TableStore, as_of=None,
 
 def init_tables(spark: SparkSession, store: TableStore) -> None:
     """Create the empty, typed tables of a store; running it again changes nothing."""
-    empty = {
-        "history": (HISTORY_SCHEMA, ("event_date", "batch_id")),
-        "alerts": (ALERT_SCHEMA, ("event_date", "batch_id")),
-        "rejects": (REJECT_SCHEMA, ("batch_id",)),
-    }
-    for name, (schema, parts) in empty.items():
-        df = spark.createDataFrame([], schema).withColumn("batch_id", F.lit(None).cast("bigint"))
-        if "event_date" in parts:
-            df = df.withColumn("event_date", F.lit(None).cast("date"))
-        df.write.mode("ignore").partitionBy(*parts).parquet(store.path(name))
+    # An empty file in a partition of its own gives plain readers the columns.
+    first = {"history": "event_date=1970-01-01/batch_id=-1", "alerts": "event_date=1970-01-01/batch_id=-1",
+             "rejects": "batch_id=-1", "snapshot": "batch_id=-1"}
+    schemas = {"history": HISTORY_SCHEMA, "alerts": ALERT_SCHEMA, "rejects": REJECT_SCHEMA, "snapshot": SNAPSHOT_SCHEMA}
+    for name, part in first.items():
+        spark.createDataFrame([], schemas[name]).write.mode("ignore").parquet(f"{store.path(name)}/{part}")
 
 
 def _batch_state(spark: SparkSession, store: TableStore, batch_id: int) -> tuple[bool, int | None]:
@@ -165,21 +157,22 @@ def _batch_state(spark: SparkSession, store: TableStore, batch_id: int) -> tuple
 
 def apply_batch(spark: SparkSession, store: TableStore, batch: DataFrame, batch_id: int,
                 as_of=None, retention_hours: float | None = RETENTION_HOURS,
-                outputs: tuple[str, ...] = ALL_OUTPUTS, skip_existing: bool = False) -> bool:
+                outputs: tuple[str, ...] = ALL_OUTPUTS) -> bool:
     """Apply one micro-batch of raw topic records to the tables.
 
     Returns False when the batch was a replay or empty (nothing written).
-    ``skip_existing`` marks every record of a first batch as seen without
-    storing it (a reader that starts at the latest offsets).
     """
     done, previous = _batch_state(spark, store, batch_id)
     if done:
         return False
     marks = _high_water(spark, store, previous)
     # One row per topic partition: a bounded broadcast side.
-    fresh = (spread_over_cores(batch).join(F.broadcast(marks), ["topic", "partition"], "left")
-                  .where(F.col("max_offset").isNull() | (F.col("offset") > F.col("max_offset")))
-                  .drop("max_offset"))
+    marked = spread_over_cores(batch).join(F.broadcast(marks), ["topic", "partition"], "left")
+    new = F.col("max_offset").isNull() | (F.col("offset") > F.col("max_offset"))
+    fresh = marked.where(new).drop("max_offset")
+    late = marked.where(~new).drop("max_offset")
+    if previous is not None and not late.isEmpty():
+        fresh = fresh.unionByName(late.join(_positions(spark, store, previous), RECORD_KEY, "left_anti"))
     fresh = fresh.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         # The new high marks are one row per topic partition, so they can be
@@ -191,8 +184,8 @@ def apply_batch(spark: SparkSession, store: TableStore, batch: DataFrame, batch_
         for r in batch_marks:
             key = (r["topic"], r["partition"])
             merged[key] = max(merged.get(key, r["max_offset"]), r["max_offset"])
-        if not (skip_existing and previous is None):
-            _write_outputs(spark, store, fresh, batch_id, previous, outputs)
+        _write_outputs(spark, store, fresh, batch_id, previous, outputs)
+        fresh.select(*RECORD_KEY).distinct().write.mode("overwrite").parquet(f"{store.path('positions')}/batch_id={batch_id}")
         commit = spark.createDataFrame(
             [(batch_id, t, p, m) for (t, p), m in merged.items()],
             "batch_id BIGINT, topic STRING, partition INT, max_offset BIGINT")
@@ -204,6 +197,12 @@ def apply_batch(spark: SparkSession, store: TableStore, batch: DataFrame, batch_
         fresh.unpersist()
 
 
+def _positions(spark: SparkSession, store: TableStore, batch_id: int) -> DataFrame:
+    """The topic positions of all records applied up to a batch."""
+    rows = _read_or_empty(spark, store.path("positions"), "topic STRING, partition INT, offset BIGINT, batch_id BIGINT")
+    return rows.where(F.col("batch_id") <= batch_id).select(*RECORD_KEY)
+
+
 def _write_outputs(spark: SparkSession, store: TableStore, fresh: DataFrame, batch_id: int,
                    previous: int | None, outputs: tuple[str, ...]) -> None:
     if "landed" in outputs:
@@ -237,13 +236,12 @@ def _write_outputs(spark: SparkSession, store: TableStore, fresh: DataFrame, bat
                                       .select(*[c for c in ALERT_COLUMNS if c != "id"]))
                 _write_partitioned(alerts.select(*ALERT_COLUMNS, bid), store.path("alerts"))
             if "transitions" in outputs:
-                # The previous snapshot is each city's state: its last level.
-                rows = enriched.select("partition", "seq", "city", "timestamp", "alert_level")
-                changes = level_changes(rows, read_snapshot(spark, store, previous))
-                (changes.select(*TRANSITION_SCHEMA.fieldNames(), bid)
-                        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-                        .partitionBy("batch_id").parquet(store.path("transitions")))
-            if "snapshot" in outputs or "transitions" in outputs:
+                # A late record can change what came before and after it, so the
+                # levels are stored and readers derive the changes from them.
+                (enriched.select(*LEVEL_SCHEMA.fieldNames(), bid)
+                         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+                         .partitionBy("batch_id").parquet(store.path("levels")))
+            if "snapshot" in outputs:
                 upsert_snapshot(spark, store, enriched, batch_id, previous)
         finally:
             enriched.unpersist()
@@ -265,9 +263,12 @@ def merge_snapshot(old: DataFrame, batch_enriched: DataFrame) -> DataFrame:
 
 def upsert_snapshot(spark: SparkSession, store: TableStore, batch_enriched: DataFrame,
                     batch_id: int, previous: int | None) -> None:
-    """Write the snapshot after ``batch_id`` as a whole new version."""
+    """Write the snapshot after ``batch_id`` as a whole new version.
+
+    A batch may bring a city's older records late; the greatest offset stays.
+    """
     old = read_snapshot(spark, store, previous)
-    merged = merge_snapshot(old, batch_enriched)
+    merged = latest_per_city(old.select(*SNAPSHOT_COLUMNS).unionByName(latest_per_city(batch_enriched)))
     merged.write.mode("overwrite").parquet(f"{store.path('snapshot')}/batch_id={batch_id}")
 
 
@@ -324,8 +325,8 @@ def read_rejects(spark: SparkSession, store: TableStore, batch_id: int | None) -
 
 
 def read_transitions(spark: SparkSession, store: TableStore, batch_id: int | None) -> DataFrame:
-    """Alert-level changes written by the ``transitions`` output."""
-    return _read_log(spark, store, "transitions", TRANSITION_SCHEMA, batch_id, False)
+    """Alert-level changes among all records that the ``transitions`` output has stored."""
+    return level_changes(_read_log(spark, store, "levels", LEVEL_SCHEMA, batch_id, False))
 
 
 def read_landed(spark: SparkSession, store: TableStore, batch_id: int | None) -> DataFrame:

@@ -168,46 +168,44 @@ def alert_feed(alert_rows: DataFrame) -> DataFrame:
 # Summary figures.
 # ---------------------------------------------------------------------------
 
-# Measures are summed as exact decimals of their shortest spelling, in units
-# of 1e-8, so means do not depend on partitioning or summation order. Values
-# beyond 1e22 in magnitude (no physical measure) do not fit and are left out
-# of both the sum and the count rather than failing the query.
-_DEC = "decimal(30,8)"
-_UNITS = 100_000_000
+# Measures are summed as exact decimals of their shortest spelling, in units of
+# 1e-15, so means do not depend on partitioning or summation order. Values from
+# 1e12 on, which no instrument gives, would not fit; with one of them, the mean
+# is that of the doubles.
+_DIGITS = 15
+_EXACT_BELOW = 1e12
 
 
-def _exact_mean_tenths(values: Column) -> tuple[Column, Column]:
-    """Aggregates whose combination is the mean rounded half away from zero."""
-    exact = values.try_cast(_DEC)
-    units = (exact * F.lit(_UNITS)).try_cast("decimal(38,0)")
-    return F.sum(units), F.count(units)
+def _mean_parts(values: Column) -> Column:
+    """An aggregate of what :func:`_round_mean` needs."""
+    exact = F.when(F.abs(values) < _EXACT_BELOW, values)
+    units = (exact.cast(f"decimal(28,{_DIGITS})") * F.lit(10**_DIGITS).cast("decimal(16,0)")).cast("decimal(28,0)")
+    return F.struct(F.sum(units).alias("total"), F.count(exact).alias("n"), F.count(values).alias("every"),
+                    F.avg(values).alias("rough"))
 
 
-def _round_mean(total: str, n: str) -> Column:
-    """``total / n / 1e8`` to one decimal, ties away from zero, in exact integers.
-
-    ``floor((20 |total| + n 1e8) / (2 n 1e8))`` tenths, with ``div`` as the
-    exact integral division of decimals.
-    """
-    quotient = F.expr(f"(abs({total}) * 20 + {n} * {_UNITS}) div ({n} * {2 * _UNITS})")
-    k = F.when(F.col(total) < 0, -quotient).otherwise(quotient)
-    return F.when(F.col(n) > 0, (k / F.lit(10.0)).cast("double"))
+def _round_mean(parts: str) -> Column:
+    """The mean to one decimal, ties away from zero, in whole numbers of tenths."""
+    quotient = F.expr(f"CAST(abs({parts}.total) * 20 + {parts}.n * {10**_DIGITS}BD AS DECIMAL(38,0)) "
+                      f"div CAST({parts}.n * {2 * 10**_DIGITS}BD AS DECIMAL(38,0))")
+    tenths = F.when(F.col(parts)["total"] < 0, -quotient).otherwise(quotient)
+    return (F.when(F.col(parts)["every"] == 0, F.lit(None).cast("double"))
+             .when(F.col(parts)["every"] == F.col(parts)["n"], (tenths / F.lit(10.0)).cast("double"))
+             .otherwise(F.round(F.col(parts)["rough"], 1)))
 
 
 def snapshot_stats(snapshot: DataFrame) -> DataFrame:
     """Six figures over the snapshot in one pass (partial + final aggregation)."""
-    c_sum, c_n = _exact_mean_tenths(F.col("temperature_c"))
-    f_sum, f_n = _exact_mean_tenths(F.col("temperature_f"))
     agg = snapshot.agg(
         F.count(F.lit(1)).alias("city_count"),
-        c_sum.alias("_cs"), c_n.alias("_cn"), f_sum.alias("_fs"), f_n.alias("_fn"),
+        _mean_parts(F.col("temperature_c")).alias("_c"), _mean_parts(F.col("temperature_f")).alias("_f"),
         F.max("wind_speed_kmh").alias("_wk"), F.max("wind_speed_mph").alias("_wm"),
         F.count_if(F.col("alert_level") != F.lit("normal")).alias("active_alerts"),
     )
     return agg.select(
         F.col("city_count").cast("bigint").alias("city_count"),
-        _round_mean("_cs", "_cn").alias("avg_temp_c"),
-        _round_mean("_fs", "_fn").alias("avg_temp_f"),
+        _round_mean("_c").alias("avg_temp_c"),
+        _round_mean("_f").alias("avg_temp_f"),
         F.round(F.col("_wk"), 1).alias("max_wind_kmh"),
         F.round(F.col("_wm"), 1).alias("max_wind_mph"),
         F.coalesce(F.col("active_alerts"), F.lit(0)).cast("bigint").alias("active_alerts"),

@@ -10,7 +10,10 @@ skipped, so a restart from the checkpoint loses and repeats nothing.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from weatherline.plans.store import ALL_OUTPUTS, TableStore, apply_batch
@@ -21,15 +24,23 @@ DEFAULT_TRIGGER = "30 seconds"
 DEFAULT_TOPIC = "wx-observations"
 
 
-def message_stream(spark: SparkSession, folder: str | None = None, file_glob: str = "messages.parquet",
+def first_start(spark: SparkSession, root: str) -> datetime:
+    """When a consumer with its state under ``root`` first started; a restart gets the same instant."""
+    spark.range(1).select(F.current_timestamp().alias("at")).write.mode("ignore").parquet(f"{root}/first-start")
+    return spark.read.parquet(f"{root}/first-start").agg(F.min("at")).first()[0]
+
+
+def message_stream(spark: SparkSession, folder: str | None = None, table: str = "messages.parquet",
                    bootstrap_servers: str | None = None, topic: str = DEFAULT_TOPIC,
                    starting_offsets: str = "earliest", max_files_per_trigger: int | None = None,
-                   max_offsets_per_trigger: int | None = None) -> DataFrame:
+                   max_offsets_per_trigger: int | None = None, landed_since: datetime | None = None) -> DataFrame:
     """The topic as a streaming DataFrame with the source's seven columns.
 
     With ``bootstrap_servers`` it reads Kafka (missing offsets are tolerated);
-    otherwise it reads landed Parquet files from ``folder`` with the same
-    columns. Nothing is parsed here.
+    otherwise it reads landed Parquet with the same columns: ``table`` in
+    ``folder``, one file or a folder of part files. Starting at the latest
+    offsets means, for files, to take those that landed from ``landed_since`` on
+    (see :func:`first_start`). Nothing is parsed here.
     """
     if bootstrap_servers:
         reader = (spark.readStream.format("kafka")
@@ -42,10 +53,16 @@ def message_stream(spark: SparkSession, folder: str | None = None, file_glob: st
         return reader.load()
     if folder is None:
         raise ValueError("give a folder of landed files or Kafka bootstrap servers")
-    reader = spark.readStream.schema(MESSAGE_SCHEMA).option("pathGlobFilter", file_glob)
+    reader = spark.readStream.schema(MESSAGE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    # The pattern matches the table itself, whether it is a file or a folder.
+    rows = reader.parquet(f"{folder.rstrip('/')}/{table}*")
+    if starting_offsets == "latest":
+        if landed_since is None:
+            raise ValueError("files need landed_since to start at the latest offsets")
+        rows = rows.where(F.col("_metadata.file_modification_time") >= F.lit(landed_since))
+    return rows
 
 
 def _trigger(trigger: str | None) -> dict:
@@ -57,20 +74,17 @@ def _trigger(trigger: str | None) -> dict:
 def start_consumer(stream: DataFrame, store: TableStore, checkpoint: str,
                    trigger: str | None = DEFAULT_TRIGGER, as_of=None,
                    retention_hours: float = RETENTION_HOURS,
-                   outputs: tuple[str, ...] = ALL_OUTPUTS,
-                   starting_offsets: str = "earliest") -> StreamingQuery:
+                   outputs: tuple[str, ...] = ALL_OUTPUTS) -> StreamingQuery:
     """Start the consumer; each micro-batch is applied to ``store``.
 
     ``trigger`` is a processing-time interval such as ``"30 seconds"``, or
     ``"availableNow"`` to process what exists and stop. ``as_of`` fixes the
     retention clock (default: the time each batch runs).
     """
-    skip_existing = starting_offsets == "latest"
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         apply_batch(batch.sparkSession, store, batch, batch_id,
-                    as_of=as_of, retention_hours=retention_hours, outputs=outputs,
-                    skip_existing=skip_existing)
+                    as_of=as_of, retention_hours=retention_hours, outputs=outputs)
 
     return (stream.writeStream.foreachBatch(each_batch)
                   .option("checkpointLocation", checkpoint)
@@ -80,6 +94,7 @@ def start_consumer(stream: DataFrame, store: TableStore, checkpoint: str,
 
 def run_until_caught_up(query: StreamingQuery, timeout_s: float | None = None) -> None:
     """Block until an ``availableNow`` query has processed everything."""
-    query.awaitTermination(timeout_s)
+    if query.awaitTermination(timeout_s) is False:
+        raise TimeoutError(f"the stream had not caught up after {timeout_s} seconds")
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))

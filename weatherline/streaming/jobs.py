@@ -19,7 +19,7 @@ from weatherline.plans import store as tables
 from weatherline.plans.reports import AS_OF
 from weatherline.schemas import DECODED_COLUMNS
 from weatherline.session import scratch_path
-from weatherline.streaming.consumer import message_stream, run_until_caught_up, start_consumer
+from weatherline.streaming.consumer import first_start, message_stream, run_until_caught_up, start_consumer
 
 HOURLY_WATERMARK = "48 hours"
 
@@ -31,9 +31,9 @@ def consume(spark: SparkSession, folder: str, name: str, outputs=tables.ALL_OUTP
     root = root or scratch_path(spark, name)
     store = tables.TableStore(f"{root}/tables")
     stream = message_stream(spark, folder, max_files_per_trigger=max_files_per_trigger,
-                            starting_offsets=starting_offsets)
-    query = start_consumer(stream, store, f"{root}/checkpoint", trigger="availableNow", as_of=as_of,
-                           outputs=outputs, starting_offsets=starting_offsets)
+                            starting_offsets=starting_offsets,
+                            landed_since=first_start(spark, root) if starting_offsets == "latest" else None)
+    query = start_consumer(stream, store, f"{root}/checkpoint", trigger="availableNow", as_of=as_of, outputs=outputs)
     run_until_caught_up(query)
     return store
 
@@ -75,12 +75,10 @@ def _enriched_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def alert_transitions(spark: SparkSession, folder: str) -> DataFrame:
-    """Streaming level changes per city, with per-city state across batches.
+    """Level changes per city, from the levels that the stream stores.
 
-    Each micro-batch finds its level changes with the bucketed per-city scan;
-    a city's level before the batch comes from the previous snapshot version,
-    which the consumer keeps (and a restart resumes from). No city's records
-    are ever gathered into one group.
+    The bucketed per-city scan derives the changes when they are read, so late
+    records take their place and no city's records are gathered into one group.
     """
     store = consume(spark, folder, "transitions", outputs=("transitions",))
     return tables.read_transitions(spark, store, tables.published_batch(spark, store))
