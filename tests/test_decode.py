@@ -9,6 +9,7 @@ import pytest
 from conftest import expected_records, landed
 from pyspark.sql import functions as F
 
+from weatherline.operators.decode import parse_records
 from weatherline.operators.decode import decode_messages, message_rejects
 from weatherline.operators.encode import encode_observations
 from weatherline.operators.enrich import enrich
@@ -105,3 +106,13 @@ def test_enrich_is_row_local(spark, small):
     # also spread round-robin over the cores).
     assert plan.count("Exchange hashpartitioning") == 1
     assert df.where(F.col("alert_level").isNull()).count() == 0
+
+
+def test_text_after_a_document_is_no_json(spark):
+    # Deliberately broken records and bodies.
+    good = '{"city": "A", "timestamp": "2026-03-02T00:00:00+00:00", "x": 1, "x": 2}'
+    texts = {good: None, good + " ": None, good + "}": "not_object", good + good: "not_object", good + " junk}": "not_object",
+             good + ", " + good: "not_object", f"[{good}]": "not_object", good[:-1]: "not_object"}
+    rows = [(None, t.encode(), "t", 0, i, None, 0) for i, t in enumerate(texts)]
+    parsed = parse_records(spark.createDataFrame(rows, MESSAGE_SCHEMA)).orderBy("offset").collect()
+    assert [r.reason for r in parsed] == list(texts.values())

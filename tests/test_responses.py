@@ -125,15 +125,14 @@ def test_poll_publishes_decodable_messages(spark, small):
     from weatherline.sources.landed import read_responses, read_stations
     out = scratch_path(spark, "poll-test")
     rows = jobs.publish_poll(spark, read_responses(spark, small), read_stations(spark, small), out)
-    published = {(r.request_id, r.position): r for r in rows.collect()}
-    back = decode_messages(read_message_files(spark, f"{out}/messages")).collect()
-    assert len(back) == len(published)
-    partitions = {}
+    back = decode_messages(read_message_files(spark, f"{out}/messages.parquet")).collect()
+    told = ["city", "timestamp", "temperature_c", "weather_code"]
+    assert sorted(str([r[c] for c in told]) for r in back) == sorted(str([r[c] for c in told]) for r in rows.collect())
+    partitions, offsets = {}, {}
     for r in back:
-        src = published[(r.seq >> 20, r.seq & ((1 << 20) - 1))]
-        assert (r.city, r.timestamp, r.temperature_c, r.weather_code) == \
-            (src.city, src.timestamp, src.temperature_c, src.weather_code)
         assert partitions.setdefault(r.city, r.partition) == r.partition and 0 <= r.partition < 48
+        offsets.setdefault(r.partition, []).append(r.seq)
+    assert all(sorted(found) == list(range(len(found))) for found in offsets.values())
     failures = spark.read.parquet(f"{out}/failures").count()
     assert failures == reports.fetch_failures(spark, small).count()
 

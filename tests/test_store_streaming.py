@@ -240,3 +240,46 @@ def test_dashboard_refresh_panels(spark, odd):
     assert len(panels["temperature_series"]) == reports.history_window(spark, odd).count()
     assert len(panels["alert_feed"]) == reports.active_alerts(spark, odd).count()
     assert [c["label"] for c in sorted(panels["kpi_cards"], key=lambda c: c["position"])][0] == "Cities Tracked"
+
+
+@pytest.mark.parametrize("order", ["hashed", "descending"])
+def test_tables_are_the_same_for_batches_in_any_order(spark, odd, order):
+    messages = read_messages(spark, odd)
+    piece = F.pmod(F.hash("offset"), F.lit(3)) if order == "hashed" else 2 - F.ntile(3).over(
+        Window.partitionBy("partition").orderBy("offset")) + 1
+    parts = messages.withColumn("_piece", piece).cache()
+    outputs = (*tables.ALL_OUTPUTS, "transitions")
+    once, cut = (tables.TableStore(scratch_path(spark, f"order-{n}")) for n in ("once", order))
+    tables.apply_batch(spark, once, messages, 0, as_of=AS_OF, outputs=outputs)
+    for i in range(3):
+        tables.apply_batch(spark, cut, parts.where(F.col("_piece") == i).drop("_piece"), i, as_of=AS_OF, outputs=outputs)
+    for read in (tables.read_history, tables.read_alerts, tables.read_rejects, tables.read_snapshot, tables.read_transitions):
+        want, got = (sorted(map(str, read(spark, st, tables.published_batch(spark, st)).collect())) for st in (once, cut))
+        assert want == got and want
+
+
+def test_a_folder_of_part_files_reads_like_one_file(spark, odd):
+    root = scratch_path(spark, "parts")
+    read_messages(spark, odd).repartition(5).write.parquet(f"{root}/messages.parquet")
+    want, got = (sorted(map(str, stream_jobs.stream_to_tables(spark, folder).collect())) for folder in (odd, root))
+    assert want == got and want
+    assert stream_jobs.message_source(spark, root, starting_offsets="latest").count() == 0
+
+
+def test_polls_add_to_the_topic(spark, odd):
+    rows = stream_jobs.polls_to_tables(spark, odd).collect()
+    published = jobs.poll_to_messages(spark, odd).where("key_text IS NOT NULL")
+    want = {r.key_text: r["count"] for r in published.groupBy("key_text").count().collect()}
+    assert {r.city: r.n_messages for r in rows} == want
+
+
+def test_tables_can_be_created_twice_and_read_before_they_exist(spark, odd):
+    columns = jobs.table_init(spark, odd).collect()
+    assert [sum(r.table_name == t for r in columns) for t in ("current_weather", "weather_history", "weather_alerts")] == [19, 20, 5]
+    scanned = {(r.store, r.table_name): r for r in jobs.table_scan(spark, odd).collect()}
+    assert len(scanned) == 6
+    for (store, name), row in scanned.items():
+        assert row.n_rows == (next(r.n_rows for r in columns if r.table_name == name) if store == "filled" else 0)
+    new = tables.TableStore(scratch_path(spark, "new"))
+    tables.init_tables(spark, new)
+    assert spark.read.parquet(new.path("history")).count() == 0

@@ -7,12 +7,15 @@ written tables.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from weatherline.operators import forecast as forecast_ops
 from weatherline.operators import responses
-from weatherline.operators.decode import accepted, decode_messages, parse_records
+from weatherline.operators.decode import decode_messages, parse_records
 from weatherline.operators.encode import (
     encode_observations, message_key, read_message_files, to_message_rows, write_message_files,
 )
@@ -21,40 +24,61 @@ from weatherline.operators.latest import latest_per_city
 from weatherline.plans import store as tables
 from weatherline.plans import views
 from weatherline.plans.reports import AS_OF
-from weatherline.schemas import OBSERVATION_FIELDS
+from weatherline.schemas import OBSERVATION_FIELDS, STORED_COLUMNS
 from weatherline.session import scratch_path
 from weatherline.sources.api import fetch_current_conditions, offline_transport
 from weatherline.sources.landed import read_messages, read_responses, read_stations
 
 TOPIC = "wx-observations"
 TOPIC_PARTITIONS = 48
-POSITIONS_PER_REQUEST = 1 << 20
 # Split instant of the two-batch snapshot merge (message send time, UTC).
 UPSERT_SPLIT = "2026-03-05 00:00:00"
 
 
 # --- producer ---------------------------------------------------------------
 
+def _next_offsets(spark: SparkSession, rows: DataFrame, topic_path: str) -> DataFrame:
+    """``rows`` with ``_offset``: the next free offsets of their topic partition, in poll order.
+
+    Rows are counted by hour of request first, so that a busy partition is
+    numbered hour by hour and not in one window.
+    """
+    try:
+        last = read_message_files(spark, topic_path).groupBy("partition").agg(F.max("offset").alias("_last"))
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" not in str(err):
+            raise
+        last = spark.createDataFrame([], "partition INT, _last BIGINT")
+    rows = rows.withColumn("_hour", F.floor(F.unix_micros("timestamp") / F.lit(3600 * 1_000_000)))
+    before = Window.partitionBy("_partition").orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per topic partition, and per partition and hour.
+    starts = (rows.groupBy("_partition", "_hour").agg(F.count(F.lit(1)).alias("_n"))
+              .withColumn("_start", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+              .join(last.withColumnRenamed("partition", "_partition"), "_partition", "left")
+              .select("_partition", "_hour", (F.col("_start") + F.coalesce("_last", F.lit(-1))).alias("_start")))
+    place = F.row_number().over(Window.partitionBy("_partition", "_hour").orderBy("timestamp", "request_id", "position"))
+    return rows.join(starts, ["_partition", "_hour"]).withColumn("_offset", F.col("_start") + place)
+
+
 def publish_poll(spark: SparkSession, responses_df: DataFrame, stations: DataFrame,
                  out_root: str, topic: str = TOPIC, partitions: int = TOPIC_PARTITIONS) -> DataFrame:
     """Turn landed responses into one keyed message per station of each good request.
 
     Failed requests are recorded under ``failures/`` and publish nothing. The
-    messages are landed under ``messages/`` in the topic's file form: records
-    with the same key go to the same partition (a hash of the key), and the
-    offset ``request_id * 2^20 + position`` grows with the polls. Returns the
-    published observations with ``key_text``.
+    messages are added to the landed topic ``messages.parquet``, which keeps
+    those of earlier polls: records with the same key go to the same partition
+    (a hash of the key) and take its next offsets. Returns the published
+    observations with ``key_text``.
     """
+    path = f"{out_root}/messages.parquet"
     failures = responses.fetch_failures(responses_df)
     failures.write.mode("append").parquet(f"{out_root}/failures")
     rows = responses.response_flatten(responses_df, stations)
     key = message_key(F.col("city"))
-    placed = rows.withColumns({
-        "_partition": F.pmod(F.xxhash64(key), F.lit(partitions)).cast("int"),
-        "_offset": F.col("request_id") * F.lit(POSITIONS_PER_REQUEST) + F.col("position"),
-    })
-    encoded = encode_observations(placed, ("_partition", "_offset"))
-    write_message_files(to_message_rows(encoded, topic, "_partition", "_offset"), f"{out_root}/messages")
+    partition = F.pmod(F.coalesce(F.xxhash64(key), F.lit(0)), F.lit(partitions)).cast("int")
+    placed = _next_offsets(spark, rows.withColumn("_partition", partition), path)
+    write_message_files(to_message_rows(encode_observations(placed, ("_partition", "_offset")), topic,
+                                        "_partition", "_offset"), path)
     return rows.select("request_id", "position", key.alias("key_text"), *OBSERVATION_FIELDS)
 
 
@@ -65,15 +89,17 @@ def poll_to_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def api_fetch(spark: SparkSession, folder: str, url: str = "http://localhost.invalid/v1/forecast",
-              transport=offline_transport) -> DataFrame:
+              transport=offline_transport, poll_id: int = 0) -> DataFrame:
     """Poll the API for every request batch of the catalog and land the bodies.
 
+    Give each poll a ``poll_id`` of its own, so that request ids don't repeat.
+
     By default the transport is offline, so every request lands as a failure
     with its error text; give ``http_transport`` and the service URL to poll.
     """
     out = scratch_path(spark, "fetch")
     requests = responses.request_batches(read_stations(spark, folder))
-    landed = fetch_current_conditions(requests, url, transport)
+    landed = fetch_current_conditions(requests, url, transport, poll_id=poll_id)
     landed.write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
 
@@ -84,10 +110,9 @@ def message_sink(spark: SparkSession, folder: str, topic: str = TOPIC) -> DataFr
     encoded = encode_observations(decode_messages(read_messages(spark, folder)))
     write_message_files(to_message_rows(encoded, topic), out)
     landed = read_message_files(spark, out)
-    decoded = accepted(parse_records(landed))
-    keys = landed.select("partition", F.col("offset").alias("seq"),
-                         F.col("key").cast("string").alias("key_text"))
-    return decoded.join(keys, ["partition", "seq"]).select("partition", "seq", "key_text", *OBSERVATION_FIELDS)
+    read = parse_records(landed).where(F.col("reason").isNull())
+    return read.select("partition", F.col("obs_seq").alias("seq"), F.col("key").cast("string").alias("key_text"),
+                       *[F.col(f"obs_{c}").alias(c) for c in OBSERVATION_FIELDS])
 
 
 # --- consumer tables --------------------------------------------------------
@@ -176,6 +201,54 @@ def dashboard_refresh(spark: SparkSession, folder: str, as_of=AS_OF, cities=None
     return out
 
 
+def _named_tables(spark: SparkSession, store: tables.TableStore) -> dict[str, DataFrame]:
+    """The three tables of a store by name, with the columns that readers see."""
+    batch = tables.published_batch(spark, store)
+    return {
+        "current_weather": tables.read_snapshot(spark, store, batch).select(*STORED_COLUMNS),
+        "weather_history": tables.read_history(spark, store, batch).select("id", *STORED_COLUMNS),
+        "weather_alerts": tables.read_alerts(spark, store, batch).select("id", "city", "timestamp", "alert_level", "alert_message"),
+    }
+
+
+def _stacked(parts: list[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.unionByName, parts)
+
+
+def table_init(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
+    """Create the tables of a new store, fill them from the topic and create them again.
+
+    Returns one row per table and column, with the column's type and the
+    table's number of rows: the second creation changes neither.
+    """
+    st = _fresh_store(spark, "init")
+    tables.init_tables(spark, st)
+    tables.backfill(spark, st, read_messages(spark, folder), as_of=as_of)
+    tables.init_tables(spark, st)
+
+    def described(name: str, table: DataFrame) -> DataFrame:
+        columns = F.array(*[F.struct(F.lit(i).alias("position"), F.lit(f.name).alias("column_name"),
+                                     F.lit(f.dataType.simpleString()).alias("data_type"))
+                            for i, f in enumerate(table.schema.fields, 1)])
+        return (table.agg(F.count(F.lit(1)).alias("n_rows"))
+                .select(F.lit(name).alias("table_name"), F.inline(columns), "n_rows")
+                .select("table_name", "position", "column_name", "data_type", "n_rows"))
+
+    return _stacked([described(*item) for item in _named_tables(spark, st).items()])
+
+
+def table_scan(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
+    """Read the tables by name from a filled store and from one that was never created."""
+    filled = _fresh_store(spark, "filled")
+    tables.backfill(spark, filled, read_messages(spark, folder), as_of=as_of)
+    stores = {"filled": filled, "absent": _fresh_store(spark, "absent")}
+    return _stacked([
+        table.agg(F.count(F.lit(1)).alias("n_rows"), F.max("timestamp").alias("newest_timestamp"))
+        .select(F.lit(store).alias("store"), F.lit(name).alias("table_name"), F.lit(len(table.columns)).alias("n_columns"),
+                "n_rows", "newest_timestamp")
+        for store, st in stores.items() for name, table in _named_tables(spark, st).items()])
+
+
 # --- learned job ------------------------------------------------------------
 
 def temperature_forecast(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,9 +16,11 @@ from weatherline.functions.conditions import level_of_rank, level_rank
 from weatherline.operators.decode import parse_records
 from weatherline.operators.enrich import enrich
 from weatherline.plans import store as tables
+from weatherline.plans.jobs import publish_poll
 from weatherline.plans.reports import AS_OF
-from weatherline.schemas import DECODED_COLUMNS
+from weatherline.schemas import DECODED_COLUMNS, SNAPSHOT_SCHEMA, STORED_COLUMNS
 from weatherline.session import scratch_path
+from weatherline.sources.landed import read_messages, read_responses, read_stations
 from weatherline.streaming.consumer import first_start, message_stream, run_until_caught_up, start_consumer
 
 HOURLY_WATERMARK = "48 hours"
@@ -51,16 +53,44 @@ def stream_enrich(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_resume(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
-    """History after a consumer run over the topic, one landed file per batch.
+    """History after a consumer was stopped at work and started again from its checkpoint.
 
-    Restarting from the same checkpoint continues after the last committed
-    batch; a batch that failed half-way is re-run and rewrites only its own
-    partitions.
+    The first run takes one landed file per micro-batch and is stopped as soon as
+    one has begun, wherever it is then; a batch cut off half-way is run again and
+    rewrites only its own partitions.
     """
-    store = consume(spark, folder, "resume", as_of=as_of, max_files_per_trigger=1)
+    root = scratch_path(spark, "resume")
+    store = tables.TableStore(f"{root}/tables")
+    first = start_consumer(message_stream(spark, folder, max_files_per_trigger=1), store, f"{root}/checkpoint",
+                           trigger="availableNow", as_of=as_of)
+    while first.isActive and not first.status["isTriggerActive"]:
+        first.awaitTermination(0.1)
+    first.stop()
+    consume(spark, folder, "resume", as_of=as_of, max_files_per_trigger=1, root=root)
     return tables.read_history(spark, store, tables.published_batch(spark, store))
 
 
+def polls_to_tables(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
+    """Publish the landed polls day by day, the consumer catching up after each day.
+
+    Returns the snapshot after the last day, with the number of messages that
+    the topic holds for each city.
+    """
+    root = scratch_path(spark, "polls")
+    polls, stations = read_responses(spark, folder), read_stations(spark, folder)
+    day = F.date_trunc("day", F.col("requested_at"))
+    store = None
+    for row in polls.select(day.alias("day")).distinct().orderBy("day").collect():  # one row per day
+        publish_poll(spark, polls.where(day == F.lit(row["day"])), stations, root)
+        store = consume(spark, root, "polls", as_of=as_of, root=root)
+    if store is None:
+        return spark.createDataFrame([], SNAPSHOT_SCHEMA).select(*STORED_COLUMNS, F.lit(0).cast("bigint").alias("n_messages"))
+    counts = (read_messages(spark, root).groupBy(F.col("key").cast("string").alias("city"))
+              .agg(F.count(F.lit(1)).alias("n_messages")))
+    snapshot = tables.read_snapshot(spark, store, tables.published_batch(spark, store))
+    return snapshot.join(counts, "city").select(*STORED_COLUMNS, "n_messages")
+
+
 def message_source(spark: SparkSession, folder: str, starting_offsets: str = "earliest") -> DataFrame:
     """The topic read as a stream: each record once, columns unchanged."""
     store = consume(spark, folder, "source", outputs=("landed",), starting_offsets=starting_offsets)
