@@ -11,8 +11,11 @@ splitting skewed partitions.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
@@ -81,23 +84,35 @@ def approx_temperature_quantiles(observations: DataFrame, accuracy: int = 10_000
                 F.col("_q")[2].alias("p99"))
 
 
-def _median(weighted: DataFrame, value: str, name: str) -> DataFrame:
-    """(city, name): the mean of the two middle values, from distinct values with counts.
+def values_at(weighted: DataFrame, key: str, value: str, width: float, ranks: dict[str, Column]) -> DataFrame:
+    """Per ``key``, the number of values (n_values) and those at the given ranks, exactly.
 
-    Values are summed up in ranges first, so no city's values meet in one window.
+    ``weighted`` holds distinct values with their counts ``n``. A rank is an
+    expression over ``_total``, the key's number of values. Values are summed up
+    in ranges of ``width`` first, so no key's values meet in one window.
     """
-    ranged = weighted.withColumn("_range", F.floor(F.col(value)))
-    before = Window.partitionBy("city").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    ranges = (ranged.groupBy("city", "_range").agg(F.sum("n").alias("_n"))
+    ranged = weighted.withColumn("_range", F.floor(F.col(value) / F.lit(width)))
+    before = Window.partitionBy(key).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = (ranged.groupBy(key, "_range").agg(F.sum("n").alias("_n"))
               .withColumns({"_before": F.coalesce(F.sum("_n").over(before), F.lit(0)),
-                            "_total": F.sum("_n").over(Window.partitionBy("city"))}))
-    within = Window.partitionBy("city", "_range").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-    last = F.col("_before") + F.sum("n").over(within)
-    low, high = F.floor((F.col("_total") + 1) / 2), F.floor(F.col("_total") / 2) + 1
-    middle = ranges.where((F.col("_before") < high) & (F.col("_before") + F.col("_n") >= low)).drop("_n")
-    return (ranged.join(middle, ["city", "_range"]).withColumn("_last", last)
-            .where((F.col("_last") >= low) & (F.col("_last") - F.col("n") < high))
-            .groupBy("city").agg(((F.min(value) + F.max(value)) / 2).alias(name)))
+                            "_total": F.sum("_n").over(Window.partitionBy(key))}))
+
+    def holds(rank: Column, start: Column, n: Column) -> Column:
+        return (start < rank) & (start + n >= rank)
+
+    wanted = ranges.where(reduce(or_, [holds(r, F.col("_before"), F.col("_n")) for r in ranks.values()])).drop("_n")
+    within = Window.partitionBy(key, "_range").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    start = F.col("_before") + F.sum("n").over(within) - F.col("n")
+    return (ranged.join(wanted, [key, "_range"]).withColumn("_start", start).groupBy(key)
+            .agg(F.max("_total").alias("n_values"),
+                 *[F.max(F.when(holds(r, F.col("_start"), F.col("n")), F.col(value))).alias(name) for name, r in ranks.items()]))
+
+
+def _median(weighted: DataFrame, value: str, name: str) -> DataFrame:
+    """(city, name): the mean of the two middle values, from distinct values with counts."""
+    total = F.col("_total")
+    middle = values_at(weighted, "city", value, 1.0, {"_low": F.floor((total + 1) / 2), "_high": F.floor(total / 2) + 1})
+    return middle.select("city", ((F.col("_low") + F.col("_high")) / 2).alias(name))
 
 
 def reading_anomalies(observations: DataFrame, threshold: float = 6.0) -> DataFrame:

@@ -82,27 +82,32 @@ def alert_transitions(enriched: DataFrame, bucket_width: int = DEFAULT_BUCKET_WI
     return level_changes(rows, None, bucket_width)
 
 
-def alert_episodes(enriched: DataFrame, bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
-    """Maximal runs of consecutive non-normal records per city, in arrival order.
+def _in_episodes(rows: DataFrame, order: Sequence[str], bucket: Column) -> DataFrame:
+    """The non-normal rows, numbered by ``_episode``: their run of such rows per city in ``order``.
 
     A row starts an episode when it is not normal and the row before it is
     normal (or missing). Episode numbers are a running count of starts: counted
     per bucket, offset by the starts of the city's earlier buckets.
     """
-    rows = reuse(enriched.select("partition", "seq", "city", "timestamp", "alert_level")) \
-        .withColumn("_alert", F.col("alert_level") != F.lit("normal"))
-    scanned = with_previous(rows, "city", ["seq", "partition"], ["_alert"], arrival_bucket(bucket_width))
+    rows = rows.withColumn("_alert", F.col("alert_level") != F.lit("normal"))
+    scanned = with_previous(rows, "city", order, ["_alert"], bucket)
     starts = scanned.withColumn("_start", (F.col("_alert") & ~F.coalesce(F.col("prev__alert"), F.lit(False)))
                                 .cast("int"))
-    local = Window.partitionBy("city", "_bucket").orderBy("seq", "partition") \
+    local = Window.partitionBy("city", "_bucket").orderBy(*order) \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     counted = starts.withColumn("_local_no", F.sum("_start").over(local))
     per_bucket = starts.groupBy("city", "_bucket").agg(F.sum("_start").alias("_n"))
     before = Window.partitionBy("city").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     base = per_bucket.select("city", "_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_base"))
     numbered = counted.join(base, ["city", "_bucket"]).withColumn("_episode", F.col("_base") + F.col("_local_no"))
+    return numbered.where(F.col("_alert"))
+
+
+def alert_episodes(enriched: DataFrame, bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
+    """Maximal runs of consecutive non-normal records per city, in arrival order."""
+    rows = reuse(enriched.select("partition", "seq", "city", "timestamp", "alert_level"))
     first = F.struct("seq", "partition")
-    return (numbered.where(F.col("_alert"))
+    return (_in_episodes(rows, ["seq", "partition"], arrival_bucket(bucket_width))
             .groupBy("city", "_episode")
             .agg(F.min("seq").alias("start_seq"), F.max("seq").alias("end_seq"),
                  F.min_by("timestamp", first).alias("start_timestamp"),
@@ -110,3 +115,20 @@ def alert_episodes(enriched: DataFrame, bucket_width: int = DEFAULT_BUCKET_WIDTH
                  F.count(F.lit(1)).cast("bigint").alias("n_records"),
                  level_of_rank(F.max(level_rank(F.col("alert_level")))).alias("worst_level"))
             .drop("_episode"))
+
+
+def alert_episode_durations(enriched: DataFrame, bucket_hours: int = 6) -> DataFrame:
+    """Per city and level: episodes by observation time, and their minutes in total.
+
+    Records of one city and time are one instant with the highest of their
+    levels. An episode lasts from its first to its last instant and counts under
+    its highest level.
+    """
+    worst = F.max(level_rank(F.col("alert_level")))
+    instants = reuse(enriched.groupBy("city", "timestamp").agg(level_of_rank(worst).alias("alert_level")))
+    bucket = F.floor(F.unix_seconds("timestamp") / F.lit(3600 * bucket_hours)).cast("bigint")
+    length = F.unix_micros(F.max("timestamp")) - F.unix_micros(F.min("timestamp"))
+    return (_in_episodes(instants, ["timestamp"], bucket).groupBy("city", "_episode")
+            .agg(level_of_rank(worst).alias("alert_level"), length.alias("_length"))
+            .groupBy("city", "alert_level")
+            .agg(F.count(F.lit(1)).alias("n_episodes"), (F.sum("_length") / 60e6).alias("total_minutes")))

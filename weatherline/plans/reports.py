@@ -22,8 +22,8 @@ from weatherline.functions.conditions import (
 )
 from weatherline.functions.rounding import round_tenths
 from weatherline.functions.timefmt import iso_timestamp
-from weatherline.operators import analytics, responses, sequences
-from weatherline.operators.decode import decode_messages, message_rejects as rejects_of
+from weatherline.operators import analytics, estimates, feed, responses, sequences, storms
+from weatherline.operators.decode import decode_messages, message_rejects as rejects_of, parse_records
 from weatherline.operators.encode import encode_observations
 from weatherline.operators.enrich import alert_events as alert_events_of, enrich as enrich_records
 from weatherline.operators.latest import (
@@ -331,7 +331,6 @@ def observation_gaps(spark: SparkSession, folder: str, limit_minutes: float = 30
 
 def rejects_by_reason_hourly(spark: SparkSession, folder: str) -> DataFrame:
     """Rejected topic records per reason and send hour, to watch the producer."""
-    from weatherline.operators.decode import parse_records
     return analytics.rejects_by_reason_hourly(parse_records(read_messages(spark, folder)))
 
 
@@ -345,6 +344,38 @@ def alert_transitions_batch(spark: SparkSession, folder: str) -> DataFrame:
     return sequences.alert_transitions(_enriched(spark, folder))
 
 
+def alert_episode_durations(spark: SparkSession, folder: str) -> DataFrame:
+    """Per city and level: alert episodes by observation time, and their total minutes."""
+    return sequences.alert_episode_durations(_enriched(spark, folder))
+
+
+def storm_events(spark: SparkSession, folder: str, distance_km: float = 250.0) -> DataFrame:
+    """Thunderstorm reports of nearby places and adjacent hours, grouped into storms."""
+    return storms.storm_events(_observations(spark, folder, ["latitude", "longitude", "timestamp", "weather_code"]),
+                               distance_km)
+
+
+def measure_estimates(spark: SparkSession, folder: str, learn_until: str = estimates.LEARN_UNTIL) -> DataFrame:
+    """Temperature and wind measures of later records, estimated from the rest of the record."""
+    return estimates.measure_estimates(_observations(spark, folder, ["city", "timestamp", *estimates.PARTNERS]), learn_until)
+
+
+def message_fields(spark: SparkSession, folder: str) -> DataFrame:
+    """Fields that producers send, by JSON kind, with the records that have them so."""
+    return feed.message_fields(parse_records(read_messages(spark, folder)))
+
+
+def delivery_delays(spark: SparkSession, folder: str) -> DataFrame:
+    """Per hour, how long observations took to reach the topic."""
+    return feed.delivery_delays(parse_records(read_messages(spark, folder)))
+
+
+def poll_topic_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Each polled observation beside what the topic last said about its city."""
+    return feed.poll_topic_check(response_flatten(spark, folder),
+                                 _observations(spark, folder, ["city", "timestamp", "temperature_c"]))
+
+
 # --- producer side ---------------------------------------------------------
 
 def station_catalog(spark: SparkSession, folder: str) -> DataFrame:
