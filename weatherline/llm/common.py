@@ -17,8 +17,6 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weatherline.session import scratch_path
-
 SPACE_PATTERN = r"[\x20\x09-\x0D]+"
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
@@ -31,18 +29,6 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Compute ``df`` once, as a table in the shared checkpoint folder.
-
-    Later steps read the table instead of repeating the work, a lost executor
-    costs no more than the tasks that ran on it, and the planner knows the
-    table's size when it chooses how to join.
-    """
-    path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def row_key(doc_id: Column | str = "doc_id", text: Column | str = "text") -> Column:
     """A key that follows from a row's content, so that every scan gives the same one.
 

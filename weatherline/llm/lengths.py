@@ -18,7 +18,8 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from weatherline.llm.common import read_table, slices, stored
+from weatherline.llm.common import read_table, slices
+from weatherline.session import stored
 
 # How the vocabulary's tokenizer splits texts before it joins bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""

@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from weatherline.llm.common import mix, read_table, row_key, slices, stored
+from weatherline.llm.common import mix, read_table, row_key, slices
+from weatherline.session import stored
 
 ROLLING = 2      # lines that decide whether a chunk ends after them
 ONE_IN = 3       # share of places that end a chunk

@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from weatherline.llm.common import SPACE_PATTERN, read_table, stored, word_count
+from weatherline.llm.common import SPACE_PATTERN, read_table, word_count
+from weatherline.session import stored
 
 # Ranges of keys in each source, as the top bits of the key. A range of a source
 # with 10 billion documents still sorts in one task.

@@ -23,7 +23,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weatherline.llm.common import held_out, read_table, slices, stored, word_hashes
+from weatherline.llm.common import held_out, read_table, slices, word_hashes
+from weatherline.session import stored
 
 END = b"\n"                 # token after the last word; no word is white space
 ONE_IN_WORDS = 1_000_000    # words with at least this share of the tokens, so at most as many, are in the trie

@@ -25,8 +25,9 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weatherline.llm.common import mix, read_table, row_key, slices, stored
+from weatherline.llm.common import mix, read_table, row_key, slices
 from weatherline.llm.lines import with_spans
+from weatherline.session import stored
 
 GRAM = 8           # bytes of the hashes that choose anchors
 MOST_SUFFIXES = 20_000  # of one prefix that a task sorts; more are matched passage by passage

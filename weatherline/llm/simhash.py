@@ -19,8 +19,9 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weatherline.llm.common import read_table, row_key, slices, stored
-from weatherline.llm.components import connected_components
+from weatherline.llm.common import read_table, row_key, slices
+from weatherline.operators.components import connected_components
+from weatherline.session import stored
 
 FAN = 16                  # members of a group
 ALL_BITS = np.uint64(0xFFFFFFFFFFFFFFFF)
