@@ -172,15 +172,14 @@ def current_upsert(spark: SparkSession, folder: str, split: str = UPSERT_SPLIT)
     return tables.read_snapshot(spark, st, 2)
 
 
-def dashboard_refresh(spark: SparkSession, folder: str, as_of=AS_OF, cities=None, hours: float = 6,
-                      use_fahrenheit: bool = False) -> DataFrame:
-    """One refresh from one published batch: every panel row as (panel, JSON row).
+def refresh_panels(spark: SparkSession, st: tables.TableStore, as_of=None, cities=None, hours: float = 6,
+                   use_fahrenheit: bool = False) -> DataFrame:
+    """One refresh over the tables of an existing store: every panel row as (panel, JSON row).
 
-    The tables are rebuilt from the topic, the published batch is resolved
-    once, and every panel is read from that batch.
+    The published batch is resolved once, and every panel is read from that
+    batch, whatever the consumer adds meanwhile.
     """
-    st = _fresh_store(spark, "dashboard")
-    batch = tables.backfill(spark, st, read_messages(spark, folder), as_of=as_of)
+    batch = tables.published_batch(spark, st)
     snapshot = tables.read_snapshot(spark, st, batch)
     history = tables.read_history(spark, st, batch)
     alerts = tables.read_alerts(spark, st, batch)
@@ -201,6 +200,14 @@ def dashboard_refresh(spark: SparkSession, folder: str, as_of=AS_OF, cities=None
     return out
 
 
+def dashboard_refresh(spark: SparkSession, folder: str, as_of=AS_OF, cities=None, hours: float = 6,
+                      use_fahrenheit: bool = False) -> DataFrame:
+    """Fill a new store from the landed topic and refresh the dashboard from it."""
+    st = _fresh_store(spark, "dashboard")
+    tables.backfill(spark, st, read_messages(spark, folder), as_of=as_of)
+    return refresh_panels(spark, st, as_of, cities, hours, use_fahrenheit)
+
+
 def _named_tables(spark: SparkSession, store: tables.TableStore) -> dict[str, DataFrame]:
     """The three tables of a store by name, with the columns that readers see."""
     batch = tables.published_batch(spark, store)

@@ -52,6 +52,12 @@ def _enriched(spark: SparkSession, folder: str) -> DataFrame:
     return enrich_records(_observations(spark, folder))
 
 
+def _levels(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
+    """Observations with their alert level and only the other ``columns`` that a report needs."""
+    inputs = ["temperature_c", "wind_speed_kmh", "precipitation_mm", "weather_code"]
+    return _observations(spark, folder, [*inputs, *columns]).withColumn("alert_level", alert_level(*map(F.col, inputs)))
+
+
 def _snapshot(spark: SparkSession, folder: str) -> DataFrame:
     return latest_of(_enriched(spark, folder))
 
@@ -120,11 +126,8 @@ def weather_description_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def alert_level_report(spark: SparkSession, folder: str) -> DataFrame:
     """Alert tier of each record from its temperature, wind, precipitation and code."""
-    obs = _observations(spark, folder, ["temperature_c", "wind_speed_kmh", "precipitation_mm", "weather_code"])
-    level = alert_level(F.col("temperature_c"), F.col("wind_speed_kmh"),
-                        F.col("precipitation_mm"), F.col("weather_code"))
-    return obs.select("partition", "seq", "temperature_c", "wind_speed_kmh", "precipitation_mm",
-                      "weather_code", level.alias("alert_level"))
+    return _levels(spark, folder).select("partition", "seq", "temperature_c", "wind_speed_kmh", "precipitation_mm",
+                                         "weather_code", "alert_level")
 
 
 def alert_message_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -144,7 +147,7 @@ def iso_timestamp_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def alert_color_report(spark: SparkSession, folder: str) -> DataFrame:
     """Display colour of each alert level present."""
-    levels = _enriched(spark, folder).select("alert_level").distinct()
+    levels = _levels(spark, folder).select("alert_level").distinct()
     return levels.select("alert_level", alert_color(F.col("alert_level")).alias("color"))
 
 
@@ -255,7 +258,7 @@ def alert_feed(spark: SparkSession, folder: str, as_of=AS_OF, cities=None) -> Da
 
 def history_count(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
     """Rows of the retained history."""
-    return views.history_count(_enriched(spark, folder), as_of)
+    return views.history_count(_observations(spark, folder, ["timestamp"]), as_of)
 
 
 def kpi_summary(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
@@ -274,17 +277,17 @@ def kpi_cards(spark: SparkSession, folder: str, as_of=AS_OF, use_fahrenheit: boo
 
 def weather_code_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Records per weather code with its text."""
-    return analytics.weather_code_counts(_enriched(spark, folder))
+    return analytics.weather_code_counts(_observations(spark, folder, ["weather_code"]))
 
 
 def city_alert_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Alert rows per city and level with first and last time."""
-    return analytics.city_alert_counts(alert_events_of(_enriched(spark, folder)))
+    return analytics.city_alert_counts(_levels(spark, folder, "city", "timestamp").where("alert_level != 'normal'"))
 
 
 def hourly_city_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per city and UTC hour: counts, temperature range and mean, peaks, worst level."""
-    return analytics.hourly_city_summary(_enriched(spark, folder))
+    return analytics.hourly_city_summary(_levels(spark, folder, "city", "timestamp"))
 
 
 def top_message_cities(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
@@ -336,17 +339,17 @@ def rejects_by_reason_hourly(spark: SparkSession, folder: str) -> DataFrame:
 
 def alert_episodes(spark: SparkSession, folder: str) -> DataFrame:
     """Runs of consecutive non-normal records per city."""
-    return sequences.alert_episodes(_enriched(spark, folder))
+    return sequences.alert_episodes(_levels(spark, folder, "city", "timestamp"))
 
 
 def alert_transitions_batch(spark: SparkSession, folder: str) -> DataFrame:
     """Level changes per city in arrival order, over the whole topic at once."""
-    return sequences.alert_transitions(_enriched(spark, folder))
+    return sequences.alert_transitions(_levels(spark, folder, "city", "timestamp"))
 
 
 def alert_episode_durations(spark: SparkSession, folder: str) -> DataFrame:
     """Per city and level: alert episodes by observation time, and their total minutes."""
-    return sequences.alert_episode_durations(_enriched(spark, folder))
+    return sequences.alert_episode_durations(_levels(spark, folder, "city", "timestamp"))
 
 
 def storm_events(spark: SparkSession, folder: str, distance_km: float = 250.0) -> DataFrame:

@@ -21,7 +21,7 @@ Applying a batch:
    positions stored under ``positions/`` and kept if they aren't there. Copies
    inside the batch are removed by the decoder. So each record is applied once
    for any split of the input into batches, in any order.
-3. Decode once, persist, then write rejects, history, alerts and the new
+3. Decode once, checkpoint, then write rejects, history, alerts and the new
    snapshot (for each city the record of the greatest offset so far), then the
    positions and the commit.
 
@@ -35,7 +35,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -48,6 +47,7 @@ from weatherline.operators.latest import latest_per_city
 from weatherline.operators.row_ids import with_row_ids
 from weatherline.operators.sequences import level_changes
 from weatherline.plans.views import RETENTION_HOURS, as_of_column
+from weatherline.session import reuse
 from weatherline.sources.landed import spread_over_cores
 from weatherline.schemas import (
     ALERT_COLUMNS, ALERT_SCHEMA, ENRICHED_COLUMNS, ENRICHED_TYPES, HISTORY_COLUMNS,
@@ -111,7 +111,8 @@ def _high_water(spark: SparkSession, store: TableStore, batch_id: int | None) ->
 
 
 def _write_partitioned(df: DataFrame, path: str) -> None:
-    (df.withColumn("event_date", utc_date(F.col("timestamp")))
+    """Write by date; rows of a date are brought together first, and split again where they are many."""
+    (df.withColumn("event_date", utc_date(F.col("timestamp"))).hint("rebalance", "event_date")
        .sortWithinPartitions("event_date", "batch_id", "city", "timestamp")
        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
        .partitionBy("event_date", "batch_id").parquet(path))
@@ -173,28 +174,36 @@ def apply_batch(spark: SparkSession, store: TableStore, batch: DataFrame, batch_
     late = marked.where(~new).drop("max_offset")
     if previous is not None and not late.isEmpty():
         fresh = fresh.unionByName(late.join(_positions(spark, store, previous), RECORD_KEY, "left_anti"))
-    fresh = fresh.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        # The new high marks are one row per topic partition, so they can be
-        # brought to the driver; no rows at all means an empty batch.
-        batch_marks = fresh.groupBy("topic", "partition").agg(F.max("offset").alias("max_offset")).collect()
-        if not batch_marks:
-            return False
-        merged = {(r["topic"], r["partition"]): r["max_offset"] for r in marks.collect()}
-        for r in batch_marks:
-            key = (r["topic"], r["partition"])
-            merged[key] = max(merged.get(key, r["max_offset"]), r["max_offset"])
-        _write_outputs(spark, store, fresh, batch_id, previous, outputs)
-        fresh.select(*RECORD_KEY).distinct().write.mode("overwrite").parquet(f"{store.path('positions')}/batch_id={batch_id}")
-        commit = spark.createDataFrame(
-            [(batch_id, t, p, m) for (t, p), m in merged.items()],
-            "batch_id BIGINT, topic STRING, partition INT, max_offset BIGINT")
-        commit = commit.select("*", _retention_cutoff(as_of, retention_hours).alias("purge_cutoff"),
-                               F.current_timestamp().alias("committed_at"))
-        commit.coalesce(1).write.mode("overwrite").parquet(f"{store.path('commits')}/batch_id={batch_id}")
-        return True
-    finally:
-        fresh.unpersist()
+    # Parsed once. The raw bytes are kept only where the rejects need them.
+    records = fresh
+    if outputs != ("landed",):
+        undecoded = {c: F.when(F.col("reason").isNotNull(), F.col(c)) for c in ("key", "value")}
+        records = reuse(parse_records(fresh).withColumns(undecoded))
+    # The new high marks are one row per topic partition, so they can be
+    # brought to the driver; no rows at all means an empty batch.
+    batch_marks = records.groupBy("topic", "partition").agg(F.max("offset").alias("max_offset")).collect()
+    if not batch_marks:
+        return False
+    merged = {(r["topic"], r["partition"]): r["max_offset"] for r in marks.collect()}
+    for r in batch_marks:
+        key = (r["topic"], r["partition"])
+        merged[key] = max(merged.get(key, r["max_offset"]), r["max_offset"])
+    if "landed" in outputs:
+        # Raw records, each once: copies of a record are identical rows.
+        (fresh.select(*MESSAGE_SCHEMA.fieldNames()).distinct()
+              .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+              .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+              .partitionBy("batch_id").parquet(store.path("landed")))
+    if outputs != ("landed",):
+        _write_outputs(spark, store, records, batch_id, previous, outputs)
+    records.select(*RECORD_KEY).distinct().write.mode("overwrite").parquet(f"{store.path('positions')}/batch_id={batch_id}")
+    commit = spark.createDataFrame(
+        [(batch_id, t, p, m) for (t, p), m in merged.items()],
+        "batch_id BIGINT, topic STRING, partition INT, max_offset BIGINT")
+    commit = commit.select("*", _retention_cutoff(as_of, retention_hours).alias("purge_cutoff"),
+                           F.current_timestamp().alias("committed_at"))
+    commit.coalesce(1).write.mode("overwrite").parquet(f"{store.path('commits')}/batch_id={batch_id}")
+    return True
 
 
 def _positions(spark: SparkSession, store: TableStore, batch_id: int) -> DataFrame:
@@ -203,50 +212,31 @@ def _positions(spark: SparkSession, store: TableStore, batch_id: int) -> DataFra
     return rows.where(F.col("batch_id") <= batch_id).select(*RECORD_KEY)
 
 
-def _write_outputs(spark: SparkSession, store: TableStore, fresh: DataFrame, batch_id: int,
+def _write_outputs(spark: SparkSession, store: TableStore, parsed: DataFrame, batch_id: int,
                    previous: int | None, outputs: tuple[str, ...]) -> None:
-    if "landed" in outputs:
-        # Raw records, each once: copies of a record are identical rows.
-        (fresh.select(*MESSAGE_SCHEMA.fieldNames()).distinct()
-              .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-              .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-              .partitionBy("batch_id").parquet(store.path("landed")))
-        if outputs == ("landed",):
-            return
-    # Raw bytes are kept only where the rejects need them, so the cached
-    # parse holds decoded rows plus the few undecodable records.
-    parsed = parse_records(fresh)
-    parsed = parsed.withColumns({c: F.when(F.col("reason").isNotNull(), F.col(c)) for c in ("key", "value")})
-    parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        bid = F.lit(batch_id).cast("bigint").alias("batch_id")
-        if "rejects" in outputs:
-            rejects = rejected(parsed).select(*REJECT_COLUMNS, bid)
-            (rejects.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-                    .partitionBy("batch_id").parquet(store.path("rejects")))
-        enriched = enrich(accepted(parsed)).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            if "enriched" in outputs:
-                _write_partitioned(enriched.select(*ENRICHED_COLUMNS, bid), store.path("enriched"))
-            if "history" in outputs:
-                history = with_row_ids(enriched.select(*SNAPSHOT_COLUMNS))
-                _write_partitioned(history.select(*HISTORY_COLUMNS, bid), store.path("history"))
-            if "alerts" in outputs:
-                alerts = with_row_ids(enriched.where(F.col("alert_level") != F.lit("normal"))
-                                      .select(*[c for c in ALERT_COLUMNS if c != "id"]))
-                _write_partitioned(alerts.select(*ALERT_COLUMNS, bid), store.path("alerts"))
-            if "transitions" in outputs:
-                # A late record can change what came before and after it, so the
-                # levels are stored and readers derive the changes from them.
-                (enriched.select(*LEVEL_SCHEMA.fieldNames(), bid)
-                         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-                         .partitionBy("batch_id").parquet(store.path("levels")))
-            if "snapshot" in outputs:
-                upsert_snapshot(spark, store, enriched, batch_id, previous)
-        finally:
-            enriched.unpersist()
-    finally:
-        parsed.unpersist()
+    bid = F.lit(batch_id).cast("bigint").alias("batch_id")
+    if "rejects" in outputs:
+        rejects = rejected(parsed).select(*REJECT_COLUMNS, bid)
+        (rejects.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+                .partitionBy("batch_id").parquet(store.path("rejects")))
+    enriched = reuse(enrich(accepted(parsed)))
+    if "enriched" in outputs:
+        _write_partitioned(enriched.select(*ENRICHED_COLUMNS, bid), store.path("enriched"))
+    if "history" in outputs:
+        history = with_row_ids(enriched.select(*SNAPSHOT_COLUMNS))
+        _write_partitioned(history.select(*HISTORY_COLUMNS, bid), store.path("history"))
+    if "alerts" in outputs:
+        alerts = with_row_ids(enriched.where(F.col("alert_level") != F.lit("normal"))
+                              .select(*[c for c in ALERT_COLUMNS if c != "id"]))
+        _write_partitioned(alerts.select(*ALERT_COLUMNS, bid), store.path("alerts"))
+    if "transitions" in outputs:
+        # A late record can change what came before and after it, so the
+        # levels are stored and readers derive the changes from them.
+        (enriched.select(*LEVEL_SCHEMA.fieldNames(), bid)
+                 .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+                 .partitionBy("batch_id").parquet(store.path("levels")))
+    if "snapshot" in outputs:
+        upsert_snapshot(spark, store, enriched, batch_id, previous)
 
 
 def merge_snapshot(old: DataFrame, batch_enriched: DataFrame) -> DataFrame:
