@@ -15,14 +15,14 @@ from weatherline.llm.common import read_table
 from weatherline.llm.decontamination import without_benchmark
 from weatherline.llm.lines import without_repeated_chunks
 from weatherline.llm.mixing import mix_documents
-from weatherline.llm.rules import judge_documents
+from weatherline.llm.rules import good_documents
 from weatherline.llm.simhash import keep_one_of_each
 from weatherline.session import stored
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop the documents that the fixed limits or the learned rules reject."""
-    return judge_documents(docs, read_table(spark, folder, "labels")).where("kept").select(*docs.columns)
+    return good_documents(docs, read_table(spark, folder, "labels"))
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -126,8 +126,10 @@ def mix_documents(documents: DataFrame, weights: DataFrame | None = None, share:
     """The mixed corpus: the documents' columns and ``epoch``, one row for each copy taken.
 
     The last copy of the document at a source's cut ends at the last word that
-    the budget allows. ``n_chars``, if present, follows the text.
+    the budget allows. ``n_chars``, if present, follows the text. An ``epoch``
+    that the documents bring from an earlier mix is replaced.
     """
+    documents = documents.drop("epoch")
     inner = documents.select(*[F.col(f"`{c}`") for c in documents.columns])
     size, key = word_count("text"), draw_key(seed)
     sizes = stored(documents.select("source", size.alias("size"), key.alias("key")), "mix-sizes")

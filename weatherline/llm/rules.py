@@ -213,6 +213,13 @@ def judge_documents(documents: DataFrame, labels: DataFrame, most_rows: int = 20
             .withColumn("kept", verdict(rules)))
 
 
+def good_documents(documents: DataFrame, labels: DataFrame, most_rows: int = 20_000) -> DataFrame:
+    """The documents that pass the rules of :func:`judge_documents`, with all columns as they are."""
+    rules = learn_rules(*labelled_rates(documents, labels, most_rows))
+    return (documents.select(F.struct("*").alias("document"), measures("text").alias("measures"))
+            .where(verdict(rules)).select("document.*"))
+
+
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Measures and verdict of every document, by the fixed limits and by rules learned from the labels."""
     documents = read_table(spark, folder, "documents").select("doc_id", "text")
