@@ -22,17 +22,21 @@ from weatherline.llm.common import read_table, slices, window_hashes, word_hashe
 
 SPARE_BITS = 5         # bins of a class: 32 for each shingle, so that few shingles share one
 FEW_SHINGLES = 8       # items with fewer are looked for by all of their shingles
-CLASSES = 40
 BLOCK_BYTES = 32 << 20  # benchmark text that is searched for in one pass over the documents
 _PREFIX_BITS = 22
 
 
-def bin_minima(hashes: np.ndarray, size_class: int) -> np.ndarray:
-    """The smallest hash in each bin that has any; ``hashes`` are sorted and distinct."""
-    if not len(hashes):
-        return hashes
-    bins = hashes >> np.uint64(64 - min(63, size_class + SPARE_BITS))
-    return hashes[np.r_[True, bins[1:] != bins[:-1]]]
+def first_classes(hashes: np.ndarray) -> np.ndarray:
+    """The smallest size class in which each hash is the least of its bin; ``hashes`` are sorted and distinct.
+
+    Bins halve from class to class, so a hash stays the least of its bin from
+    where the one before it falls into another.
+    """
+    apart = hashes ^ np.r_[~hashes[:1], hashes[:-1]]
+    for shift in (1, 2, 4, 8, 16, 32):
+        apart |= apart >> np.uint64(shift)
+    alike = 64 - np.bitwise_count(apart).astype(np.int8)  # leading bits that both share
+    return np.maximum(alike - SPARE_BITS + 1, 0)
 
 
 def shingle_set(words: list[bytes], width: int) -> set[bytes]:
@@ -44,43 +48,40 @@ class Items:
     """Benchmark items, ready to be searched for."""
 
     ids: list[int | None]
-    shingles: list[set[bytes]]
-    values: list[np.ndarray]     # by size class: values of all items' signatures, sorted
-    owners: list[np.ndarray]     # the item of each value
+    texts: list[bytes]
+    few: np.ndarray              # whether an item has few shingles
+    values: np.ndarray           # the shingle hashes of all items, sorted
+    owners: np.ndarray           # the item of each hash
+    classes: np.ndarray          # the size class from which on each hash is in its item's signature
     present: np.ndarray          # for each prefix of a hash, whether any item has it
 
     @classmethod
     def build(cls, rows: list[tuple[int | None, str | None]], width: int) -> Items:
-        texts = [(text or "").encode().lower().split() for _, text in rows]
-        hashes = [np.unique(window_hashes(word_hashes([t])[0], width)) for t in texts]
-        values, owners = [], []
-        for size_class in range(CLASSES):
-            signed = [h if len(h) < FEW_SHINGLES else bin_minima(h, size_class) for h in hashes]
-            value = np.concatenate([np.zeros(0, np.uint64), *signed])
-            owner = np.repeat(np.arange(len(rows)), [len(s) for s in signed])
-            order = np.argsort(value, kind="stable")
-            values.append(value[order])
-            owners.append(owner[order])
+        texts = [(text or "").encode().lower() for _, text in rows]
+        hashes = [np.unique(window_hashes(word_hashes([t.split()])[0], width)) for t in texts]
+        value, size_class = np.concatenate([np.zeros(0, np.uint64), *hashes]), [first_classes(h) for h in hashes]
+        order = np.argsort(value, kind="stable")
         present = np.zeros(1 << _PREFIX_BITS, bool)
-        for h in hashes:
-            present[h >> np.uint64(64 - _PREFIX_BITS)] = True
-        return cls([r[0] for r in rows], [shingle_set(t, width) for t in texts], values, owners, present)
+        present[value >> np.uint64(64 - _PREFIX_BITS)] = True
+        counts = np.array([len(h) for h in hashes], np.int64)
+        return cls([r[0] for r in rows], texts, counts < FEW_SHINGLES, value[order],
+                   np.repeat(np.arange(len(rows), dtype=np.int32), counts)[order],
+                   np.concatenate([np.zeros(0, np.int8), *size_class])[order], present)
 
     def candidates(self, hashes: np.ndarray) -> list[int]:
         """Items that agree with a document's signature on a bin."""
         hashes = np.unique(hashes)
         size_class = int(len(hashes)).bit_length()
-        values, owners = self.values[size_class], self.owners[size_class]
-        signature = np.isin(hashes, bin_minima(hashes, size_class), assume_unique=True)
-        low, high = np.searchsorted(values, hashes, "left"), np.searchsorted(values, hashes, "right")
-        found = set()
-        for i in np.flatnonzero(high > low):
-            found.update(int(o) for o in owners[low[i]:high[i]]
-                         if signature[i] or len(self.shingles[o]) < FEW_SHINGLES)
-        return sorted(found)
-
-    def matches(self, texts: list[bytes], width: int, least: float) -> Iterator[tuple[int, int, int]]:
-        """(text, item, shared shingles) for every item of which a text contains the share ``least`` or more."""
+        signature = first_classes(hashes) <= size_class
+        low = np.searchsorted(self.values, hashes, "left")
+        counts = np.searchsorted(self.values, hashes, "right") - low
+        place = np.repeat(low, counts) + np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+        agree = np.repeat(signature, counts) & (self.classes[place] <= size_class)
+        owners = self.owners[place]
+        return np.unique(owners[agree | self.few[owners]]).tolist()
+
+    def matches(self, texts: list[bytes], width: int, least: float) -> Iterator[tuple[int, int, int, int]]:
+        """(text, item, its shingles, shared ones) for every item of which a text contains the share ``least`` or more."""
         words = [t.lower().split() for t in texts]
         hashes, offsets = word_hashes(words)
         windows = window_hashes(hashes, width)
@@ -91,9 +92,10 @@ class Items:
             candidates = self.candidates(own)
             there = shingle_set(words[i], width) if candidates else set()
             for item in candidates:
-                shared = len(self.shingles[item] & there)
-                if shared >= least * len(self.shingles[item]) > 0:
-                    yield int(i), item, shared
+                wanted = shingle_set(self.texts[item].split(), width)
+                shared = len(wanted & there)
+                if shared >= least * len(wanted) > 0:
+                    yield int(i), item, len(wanted), shared
 
 
 def _item_blocks(benchmark: DataFrame, width: int) -> Iterator[Items]:
@@ -131,8 +133,8 @@ def contained_items(documents: DataFrame, benchmark: DataFrame, width: int = 5,
         def search(batches: Iterator[pa.RecordBatch], here: Callable[[], Items] = here) -> Iterator[pa.RecordBatch]:
             for part, texts in slices(batches):
                 ids, items = part.column("doc_id").to_pylist(), here()
-                hits = [(ids[i], items.ids[k], len(items.shingles[k]), n, n / len(items.shingles[k]))
-                        for i, k, n in items.matches(texts, width, least)]
+                hits = [(ids[i], items.ids[k], wanted, shared, shared / wanted)
+                        for i, k, wanted, shared in items.matches(texts, width, least)]
                 kinds = [pa.int64()] * 4 + [pa.float64()]
                 yield pa.RecordBatch.from_arrays([pa.array([h[c] for h in hits], kind) for c, kind in enumerate(kinds)],
                                                  ["doc_id", "item_id", "n_shingles", "n_shared", "containment"])
@@ -150,7 +152,7 @@ def without_benchmark(documents: DataFrame, benchmark: DataFrame, width: int = 5
         def clean(batches: Iterator[pa.RecordBatch], here: Callable[[], Items] = here) -> Iterator[pa.RecordBatch]:
             for part, texts in slices(batches):
                 kept = np.ones(len(texts), bool)
-                kept[[i for i, _, _ in here().matches(texts, width, least)]] = False
+                kept[[i for i, *_ in here().matches(texts, width, least)]] = False
                 yield part.filter(pa.array(kept))
 
         documents = documents.mapInArrow(clean, documents.schema)
