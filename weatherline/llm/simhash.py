@@ -1,7 +1,8 @@
 """Near duplicates by SimHash fingerprints that differ in a few bits.
 
-A fingerprint within d bits of another agrees with it on one of d + 1 segments,
-so fingerprints meet in buckets by segment. In a bucket they are sorted by
+A fingerprint within d bits of another agrees with it on two of d + 2 segments,
+so fingerprints meet in buckets by pairs of segments: with four bits, one in four
+million meets another by chance. In a bucket they are sorted by
 their rank in Gray order, which puts alike ones side by side, and grouped into
 a hierarchy: a node holds the bits that all below it share, without those that
 its own parents already hold. A search adds up differences from the top down
@@ -11,12 +12,12 @@ and leaves a whole group as soon as they pass d.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import repeat
+from itertools import combinations, repeat
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weatherline.llm.common import read_table, row_key, slices
@@ -70,11 +71,11 @@ class GrayIndex:
         pattern, shared = self.codes, np.full(len(codes), ALL_BITS)
         self.levels: list[dict[str, np.ndarray]] = []
         while True:
-            first_of = np.flatnonzero(np.r_[True, bucket[1:] != bucket[:-1]])
+            first_of = np.flatnonzero(np.r_[True, bucket[1:] != bucket[:-1]][:len(bucket)])
             sizes = np.diff(np.r_[first_of, len(bucket)])
             level = {"pattern": pattern, "own": shared.copy(), "free": 64 - np.bitwise_count(shared).astype(np.int64)}
             self.levels.append(level)
-            if sizes.max() == 1:
+            if sizes.max(initial=1) == 1:
                 self.root = np.repeat(np.arange(len(bucket)), self._below(len(bucket)))
                 return
             place = np.arange(len(bucket)) - np.repeat(first_of, sizes)
@@ -136,15 +137,22 @@ def join(label: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
 
 
 def fingerprint_links(distinct: DataFrame, distance: int) -> DataFrame:
-    """Links (a, b) that connect all fingerprints within ``distance`` bits, at most one a fingerprint and segment."""
-    edges = [64 * i // (distance + 1) for i in range(distance + 2)]
-    segments = F.array(*[F.struct(F.lit(i).alias("segment"), F.shiftrightunsigned("fingerprint", low)
-                                  .bitwiseAND(F.lit((1 << (high - low)) - 1)).alias("value"))
-                         for i, (low, high) in enumerate(zip(edges, edges[1:]))])
+    """Links (a, b) that connect all fingerprints within ``distance`` bits, at most one a fingerprint and bucket."""
+    edges = [64 * i // (distance + 2) for i in range(distance + 3)]
+    segments = [(low, high - low) for low, high in zip(edges, edges[1:])]
+    pairs = list(combinations(segments, 2))
+
+    def bits(low: int, width: int) -> Column:
+        return F.shiftrightunsigned("fingerprint", low).bitwiseAND(F.lit((1 << width) - 1))
+
+    buckets = F.array(*[F.shiftleft(bits(*one), other[1]).bitwiseOR(bits(*other)) * len(pairs) + i
+                        for i, (one, other) in enumerate(pairs)])
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def found(codes: np.ndarray, buckets: np.ndarray) -> pa.RecordBatch:
-            index = GrayIndex(codes.view(np.uint64), buckets)
+            same = buckets[1:] == buckets[:-1]
+            met = np.r_[False, same] | np.r_[same, False]
+            index = GrayIndex(codes[met].view(np.uint64), buckets[met])
             label = index.links(distance)
             linked = label != np.arange(len(label))
             plain = index.codes.view(np.int64)
@@ -161,8 +169,7 @@ def fingerprint_links(distinct: DataFrame, distance: int) -> DataFrame:
         if len(codes):
             yield found(codes, buckets)
 
-    return (distinct.select("fingerprint", F.explode(segments).alias("s"))
-            .select("fingerprint", (F.col("s.value") * (distance + 1) + F.col("s.segment")).alias("bucket"))
+    return (distinct.select("fingerprint", F.explode(buckets).alias("bucket"))
             .repartition("bucket").sortWithinPartitions("bucket").mapInArrow(search, "a BIGINT, b BIGINT"))
 
 
