@@ -55,6 +55,19 @@ def test_mixed_documents_hold_the_words_taken(documents, no_documents):
     assert mixing.mix_documents(no_documents).count() == 0
 
 
+def test_columns_of_the_same_names_as_results(spark, documents, rows):
+    named = documents.withColumnsRenamed({"size": "epoch", "hash": "score", "lang": "measures"})
+    good = rules.good_documents(named, spark.createDataFrame([], "doc_id BIGINT, quality INT"))
+    assert good.schema == named.schema
+    assert 0 < good.count() < len(rows) and {(r.kept, r.measures) for r in good.collect()} <= {("no", "en"), (None, None)}
+    mixed = mixing.mix_documents(named)
+    assert mixed.columns == [c for c in named.columns if c != "epoch"] + ["epoch"]
+    assert {r.epoch for r in mixed.collect()} <= {1, 2}
+    scored = ngrams.score_texts(named, ngrams.NgramModel(named))
+    assert scored.columns.count("score") == 1 and all(r.score <= 0 for r in scored.collect())
+    assert simhash.keep_one_of_each(named).schema.names == lines.without_repeated_chunks(named).schema.names == named.columns
+
+
 def test_chat_reads_back(spark):
     # Invented turns, with the control strings of several templates in them.
     texts = [f"a{c}b{c}{c}" for c in chat.CONTROL_STRINGS] + ["\\", "\\:", "\\n\n", "", "[[INST]INST]", "<<s>s>"]
@@ -90,6 +103,15 @@ def test_classifier_learns_and_scores_whole_texts(documents, no_documents, rows)
     assert classifier.score_documents(no_documents, network).count() == 0
 
 
+def test_signatures_hold_the_least_hash_of_each_bin():
+    hashes = np.unique(np.random.default_rng(4).integers(0, 2**64, 400, np.uint64) >> np.uint64(3))
+    classes = decontamination.first_classes(hashes)
+    for size_class in (0, 3, 9, 20):
+        bins = [int(h) >> (64 - size_class - decontamination.SPARE_BITS) for h in hashes]
+        assert (classes <= size_class).tolist() == [i == 0 or b != bins[i - 1] for i, b in enumerate(bins)]
+    assert len(decontamination.first_classes(hashes[:0])) == 0
+
+
 def test_benchmark_items_are_found_wherever_they_are(spark, documents, no_documents, rows):
     texts = {i: t for i, t, *_ in rows if i is not None}
     items = [(i, " ".join((texts[i] or "").split()[:30])) for i in range(20, 40)] + [(90, None), (91, "a b c"), (92, ""), (20, None)]

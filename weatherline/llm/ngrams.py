@@ -1,9 +1,10 @@
 """Score texts with a word n-gram model that is learned from the corpus.
 
 Spark counts every word of the training texts, then, level by level, the longer
-n-grams whose parts are frequent. A trie holds the frequent ones: those that
-make up at least a fixed share of the training tokens, which bounds their
-number whatever the size of the corpus. Each level is an Elias-Fano sequence of
+n-grams whose parts are frequent. A trie holds the frequent ones: words that make
+up a fixed share of the training tokens, and longer n-grams above a share that
+falls as the corpus grows, so that a larger corpus gives a richer model which
+still fits every worker. Each level is an Elias-Fano sequence of
 places in the level above and words, next to quantised smoothed probabilities;
 workers map it into memory and look n-grams up by successor search from their
 context. Words outside the trie get their exact counts by a join, in which no
@@ -28,7 +29,7 @@ from weatherline.session import stored
 
 END = b"\n"                 # token after the last word; no word is white space
 ONE_IN_WORDS = 1_000_000    # words with at least this share of the tokens, so at most as many, are in the trie
-ONE_IN_NGRAMS = 50_000      # the same for longer n-grams
+NGRAMS = 700                # longer n-grams of a level, at most, times the cube root of the tokens
 ORDER = 3
 DISCOUNT = 0.5              # taken from each count for what was not seen
 STEPS = 4096                # quantised steps for a factor of ten in probability
@@ -186,6 +187,7 @@ class NgramModel:
         self.words = stored(_counted(documents, lambda texts: token_hashes(texts)[0]), "word-counts")
         tokens, distinct = self.words.agg(F.sum("count"), F.count("*")).first()
         self.tokens = tokens or 0
+        self.one_in_ngrams = NGRAMS * self.tokens ** (1 / 3)
         self.mass = self.tokens + distinct + 1  # of all words with one added to each, and to an unknown one
         hashes, counts = self._frequent(self.words, ONE_IN_WORDS)
         self.trie = Trie([EliasFano.build(hashes)], [quantised((counts + 1) / self.mass)], [np.zeros(len(hashes), np.uint16)])
@@ -194,7 +196,7 @@ class NgramModel:
         for _ in range(1, order):
             contexts, shorter = self._add_level(documents, contexts, shorter)
 
-    def _frequent(self, counts: DataFrame, one_in: int) -> tuple[np.ndarray, np.ndarray]:
+    def _frequent(self, counts: DataFrame, one_in: float) -> tuple[np.ndarray, np.ndarray]:
         """Sorted codes that make up at least one in ``one_in`` tokens, with counts; there can't be more than that."""
         rows = counts.where(F.col("count") * one_in >= self.tokens).toArrow()
         codes, found = (rows[c].to_numpy().astype(np.int64) for c in ("code", "count"))
@@ -204,7 +206,7 @@ class NgramModel:
     def _add_level(self, documents: DataFrame, contexts: np.ndarray, shorter: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Count the n-grams one word longer than the trie's; only frequent parts can make a frequent one."""
         trie, words, depth = self.trie, len(self.word_counts), len(self.trie.levels)
-        often = contexts * ONE_IN_NGRAMS >= self.tokens
+        often = contexts * self.one_in_ngrams >= self.tokens
         sent = documents.sparkSession.sparkContext.broadcast((trie.pack(), often))
 
         def codes(texts: list[bytes]) -> np.ndarray:
@@ -217,7 +219,7 @@ class NgramModel:
             both[both] = frequent[context[both]] & frequent[found[-1][both]]
             return context[both] * words + found[0][both]
 
-        found, counts = self._frequent(_counted(documents, codes), ONE_IN_NGRAMS)
+        found, counts = self._frequent(_counted(documents, codes), self.one_in_ngrams)
         context, word = np.divmod(found.astype(np.int64), max(1, words))
         chances = quantised((counts - DISCOUNT) / contexts[context])
         without_first = word if depth == 1 else trie.levels[-1].find(shorter[context] * words + word)
@@ -247,9 +249,10 @@ def score_texts(documents: DataFrame, model: NgramModel) -> DataFrame:
 
     Adds n_tokens, n_known (tokens that the training texts have), base_score (by
     the words alone) and score (by the n-gram model). Null texts are empty: their
-    one token is the end. Repeated rows are scored each.
+    one token is the end. Repeated rows are scored each. Earlier columns of the
+    added names are replaced.
     """
-    others = [c for c in documents.columns if c != "text"]
+    others = documents.drop("text", "n_tokens", "n_known", "base_score", "score").columns
     mass, sent = model.mass, documents.sparkSession.sparkContext.broadcast((model.trie.pack(), model.word_counts))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
