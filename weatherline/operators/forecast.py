@@ -104,9 +104,14 @@ def fit(train: DataFrame) -> np.ndarray:
 
 
 def forecast_next_temperature(observations: DataFrame, train_until: str = TRAIN_UNTIL,
-                              bucket_hours: int = 1) -> DataFrame:
+                              bucket_hours: int = 1, most_change_c: float = GLITCH_C) -> DataFrame:
     """Predicted temperature of every reading at or after ``train_until`` that
-    has an earlier reading in its city."""
+    has an earlier reading in its city.
+
+    All earlier readings train the forecast. One that is further than
+    ``most_change_c`` from the median of the readings before it counts as if it
+    were just that far, so that a sensor's glitches can't bend the weights.
+    """
     observations = reuse(observations.where(F.col("temperature_c").isNotNull())
                          .select("partition", "seq", "city", "timestamp", "temperature_c"))
     feats = reuse(features(observations, bucket_hours).where(F.col("lag1").isNotNull()))
@@ -116,9 +121,8 @@ def forecast_next_temperature(observations: DataFrame, train_until: str = TRAIN_
         F.percentile_approx("temperature_c", 0.5, 1000).alias("x_profile"))
     feats = feats.join(profile, ["city", "hour"], "left") \
         .withColumn("x_profile", F.coalesce(F.col("x_profile"), F.col("x_median")))
-    train = feats.where((F.col("timestamp") < split)
-                        & (F.abs(F.col("temperature_c") - F.col("x_median")) <= F.lit(GLITCH_C)))
-    w = fit(train)
+    nearest = F.greatest(F.least("temperature_c", F.col("x_median") + most_change_c), F.col("x_median") - most_change_c)
+    w = fit(feats.where(F.col("timestamp") < split).withColumn("temperature_c", nearest))
     prediction = (F.col("x_median") * float(w[0]) + F.col("x_last") * float(w[1])
                   + F.col("x_profile") * float(w[2]) + F.lit(float(w[3])))
     return feats.where(F.col("timestamp") >= split).select(
