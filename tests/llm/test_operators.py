@@ -207,6 +207,21 @@ def test_line_chunks_keep_their_first_place(documents, no_documents, rows):
     assert lines.without_repeated_chunks(no_documents).count() == 0
 
 
+def test_short_repeated_passages_leave_different_documents(spark):
+    def invented(name, count):
+        return [f"{name} line {i}" for i in range(count)]
+
+    passages = [invented(f"passage {n} of {size}", size) for size in range(2, 9) for n in range(10)]
+    texts = [invented(f"{side} {i} before", 3) + passage + invented(f"{side} {i} after", 3)
+             for side in ("first", "second") for i, passage in enumerate(passages)]
+    texts += [["again"] * 3, ["more"] * 5, invented("blank", 2)[:1] + ["", " "] + invented("blank", 2)[1:]]
+    documents = spark.createDataFrame([(i, "\n".join(t)) for i, t in enumerate(texts)], "doc_id BIGINT, text STRING")
+    left = {r.doc_id: r.text.rstrip("\n").split("\n") for r in lines.without_repeated_chunks(documents).collect()}
+    for i, text in enumerate(texts):
+        again = len(passages) <= i < 2 * len(passages)
+        assert left[i] == (text[:3] + text[-3:] if again else text[:2] if text[0] == "more" else text)
+
+
 def test_token_totals_at_every_limit(documents, no_documents, rows):
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as file:
         ranks = file.read()

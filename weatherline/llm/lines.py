@@ -1,9 +1,9 @@
 """Remove runs of lines that repeat across the corpus.
 
-The boundaries of a chunk depend only on the lines around them: a rolling hash
-over the last lines decides where one ends, so that a passage is cut alike in
-every document, whatever stands before it. Chunks of two lines or more that
-occur again are removed, all but the first, after their bytes were compared.
+A run of lines repeats if each two neighbouring lines of it do, so every pair of
+neighbours is looked up, wherever it stands in its document. Pairs that an
+earlier place has too are removed, after their bytes were compared; those of a
+longer passage overlap, so the passage goes as a whole.
 """
 
 from __future__ import annotations
@@ -17,75 +17,61 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from weatherline.llm.common import mix, read_table, row_key, slices
+from weatherline.llm.common import read_table, row_key, slices
 from weatherline.session import stored
 
-ROLLING = 2      # lines that decide whether a chunk ends after them
-ONE_IN = 3       # share of places that end a chunk
-LEAST_LINES = 2  # of a chunk that can be removed
+_PAIR = "doc_id BIGINT, key BIGINT, line BIGINT, start BIGINT, stop BIGINT, hash BIGINT"
 
 
-def line_chunks(text: bytes) -> list[tuple[int, int, int]]:
-    """(start, stop, hash) of the text's chunks of at least LEAST_LINES lines, in bytes.
+def line_pairs(text: bytes) -> list[tuple[int, int, int, int]]:
+    """(line, start, stop, hash) of each two neighbouring lines; start and stop are in bytes.
 
-    A line includes its line end. Lines without a word belong to their chunk but
-    don't count, nor do they move boundaries.
+    A line includes its line end. Lines without a word don't count; those between
+    two neighbours belong to the pair.
     """
-    parts = text.split(b"\n")
-    lines = [part + b"\n" for part in parts[:-1]] + parts[-1:]
-    filled = [i for i, line in enumerate(lines) if not line.isspace()]
-    if len(filled) < LEAST_LINES:
-        return []
-    hashes = np.fromiter((xxhash.xxh64_intdigest(lines[i].rstrip(b"\n")) for i in filled), np.uint64, len(filled))
-    rolled = hashes.copy()
-    for back in range(1, ROLLING):
-        rolled[back:] = mix(rolled[back:]) + hashes[:-back]
-    ends = np.flatnonzero(mix(rolled) % np.uint64(ONE_IN) == 0)
-    offsets = np.cumsum([0, *map(len, lines)])
-    chunks, first = [], 0
-    for end in [*ends.tolist(), len(filled) - 1]:
-        if end - first + 1 >= LEAST_LINES:
-            chunks.append((first, end))
-            first = end + 1
-    if first < len(filled):  # too few lines are left for a chunk of their own
-        chunks[-1:] = [(chunks[-1][0], len(filled) - 1)] if chunks else []
-    spans = [(int(offsets[filled[first]]), int(offsets[filled[last] + 1])) for first, last in chunks]
-    return [(start, stop, xxhash.xxh64_intdigest(text[start:stop].rstrip(b"\n"))) for start, stop in spans]
-
-
-def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    spans, at = [], 0
+    for part in text.split(b"\n"):
+        if part and not part.isspace():
+            spans.append((at, min(at + len(part) + 1, len(text))))
+        at += len(part) + 1
+    return [(i, start, stop, xxhash.xxh64_intdigest(text[start:stop].rstrip(b"\n")))
+            for i, ((start, _), (_, stop)) in enumerate(zip(spans, spans[1:]))]
+
+
+def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows, texts in slices(batches):
-        found = [line_chunks(t) for t in texts]
+        found = [line_pairs(t) for t in texts]
         owner = pa.array(np.repeat(np.arange(len(texts)), [len(f) for f in found]))
-        start, stop, hashes = (np.array([c[i] for f in found for c in f], kind)
-                               for i, kind in enumerate((np.int64, np.int64, np.uint64)))
-        yield pa.RecordBatch.from_arrays([rows.column("doc_id").take(owner), rows.column("key").take(owner), pa.array(start),
-                                          pa.array(stop), pa.array(hashes.view(np.int64))],
-                                         ["doc_id", "key", "start", "stop", "hash"])
+        line, start, stop, hashes = (np.array([p[i] for f in found for p in f], kind)
+                                     for i, kind in enumerate((np.int64, np.int64, np.int64, np.uint64)))
+        yield pa.RecordBatch.from_arrays([rows.column("doc_id").take(owner), rows.column("key").take(owner),
+                                          *map(pa.array, (line, start, stop, hashes.view(np.int64)))],
+                                         ["doc_id", "key", "line", "start", "stop", "hash"])
 
 
-def _chunk_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _pair_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows, texts in slices(batches):
-        found = [(c["hash"], text[c["start"]:c["stop"]].rstrip(b"\n"))
-                 for text, chunks in zip(texts, rows.column("chunks").to_pylist()) for c in chunks]
+        found = [(p["hash"], text[p["start"]:p["stop"]].rstrip(b"\n"))
+                 for text, pairs in zip(texts, rows.column("pairs").to_pylist()) for p in pairs]
         yield pa.RecordBatch.from_arrays([pa.array([f[0] for f in found], pa.int64()),
                                           pa.array([f[1] for f in found], pa.binary())], ["hash", "bytes"])
 
 
-def repeated_chunks(documents: DataFrame) -> DataFrame:
-    """(doc_id, key, start, stop, hash, later): the chunks whose hash occurs in several places.
+def repeated_pairs(documents: DataFrame) -> DataFrame:
+    """(doc_id, key, start, stop, hash, later): the pairs of lines whose hash occurs in several places.
 
-    All are ``later`` but the one of the smallest doc_id.
+    All are ``later`` but the one of the smallest doc_id, and one that shares a line with it.
     """
     rows = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), row_key().alias("key"), "text")
-    chunks = stored(rows.mapInArrow(_chunks, "doc_id BIGINT, key BIGINT, start BIGINT, stop BIGINT, hash BIGINT"),
-                    "line-chunks")
-    place = F.struct("doc_id", "key", "start")
-    # A table of its own, so that Spark can split the rows of a hot chunk in the join.
-    again = stored(chunks.groupBy("hash").agg(F.count("*").alias("places"), F.min(place).alias("first")).where("places > 1"),
-                   "chunk-counts")
-    return stored(chunks.join(again, "hash").select("doc_id", "key", "start", "stop", "hash",
-                                                    (place != F.col("first")).alias("later")), "repeated-chunks")
+    pairs = stored(rows.mapInArrow(_pairs, _PAIR), "line-pairs")
+    place = F.struct("doc_id", "key", "line")
+    # A table of its own, so that Spark can split the rows of a hot pair in the join.
+    again = stored(pairs.groupBy("hash").agg(F.count("*").alias("places"), F.min(place).alias("first")).where("places > 1"),
+                   "pair-counts")
+    next_to_first = F.struct("doc_id", "key", (F.col("line") - 1).alias("line"))
+    return stored(pairs.join(again, "hash").select("doc_id", "key", "start", "stop", "hash",
+                                                   (~F.col("first").isin(place, next_to_first)).alias("later")),
+                  "repeated-pairs")
 
 
 def with_spans(rows: DataFrame, spans: DataFrame) -> DataFrame:
@@ -110,20 +96,20 @@ cut_spans = F.arrow_udf(_cut, T.StringType())
 
 
 def without_repeated_chunks(documents: DataFrame) -> DataFrame:
-    """The documents, each without the line chunks that an earlier place already has.
+    """The documents, each without the runs of lines that an earlier place already has.
 
     All rows and columns stay; ``text`` gets shorter, down to empty for copies of
     several lines, and ``n_chars``, if present, follows it. Null texts stay null.
     Rows that repeat both id and text are one document and lose the same.
     """
-    found = repeated_chunks(documents)
+    found = repeated_pairs(documents)
     in_document = found.groupBy("doc_id", "key")
-    every = in_document.agg(F.collect_set(F.struct("start", "stop", "hash")).alias("chunks"))
+    every = in_document.agg(F.collect_set(F.struct("start", "stop", "hash")).alias("pairs"))
     # Both joins take the same rows, so Spark moves the texts once and reads them twice.
     rows = documents.select(F.struct(*[F.col(f"`{c}`") for c in documents.columns if c != "text"]).alias("others"), "text",
                             F.col("doc_id").cast("bigint").alias("doc_id"), row_key().alias("key"))
-    # Chunks that share a hash by chance differ between the least and the greatest of their bytes.
-    chance = (with_spans(rows, every).where(F.col("chunks").isNotNull()).mapInArrow(_chunk_bytes, "hash BIGINT, bytes BINARY")
+    # Pairs that share a hash by chance differ between the least and the greatest of their bytes.
+    chance = (with_spans(rows, every).where(F.col("pairs").isNotNull()).mapInArrow(_pair_bytes, "hash BIGINT, bytes BINARY")
               .groupBy("hash").agg((F.min("bytes") != F.max("bytes")).alias("differ")).where("differ"))
     later = (found.where("later").join(chance, "hash", "left_anti").groupBy("doc_id", "key")
              .agg(F.array_sort(F.collect_set(F.struct("start", "stop"))).alias("spans")))
