@@ -274,6 +274,36 @@ def test_ngram_model_is_a_distribution_and_beats_words_alone(documents, no_docum
     assert ngrams.score_texts(no_documents.select("doc_id", "text"), ngrams.NgramModel(no_documents)).count() == 0
 
 
+@pytest.mark.parametrize("one_in", [ngrams.ONE_IN, 2_000])
+def test_ngrams_seen_twice_count_in_a_corpus_of_any_size(spark, one_in, monkeypatch):
+    monkeypatch.setattr(ngrams, "ONE_IN", one_in)
+    rng = np.random.default_rng(3)
+    texts = [[f"w{int(w)}" for w in rng.zipf(1.3, 300) % 5000] for _ in range(400)]
+    texts += [t[50:90] for t in texts[:100]]
+    documents = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id BIGINT, text STRING")
+    tokens = [(*t, "\n") for t in texts]
+    counts = [Counter(t[i:i + n] for t in tokens for i in range(len(t) - n + 1)) for n in (1, 2, 3)]
+    mass = sum(counts[0].values()) + len(counts[0]) + 1
+    chance = {w: (c + 1) / mass for w, c in counts[0].items()}
+    taken, given = Counter(), Counter()
+    for level in (1, 2):
+        for gram, count in counts[level].items():
+            if count >= 2:
+                chance[gram] = (count - 0.5) / counts[level - 1][gram[:-1]]
+                taken[gram[:-1]] += chance[gram]
+                given[gram[:-1]] += chance[gram[1:]]
+
+    def plain(gram):
+        if gram in chance:
+            return chance[gram]
+        return min(1, (1 - taken[gram[:-1]]) / (1 - given[gram[:-1]])) * plain(gram[1:])
+
+    for row in ngrams.score_texts(documents, ngrams.NgramModel(documents)).collect():
+        text = tokens[row.doc_id]
+        expected = sum(math.log10(plain(text[max(0, i - 2):i + 1])) for i in range(len(text)))
+        assert abs(row.score - expected) < 0.001 * len(text)
+
+
 def test_elias_fano_finds_members_only():
     rng = np.random.default_rng(3)
     for top in (50, 10**4, 2**40, 2**63):

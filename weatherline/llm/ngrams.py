@@ -1,14 +1,14 @@
 """Score texts with a word n-gram model that is learned from the corpus.
 
-Spark counts every word of the training texts, then, level by level, the longer
-n-grams whose parts are frequent. A trie holds the frequent ones: words that make
-up a fixed share of the training tokens, and longer n-grams above a share that
-falls as the corpus grows, so that a larger corpus gives a richer model which
-still fits every worker. Each level is an Elias-Fano sequence of
+Spark counts every word of the training texts and every longer n-gram; those seen
+at least twice are the model, whatever the size of the corpus. A text's score is
+a sum over its n-grams, so it can be put together from parts: a trie on every
+worker holds the n-grams that make up a fixed share of the training tokens, of
+which there can't be many, and the others get their weights by a join, in which
+no key can be frequent. Each level of the trie is an Elias-Fano sequence of
 places in the level above and words, next to quantised smoothed probabilities;
 workers map it into memory and look n-grams up by successor search from their
-context. Words outside the trie get their exact counts by a join, in which no
-key can be frequent.
+context.
 """
 
 from __future__ import annotations
@@ -16,20 +16,22 @@ from __future__ import annotations
 import mmap
 import pickle
 import tempfile
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from weatherline.llm.common import held_out, read_table, slices, word_hashes
+from weatherline.llm.common import held_out, mix, read_table, slices, word_hashes
 from weatherline.session import stored
 
 END = b"\n"                 # token after the last word; no word is white space
-ONE_IN_WORDS = 1_000_000    # words with at least this share of the tokens, so at most as many, are in the trie
-NGRAMS = 700                # longer n-grams of a level, at most, times the cube root of the tokens
+ONE_IN = 1_000_000          # n-grams with at least this share of the tokens, so at most as many a level, are in the trie
+LEAST_COUNT = 2             # of longer n-grams in the model
 ORDER = 3
 DISCOUNT = 0.5              # taken from each count for what was not seen
 STEPS = 4096                # quantised steps for a factor of ten in probability
@@ -153,83 +155,133 @@ def token_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return word_hashes([[*t.lower().split(), END] for t in texts])
 
 
-def _counted(documents: DataFrame, codes: Callable[[list[bytes]], np.ndarray]) -> DataFrame:
-    """(code, count): totals of what ``codes`` finds in the texts, counted within tasks first."""
+def joined(contexts: np.ndarray, shorter: np.ndarray) -> np.ndarray:
+    """Codes of n-grams, from those of what they are without their last and without their first word."""
+    return mix(mix(contexts) + shorter)
+
+
+def ngram_codes(hashes: np.ndarray, firsts: np.ndarray, order: int) -> list[np.ndarray]:
+    """For each length up to ``order``, the code of the n-gram that ends at each token, or 0 where a text has none."""
+    levels = [hashes]
+    for _ in range(1, order):
+        before = np.r_[np.uint64(0), levels[-1][:-1]]
+        before[firsts] = 0
+        levels.append(np.where(before != 0, joined(before, levels[-1]), np.uint64(0)))
+    return levels
+
+
+def _code(contexts: pa.Array, shorter: pa.Array) -> pa.Array:
+    return pa.array(joined(*(x.to_numpy(zero_copy_only=False).view(np.uint64) for x in (contexts, shorter))).view(np.int64))
+
+
+ngram_code = F.arrow_udf(_code, T.LongType())
+
+
+def _counted(documents: DataFrame, order: int) -> DataFrame:
+    """(context, shorter, count): totals of the n-grams of ``order`` words, counted within tasks first.
+
+    They are named by the codes of all but their last and all but their first
+    word; a single word has context 0 and is its own ``shorter``.
+    """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        values, totals = np.zeros(0, np.int64), np.zeros(0, np.int64)
-        waiting, size = [], 0
+        none = np.zeros((3, 0), np.uint64)
+        held, totals, waiting, size = none, np.zeros(0, np.int64), [], 0
 
         def gathered() -> tuple[np.ndarray, np.ndarray]:
-            every, place = np.unique(np.concatenate([values, *waiting]), return_inverse=True)
+            every = np.concatenate([held, *waiting], axis=1)
+            _, first, place = np.unique(every[0], return_index=True, return_inverse=True)
             weights = np.concatenate([totals, np.ones(size, np.int64)])
-            return every, np.bincount(place, weights, len(every)).astype(np.int64)
+            return every[:, first], np.bincount(place, weights, len(first)).astype(np.int64)
+
+        def batch() -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(held[1].view(np.int64)), pa.array(held[2].view(np.int64)),
+                                               pa.array(totals)], ["context", "shorter", "count"])
 
         for _, texts in slices(batches):
-            waiting.append(codes(texts).astype(np.uint64).view(np.int64))
-            size += len(waiting[-1])
+            hashes, offsets = token_hashes(texts)
+            levels = ngram_codes(hashes, offsets[:-1], order)
+            there = np.flatnonzero(levels[-1])
+            contexts, shorter = ((levels[-2][there - 1], levels[-2][there]) if order > 1
+                                 else (np.zeros(len(there), np.uint64), hashes[there]))
+            waiting.append(np.stack([levels[-1][there], contexts, shorter]))
+            size += len(there)
             if size > FLUSH:
-                values, totals = gathered()
+                held, totals = gathered()
                 waiting, size = [], 0
-                if len(values) > FLUSH:
-                    yield pa.RecordBatch.from_arrays([pa.array(values), pa.array(totals)], ["code", "count"])
-                    values, totals = values[:0], totals[:0]
-        values, totals = gathered()
-        yield pa.RecordBatch.from_arrays([pa.array(values), pa.array(totals)], ["code", "count"])
+                if held.shape[1] > FLUSH:
+                    yield batch()
+                    held, totals = none, totals[:0]
+        held, totals = gathered()
+        yield batch()
 
-    return (documents.select("text").mapInArrow(count, "code BIGINT, count BIGINT")
-            .groupBy("code").agg(F.sum("count").alias("count")))
+    return (documents.select("text").mapInArrow(count, "context BIGINT, shorter BIGINT, count BIGINT")
+            .groupBy("context", "shorter").agg(F.sum("count").alias("count")))
 
 
 class NgramModel:
-    """Exact counts of all training words, and the trie of frequent n-grams."""
+    """Exact counts of all training words, the trie of frequent n-grams, and the weights of the others.
+
+    ``words`` has (code, count, leave), where ``leave`` is what a text's score gets
+    for leaving the word as a context; ``weights`` has (code, weight) of the longer
+    n-grams outside the trie: what each adds to the score that its parts give.
+    """
 
     def __init__(self, documents: DataFrame, order: int = ORDER):
-        self.words = stored(_counted(documents, lambda texts: token_hashes(texts)[0]), "word-counts")
-        tokens, distinct = self.words.agg(F.sum("count"), F.count("*")).first()
+        words = stored(_counted(documents, 1).select(F.col("shorter").alias("code"), "count"), "word-counts")
+        tokens, distinct = words.agg(F.sum("count"), F.count("*")).first()
         self.tokens = tokens or 0
-        self.one_in_ngrams = NGRAMS * self.tokens ** (1 / 3)
         self.mass = self.tokens + distinct + 1  # of all words with one added to each, and to an unknown one
-        hashes, counts = self._frequent(self.words, ONE_IN_WORDS)
-        self.trie = Trie([EliasFano.build(hashes)], [quantised((counts + 1) / self.mass)], [np.zeros(len(hashes), np.uint16)])
-        self.word_counts = contexts = counts
-        shorter = np.zeros(len(hashes), np.int64)  # each n-gram's place without its first word
-        for _ in range(1, order):
-            contexts, shorter = self._add_level(documents, contexts, shorter)
-
-    def _frequent(self, counts: DataFrame, one_in: float) -> tuple[np.ndarray, np.ndarray]:
-        """Sorted codes that make up at least one in ``one_in`` tokens, with counts; there can't be more than that."""
-        rows = counts.where(F.col("count") * one_in >= self.tokens).toArrow()
-        codes, found = (rows[c].to_numpy().astype(np.int64) for c in ("code", "count"))
-        order = np.argsort(codes.view(np.uint64))
-        return codes.view(np.uint64)[order], found[order]
-
-    def _add_level(self, documents: DataFrame, contexts: np.ndarray, shorter: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Count the n-grams one word longer than the trie's; only frequent parts can make a frequent one."""
-        trie, words, depth = self.trie, len(self.word_counts), len(self.trie.levels)
-        often = contexts * self.one_in_ngrams >= self.tokens
-        sent = documents.sparkSession.sparkContext.broadcast((trie.pack(), often))
-
-        def codes(texts: list[bytes]) -> np.ndarray:
-            known, frequent = _opened(sent)
-            hashes, offsets = token_hashes(texts)
-            found = known.places(hashes, offsets[:-1])
-            context = np.r_[-1, found[-1][:-1]]
-            context[offsets[:-1]] = -1
-            both = (context >= 0) & (found[-1] >= 0)
-            both[both] = frequent[context[both]] & frequent[found[-1][both]]
-            return context[both] * words + found[0][both]
-
-        found, counts = self._frequent(_counted(documents, codes), self.one_in_ngrams)
-        context, word = np.divmod(found.astype(np.int64), max(1, words))
-        chances = quantised((counts - DISCOUNT) / contexts[context])
-        without_first = word if depth == 1 else trie.levels[-1].find(shorter[context] * words + word)
-        taken, given = (np.bincount(context, 10.0 ** (codes / -STEPS), len(contexts))
-                        for codes in (chances, trie.chances[-1][without_first]))
-        trie.leaves[-1] = quantised(np.minimum(1, (1 - taken) / np.maximum(1 - given, 1e-9)))
-        trie.levels.append(EliasFano.build(found))
-        trie.chances.append(chances)
-        trie.leaves.append(np.zeros(len(found), np.uint16))
-        return counts, without_first
+        levels = [words.withColumn("chance", (F.col("count") + 1) / F.lit(float(self.mass)))]
+        leaves = []
+        for length in range(2, order + 1):
+            levels.append(self._level(documents, length, levels[-1]))
+            # What a context leaves to words that never follow it, as a share of what shorter contexts give them.
+            left = (1 - F.sum("chance")) / F.greatest(1 - F.sum("given"), F.lit(1e-9))
+            leaves.append(stored(levels[-1].groupBy(F.col("context").alias("code"))
+                                 .agg(F.log10(F.least(left, F.lit(1.0))).alias("leave")), "contexts"))
+        levels = [stored(level.join(left, "code", "left").fillna(0.0, ["leave"]), "ngram-level")
+                  for level, left in zip(levels, leaves)] + [levels[-1].withColumn("leave", F.lit(0.0))]
+        self.words = levels[0].select("code", "count", "leave")
+        self._build_trie(levels)
+        frequent = F.col("count") * ONE_IN >= self.tokens
+        parts = [level.where(~frequent).join(left.select(F.col("code").alias("context"), F.col("leave").alias("left")), "context")
+                 .select("code", (F.log10("chance") - F.log10("given") - F.col("left") + F.col("leave")).alias("weight"))
+                 for level, left in zip(levels[1:], leaves)]
+        self.weights = stored(reduce(DataFrame.union, parts), "ngram-weights")
+
+    def _level(self, documents: DataFrame, length: int, below: DataFrame) -> DataFrame:
+        """(code, context, shorter, count, given, chance) of the n-grams of a length; ``given`` is what the shorter one has."""
+        found = stored(_counted(documents, length).where(F.col("count") >= LEAST_COUNT)
+                       .withColumn("code", ngram_code("context", "shorter")), "ngram-counts")
+        contexts = below.select(F.col("code").alias("context"), F.col("count").alias("of"))
+        shorter = below.select(F.col("code").alias("shorter"), F.col("chance").alias("given"))
+        return stored(found.join(contexts, "context").join(shorter, "shorter")
+                      .select("code", "context", "shorter", "count", "given",
+                              ((F.col("count") - DISCOUNT) / F.col("of")).alias("chance")), "ngram-chances")
+
+    def _build_trie(self, levels: list[DataFrame]) -> None:
+        """Collect each level's n-grams that make up one in ONE_IN tokens; there can't be more than that."""
+        sequences, chances, leaves = [], [], []
+        for depth, level in enumerate(levels):
+            rows = level.where(F.col("count") * ONE_IN >= self.tokens).toArrow()
+            codes = rows["code"].to_numpy().view(np.uint64)
+            if depth:  # parts of frequent n-grams are frequent, so they are all in the level above
+                context, shorter = (above[np.searchsorted(known, rows[c].to_numpy().view(np.uint64))] if len(codes)
+                                    else np.zeros(0, np.int64) for c in ("context", "shorter"))
+                last = word[shorter]
+                values = context * len(self.word_counts) + last
+            else:
+                values = codes
+            order = np.argsort(values)
+            word = last[order] if depth else np.arange(len(codes))
+            above = np.argsort(codes[order])
+            known = codes[order][above]
+            if not depth:
+                self.word_counts = rows["count"].to_numpy()[order]
+            sequences.append(EliasFano.build(values[order]))
+            chances.append(quantised(rows["chance"].to_numpy()[order]))
+            leaves.append(quantised(10.0 ** rows["leave"].to_numpy()[order]))
+        self.trie = Trie(sequences, chances, leaves)
 
 
 _trie: dict[int, tuple[Trie, np.ndarray]] = {}
@@ -260,31 +312,36 @@ def score_texts(documents: DataFrame, model: NgramModel) -> DataFrame:
             trie, counts = _opened(sent)
             hashes, offsets = token_hashes(texts)
             firsts = offsets[:-1]
-            word = trie.levels[0].find(hashes)
+            found = trie.places(hashes, firsts)
+            word = found[0]
             known, rare = word >= 0, np.flatnonzero(word < 0)
             chances = np.zeros(len(hashes))
             chances[known] = np.log10((counts[word[known]] + 1) / mass)
             given, alone = trie.score(hashes, firsts)
             sums = [np.add.reduceat(x, firsts) for x in (known.astype(np.int64), chances, given - alone + chances)]
-            lists = pa.ListArray.from_arrays(pa.array(np.searchsorted(rare, offsets).astype(np.int32)),
-                                             pa.array(hashes[rare].view(np.int64)))
+            codes = np.stack(ngram_codes(hashes, firsts, len(found))[1:], axis=1)
+            token, level = np.nonzero((codes != 0) & (np.stack(found[1:], axis=1) < 0))
+            lists = [pa.ListArray.from_arrays(pa.array(np.searchsorted(at, offsets).astype(np.int32)), pa.array(x.view(np.int64)))
+                     for at, x in ((rare, hashes[rare]), (token, codes[token, level]))]
             yield pa.RecordBatch.from_arrays([rows.column("row"), rows.column("others"), pa.array(np.diff(offsets)),
-                                              *map(pa.array, sums), lists],
-                                             ["row", "others", "n_tokens", "known", "base", "given", "rare"])
+                                              *map(pa.array, sums), *lists],
+                                             ["row", "others", "n_tokens", "known", "base", "given", "rare", "longer"])
 
     kept = F.struct(*[F.col(f"`{c}`") for c in others])
     rows = documents.select(F.monotonically_increasing_id().alias("row"), kept.alias("others"), "text")
     kind = rows.schema["others"].dataType.simpleString()
     scored = stored(rows.mapInArrow(score, f"row BIGINT, others {kind}, n_tokens BIGINT, known BIGINT, base DOUBLE, "
-                                           "given DOUBLE, rare ARRAY<BIGINT>"), "scored")
-    # Words outside the trie: none is frequent, so no task gets many rows of one word.
+                                           "given DOUBLE, rare ARRAY<BIGINT>, longer ARRAY<BIGINT>"), "scored")
+    # Words and n-grams outside the trie: none is frequent, so no task gets many rows of one.
     rare = (scored.select("row", F.explode("rare").alias("code")).join(model.words, "code", "left")
-            .groupBy("row").agg(F.count("count").alias("rare_known"),
+            .groupBy("row").agg(F.count("count").alias("rare_known"), F.sum("leave").alias("rare_leave"),
                                 F.sum(F.log10((F.coalesce("count", F.lit(0)) + 1) / F.lit(float(mass)))).alias("rare_score")))
-    more = F.coalesce("rare_score", F.lit(0.0))
-    return (scored.join(rare, "row", "left")
+    longer = (scored.select("row", F.explode("longer").alias("code")).join(model.weights, "code")
+              .groupBy("row").agg(F.sum("weight").alias("weight")))
+    more, left, weight = (F.coalesce(c, F.lit(0.0)) for c in ("rare_score", "rare_leave", "weight"))
+    return (scored.join(rare, "row", "left").join(longer, "row", "left")
             .select("others.*", "n_tokens", (F.col("known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
-                    (F.col("base") + more).alias("base_score"), (F.col("given") + more).alias("score")))
+                    (F.col("base") + more).alias("base_score"), (F.col("given") + more + left + weight).alias("score")))
 
 
 def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
