@@ -176,6 +176,13 @@ def test_near_duplicates_form_whole_groups(documents, no_documents, rows):
     assert simhash.near_duplicates(no_documents).count() == 0 == simhash.keep_one_of_each(no_documents).count()
 
 
+def test_different_texts_stay_whatever_their_ids(spark):
+    texts = [f"{name} " + " ".join(f"{name}{i}" for i in range(60)) for name in ("oak", "elm", "ash", "fir", "yew")]
+    found = list(zip([None, None, 7, 7, 8], texts))
+    documents = spark.createDataFrame([*found, (None, texts[0]), (9, texts[2])], "doc_id BIGINT, text STRING")
+    assert Counter(map(tuple, simhash.keep_one_of_each(documents).collect())) == Counter(found)
+
+
 def test_gray_index_links_what_is_near():
     rng = np.random.default_rng(2)
     codes = np.unique(np.concatenate([rng.integers(0, 2**64, 300, np.uint64), np.uint64(77) ^ (

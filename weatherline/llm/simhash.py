@@ -173,6 +173,21 @@ def fingerprint_links(distinct: DataFrame, distance: int) -> DataFrame:
             .repartition("bucket").sortWithinPartitions("bucket").mapInArrow(search, "a BIGINT, b BIGINT"))
 
 
+def linked_documents(documents: DataFrame, width: int, distance: int) -> DataFrame:
+    """(doc_id, key, fingerprint, root, component_id); root is the smallest fingerprint that links reach."""
+    rows = stored(fingerprints(documents, width), "fingerprints")
+    distinct = stored(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "distinct-fingerprints")
+    roots = stored(connected_components(fingerprint_links(distinct, distance)), "fingerprint-roots")
+    smallest = (roots.join(distinct, roots["node"] == distinct["fingerprint"])
+                .groupBy("root").agg(F.min("first_id").alias("component_id")))
+    groups = roots.join(smallest, "root").select(F.col("node").alias("fingerprint"), "root", "component_id")
+    # A table of its own, so that Spark can split the rows of a hot fingerprint in the join.
+    named = stored(distinct.join(groups, "fingerprint", "left")
+                   .select("fingerprint", F.coalesce("root", "fingerprint").alias("root"),
+                           F.coalesce("component_id", "first_id").alias("component_id")), "groups")
+    return rows.join(named, "fingerprint").select("doc_id", "key", "fingerprint", "root", "component_id")
+
+
 def near_duplicates(documents: DataFrame, width: int = 4, distance: int = 4) -> DataFrame:
     """(doc_id, key, fingerprint, component_id): the group of near duplicates of every document.
 
@@ -182,28 +197,21 @@ def near_duplicates(documents: DataFrame, width: int = 4, distance: int = 4) ->
     fingerprint 0. Copies are one fingerprint here, so large groups of them cost
     one comparison. A group without any id has a null component_id.
     """
-    rows = stored(fingerprints(documents, width), "fingerprints")
-    distinct = stored(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "distinct-fingerprints")
-    roots = stored(connected_components(fingerprint_links(distinct, distance)), "fingerprint-roots")
-    smallest = (roots.join(distinct, roots["node"] == distinct["fingerprint"])
-                .groupBy("root").agg(F.min("first_id").alias("component_id")))
-    groups = roots.join(smallest, "root").select(F.col("node").alias("fingerprint"), "component_id")
-    # A table of its own, so that Spark can split the rows of a hot fingerprint in the join.
-    named = stored(distinct.join(groups, "fingerprint", "left")
-                   .select("fingerprint", F.coalesce("component_id", "first_id").alias("component_id")), "groups")
-    return rows.join(named, "fingerprint").select("doc_id", "key", "fingerprint", "component_id")
+    return linked_documents(documents, width, distance).drop("root")
 
 
 def keep_one_of_each(documents: DataFrame, width: int = 4, distance: int = 4) -> DataFrame:
     """The documents without near duplicates: of each group, the one with the smallest id stays.
 
-    Rows that repeat both id and text count as copies too, and one stays.
+    Groups are told apart by their fingerprints, so different texts stay even if
+    they share an id or have none. Rows that repeat both id and text count as
+    copies too, and one stays.
     """
-    groups = stored(near_duplicates(documents, width, distance), "near-duplicates")
+    groups = stored(linked_documents(documents, width, distance), "near-duplicates")
     identity = F.struct("doc_id", "key")
-    firsts = groups.groupBy("component_id").agg(F.min(identity).alias("kept"))
-    dropped = stored(groups.join(firsts, groups["component_id"].eqNullSafe(firsts["component_id"]))
-                     .where(identity != F.col("kept")).select(identity.alias("__dropped")).distinct(), "dropped")
+    firsts = groups.groupBy("root").agg(F.min(identity).alias("kept"))
+    dropped = stored(groups.join(firsts, "root").where(identity != F.col("kept"))
+                     .select(identity.alias("__dropped")).distinct(), "dropped")
     repeated = stored(groups.groupBy("doc_id", "key").count().where("count > 1")
                       .select(F.struct("doc_id", "key").alias("__repeated")), "repeated")
     here = F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), row_key().alias("key"))
