@@ -9,8 +9,6 @@ from __future__ import annotations
 import os
 import tempfile
 
-import brute
-import pyarrow.parquet as pq
 import pytest
 
 from weatherline.session import build_session
@@ -50,22 +48,3 @@ def odd() -> str:
     if not os.path.isdir(path):
         pytest.skip("no odd table set in the data folder")
     return path
-
-
-_CACHE: dict = {}
-
-
-def landed(folder: str, table: str) -> list[dict]:
-    key = (folder, table)
-    if key not in _CACHE:
-        _CACHE[key] = pq.read_table(os.path.join(folder, f"{table}.parquet")).to_pylist()
-    return _CACHE[key]
-
-
-def expected_records(folder: str):
-    """(accepted, rejects, enriched) decoded by the plain-Python rules."""
-    key = (folder, "decoded")
-    if key not in _CACHE:
-        acc, rej = brute.decode_table(landed(folder, "messages"))
-        _CACHE[key] = (acc, rej, [brute.enrich(r) for r in acc])
-    return _CACHE[key]

@@ -8,7 +8,7 @@ import math
 import statistics
 
 import pytest
-from conftest import expected_records, landed
+from expected import expected_records, landed
 
 from weatherline.operators import sequences
 from weatherline.operators.decode import decode_messages

@@ -6,7 +6,7 @@ import json
 
 import brute
 import pytest
-from conftest import expected_records, landed
+from expected import expected_records, landed
 from pyspark.sql import functions as F
 
 from weatherline.operators.decode import parse_records

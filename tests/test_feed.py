@@ -11,7 +11,7 @@ import statistics
 
 import brute
 import pytest
-from conftest import expected_records, landed
+from expected import expected_records, landed
 
 from weatherline.operators import feed, sequences
 from weatherline.operators.decode import decode_messages, parse_records

@@ -6,7 +6,7 @@ import collections
 import datetime as dt
 
 import pytest
-from conftest import expected_records
+from expected import expected_records
 from pyspark.sql import functions as F
 
 from weatherline.operators.decode import decode_messages

@@ -7,7 +7,7 @@ import os
 import time
 
 import pytest
-from conftest import expected_records
+from expected import expected_records
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 

@@ -6,7 +6,7 @@ import datetime as dt
 
 import brute
 import pytest
-from conftest import expected_records
+from expected import expected_records
 
 from weatherline.plans import reports
 
