@@ -127,7 +127,9 @@ def test_history_append_and_purge_cutoff(spark, odd):
     assert tables.read_history(spark, store, batch).count() == len(enriched)
     snapshot_before = tables.read_snapshot(spark, store, batch).count()
     cut = dt.datetime(2026, 3, 7, 18)
-    tables.purge(spark, store, AS_OF, 24)
+    tables.upkeep(spark, store, AS_OF, 24)
+    for name in ("history", "alerts"):  # what any reader of the files finds
+        assert spark.read.option("recursiveFileLookup", "true").parquet(f"{store.root}/{name}").where(F.col("timestamp") < F.lit(cut)).count() == 0
     kept = tables.read_history(spark, store, batch)
     assert kept.count() == sum(r["timestamp"] >= cut for r in enriched)
     assert kept.where(F.col("timestamp") < F.lit(cut)).count() == 0
@@ -283,3 +285,52 @@ def test_tables_can_be_created_twice_and_read_before_they_exist(spark, odd):
     new = tables.TableStore(scratch_path(spark, "new"))
     tables.init_tables(spark, new)
     assert spark.read.parquet(new.path("history")).count() == 0
+
+
+def test_upkeep_keeps_the_rows_and_the_consumer_goes_on(spark, odd, one_batch):
+    messages = read_messages(spark, odd)
+    piece = F.pmod(F.hash("offset"), F.lit(4))
+    store = tables.TableStore(scratch_path(spark, "upkeep"))
+    for i in range(4):
+        tables.apply_batch(spark, store, messages.where(piece == i), i, as_of=AS_OF)
+        if i == 1:
+            tables.upkeep(spark, store, AS_OF)
+    assert _state(spark, store) == one_batch
+    for _ in range(2):  # the second changes nothing
+        tables.upkeep(spark, store, AS_OF)
+        assert _state(spark, store) == one_batch
+        assert spark.read.option("recursiveFileLookup", "true").parquet(f"{store.root}/snapshot").count() == len(one_batch[2])
+    assert not tables.apply_batch(spark, store, messages, 4, as_of=AS_OF)
+    assert tables.published_batch(spark, tables.TableStore(f"{store.root}-absent")) is None
+    tables.upkeep(spark, tables.TableStore(f"{store.root}-absent"), AS_OF)
+
+
+def test_bookkeeping_stays_level(spark, odd, monkeypatch):
+    monkeypatch.setattr(tables, "SLOTS", 3)
+    monkeypatch.setattr(tables, "SPAN_BITS", 12)
+    store = tables.TableStore(scratch_path(spark, "level"))
+    # Made-up records at successive offsets, none of them an observation.
+    records = spark.range(900).select(F.lit(None).cast("binary").alias("key"), F.lit(b"x").alias("value"), F.lit("t").alias("topic"),
+                                      F.lit(0).alias("partition"), F.col("id").alias("offset"), F.current_timestamp().alias("timestamp"),
+                                      F.lit(0).alias("timestampType"))
+    for i in range(6):
+        assert tables.apply_batch(spark, store, records.where(f"offset BETWEEN {i * 100} AND {i * 100 + 99} AND offset != 150"), i)
+        assert tables.commits(spark, store).count() <= 3
+    bounds = [("t", 0, 140, 160)]
+    near = tables._spans(spark, store, tables._state(spark, store), bounds)
+    assert sorted((r["first"], r["last"]) for r in near.collect()) == [(100, 149), (151, 199)]
+    assert tables.apply_batch(spark, store, records.where("offset BETWEEN 140 AND 160"), 6)
+    assert tables.read_rejects(spark, store, 6).where("offset = 150").count() == 1
+    assert tables.read_rejects(spark, store, 6).count() == 600
+
+
+def test_store_upkeep_report(spark, odd):
+    _, _, enriched = expected_records(odd)
+    cut = dt.datetime(2026, 3, 7, 18)
+    rows = {(r.table_name, r.event_date): (r.n_kept, r.n_expired) for r in stream_jobs.store_upkeep(spark, odd).collect()}
+    for name, records in (("weather_history", enriched), ("weather_alerts", [r for r in enriched if r["alert_level"] != "normal"])):
+        for date in {r["timestamp"].date() for r in records}:
+            kept = [r["timestamp"] >= cut for r in records if r["timestamp"].date() == date]
+            assert rows.pop((name, date)) == (sum(kept), len(kept) - sum(kept))
+    assert all(name == "current_weather" and expired == 0 for (name, _), (_, expired) in rows.items())
+    assert sum(kept for kept, _ in rows.values()) == len({r["city"] for r in enriched})

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from weatherline.functions.jsontext import END, parse_document
+from weatherline.functions.jsontext import document, is_whole, parse_document
 from weatherline.functions.timefmt import parse_iso_timestamp
 from weatherline.schemas import DECODED_COLUMNS, MEASURES, OBSERVATION_TYPES
 
@@ -35,8 +35,6 @@ _PARSE_SCHEMA = T.StructType(
     + [T.StructField(c, OBSERVATION_TYPES[c]) for c in MEASURES]
 )
 
-_WS = "[ \\t\\n\\r]*"
-
 
 def _text_or_null(v: Column) -> Column:
     return F.when(F.schema_of_variant(v) == F.lit("STRING"), F.variant_get(v, "$", "string"))
@@ -55,8 +53,8 @@ def parse_records(records: DataFrame) -> DataFrame:
     raw = F.col("value").cast("string")
     text = F.regexp_replace(raw, "^\ufeff", "")
     df = records.withColumns({"_text": text, "_j": parse_document(text, _PARSE_SCHEMA)})
-    j = F.col("_j.value")
-    is_object = F.is_valid_utf8(raw) & F.col("_text").rlike(f"^{_WS}\\{{") & F.coalesce(F.col("_j")[END], F.lit(False))
+    j = document(F.col("_j"))
+    is_object = F.is_valid_utf8(raw) & j.isNotNull() & is_whole(F.col("_j"), F.col("_text"), _PARSE_SCHEMA)
     city = _text_or_null(j["city"])
     ts = parse_iso_timestamp(j["timestamp"])
     reason = (F.when(F.col("value").isNull() | (F.length(F.col("value")) == 0), F.lit("no_value"))

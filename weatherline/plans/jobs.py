@@ -139,11 +139,11 @@ def alerts_append(spark: SparkSession, folder: str) -> DataFrame:
 
 def retention_purge(spark: SparkSession, folder: str, as_of=AS_OF,
                     hours: float = views.RETENTION_HOURS) -> DataFrame:
-    """History after a purge at ``as_of``: rows older than the span are gone."""
+    """History after upkeep at ``as_of``: rows older than the span are gone from the files."""
     st = _fresh_store(spark, "purge")
     tables.apply_batch(spark, st, read_messages(spark, folder), 0, outputs=("history", "alerts"),
                        retention_hours=None)
-    tables.purge(spark, st, as_of, hours)
+    tables.upkeep(spark, st, as_of, hours)
     return tables.read_history(spark, st, tables.published_batch(spark, st))
 
 
@@ -166,9 +166,9 @@ def current_upsert(spark: SparkSession, folder: str, split: str = UPSERT_SPLIT)
     at = views.as_of_column(split)
     first = enrich(decode_messages(messages.where(F.col("timestamp") < at)))
     second = enrich(decode_messages(messages.where(F.col("timestamp") >= at)))
-    latest_per_city(first).write.mode("overwrite").parquet(f"{st.path('snapshot')}/batch_id=1")
+    tables.write_snapshot(st, latest_per_city(first), 1)
     old = tables.read_snapshot(spark, st, 1)
-    tables.merge_snapshot(old, second).write.mode("overwrite").parquet(f"{st.path('snapshot')}/batch_id=2")
+    tables.write_snapshot(st, tables.merge_snapshot(old, second), 2)
     return tables.read_snapshot(spark, st, 2)
 
 

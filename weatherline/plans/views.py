@@ -168,29 +168,41 @@ def alert_feed(alert_rows: DataFrame) -> DataFrame:
 # Summary figures.
 # ---------------------------------------------------------------------------
 
-# Measures are summed as exact decimals of their shortest spelling, in units of
-# 1e-15, so means do not depend on partitioning or summation order. Values from
-# 1e12 on, which no instrument gives, would not fit; with one of them, the mean
-# is that of the doubles.
-_DIGITS = 15
-_EXACT_BELOW = 1e12
+# Measures are summed as exact decimals of their shortest spelling, whole numbers
+# apart from fractions, so means do not depend on partitioning or the order of
+# sums. Decimals after the 26th do not count. From 1e21 on, neighbouring doubles
+# are so far apart that tenths mean nothing; with one of them, the mean is that of
+# the doubles.
+_EXACT_BELOW = 1e21
 
 
 def _mean_parts(values: Column) -> Column:
     """An aggregate of what :func:`_round_mean` needs."""
     exact = F.when(F.abs(values) < _EXACT_BELOW, values)
-    units = (exact.cast(f"decimal(28,{_DIGITS})") * F.lit(10**_DIGITS).cast("decimal(16,0)")).cast("decimal(28,0)")
-    return F.struct(F.sum(units).alias("total"), F.count(exact).alias("n"), F.count(values).alias("every"),
-                    F.avg(values).alias("rough"))
+    small, large = (F.when(there, exact).cast(kind) for there, kind in (
+        (F.abs(exact) < 1e12, "decimal(38,26)"), (F.abs(exact) >= 1e12, "decimal(38,5)")))
+    whole = F.coalesce(F.floor(small).cast("decimal(38,0)"), F.floor(large).cast("decimal(38,0)"))
+    part = F.coalesce((small - F.floor(small)).cast("decimal(27,26)"), (large - F.floor(large)).cast("decimal(27,26)"))
+    return F.struct(F.sum(whole.cast("decimal(28,0)")).alias("whole"), F.sum(part).alias("part"),
+                    F.count(exact).cast("decimal(12,0)").alias("n"), F.count(values).alias("every"), F.avg(values).alias("rough"))
 
 
 def _round_mean(parts: str) -> Column:
-    """The mean to one decimal, ties away from zero, in whole numbers of tenths."""
-    quotient = F.expr(f"CAST(abs({parts}.total) * 20 + {parts}.n * {10**_DIGITS}BD AS DECIMAL(38,0)) "
-                      f"div CAST({parts}.n * {2 * 10**_DIGITS}BD AS DECIMAL(38,0))")
-    tenths = F.when(F.col(parts)["total"] < 0, -quotient).otherwise(quotient)
+    """The mean to one decimal, ties away from zero.
+
+    Whole tenths of the mean first; what is left of the sum, less than eleven
+    times the count, then decides how the last one is rounded.
+    """
+    tenths = f"CAST({parts}.whole * 10 AS DECIMAL(38,0)) div {parts}.n"
+    rest = f"CAST({parts}.whole * 10 - ({tenths}) * {parts}.n AS DECIMAL(14,0)) + {parts}.part * 10"
+    rest = f"CAST({rest} AS DECIMAL(38,24))"
+    below = f"(({tenths}) < -11 OR ({tenths}) <= 11 AND ({tenths}) * {parts}.n + {rest} < 0)"
+    half = f"CAST({rest} * 2 + IF({below}, -{parts}.n, {parts}.n) AS DECIMAL(38,23))"
+    # Rounded up for means above zero and down for those below; div cuts towards zero.
+    steps = f"CAST(IF({below}, CEIL({half} / ({parts}.n * 2)), FLOOR({half} / ({parts}.n * 2))) AS BIGINT)"
+    exact = F.expr(f"CAST((({tenths}) + {steps}) / 10D AS DOUBLE)")
     return (F.when(F.col(parts)["every"] == 0, F.lit(None).cast("double"))
-             .when(F.col(parts)["every"] == F.col(parts)["n"], (tenths / F.lit(10.0)).cast("double"))
+             .when(F.col(parts)["every"] == F.col(parts)["n"], exact)
              .otherwise(F.round(F.col(parts)["rough"], 1)))
 
 

@@ -30,11 +30,15 @@ DEFAULT_TIMEOUT_S = 30.0
 Transport = Callable[[str, dict, float], tuple[int, str]]
 
 
-def http_transport(url: str, params: dict, timeout: float) -> tuple[int, str]:
-    """GET ``url`` with ``params``; returns (status, body) even for HTTP errors."""
+def http_transport(url: str, params: dict, timeout: float, opener: Callable = urllib.request.urlopen) -> tuple[int, str]:
+    """GET ``url`` with ``params``; returns (status, body) even for HTTP errors.
+
+    ``opener`` takes a URL and a timeout; give the ``open`` method of an
+    ``OpenerDirector`` for proxies, authentication or other handlers.
+    """
     full = f"{url}?{urllib.parse.urlencode(params, safe=',')}"
     try:
-        with urllib.request.urlopen(full, timeout=timeout) as response:
+        with opener(full, timeout=timeout) as response:
             return response.status, response.read().decode("utf-8", errors="replace")
     except urllib.error.HTTPError as err:
         return err.code, err.read().decode("utf-8", errors="replace")

@@ -13,13 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weatherline.functions.conditions import level_of_rank, level_rank
+from weatherline.functions.timefmt import utc_date
 from weatherline.operators.decode import parse_records
 from weatherline.operators.enrich import enrich
 from weatherline.plans import store as tables
 from weatherline.plans.jobs import publish_poll
 from weatherline.plans.reports import AS_OF
-from weatherline.schemas import DECODED_COLUMNS, SNAPSHOT_SCHEMA, STORED_COLUMNS
-from weatherline.session import scratch_path
+from weatherline.plans.views import RETENTION_HOURS
+from weatherline.schemas import ALERT_SCHEMA, DECODED_COLUMNS, HISTORY_SCHEMA, SNAPSHOT_SCHEMA, STORED_COLUMNS
+from weatherline.session import scratch_path, stored
 from weatherline.sources.landed import read_messages, read_responses, read_stations
 from weatherline.streaming.consumer import first_start, message_stream, run_until_caught_up, start_consumer
 
@@ -28,14 +30,15 @@ HOURLY_WATERMARK = "48 hours"
 
 def consume(spark: SparkSession, folder: str, name: str, outputs=tables.ALL_OUTPUTS, as_of=AS_OF,
             starting_offsets: str = "earliest", max_files_per_trigger: int | None = None,
-            root: str | None = None) -> tables.TableStore:
+            root: str | None = None, retention_hours: float | None = RETENTION_HOURS) -> tables.TableStore:
     """Run the consumer over the landed topic until caught up; returns its tables."""
     root = root or scratch_path(spark, name)
     store = tables.TableStore(f"{root}/tables")
     stream = message_stream(spark, folder, max_files_per_trigger=max_files_per_trigger,
                             starting_offsets=starting_offsets,
                             landed_since=first_start(spark, root) if starting_offsets == "latest" else None)
-    query = start_consumer(stream, store, f"{root}/checkpoint", trigger="availableNow", as_of=as_of, outputs=outputs)
+    query = start_consumer(stream, store, f"{root}/checkpoint", trigger="availableNow", as_of=as_of,
+                           retention_hours=retention_hours, outputs=outputs)
     run_until_caught_up(query)
     return store
 
@@ -70,6 +73,42 @@ def stream_resume(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
     return tables.read_history(spark, store, tables.published_batch(spark, store))
 
 
+def store_upkeep(spark: SparkSession, folder: str, as_of=AS_OF, hours: float = RETENTION_HOURS) -> DataFrame:
+    """Fill a store in several micro-batches, then take expired rows and replaced snapshots off its disk.
+
+    Returns, for each table and UTC date, the rows that its data files hold
+    afterwards and how many have expired.
+    """
+    root = scratch_path(spark, "upkeep")
+    (read_messages(spark, folder).repartitionByRange(4, "offset").sortWithinPartitions("partition", "offset")
+     .write.parquet(f"{root}/messages.parquet"))
+    store = consume(spark, root, "upkeep", as_of=as_of, max_files_per_trigger=1, root=root, retention_hours=None)
+    batch = tables.published_batch(spark, store)
+    snapshot = tables.read_snapshot(spark, store, batch)
+    # Counted before upkeep replaces the files.
+    before = stored(_daily("weather_history", tables.read_history(spark, store, batch))
+                    .unionByName(_daily("weather_alerts", tables.read_alerts(spark, store, batch))), "rows-before")
+    tables.upkeep(spark, store, as_of, hours)
+
+    def on_disk(name: str, schema) -> DataFrame:
+        return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(f"{store.root}/{name}")
+
+    after = (_daily("weather_history", on_disk("history", HISTORY_SCHEMA))
+             .unionByName(_daily("weather_alerts", on_disk("alerts", ALERT_SCHEMA))).withColumnRenamed("n_rows", "n_kept"))
+    kept = F.coalesce("n_kept", F.lit(0))
+    current = _daily("current_weather", on_disk("snapshot", SNAPSHOT_SCHEMA)).withColumnRenamed("n_rows", "n_kept")
+    dates = _daily("current_weather", snapshot).select("table_name", "event_date")
+    return (before.join(after, ["table_name", "event_date"], "left")
+            .select("table_name", "event_date", kept.alias("n_kept"), (F.col("n_rows") - kept).alias("n_expired"))
+            .unionByName(dates.join(current, ["table_name", "event_date"], "left")
+                         .select("table_name", "event_date", kept.alias("n_kept"), F.lit(0).cast("bigint").alias("n_expired"))))
+
+
+def _daily(name: str, rows: DataFrame) -> DataFrame:
+    return (rows.groupBy(utc_date(F.col("timestamp")).alias("event_date")).agg(F.count(F.lit(1)).alias("n_rows"))
+            .select(F.lit(name).alias("table_name"), "event_date", "n_rows"))
+
+
 def polls_to_tables(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
     """Publish the landed polls day by day, the consumer catching up after each day.
 
