@@ -95,6 +95,10 @@ def test_classifier_learns_and_scores_whole_texts(documents, no_documents, rows)
     network = classifier.train([classifier.example(t) for t in good[:80] + bad[:80]], np.repeat([True, False], 80), steps=200)
     held = network.score(good[80:] + bad[80:])
     assert ((held > 0.5) == np.repeat([True, False], 40)).mean() > 0.95
+    # Each bad text is good but for a passage in the middle.
+    hidden = [good[i] * 9 + b" " + bad[i] + good[i + 1] * 9 for i in range(60)]
+    whole = classifier.train([classifier.example(t) for t in [g * 19 for g in good[:40]] + hidden[:40]], np.repeat([True, False], 40), steps=150)
+    assert ((whole.score([g * 19 for g in good[40:60]] + hidden[40:]) > 0.5) == np.repeat([True, False], 20)).mean() > 0.9
     late = good[0] * 40 + bad[0] * 60  # the bad part is far from the start
     assert network.score([late])[0] < network.score([good[0] * 100])[0]
     assert np.allclose(network.score(good[:9] + [b""]), [network.score([t])[0] for t in good[:9] + [b""]])
@@ -148,9 +152,16 @@ def test_repeats_are_removed_byte_for_byte(documents, no_documents, rows, length
             covered.append(s < end)
         runs = sum(c and not (s and covered[s - 1]) for s, c in enumerate(covered))
         kept = bytes(b for b, c in zip(text, covered) if not c)
-        expected[(i, len(text), sum(covered), runs, hashlib.sha256(kept).hexdigest())] += 1
+        expected[(i, len(text), sum(covered), runs, hashlib.sha256(kept).hexdigest(), kept.decode(errors="ignore"))] += 1
     assert Counter(map(tuple, repeats.without_repeats(documents, length).collect())) == expected
     assert repeats.without_repeats(no_documents, length).count() == 0
+    groups, covered = {}, {}
+    for r in repeats.repeat_groups(documents, length).collect():
+        groups.setdefault(r.group, []).append((r.doc_id, r.start))
+        covered.setdefault(r.doc_id, set()).update(range(r.start, r.stop))
+    assert all(len(places) > 1 for places in groups.values())
+    sizes = {i: len(c) for i, c in covered.items()}
+    assert {i: removed for i, _, removed, *_ in expected if removed} == sizes
 
 
 def plain_fingerprint(text):

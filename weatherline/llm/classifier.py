@@ -24,8 +24,8 @@ DEPTH, FILTERS = 4, 24   # numbers for a byte, and filters
 CHUNK = 128              # places of a filter in a chunk
 CHUNK_BYTES = CHUNK * STRIDE + WIDTH - STRIDE
 
-# Bounds of the training sample.
-MOST_ROWS, MOST_CHUNKS = 6_000, 6
+# Bounds of the training sample, which the driver holds: rows, and bytes of each.
+MOST_ROWS, MOST_BYTES = 6_000, 1 << 20
 
 
 @dataclass
@@ -74,12 +74,10 @@ def marked(text: bytes) -> bytes:
     return b" ".join([b"\x01" if word == last else word for word, last in zip(words, [None, *words])])
 
 
-def example(text: bytes, most_chunks: int = MOST_CHUNKS) -> np.ndarray:
-    """A text's chunks as training input; of longer texts, chunks spread evenly from start to end."""
+def example(text: bytes) -> np.ndarray:
+    """All chunks of a text as training input."""
     text = marked(text) + bytes(WIDTH)
     starts = np.arange(0, max(1, len(text) - WIDTH + STRIDE), CHUNK * STRIDE)
-    if len(starts) > most_chunks:
-        starts = starts[np.linspace(0, len(starts) - 1, most_chunks).round().astype(int)]
     return np.stack([np.frombuffer(text[s:s + CHUNK_BYTES].ljust(CHUNK_BYTES, b"\0"), np.uint8) for s in starts])
 
 
@@ -135,17 +133,18 @@ def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          ["doc_id", "quality", "chunks"])
 
 
-def fit(documents: DataFrame, labels: DataFrame, most_rows: int = MOST_ROWS) -> Network:
+def fit(documents: DataFrame, labels: DataFrame, most_rows: int = MOST_ROWS, most_bytes: int = MOST_BYTES) -> Network:
     """Train on at most ``most_rows`` labelled documents, half of them bad if there are so many.
 
-    They are those with the smallest hashes of each label. Of each, at most
-    MOST_CHUNKS chunks come to the driver.
+    They are those with the smallest hashes of each label, and count with their
+    whole texts. Documents of more than ``most_bytes`` bytes are not trained on.
     """
     known = labels.where(F.col("quality").isin(0, 1)).select(F.col("doc_id").cast("bigint").alias("doc_id"),
                                                              F.col("quality").cast("int").alias("quality"))
     halves = [known.where(F.col("quality") == q).orderBy(F.xxhash64("doc_id")).limit(most_rows // 2) for q in (0, 1)]
     sample = halves[0].union(halves[1])
-    rows = (documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
+    rows = (documents.where(F.coalesce(F.octet_length("text"), F.lit(0)) <= most_bytes)
+            .select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
             .join(F.broadcast(sample), "doc_id")  # most_rows bounds it
             .mapInArrow(_examples, "doc_id BIGINT, quality INT, chunks BINARY")
             .orderBy(F.xxhash64("doc_id", "chunks")).limit(most_rows).toArrow())
@@ -154,7 +153,10 @@ def fit(documents: DataFrame, labels: DataFrame, most_rows: int = MOST_ROWS) ->
 
 
 def score_documents(documents: DataFrame, network: Network) -> DataFrame:
-    """(doc_id, score): the probability of each whole text being good; null texts score as empty ones."""
+    """(doc_id, score): the probability of each whole text being good.
+
+    Null texts score as empty ones. Repeated rows give a row each, an empty table none.
+    """
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, texts in slices(batches, limit=1 << 20):
             yield pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.array(network.score(texts))], ["doc_id", "score"])

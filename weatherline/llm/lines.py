@@ -20,6 +20,8 @@ from pyspark.sql import types as T
 from weatherline.llm.common import read_table, row_key, slices
 from weatherline.session import stored
 
+PARTS = 64  # tasks that share the places of one pair of lines
+
 _PAIR = "doc_id BIGINT, key BIGINT, line BIGINT, start BIGINT, stop BIGINT, hash BIGINT"
 
 
@@ -111,7 +113,10 @@ def without_repeated_chunks(documents: DataFrame) -> DataFrame:
     # Pairs that share a hash by chance differ between the least and the greatest of their bytes.
     chance = (with_spans(rows, every).where(F.col("pairs").isNotNull()).mapInArrow(_pair_bytes, "hash BIGINT, bytes BINARY")
               .groupBy("hash").agg((F.min("bytes") != F.max("bytes")).alias("differ")).where("differ"))
-    later = (found.where("later").join(chance, "hash", "left_anti").groupBy("doc_id", "key")
+    # There are next to none, so they are spread over all parts of a pair; a hot one is split that way.
+    parts = F.array(*map(F.lit, range(PARTS)))
+    later = (found.where("later").withColumn("part", F.pmod(F.xxhash64("doc_id", "key", "start"), F.lit(PARTS)).cast("int"))
+             .join(chance.select("hash", F.explode(parts).alias("part")), ["hash", "part"], "left_anti").groupBy("doc_id", "key")
              .agg(F.array_sort(F.collect_set(F.struct("start", "stop"))).alias("spans")))
     text = F.when(F.col("spans").isNotNull(), cut_spans("text", F.coalesce("spans", F.array()))).otherwise(F.col("text"))
     whole = with_spans(rows, later).withColumn("text", text)

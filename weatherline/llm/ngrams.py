@@ -224,9 +224,11 @@ class NgramModel:
     ``words`` has (code, count, leave), where ``leave`` is what a text's score gets
     for leaving the word as a context; ``weights`` has (code, weight) of the longer
     n-grams outside the trie: what each adds to the score that its parts give.
+    Longer n-grams count from ``least_count`` occurrences on.
     """
 
-    def __init__(self, documents: DataFrame, order: int = ORDER):
+    def __init__(self, documents: DataFrame, order: int = ORDER, least_count: int = LEAST_COUNT):
+        self.least_count = least_count
         words = stored(_counted(documents, 1).select(F.col("shorter").alias("code"), "count"), "word-counts")
         tokens, distinct = words.agg(F.sum("count"), F.count("*")).first()
         self.tokens = tokens or 0
@@ -251,7 +253,7 @@ class NgramModel:
 
     def _level(self, documents: DataFrame, length: int, below: DataFrame) -> DataFrame:
         """(code, context, shorter, count, given, chance) of the n-grams of a length; ``given`` is what the shorter one has."""
-        found = stored(_counted(documents, length).where(F.col("count") >= LEAST_COUNT)
+        found = stored(_counted(documents, length).where(F.col("count") >= self.least_count)
                        .withColumn("code", ngram_code("context", "shorter")), "ngram-counts")
         contexts = below.select(F.col("code").alias("context"), F.col("count").alias("of"))
         shorter = below.select(F.col("code").alias("shorter"), F.col("chance").alias("given"))

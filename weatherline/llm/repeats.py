@@ -22,7 +22,7 @@ from itertools import groupby
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weatherline.llm.common import mix, read_table, row_key, slices
@@ -121,17 +121,18 @@ def maximal_repeats(lefts: list[bytes], suffixes: list[bytes], length: int) -> I
 
 def _scan(length: int):
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Covered starts, as distances left of the anchor, for the sorted suffixes of each prefix."""
+        """Covered starts, as distances left of the anchor, for each group of repeats among the sorted suffixes of a prefix."""
         rows = (row for batch in batches for row in zip(*(batch.column(c).to_pylist()
                                                           for c in ("prefix", "around", "places", "left", "suffix"))))
-        found: list[tuple[int, int, int, int]] = []
-        for prefix, group in groupby(rows, key=lambda r: r[0]):
-            members = list(group)
+        found: list[tuple[int, int, int, int, int]] = []
+        for prefix, alike in groupby(rows, key=lambda r: r[0]):
+            members = list(alike)
             for _, around, places, left, _ in members:
                 if places > 1:
-                    found.append((prefix, around, 0, len(left)))
+                    found.append((prefix, around, 0, len(left), around))
             for shared, repeat in maximal_repeats([m[3] for m in members], [m[4] for m in members], length):
-                found += [(prefix, members[i][1], max(0, length - shared), extent) for i, extent in repeat]
+                group = xxhash.xxh64_intdigest(members[repeat[0][0]][4][:shared]) - (1 << 63)
+                found += [(prefix, members[i][1], max(0, length - shared), extent, group) for i, extent in repeat]
             if len(found) > 50_000:
                 yield _ranges(found)
                 found = []
@@ -140,9 +141,9 @@ def _scan(length: int):
     return scan
 
 
-def _ranges(found: list[tuple[int, int, int, int]]) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array([f[i] for f in found], pa.int64()) for i in range(4)],
-                                      ["prefix", "around", "least", "most"])
+def _ranges(found: list[tuple[int, int, int, int, int]]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array([f[i] for f in found], pa.int64()) for i in range(5)],
+                                      ["prefix", "around", "least", "most", "group"])
 
 
 def _contexts(length: int):
@@ -175,8 +176,13 @@ def _passages(length: int):
     return hashes
 
 
-def repeated_spans(documents: DataFrame, length: int = 400) -> DataFrame:
-    """(doc_id, key, spans): the byte spans that strings of ``length`` bytes cover which start elsewhere too."""
+def _repeats(documents: DataFrame, length: int) -> tuple[DataFrame, DataFrame]:
+    """Places whose prefix occurs elsewhere, and the passages around them that repeat.
+
+    The second table has (prefix, around, least, most, group): passages that
+    start from ``most`` to ``least`` bytes left of the anchor, and the group of
+    places that they repeat in.
+    """
     rows = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), row_key().alias("key"), "text")
     places = stored(find_places(rows, length), "passages")
     # A prefix of one place repeats nothing. If all of its places have the same bytes around, they are copies.
@@ -189,37 +195,57 @@ def repeated_spans(documents: DataFrame, length: int = 400) -> DataFrame:
     distinct = stored(found.where("not copies").groupBy("prefix", "around")
                       .agg(F.count("*").alias("places"), F.min(F.struct("doc_id", "key", "low", "anchor", "high")).alias("at")),
                       "distinct-passages")
-    many = distinct.groupBy("prefix").count().select("prefix", (F.col("count") > MOST_SUFFIXES).alias("many"))
+    many = stored(distinct.groupBy("prefix").count().select("prefix", (F.col("count") > MOST_SUFFIXES).alias("many")), "prefix-sizes")
     wanted = (distinct.join(many, "prefix").groupBy("at.doc_id", "at.key")
               .agg(F.collect_list(F.struct("prefix", "around", "places", "many", "at.low", "at.anchor", "at.high")).alias("wanted")))
     # Of rows that repeat their id and text, each would give the same bytes; one is enough.
     contexts = stored(with_spans(rows, wanted).where(F.col("wanted").isNotNull()).select("text", "wanted")
                       .mapInArrow(_contexts(length), "prefix BIGINT, around BIGINT, places BIGINT, many BOOLEAN, "
                                                      "left BINARY, suffix BINARY"), "passage-bytes")
-    ranges = "prefix BIGINT, around BIGINT, least BIGINT, most BIGINT"
     scanned = (contexts.where("not many").repartition("prefix").sortWithinPartitions("prefix", "suffix")
-               .mapInArrow(_scan(length), ranges))
+               .mapInArrow(_scan(length), "prefix BIGINT, around BIGINT, least BIGINT, most BIGINT, group BIGINT"))
     passages = contexts.where("many").mapInArrow(
         _passages(length), "prefix BIGINT, around BIGINT, places BIGINT, distance BIGINT, passage BINARY")
     again = passages.groupBy("passage").agg(F.sum("places").alias("count")).where("count > 1")
     single = passages.join(again, "passage").select("prefix", "around", F.col("distance").alias("least"),
-                                                    F.col("distance").alias("most"))
-    covered = stored(scanned.union(single).groupBy("prefix", "around")
-                     .agg(F.collect_set(F.struct("least", "most")).alias("ranges")), "covered-passages")
+                                                    F.col("distance").alias("most"), F.xxhash64("passage").alias("group"))
+    return found, scanned.union(single)
 
-    def span(least, most):
-        """Passages that start from ``most`` to ``least`` bytes left of the anchor, as far as they are in the run."""
-        start, last = F.greatest("low", F.col("anchor") - most), F.least("high", F.col("anchor") - least)
-        return F.when(start <= last, F.struct(start.cast("bigint").alias("start"), (last + length).cast("bigint").alias("stop")))
 
+def _span(length: int, least: Column | str, most: Column | str) -> Column:
+    """What passages cover that start from ``most`` to ``least`` bytes left of the anchor, as far as they are in the run."""
+    start, last = F.greatest("low", F.col("anchor") - F.col(most)), F.least("high", F.col("anchor") - F.col(least))
+    return F.when(start <= last, F.struct(start.cast("bigint").alias("start"), (last + length).cast("bigint").alias("stop")))
+
+
+def repeated_spans(documents: DataFrame, length: int = 400) -> DataFrame:
+    """(doc_id, key, spans): the byte spans that strings of ``length`` bytes cover which start elsewhere too."""
+    found, ranges = _repeats(documents, length)
+    covered = stored(ranges.groupBy("prefix", "around").agg(F.collect_set(F.struct("least", "most")).alias("ranges")), "covered-passages")
     copies = found.where("copies").select("doc_id", "key", F.struct(
         F.col("low").cast("bigint").alias("start"), (F.col("high") + length).cast("bigint").alias("stop")).alias("span"))
     parts = (found.where("not copies").join(covered, ["prefix", "around"])
              .select("doc_id", "key", "low", "anchor", "high", F.explode("ranges").alias("r"))
-             .select("doc_id", "key", span(F.col("r.least"), F.col("r.most")).alias("span")).where("span IS NOT NULL"))
+             .select("doc_id", "key", _span(length, "r.least", "r.most").alias("span")).where("span IS NOT NULL"))
     return copies.union(parts).groupBy("doc_id", "key").agg(F.array_sort(F.collect_set("span")).alias("spans"))
 
 
+def repeat_groups(documents: DataFrame, length: int = 400) -> DataFrame:
+    """(group, doc_id, start, stop): every group of repeats with all of its places, in bytes.
+
+    Each place of a group repeats at least ``length`` bytes of another one in it.
+    A passage that goes on longer in some places than in others is in a group for
+    each of its lengths. Null texts have no places; repeated rows repeat each other.
+    """
+    found, ranges = _repeats(documents, length)
+    groups = stored(ranges.distinct(), "repeat-groups")
+    copies = found.where("copies").select(F.xxhash64("prefix", "around").alias("group"), "doc_id", F.struct(
+        F.col("low").cast("bigint").alias("start"), (F.col("high") + length).cast("bigint").alias("stop")).alias("span"))
+    parts = (found.where("not copies").join(groups, ["prefix", "around"])
+             .select("group", "doc_id", _span(length, "least", "most").alias("span")).where("span IS NOT NULL"))
+    return copies.union(parts).select("group", "doc_id", "span.start", "span.stop")
+
+
 def merged(spans: list[dict[str, int]]) -> list[tuple[int, int]]:
     """Sorted spans, joined where they touch."""
     runs: list[tuple[int, int]] = []
@@ -235,29 +261,31 @@ def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows, texts in slices(batches):
         done = []
         for text, spans in zip(texts, rows.column("spans").to_pylist()):
-            runs, kept, at = merged(spans or []), hashlib.sha256(), 0
+            runs, parts, at = merged(spans or []), [], 0
             for start, stop in runs:
-                kept.update(text[at:start])
+                parts.append(text[at:start])
                 at = stop
-            kept.update(text[at:])
-            done.append((len(text), sum(b - a for a, b in runs), len(runs), kept.hexdigest()))
-        kinds = [pa.int64()] * 3 + [pa.string()]
+            kept = b"".join(parts) + text[at:]
+            done.append((len(text), sum(b - a for a, b in runs), len(runs), hashlib.sha256(kept).hexdigest(),
+                         kept.decode(errors="ignore")))
+        kinds = [pa.int64()] * 3 + [pa.string()] * 2
         yield pa.RecordBatch.from_arrays([rows.column("doc_id"), *(pa.array([d[i] for d in done], k) for i, k in enumerate(kinds))],
-                                         ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
+                                         ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "text"])
 
 
 def without_repeats(documents: DataFrame, length: int = 400) -> DataFrame:
-    """What is left of each document without its repeated passages: sizes and a digest of the remaining bytes.
+    """What is left of each document without its repeated passages: sizes, a digest of the remaining bytes, and the text.
 
     Every byte goes that is covered by a string of ``length`` bytes which also
     starts anywhere else, in the same document or another; all occurrences go,
     the first too. Null texts are empty. Rows that repeat are documents of their
-    own, so they repeat each other.
+    own, so they repeat each other. ``text`` leaves out characters of which only a
+    part was removed; the digest has their other bytes.
     """
     spans = stored(repeated_spans(documents, length), "repeated-spans")
     rows = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), row_key().alias("key"), "text")
     return with_spans(rows, spans).select("doc_id", "text", "spans").mapInArrow(
-        _digests, "doc_id BIGINT, n_bytes BIGINT, n_removed BIGINT, n_spans BIGINT, kept_sha256 STRING")
+        _digests, "doc_id BIGINT, n_bytes BIGINT, n_removed BIGINT, n_spans BIGINT, kept_sha256 STRING, text STRING")
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:

@@ -209,7 +209,8 @@ def keep_one_of_each(documents: DataFrame, width: int = 4, distance: int = 4) ->
     """
     groups = stored(linked_documents(documents, width, distance), "near-duplicates")
     identity = F.struct("doc_id", "key")
-    firsts = groups.groupBy("root").agg(F.min(identity).alias("kept"))
+    # A table of its own, so that Spark can split the rows of a large group in the join.
+    firsts = stored(groups.groupBy("root").agg(F.min(identity).alias("kept")), "kept-of-groups")
     dropped = stored(groups.join(firsts, "root").where(identity != F.col("kept"))
                      .select(identity.alias("__dropped")).distinct(), "dropped")
     repeated = stored(groups.groupBy("doc_id", "key").count().where("count > 1")
