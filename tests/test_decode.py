@@ -116,3 +116,13 @@ def test_text_after_a_document_is_no_json(spark):
     rows = [(None, t.encode(), "t", 0, i, None, 0) for i, t in enumerate(texts)]
     parsed = parse_records(spark.createDataFrame(rows, MESSAGE_SCHEMA)).orderBy("offset").collect()
     assert [r.reason for r in parsed] == list(texts.values())
+
+
+def test_values_that_are_more_than_one_object_are_rejected(spark):
+    # Made-up values that a lenient reader would take for an observation.
+    good = '{"city":"A","timestamp":"2026-03-02T00:00:00Z","temperature_c":NaN}'
+    bad = [good + more for more in (',"x":1', f',"value":{good}', "}", "]", f",{good}", "],", f'],"x":[{good}', " x")] + [f"[{good}]", "null", "1", '"a"']
+    values = [*bad, good, f"\ufeff {good}\n"]
+    rows = spark.createDataFrame([(None, v.encode(), "t", 0, i, None, 0) for i, v in enumerate(values)], MESSAGE_SCHEMA)
+    assert {r.offset: r.reason for r in message_rejects(rows).collect()} == dict.fromkeys(range(len(bad)), "not_object")
+    assert [r.seq for r in decode_messages(rows).orderBy("seq").collect()] == [len(bad), len(bad) + 1]

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 
 import pytest
 from expected import landed
 from pyspark.sql import functions as F
 
+from weatherline.operators import responses
 from weatherline.plans import jobs, reports
 from weatherline.schemas import API_RESPONSE_SCHEMA
 
@@ -175,3 +177,12 @@ def test_odd_elements_null_only_themselves(spark):
                                      "station_id long, city string, country string, latitude double, longitude double")
     flat = {(r.request_id, r.position): (r.city, r.temperature_c) for r in response_flatten(df, stations).collect()}
     assert flat[(1, 2)] == ("B", 2.5) and flat[(1, 1)] == ("A", None) and len(flat) == 7
+
+
+def test_bodies_that_are_more_than_one_document_are_no_json(spark):
+    # Made-up bodies that a lenient reader would take for a list or an object.
+    bodies = ['[{"current":{}}],"x":1', '[{"current":{}}]]', '{"current":{}}}', '{"current":{}},"value":[{}]', '[{}],[{}]', '{"a":1}] ,"x":[{}', "[{}"]
+    rows = spark.createDataFrame([(i, [1], dt.datetime(2026, 3, 2), 200, b, None) for i, b in enumerate([*bodies, '[{"current":{"temperature_2m":NaN}}] '])],
+                                 API_RESPONSE_SCHEMA)
+    assert {r.request_id: r.reason for r in responses.fetch_failures(rows).collect()} == dict.fromkeys(range(len(bodies)), "parse")
+    assert [r.request_id for r in responses.response_parse(rows).collect()] == [len(bodies)]

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+from fractions import Fraction
 
 import brute
 import pytest
 from expected import expected_records
 
-from weatherline.plans import reports
+from weatherline.plans import reports, views
+from weatherline.schemas import SNAPSHOT_SCHEMA
 
 AS_OF = dt.datetime(2026, 3, 8, 18, 0)
 STORED = ["city", "country", "latitude", "longitude", "timestamp", "temperature_c", "temperature_f",
@@ -140,7 +142,6 @@ def test_snapshot_stats_and_cards(spark, request, which):
 
 
 def test_stats_over_empty_snapshot(spark):
-    from weatherline.plans import views
     from weatherline.schemas import SNAPSHOT_SCHEMA, HISTORY_SCHEMA
     empty = spark.createDataFrame([], SNAPSHOT_SCHEMA)
     summary = views.kpi_summary(empty, spark.createDataFrame([], HISTORY_SCHEMA), AS_OF)
@@ -168,6 +169,19 @@ def test_current_table_labels_follow_units(spark, small):
     imperial = reports.current_table(spark, small, use_fahrenheit=True)
     assert imperial.columns[3:7] == ["Temp (°F)", "Feels Like (°F)", "Wind (mph)", "Gusts (mph)"]
     assert imperial.columns[8:10] == ["Precip (mm)", "Pressure (hPa)"]
-    from weatherline.plans import views
     partial = views.current_table(reports.latest_per_city(spark, small).drop("country", "wind_gusts_kmh"))
     assert "Country" not in partial.columns and "Gusts (km/h)" not in partial.columns
+
+
+@pytest.mark.parametrize("values", [
+    [0.04999999999999999], [0.05], [-0.05], [12.35], [0.1, 0.2, -0.15], [1e12, 0.25], [123456789012345.6, -123456789012345.5],
+    [1e20, -1e20, 0.35], [-40.0, 39.9], [35.0, 35.1, None], [1e-9, -0.05], [5e-324, 0.25], [2.5e22], [None], []])
+def test_means_are_exact(spark, values):
+    rows = spark.createDataFrame([{**dict.fromkeys(SNAPSHOT_SCHEMA.fieldNames()), "temperature_c": v} for v in values], SNAPSHOT_SCHEMA)
+    found = views.snapshot_stats(rows).first().avg_temp_c
+    known = [Fraction(repr(v)) for v in values if v is not None]
+    if not known:
+        assert found is None
+        return
+    mean = 10 * sum(known) / len(known)
+    assert found == (1 if mean > 0 else -1) * ((2 * abs(mean) + 1) // 2) / 10

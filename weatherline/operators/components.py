@@ -21,10 +21,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     state = None
     while True:
         both = links.union(links.select("b", "a"))
-        least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("least"))
+        # Tables of their own, so that Spark can split the links of a hub in the joins.
+        least = stored(both.groupBy("a").agg(F.least("a", F.min("b")).alias("least")), "least-neighbours")
         large = both.join(least, "a").where("b > a and b != least").select(F.col("b").alias("a"), F.col("least").alias("b"))
         links = stored(large.distinct(), "links")
-        least = links.groupBy("a").agg(F.min("b").alias("least"))
+        least = stored(links.groupBy("a").agg(F.min("b").alias("least")), "least-neighbours")
         small = links.join(least, "a").where("b != least").select(F.col("b").alias("a"), F.col("least").alias("b"))
         links = stored(small.union(least).distinct(), "links")
         before, state = state, links.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()

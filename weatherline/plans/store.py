@@ -160,6 +160,10 @@ def _cutoff_micros(spark: SparkSession, as_of, retention_hours: float | None) ->
     return spark.range(1).select(F.unix_micros(as_of_column(as_of) - span)).first()[0]
 
 
+def _later(a: int | None, b: int | None) -> int | None:
+    return max((cutoff for cutoff in (a, b) if cutoff is not None), default=None)
+
+
 def upkeep(spark: SparkSession, store: TableStore, as_of=None, retention_hours: float = RETENTION_HOURS) -> None:
     """Take history and alert rows older than ``as_of - retention_hours`` off the disk, and merge small files.
 
@@ -175,7 +179,7 @@ def upkeep(spark: SparkSession, store: TableStore, as_of=None, retention_hours:
     if state.batch_id is None:
         return
     cutoff = _cutoff_micros(spark, as_of, retention_hours)
-    new = _State(state.batch_id, state.version + 1, max(filter(None.__ne__, (cutoff, state.cutoff)), default=None))
+    new = _State(state.batch_id, state.version + 1, _later(cutoff, state.cutoff))
     one = F.lit(state.batch_id).cast("bigint").alias("batch_id")
     for name, schema in (("history", HISTORY_SCHEMA), ("alerts", ALERT_SCHEMA)):
         kept = _retained(_read_log(spark, store, name, schema, state.batch_id, False), new.cutoff)
@@ -256,8 +260,7 @@ def apply_batch(spark: SparkSession, store: TableStore, batch: DataFrame, batch_
         _write_outputs(spark, store, records, batch_id, state, outputs)
     spans = _joined_spans(records.select("topic", "partition", F.col("offset").alias("first"), F.col("offset").alias("last")))
     _write_spans(spans, f"{store.path('positions', state.version)}/batch_id={batch_id}")
-    cutoff = _cutoff_micros(spark, as_of, retention_hours)
-    cutoff = max(filter(None.__ne__, (cutoff, state.cutoff)), default=None)
+    cutoff = _later(_cutoff_micros(spark, as_of, retention_hours), state.cutoff)
     _commit(spark, store, _State(batch_id, state.version, cutoff), known, "overwrite")
     return True
 
