@@ -8,6 +8,7 @@ from collections import Counter
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from weatherline.llm import (
     chat, classifier, decontamination, lengths, lines, mixing, ngrams, repeats, rules, simhash,
@@ -63,7 +64,7 @@ def test_columns_of_the_same_names_as_results(spark, documents, rows):
     mixed = mixing.mix_documents(named)
     assert mixed.columns == [c for c in named.columns if c != "epoch"] + ["epoch"]
     assert {r.epoch for r in mixed.collect()} <= {1, 2}
-    scored = ngrams.score_texts(named, ngrams.NgramModel(named))
+    scored = ngrams.score_texts(named)
     assert scored.columns.count("score") == 1 and all(r.score <= 0 for r in scored.collect())
     assert simhash.keep_one_of_each(named).schema.names == lines.without_repeated_chunks(named).schema.names == named.columns
 
@@ -275,51 +276,67 @@ def test_rules_measure_and_decide(spark, documents, no_documents, rows):
     assert rules.judge_documents(documents, labels.limit(0)).where("kept").count() > 0
 
 
-def test_ngram_model_is_a_distribution_and_beats_words_alone(documents, no_documents, rows):
-    model = ngrams.NgramModel(documents)
+def test_ngram_scores_beat_words_alone(documents, no_documents, rows):
     counts = Counter(w for _, t, *_ in rows for w in [*words(t), b"\n"])
     mass = sum(counts.values()) + len(counts) + 1
-    scored = ngrams.score_texts(documents.select("doc_id", "text", "hash"), model).collect()
+    scored = ngrams.score_texts(documents.select("doc_id", "text", "hash")).collect()
     assert len(scored) == len(rows)
-    expected = Counter((i, round(sum(math.log10((counts[w] + 1) / mass) for w in [*words(t), b"\n"]), 6)) for i, t, *_ in rows)
-    assert Counter((r.doc_id, round(r.base_score, 6)) for r in scored) == expected
+    expected = Counter((i, len(words(t)) + 1, round(sum(math.log10((counts[w] + 1) / mass) for w in [*words(t), b"\n"]), 6)) for i, t, *_ in rows)
+    assert Counter((r.doc_id, r.n_tokens, round(r.base_score, 6)) for r in scored) == expected
+    assert all(r.n_known == r.n_tokens and r.train_tokens == sum(counts.values()) for r in scored)
     assert sum(r.score for r in scored) > sum(r.base_score for r in scored)
-    hashes = np.array([xxhash.xxh64_intdigest(w) for w in counts], np.uint64)
-    for context in list(counts)[:8]:
-        pairs = np.stack([np.full(len(hashes), xxhash.xxh64_intdigest(context), np.uint64), hashes], axis=1).ravel()
-        chances = 10 ** model.trie.score(pairs, np.arange(0, len(pairs), 2))[0][1::2]
-        assert 0.97 < chances.sum() <= 1.0001
-    assert ngrams.score_texts(no_documents.select("doc_id", "text"), ngrams.NgramModel(no_documents)).count() == 0
-
-
-@pytest.mark.parametrize("one_in", [ngrams.ONE_IN, 2_000])
-def test_ngrams_seen_twice_count_in_a_corpus_of_any_size(spark, one_in, monkeypatch):
+    assert ngrams.score_texts(no_documents).count() == 0
+    nothing = ngrams.score_texts(documents, False).collect()
+    assert len(nothing) == len(rows) and all((r.n_known, r.train_tokens, r.score) == (0, 0, r.base_score) for r in nothing)
+
+
+def test_chances_after_any_words_sum_to_one():
+    rng = np.random.default_rng(6)
+    before, context, word = (rng.zipf(1.4, 20_000).astype(np.uint32) % 60 for _ in range(3))
+    counts = np.bincount(word, minlength=60)
+    mass = counts.sum() + len(counts) + 1
+    alone = (counts + 1) / mass
+    trie = ngrams.shard_trie(before, context, word, alone, mass)
+    for a, b in ((0, 1), (1, 1), (3, 40), (59, 59), (ngrams.NOTHING, 2)):
+        every = np.arange(60, dtype=np.uint32)
+        chance, known = ngrams.token_chances(trie, np.full(60, a, np.uint32), np.full(60, b, np.uint32), every)
+        assert 0.98 < (10 ** chance * np.where(known, 1, alone)).sum() <= 1.0001
+
+
+@pytest.mark.parametrize(("one_in", "shard"), [(ngrams.ONE_IN, ngrams.SHARD_TOKENS), (2_000, 20_000)])
+def test_ngrams_seen_twice_count_in_a_corpus_of_any_size(spark, one_in, shard, monkeypatch):
     monkeypatch.setattr(ngrams, "ONE_IN", one_in)
+    monkeypatch.setattr(ngrams, "SHARD_TOKENS", shard)
     rng = np.random.default_rng(3)
     texts = [[f"w{int(w)}" for w in rng.zipf(1.3, 300) % 5000] for _ in range(400)]
     texts += [t[50:90] for t in texts[:100]]
     documents = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id BIGINT, text STRING")
     tokens = [(*t, "\n") for t in texts]
-    counts = [Counter(t[i:i + n] for t in tokens for i in range(len(t) - n + 1)) for n in (1, 2, 3)]
-    mass = sum(counts[0].values()) + len(counts[0]) + 1
-    chance = {w: (c + 1) / mass for w, c in counts[0].items()}
-    taken, given = Counter(), Counter()
+    learned = [t for i, t in enumerate(tokens) if i % 5]
+    counts = [Counter(t[i:i + n] for t in learned for i in range(len(t) - n + 1)) for n in (1, 2, 3)]
+    total = sum(counts[0].values())
+    mass = total + len(counts[0]) + 1
+    chance, taken, given = {}, Counter(), Counter()
     for level in (1, 2):
         for gram, count in counts[level].items():
             if count >= 2:
                 chance[gram] = (count - 0.5) / counts[level - 1][gram[:-1]]
                 taken[gram[:-1]] += chance[gram]
-                given[gram[:-1]] += chance[gram[1:]]
+                word = counts[0][gram[-1:]]
+                given[gram[:-1]] += chance[gram[1:]] if level > 1 else ((word if word * one_in >= total else count) + 1) / mass
 
     def plain(gram):
-        if gram in chance:
-            return chance[gram]
-        return min(1, (1 - taken[gram[:-1]]) / (1 - given[gram[:-1]])) * plain(gram[1:])
+        if len(gram) == 1:
+            return (counts[0][gram] + 1) / mass
+        return chance.get(gram) or min(1, (1 - taken[gram[:-1]]) / (1 - given[gram[:-1]])) * plain(gram[1:])
 
-    for row in ngrams.score_texts(documents, ngrams.NgramModel(documents)).collect():
+    found = ngrams.score_texts(documents, F.col("doc_id") % 5 != 0).collect()
+    assert len(found) == len(texts)
+    for row in found:
         text = tokens[row.doc_id]
         expected = sum(math.log10(plain(text[max(0, i - 2):i + 1])) for i in range(len(text)))
         assert abs(row.score - expected) < 0.001 * len(text)
+        assert row.n_known == sum((w,) in counts[0] for w in text)
 
 
 def test_elias_fano_finds_members_only():

@@ -1,14 +1,16 @@
 """Score texts with a word n-gram model that is learned from the corpus.
 
-Spark counts every word of the training texts and every longer n-gram; those seen
-at least twice are the model, whatever the size of the corpus. A text's score is
-a sum over its n-grams, so it can be put together from parts: a trie on every
-worker holds the n-grams that make up a fixed share of the training tokens, of
-which there can't be many, and the others get their weights by a join, in which
-no key can be frequent. Each level of the trie is an Elias-Fano sequence of
-places in the level above and words, next to quantised smoothed probabilities;
-workers map it into memory and look n-grams up by successor search from their
-context.
+Spark counts every word of the training texts. Those that make up a fixed share
+of all tokens, of which there can't be many, go to every worker. Then each token
+goes, with the two words before it, to the shard of the word before it. A shard
+so has all that the model needs to know of its words: it counts their pairs and
+triples, builds a trie of those seen at least twice, looks its own tokens up
+there and returns what they add to the score of their text. Texts stay where
+they are, and nothing but words is ever gathered.
+
+Each level of a trie is an Elias-Fano sequence of places in the level above and
+words, next to quantised smoothed probabilities. It is mapped into memory, and
+searched for the successor of a word within its context.
 """
 
 from __future__ import annotations
@@ -17,25 +19,27 @@ import mmap
 import pickle
 import tempfile
 from collections.abc import Iterator
-from functools import reduce
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from weatherline.llm.common import held_out, mix, read_table, slices, word_hashes
+from weatherline.llm.common import held_out, mix, read_table, row_key, slices, word_hashes
 from weatherline.session import stored
 
 END = b"\n"                 # token after the last word; no word is white space
-ONE_IN = 1_000_000          # n-grams with at least this share of the tokens, so at most as many a level, are in the trie
+ONE_IN = 4_000_000          # words with at least this share of the tokens, so at most as many, are on every worker
 LEAST_COUNT = 2             # of longer n-grams in the model
-ORDER = 3
 DISCOUNT = 0.5              # taken from each count for what was not seen
 STEPS = 4096                # quantised steps for a factor of ten in probability
-FLUSH = 1 << 20             # distinct n-grams that a task counts before it passes them on
+FLUSH = 1 << 20             # distinct words that a task counts before it passes them on
+BLOCK_TOKENS = 2_000_000    # that a task sends on at a time
+SHARD_TOKENS = 2_000_000    # about as many as a shard gets
+
+RARE = 1 << 22              # codes from here on are hashes of words that are not on every worker
+NOTHING = (1 << 32) - 1     # code of what stands before a text
 
 
 class EliasFano:
@@ -79,15 +83,14 @@ class EliasFano:
 
 
 class Trie:
-    """Levels of n-grams with their quantised log10 probabilities and those of leaving them as contexts."""
+    """Levels of sorted keys, each with an array of values."""
 
-    def __init__(self, levels: list[EliasFano], chances: list[np.ndarray], leaves: list[np.ndarray]):
-        self.levels, self.chances, self.leaves = levels, chances, leaves
+    def __init__(self, levels: list[EliasFano], values: list[np.ndarray]):
+        self.levels, self.values = levels, values
 
     def pack(self) -> bytes:
         """All levels as one block, after a header of places in it."""
-        arrays = [a for level, chance, leave in zip(self.levels, self.chances, self.leaves)
-                  for a in (level.high, level.low, chance, leave)]
+        arrays = [a for level, values in zip(self.levels, self.values) for a in (level.high, level.low, values)]
         header, at = [], 0
         for a in arrays:
             header.append((at, len(a), a.dtype.str))
@@ -107,47 +110,21 @@ class Trie:
         header, levels = pickle.loads(block[8:8 + size])
         start = 8 + size + -size % 8
         arrays = [np.frombuffer(block, kind, count, start + at) for at, count, kind in header]
-        return cls([EliasFano(count, shift, *arrays[4 * i:4 * i + 2]) for i, (count, shift) in enumerate(levels)],
-                   arrays[2::4], arrays[3::4])
-
-    def places(self, hashes: np.ndarray, firsts: np.ndarray) -> list[np.ndarray]:
-        """For each level, the place of the n-gram that ends at each token, or -1.
-
-        ``firsts`` are the tokens that begin texts; n-grams don't cross them.
-        """
-        found = [self.levels[0].find(hashes)]
-        for level in self.levels[1:]:
-            context = np.r_[-1, found[-1][:-1]]
-            context[firsts] = -1
-            place = np.full(len(hashes), -1)
-            known = np.flatnonzero((context >= 0) & (found[0] >= 0))
-            place[known] = level.find(context[known] * self.levels[0].count + found[0][known])
-            found.append(place)
-        return found
-
-    def score(self, hashes: np.ndarray, firsts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """log10 probabilities of all tokens by the longest known n-gram, and by the words alone.
-
-        Words outside the trie count as certain here; their own probability comes on top.
-        """
-        found = self.places(hashes, firsts)
-        alone = np.where(found[0] >= 0, _exponent(self.chances[0], found[0]), 0.0)
-        score = alone
-        for depth in range(1, len(self.levels)):
-            context = np.r_[-1, found[depth - 1][:-1]]
-            context[firsts] = -1
-            left = np.where(context >= 0, _exponent(self.leaves[depth - 1], context), 0.0)
-            score = np.where(found[depth] >= 0, _exponent(self.chances[depth], found[depth]), left + score)
-        return score, alone
-
-
-def _exponent(codes: np.ndarray, places: np.ndarray) -> np.ndarray:
-    return codes[places] / -STEPS if len(codes) else np.zeros(len(places))
+        return cls([EliasFano(count, shift, *arrays[3 * i:3 * i + 2]) for i, (count, shift) in enumerate(levels)], arrays[2::3])
+
+    def look_up(self, depth: int, context: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(place, log10 probability) of words within contexts of the level above; -1 and 0 if they aren't there."""
+        there = np.flatnonzero(context >= 0)
+        place, chance = np.full(len(words), -1), np.zeros(len(words))
+        place[there] = self.levels[depth].find(context[there].astype(np.uint64) << np.uint64(32) | words[there])
+        found = np.flatnonzero(place >= 0)
+        chance[found] = self.values[depth][place[found]] / -STEPS
+        return place, chance
 
 
 def quantised(chances: np.ndarray) -> np.ndarray:
     """Steps down from certainty, rounded down in probability so that no sum passes one."""
-    return np.minimum(np.ceil(-np.log10(np.maximum(chances, 1e-15)) * STEPS), 65535).astype(np.uint16)
+    return np.minimum(np.ceil(-np.log10(np.clip(chances, 1e-15, 1)) * STEPS), 65535).astype(np.uint16)
 
 
 def token_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -155,199 +132,239 @@ def token_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return word_hashes([[*t.lower().split(), END] for t in texts])
 
 
-def joined(contexts: np.ndarray, shorter: np.ndarray) -> np.ndarray:
-    """Codes of n-grams, from those of what they are without their last and without their first word."""
-    return mix(mix(contexts) + shorter)
+def _pairs(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    return first.astype(np.uint64) << np.uint64(32) | second.astype(np.uint64)
 
 
-def ngram_codes(hashes: np.ndarray, firsts: np.ndarray, order: int) -> list[np.ndarray]:
-    """For each length up to ``order``, the code of the n-gram that ends at each token, or 0 where a text has none."""
-    levels = [hashes]
-    for _ in range(1, order):
-        before = np.r_[np.uint64(0), levels[-1][:-1]]
-        before[firsts] = 0
-        levels.append(np.where(before != 0, joined(before, levels[-1]), np.uint64(0)))
-    return levels
+def shard_trie(before: np.ndarray, context: np.ndarray, word: np.ndarray, word_chance: np.ndarray, mass: float,
+               least_count: int = LEAST_COUNT) -> Trie:
+    """The trie of a shard, from its training tokens with the two words before each.
 
+    Levels: contexts, with what they leave to unknown followers; their known
+    followers; pairs of the context and the word before it, with what they leave;
+    the known followers of pairs. ``word_chance`` has the probabilities of words
+    by code; of a rare word only the count in its context is known, which gives
+    less than its probability, so that sums stay below one.
+    """
+    contexts, owner, totals = np.unique(context, return_inverse=True, return_counts=True)
+    after, counts = np.unique(_pairs(owner, word), return_counts=True)
+    known = counts >= least_count
+    after, counts = after[known], counts[known]
+    at, last = (after >> np.uint64(32)).astype(np.int64), (after & np.uint64(NOTHING)).astype(np.int64)
+    chance = (counts - DISCOUNT) / totals[at]
+    frequent = last < len(word_chance)
+    given = np.where(frequent, word_chance[np.where(frequent, last, 0)] if len(word_chance) else 0, (counts + 1) / mass)
+
+    def left(owners: np.ndarray, taken: np.ndarray, given: np.ndarray, size: int) -> np.ndarray:
+        return (1 - np.bincount(owners, taken, size)) / np.maximum(1 - np.bincount(owners, given, size), 1e-9)
+
+    real = before != NOTHING
+    pairs, pair, pair_totals = np.unique(_pairs(owner[real], before[real]), return_inverse=True, return_counts=True)
+    triples, triple_counts = np.unique(_pairs(pair, word[real]), return_counts=True)
+    known = triple_counts >= least_count
+    triples, triple_counts = triples[known], triple_counts[known]
+    of, follower = (triples >> np.uint64(32)).astype(np.int64), triples & np.uint64(NOTHING)
+    triple_chance = (triple_counts - DISCOUNT) / pair_totals[of]
+    shorter = chance[np.searchsorted(after, _pairs(pairs[of] >> np.uint64(32), follower))] if len(triples) else np.zeros(0)
+    return Trie([EliasFano.build(keys) for keys in (contexts, after, pairs, triples)],
+                [quantised(left(at, chance, given, len(contexts))), quantised(chance),
+                 quantised(left(of, triple_chance, shorter, len(pairs))), quantised(triple_chance)])
+
+
+def token_chances(trie: Trie, before: np.ndarray, context: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(log10 probability, known) of tokens after the two words before them.
+
+    Tokens that don't follow their context in the model are not known. What they
+    get here is to be multiplied by the probability of the word alone.
+    """
+    place, leave = trie.look_up(0, np.zeros(len(context), np.int64), context)
+    after, chance = trie.look_up(1, place, word)
+    pair, pair_leave = trie.look_up(2, place, before)
+    triple, triple_chance = trie.look_up(3, pair, word)
+    return (np.where(triple >= 0, triple_chance, pair_leave + np.where(after >= 0, chance, leave)), after >= 0)
 
-def _code(contexts: pa.Array, shorter: pa.Array) -> pa.Array:
-    return pa.array(joined(*(x.to_numpy(zero_copy_only=False).view(np.uint64) for x in (contexts, shorter))).view(np.int64))
 
+def packed(*columns: np.ndarray) -> bytes:
+    """Columns of 32-bit numbers, byte by byte, so that equal high bytes lie together and compress."""
+    return np.stack(columns).astype("<u4").view(np.uint8).reshape(len(columns), -1, 4).transpose(0, 2, 1).tobytes()
 
-ngram_code = F.arrow_udf(_code, T.LongType())
 
+def unpacked(data: bytes, columns: int) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(columns, 4, -1).transpose(0, 2, 1)).view("<u4")[:, :, 0]
 
-def _counted(documents: DataFrame, order: int) -> DataFrame:
-    """(context, shorter, count): totals of the n-grams of ``order`` words, counted within tasks first.
 
-    They are named by the codes of all but their last and all but their first
-    word; a single word has context 0 and is its own ``shorter``.
-    """
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        none = np.zeros((3, 0), np.uint64)
-        held, totals, waiting, size = none, np.zeros(0, np.int64), [], 0
+def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(code, count) of all tokens, counted within the task first."""
+    words, counts, waiting, size = np.zeros(0, np.uint64), np.zeros(0, np.int64), [], 0
 
-        def gathered() -> tuple[np.ndarray, np.ndarray]:
-            every = np.concatenate([held, *waiting], axis=1)
-            _, first, place = np.unique(every[0], return_index=True, return_inverse=True)
-            weights = np.concatenate([totals, np.ones(size, np.int64)])
-            return every[:, first], np.bincount(place, weights, len(first)).astype(np.int64)
+    def gathered() -> tuple[np.ndarray, np.ndarray]:
+        found, place = np.unique(np.concatenate([words, *waiting]), return_inverse=True)
+        return found, np.bincount(place, np.concatenate([counts, np.ones(size, np.int64)]), len(found)).astype(np.int64)
 
-        def batch() -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array(held[1].view(np.int64)), pa.array(held[2].view(np.int64)),
-                                               pa.array(totals)], ["context", "shorter", "count"])
+    def batch() -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(counts)], ["code", "count"])
 
-        for _, texts in slices(batches):
-            hashes, offsets = token_hashes(texts)
-            levels = ngram_codes(hashes, offsets[:-1], order)
-            there = np.flatnonzero(levels[-1])
-            contexts, shorter = ((levels[-2][there - 1], levels[-2][there]) if order > 1
-                                 else (np.zeros(len(there), np.uint64), hashes[there]))
-            waiting.append(np.stack([levels[-1][there], contexts, shorter]))
-            size += len(there)
-            if size > FLUSH:
-                held, totals = gathered()
-                waiting, size = [], 0
-                if held.shape[1] > FLUSH:
-                    yield batch()
-                    held, totals = none, totals[:0]
-        held, totals = gathered()
-        yield batch()
+    for _, texts in slices(batches):
+        waiting.append(token_hashes(texts)[0])
+        size += len(waiting[-1])
+        if size > 4 * FLUSH:
+            words, counts = gathered()
+            waiting, size = [], 0
+            if len(words) > FLUSH:
+                yield batch()
+                words, counts = words[:0], counts[:0]
+    words, counts = gathered()
+    yield batch()
 
-    return (documents.select("text").mapInArrow(count, "context BIGINT, shorter BIGINT, count BIGINT")
-            .groupBy("context", "shorter").agg(F.sum("count").alias("count")))
 
+_trie: dict[int, Trie] = {}
 
-class NgramModel:
-    """Exact counts of all training words, the trie of frequent n-grams, and the weights of the others.
 
-    ``words`` has (code, count, leave), where ``leave`` is what a text's score gets
-    for leaving the word as a context; ``weights`` has (code, weight) of the longer
-    n-grams outside the trie: what each adds to the score that its parts give.
-    Longer n-grams count from ``least_count`` occurrences on.
-    """
-
-    def __init__(self, documents: DataFrame, order: int = ORDER, least_count: int = LEAST_COUNT):
-        self.least_count = least_count
-        words = stored(_counted(documents, 1).select(F.col("shorter").alias("code"), "count"), "word-counts")
-        tokens, distinct = words.agg(F.sum("count"), F.count("*")).first()
-        self.tokens = tokens or 0
-        self.mass = self.tokens + distinct + 1  # of all words with one added to each, and to an unknown one
-        levels = [words.withColumn("chance", (F.col("count") + 1) / F.lit(float(self.mass)))]
-        leaves = []
-        for length in range(2, order + 1):
-            levels.append(self._level(documents, length, levels[-1]))
-            # What a context leaves to words that never follow it, as a share of what shorter contexts give them.
-            left = (1 - F.sum("chance")) / F.greatest(1 - F.sum("given"), F.lit(1e-9))
-            leaves.append(stored(levels[-1].groupBy(F.col("context").alias("code"))
-                                 .agg(F.log10(F.least(left, F.lit(1.0))).alias("leave")), "contexts"))
-        levels = [stored(level.join(left, "code", "left").fillna(0.0, ["leave"]), "ngram-level")
-                  for level, left in zip(levels, leaves)] + [levels[-1].withColumn("leave", F.lit(0.0))]
-        self.words = levels[0].select("code", "count", "leave")
-        self._build_trie(levels)
-        frequent = F.col("count") * ONE_IN >= self.tokens
-        parts = [level.where(~frequent).join(left.select(F.col("code").alias("context"), F.col("leave").alias("left")), "context")
-                 .select("code", (F.log10("chance") - F.log10("given") - F.col("left") + F.col("leave")).alias("weight"))
-                 for level, left in zip(levels[1:], leaves)]
-        self.weights = stored(reduce(DataFrame.union, parts), "ngram-weights")
-
-    def _level(self, documents: DataFrame, length: int, below: DataFrame) -> DataFrame:
-        """(code, context, shorter, count, given, chance) of the n-grams of a length; ``given`` is what the shorter one has."""
-        found = stored(_counted(documents, length).where(F.col("count") >= self.least_count)
-                       .withColumn("code", ngram_code("context", "shorter")), "ngram-counts")
-        contexts = below.select(F.col("code").alias("context"), F.col("count").alias("of"))
-        shorter = below.select(F.col("code").alias("shorter"), F.col("chance").alias("given"))
-        return stored(found.join(contexts, "context").join(shorter, "shorter")
-                      .select("code", "context", "shorter", "count", "given",
-                              ((F.col("count") - DISCOUNT) / F.col("of")).alias("chance")), "ngram-chances")
-
-    def _build_trie(self, levels: list[DataFrame]) -> None:
-        """Collect each level's n-grams that make up one in ONE_IN tokens; there can't be more than that."""
-        sequences, chances, leaves = [], [], []
-        for depth, level in enumerate(levels):
-            rows = level.where(F.col("count") * ONE_IN >= self.tokens).toArrow()
-            codes = rows["code"].to_numpy().view(np.uint64)
-            if depth:  # parts of frequent n-grams are frequent, so they are all in the level above
-                context, shorter = (above[np.searchsorted(known, rows[c].to_numpy().view(np.uint64))] if len(codes)
-                                    else np.zeros(0, np.int64) for c in ("context", "shorter"))
-                last = word[shorter]
-                values = context * len(self.word_counts) + last
-            else:
-                values = codes
-            order = np.argsort(values)
-            word = last[order] if depth else np.arange(len(codes))
-            above = np.argsort(codes[order])
-            known = codes[order][above]
-            if not depth:
-                self.word_counts = rows["count"].to_numpy()[order]
-            sequences.append(EliasFano.build(values[order]))
-            chances.append(quantised(rows["chance"].to_numpy()[order]))
-            leaves.append(quantised(10.0 ** rows["leave"].to_numpy()[order]))
-        self.trie = Trie(sequences, chances, leaves)
-
-
-_trie: dict[int, tuple[Trie, np.ndarray]] = {}
-
-
-def _opened(sent) -> tuple[Trie, np.ndarray]:
-    """The trie and array of a broadcast; a worker maps them once."""
+def _opened(sent) -> Trie:
+    """The trie of a broadcast; a worker maps it once."""
     value = sent.value
     if id(value) not in _trie:
         _trie.clear()
-        _trie[id(value)] = (Trie.open(value[0]), value[1])
+        _trie[id(value)] = Trie.open(value)
     return _trie[id(value)]
 
 
-def score_texts(documents: DataFrame, model: NgramModel) -> DataFrame:
+_SENT = ["shard", "tokens", "keys", "trains", "rare", "sums"]
+_FOUND = "key BIGINT, code BIGINT, copies BIGINT, n_tokens BIGINT, n_known BIGINT, base DOUBLE, score DOUBLE"
+
+
+def _to_shards(sent, mass: float, shards: int):
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each block of texts as one row for each shard, and one with the sums of its texts by words alone."""
+        def block() -> Iterator[pa.RecordBatch]:
+            hashes, sizes = np.concatenate([h for h, *_ in waiting]), np.concatenate([s for _, s, *_ in waiting])
+            keys, trains = np.concatenate([k for _, _, k, _ in waiting]), np.concatenate([t for *_, t in waiting])
+            words = _opened(sent)
+            place = words.levels[0].find(hashes)
+            frequent = place >= 0
+            code = np.where(frequent, place, RARE + (mix(hashes) % np.uint64(NOTHING - RARE)).astype(np.int64)).astype(np.uint32)
+            alone = np.where(frequent, np.log10((words.values[0][np.where(frequent, place, 0)] + 1) / mass) if len(words.values[0]) else 0, 0)
+            firsts, text = np.cumsum(sizes) - sizes, np.repeat(np.arange(len(sizes)), sizes)
+            sums = np.stack([sizes, np.add.reduceat(frequent.astype(float), firsts), np.add.reduceat(alone, firsts)])
+            rare = np.flatnonzero(~frequent)
+            rows = [(int(keys[0]) % shards, packed(text[rare]), keys.tobytes(), trains.tobytes(), hashes[rare].tobytes(), sums.tobytes())]
+
+            at = np.setdiff1d(np.arange(len(code)), firsts, assume_unique=True)  # all tokens with a word before them
+            before = np.where(np.isin(at - 1, firsts, assume_unique=True), np.uint32(NOTHING), code[at - 2])
+            at = at[np.argsort(_pairs(code[at - 1], before), kind="stable")]
+            before = np.where(np.isin(at - 1, firsts), np.uint32(NOTHING), code[at - 2])
+            shard = (mix(code[at - 1].astype(np.uint64)) % np.uint64(shards)).astype(np.int64)
+            order = np.argsort(shard, kind="stable")
+            ends = np.searchsorted(shard[order], np.arange(shards + 1))
+            for number in np.flatnonzero(np.diff(ends)):
+                mine = order[ends[number]:ends[number + 1]]
+                tokens = at[mine]
+                texts, own = np.unique(text[tokens], return_inverse=True)
+                columns = packed(np.diff(code[tokens - 1], prepend=np.uint32(0)), np.diff(before[mine], prepend=np.uint32(0)), code[tokens], own)
+                rows.append((int(number), columns, keys[texts].tobytes(), trains[texts].tobytes(), hashes[tokens[~frequent[tokens]]].tobytes(), None))
+            for row in rows:
+                yield pa.RecordBatch.from_arrays([pa.array([row[0]], pa.int32()), *(pa.array([x], pa.binary()) for x in row[1:])], _SENT)
+
+        waiting, size = [], 0
+        for rows, texts in slices(batches):
+            hashes, offsets = token_hashes(texts)
+            waiting.append((hashes, np.diff(offsets), rows.column("key").to_numpy(), rows.column("trains").to_numpy(zero_copy_only=False)))
+            size += len(hashes)
+            if size > BLOCK_TOKENS:
+                yield from block()
+                waiting, size = [], 0
+        if size:
+            yield from block()
+
+    return send
+
+
+def _in_shards(sent, mass: float, least_count: int):
+    def batch(keys, code=None, copies=0, sizes=0, known=0, base=0.0, score=0.0) -> pa.RecordBatch:
+        columns = [keys, code, copies, sizes, known, base, score]
+        kinds = [pa.int64()] * 5 + [pa.float64()] * 2
+        return pa.RecordBatch.from_arrays(
+            [pa.nulls(len(keys), kind) if c is None else pa.array(np.broadcast_to(c, len(keys))).cast(kind) for c, kind in zip(columns, kinds)],
+            ["key", "code", "copies", "n_tokens", "n_known", "base", "score"])
+
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """What the tokens of each shard add to their texts; for rare words, what their own probability counts for."""
+        rows = (row for b in batches for row in zip(*(b.column(name) for name in _SENT)))
+        for _, sent_rows in groupby(rows, key=lambda row: row[0].as_py()):
+            parts, keys, trains, rare, texts = [], [], [], [], 0
+            for _, tokens, key, train, hashes, sums in (tuple(x.as_py() for x in row) for row in sent_rows):
+                key, hashes = np.frombuffer(key, np.int64), np.frombuffer(hashes, np.int64)
+                if sums is not None:
+                    sizes, known, base = np.frombuffer(sums).reshape(3, -1)
+                    yield batch(key, None, 1, sizes.astype(np.int64), known.astype(np.int64), base, base)
+                    yield batch(key[unpacked(tokens, 1)[0]], hashes, 0, 0, 1, 1.0, 1.0)
+                    continue
+                columns = unpacked(tokens, 4)
+                parts.append([*np.cumsum(columns[:2], axis=1, dtype=np.uint32), columns[2], columns[3].astype(np.int64) + texts])
+                keys.append(key)
+                trains.append(np.frombuffer(train, bool))
+                rare.append(hashes)
+                texts += len(key)
+            if not parts:
+                continue
+            context, before, word, text = (np.concatenate(column) for column in zip(*parts))
+            learned = np.concatenate(trains)[text]
+            word_chance = (_opened(sent).values[0] + 1) / mass
+            trie = Trie.open(shard_trie(before[learned], context[learned], word[learned], word_chance, mass, least_count).pack())
+            chance, known = token_chances(trie, before, context, word)
+            # The sums by words alone have each word's own probability, which does not count for known tokens.
+            own = known & (word < RARE)
+            chance[own] -= np.log10(word_chance[word[own]])
+            keys = np.concatenate(keys)
+            yield batch(keys, score=np.bincount(text, chance, len(keys)))
+            other = known & (word >= RARE)
+            yield batch(keys[text[other]], np.concatenate(rare)[known[word >= RARE]], score=-1.0)
+
+    return look_up
+
+
+def score_texts(documents: DataFrame, trains: Column | bool = True, least_count: int = LEAST_COUNT) -> DataFrame:
     """Log10 probabilities of whole texts, with all columns of ``documents`` but the text.
 
-    Adds n_tokens, n_known (tokens that the training texts have), base_score (by
-    the words alone) and score (by the n-gram model). Null texts are empty: their
-    one token is the end. Repeated rows are scored each. Earlier columns of the
-    added names are replaced.
+    ``trains`` says which rows the model learns from. Its pairs and triples of
+    words count from ``least_count`` occurrences on. Adds n_tokens, n_known
+    (tokens that the training texts have), train_tokens, base_score (by the words
+    alone) and score (by the n-gram model). Null texts are empty: their one token
+    is the end. Repeated rows are scored, and learned from, each. Earlier columns
+    of the added names are replaced. An empty table gives no rows.
     """
-    others = documents.drop("text", "n_tokens", "n_known", "base_score", "score").columns
-    mass, sent = model.mass, documents.sparkSession.sparkContext.broadcast((model.trie.pack(), model.word_counts))
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, texts in slices(batches):
-            trie, counts = _opened(sent)
-            hashes, offsets = token_hashes(texts)
-            firsts = offsets[:-1]
-            found = trie.places(hashes, firsts)
-            word = found[0]
-            known, rare = word >= 0, np.flatnonzero(word < 0)
-            chances = np.zeros(len(hashes))
-            chances[known] = np.log10((counts[word[known]] + 1) / mass)
-            given, alone = trie.score(hashes, firsts)
-            sums = [np.add.reduceat(x, firsts) for x in (known.astype(np.int64), chances, given - alone + chances)]
-            codes = np.stack(ngram_codes(hashes, firsts, len(found))[1:], axis=1)
-            token, level = np.nonzero((codes != 0) & (np.stack(found[1:], axis=1) < 0))
-            lists = [pa.ListArray.from_arrays(pa.array(np.searchsorted(at, offsets).astype(np.int32)), pa.array(x.view(np.int64)))
-                     for at, x in ((rare, hashes[rare]), (token, codes[token, level]))]
-            yield pa.RecordBatch.from_arrays([rows.column("row"), rows.column("others"), pa.array(np.diff(offsets)),
-                                              *map(pa.array, sums), *lists],
-                                             ["row", "others", "n_tokens", "known", "base", "given", "rare", "longer"])
-
-    kept = F.struct(*[F.col(f"`{c}`") for c in others])
-    rows = documents.select(F.monotonically_increasing_id().alias("row"), kept.alias("others"), "text")
-    kind = rows.schema["others"].dataType.simpleString()
-    scored = stored(rows.mapInArrow(score, f"row BIGINT, others {kind}, n_tokens BIGINT, known BIGINT, base DOUBLE, "
-                                           "given DOUBLE, rare ARRAY<BIGINT>, longer ARRAY<BIGINT>"), "scored")
-    # Words and n-grams outside the trie: none is frequent, so no task gets many rows of one.
-    rare = (scored.select("row", F.explode("rare").alias("code")).join(model.words, "code", "left")
-            .groupBy("row").agg(F.count("count").alias("rare_known"), F.sum("leave").alias("rare_leave"),
-                                F.sum(F.log10((F.coalesce("count", F.lit(0)) + 1) / F.lit(float(mass)))).alias("rare_score")))
-    longer = (scored.select("row", F.explode("longer").alias("code")).join(model.weights, "code")
-              .groupBy("row").agg(F.sum("weight").alias("weight")))
-    more, left, weight = (F.coalesce(c, F.lit(0.0)) for c in ("rare_score", "rare_leave", "weight"))
-    return (scored.join(rare, "row", "left").join(longer, "row", "left")
-            .select("others.*", "n_tokens", (F.col("known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
-                    (F.col("base") + more).alias("base_score"), (F.col("given") + more + left + weight).alias("score")))
+    added = ["n_tokens", "n_known", "train_tokens", "base_score", "score"]
+    learns = F.coalesce(trains if isinstance(trains, Column) else F.lit(trains), F.lit(False))
+    rows = documents.select(row_key().alias("key"), learns.alias("trains"), "text")
+    words = stored(rows.where("trains").select("text").mapInArrow(_word_counts, "code BIGINT, count BIGINT")
+                   .groupBy("code").agg(F.sum("count").alias("count")), "word-counts")
+    tokens, distinct = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
+    mass = float(tokens + distinct + 1)  # of all words with one added to each, and to an unknown one
+    frequent = words.where(F.col("count") * ONE_IN >= tokens).toArrow()  # ONE_IN bounds it
+    codes = frequent["code"].to_numpy().view(np.uint64)
+    order = np.argsort(codes)
+    sent = documents.sparkSession.sparkContext.broadcast(
+        Trie([EliasFano.build(codes[order])], [frequent["count"].to_numpy()[order]]).pack())
+
+    shards = 1 + tokens // SHARD_TOKENS
+    found = stored(rows.mapInArrow(_to_shards(sent, mass, shards), "shard INT, tokens BINARY, keys BINARY, trains BINARY, rare BINARY, sums BINARY")
+                   .repartition(shards, "shard").sortWithinPartitions("shard").mapInArrow(_in_shards(sent, mass, least_count), _FOUND), "token-scores")
+    # Rare words: none is frequent, so no task gets many rows of one.
+    own = F.log10((F.coalesce("count", F.lit(0)) + 1) / F.lit(mass))
+    rare = (found.where("code IS NOT NULL").join(words, "code", "left")
+            .select("key", "copies", "n_tokens", F.when(F.col("count").isNotNull(), F.col("n_known")).otherwise(0).alias("n_known"),
+                    (F.col("base") * own).alias("base"), (F.col("score") * own).alias("score")))
+    sums = (found.where("code IS NULL").drop("code").union(rare).groupBy(F.col("key").alias("__key"))
+            .agg(*[F.sum(c).alias(f"__{c}") for c in ("copies", "n_tokens", "n_known", "base", "score")]))
+    # Rows that repeat share their key, and all of them are in its sums.
+    values = [F.expr("__n_tokens div __copies"), F.expr("__n_known div __copies"), F.lit(tokens).cast("bigint"),
+              F.col("__base") / F.col("__copies"), F.col("__score") / F.col("__copies")]
+    kept = [F.col(f"`{c}`") for c in documents.columns if c not in ("text", *added)]
+    return (documents.withColumn("__row", row_key()).join(sums, F.col("__row") == F.col("__key"))
+            .select(*kept, *[value.alias(name) for name, value in zip(added, values)]))
 
 
 def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
     """Log10 probability of every document by a model of those outside the held-out seventh."""
     documents = read_table(spark, folder, "documents").select("doc_id", held_out("doc_id", 7, 2).alias("held_out"), "text")
-    model = NgramModel(documents.where("not held_out"))
-    return score_texts(documents, model).withColumn("train_tokens", F.lit(model.tokens).cast("bigint"))
+    return score_texts(documents, ~F.col("held_out"))
