@@ -23,6 +23,7 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,8 +36,8 @@ LEAST_COUNT = 2             # of longer n-grams in the model
 DISCOUNT = 0.5              # taken from each count for what was not seen
 STEPS = 4096                # quantised steps for a factor of ten in probability
 FLUSH = 1 << 20             # distinct words that a task counts before it passes them on
-BLOCK_TOKENS = 2_000_000    # that a task sends on at a time
-SHARD_TOKENS = 2_000_000    # about as many as a shard gets
+BLOCK_TOKENS = 1_000_000    # that a task sends on at a time
+SHARD_TOKENS = 1_000_000    # about as many as a shard gets
 
 RARE = 1 << 22              # codes from here on are hashes of words that are not on every worker
 NOTHING = (1 << 32) - 1     # code of what stands before a text
@@ -229,100 +230,124 @@ def _opened(sent) -> Trie:
     return _trie[id(value)]
 
 
-_SENT = ["shard", "tokens", "keys", "trains", "rare", "sums"]
+_SENT = ["shard", "block", "tokens", "rare", "keys", "sums"]
+_BACK = ["block", "texts", "values", "rare_texts", "rare", "keys"]
 _FOUND = "key BIGINT, code BIGINT, copies BIGINT, n_tokens BIGINT, n_known BIGINT, base DOUBLE, score DOUBLE"
 
 
 def _to_shards(sent, mass: float, shards: int):
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Each block of texts as one row for each shard, and one with the sums of its texts by words alone."""
-        def block() -> Iterator[pa.RecordBatch]:
-            hashes, sizes = np.concatenate([h for h, *_ in waiting]), np.concatenate([s for _, s, *_ in waiting])
-            keys, trains = np.concatenate([k for _, _, k, _ in waiting]), np.concatenate([t for *_, t in waiting])
+        """Each block of texts as one row for each shard, and one with the keys and sums of its texts by words alone."""
+        def block(number: int) -> Iterator[pa.RecordBatch]:
+            hashes, sizes, keys, trains = map(np.concatenate, zip(*waiting))
             words = _opened(sent)
             place = words.levels[0].find(hashes)
             frequent = place >= 0
             code = np.where(frequent, place, RARE + (mix(hashes) % np.uint64(NOTHING - RARE)).astype(np.int64)).astype(np.uint32)
-            alone = np.where(frequent, np.log10((words.values[0][np.where(frequent, place, 0)] + 1) / mass) if len(words.values[0]) else 0, 0)
-            firsts, text = np.cumsum(sizes) - sizes, np.repeat(np.arange(len(sizes)), sizes)
+            alone = np.zeros(len(code))
+            alone[frequent] = np.log10((words.values[0][place[frequent]] + 1) / mass)
+            firsts, text = np.cumsum(sizes) - sizes, np.repeat(np.arange(len(sizes), dtype=np.uint32), sizes)
             sums = np.stack([sizes, np.add.reduceat(frequent.astype(float), firsts), np.add.reduceat(alone, firsts)])
-            rare = np.flatnonzero(~frequent)
-            rows = [(int(keys[0]) % shards, packed(text[rare]), keys.tobytes(), trains.tobytes(), hashes[rare].tobytes(), sums.tobytes())]
-
-            at = np.setdiff1d(np.arange(len(code)), firsts, assume_unique=True)  # all tokens with a word before them
-            before = np.where(np.isin(at - 1, firsts, assume_unique=True), np.uint32(NOTHING), code[at - 2])
-            at = at[np.argsort(_pairs(code[at - 1], before), kind="stable")]
-            before = np.where(np.isin(at - 1, firsts), np.uint32(NOTHING), code[at - 2])
-            shard = (mix(code[at - 1].astype(np.uint64)) % np.uint64(shards)).astype(np.int64)
+            rows = [(number % shards, packed(text[~frequent]), hashes[~frequent].tobytes(), keys.tobytes(), sums.tobytes())]
+
+            first = np.zeros(len(code), bool)
+            first[firsts] = True
+            at = np.flatnonzero(~first)  # all tokens with a word before them
+            before = np.where(first[at - 1], np.uint32(NOTHING), code[at - 2])
+            order = np.argsort(_pairs(code[at - 1], before))
+            at, before = at[order], before[order]
+            shard = (mix(code[at - 1].astype(np.uint64)) % np.uint64(shards)).astype(np.int32)
             order = np.argsort(shard, kind="stable")
             ends = np.searchsorted(shard[order], np.arange(shards + 1))
-            for number in np.flatnonzero(np.diff(ends)):
-                mine = order[ends[number]:ends[number + 1]]
+            for place in np.flatnonzero(np.diff(ends)):
+                mine = order[ends[place]:ends[place + 1]]
                 tokens = at[mine]
-                texts, own = np.unique(text[tokens], return_inverse=True)
-                columns = packed(np.diff(code[tokens - 1], prepend=np.uint32(0)), np.diff(before[mine], prepend=np.uint32(0)), code[tokens], own)
-                rows.append((int(number), columns, keys[texts].tobytes(), trains[texts].tobytes(), hashes[tokens[~frequent[tokens]]].tobytes(), None))
-            for row in rows:
-                yield pa.RecordBatch.from_arrays([pa.array([row[0]], pa.int32()), *(pa.array([x], pa.binary()) for x in row[1:])], _SENT)
-
-        waiting, size = [], 0
+                columns = packed(np.diff(code[tokens - 1], prepend=np.uint32(0)), np.diff(before[mine], prepend=np.uint32(0)),
+                                 code[tokens], text[tokens] * 2 + trains[text[tokens]])
+                rows.append((int(place), columns, hashes[tokens[~frequent[tokens]]].tobytes(), None, None))
+            for shard, *data in rows:
+                yield pa.RecordBatch.from_arrays([pa.array([shard], pa.int32()), pa.array([number]),
+                                                  *(pa.array([x], pa.binary()) for x in data)], _SENT)
+
+        waiting, size, number = [], 0, TaskContext.get().partitionId() << 32
         for rows, texts in slices(batches):
             hashes, offsets = token_hashes(texts)
             waiting.append((hashes, np.diff(offsets), rows.column("key").to_numpy(), rows.column("trains").to_numpy(zero_copy_only=False)))
             size += len(hashes)
             if size > BLOCK_TOKENS:
-                yield from block()
-                waiting, size = [], 0
+                yield from block(number)
+                waiting, size, number = [], 0, number + 1
         if size:
-            yield from block()
+            yield from block(number)
 
     return send
 
 
-def _in_shards(sent, mass: float, least_count: int):
-    def batch(keys, code=None, copies=0, sizes=0, known=0, base=0.0, score=0.0) -> pa.RecordBatch:
-        columns = [keys, code, copies, sizes, known, base, score]
-        kinds = [pa.int64()] * 5 + [pa.float64()] * 2
-        return pa.RecordBatch.from_arrays(
-            [pa.nulls(len(keys), kind) if c is None else pa.array(np.broadcast_to(c, len(keys))).cast(kind) for c, kind in zip(columns, kinds)],
-            ["key", "code", "copies", "n_tokens", "n_known", "base", "score"])
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    return (tuple(x.as_py() for x in row) for batch in batches for row in zip(*batch.columns))
+
 
+def _in_shards(sent, mass: float, least_count: int):
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """What the tokens of each shard add to their texts; for rare words, what their own probability counts for."""
-        rows = (row for b in batches for row in zip(*(b.column(name) for name in _SENT)))
-        for _, sent_rows in groupby(rows, key=lambda row: row[0].as_py()):
-            parts, keys, trains, rare, texts = [], [], [], [], 0
-            for _, tokens, key, train, hashes, sums in (tuple(x.as_py() for x in row) for row in sent_rows):
-                key, hashes = np.frombuffer(key, np.int64), np.frombuffer(hashes, np.int64)
-                if sums is not None:
-                    sizes, known, base = np.frombuffer(sums).reshape(3, -1)
-                    yield batch(key, None, 1, sizes.astype(np.int64), known.astype(np.int64), base, base)
-                    yield batch(key[unpacked(tokens, 1)[0]], hashes, 0, 0, 1, 1.0, 1.0)
+        """For each block, what the tokens of a shard add to its texts, and the rare words that the model knows there."""
+        def back(*row) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array([row[0]]), *(pa.array([x], pa.binary()) for x in row[1:])], _BACK)
+
+        for _, sent_rows in groupby(_rows(batches), key=lambda row: row[0]):
+            blocks, parts, rare = [], [], []
+            for _, block, tokens, hashes, keys, sums in sent_rows:
+                if keys is not None:
+                    yield back(block, None, sums, tokens, hashes, keys)
                     continue
                 columns = unpacked(tokens, 4)
-                parts.append([*np.cumsum(columns[:2], axis=1, dtype=np.uint32), columns[2], columns[3].astype(np.int64) + texts])
-                keys.append(key)
-                trains.append(np.frombuffer(train, bool))
-                rare.append(hashes)
-                texts += len(key)
+                blocks.append(block)
+                parts.append([*np.cumsum(columns[:2], axis=1, dtype=np.uint32), *columns[2:]])
+                rare.append(np.frombuffer(hashes, np.int64))
             if not parts:
                 continue
+            ends = np.cumsum([len(part[0]) for part in parts])
             context, before, word, text = (np.concatenate(column) for column in zip(*parts))
-            learned = np.concatenate(trains)[text]
+            del parts
+            learned = (text & 1).astype(bool)
             word_chance = (_opened(sent).values[0] + 1) / mass
             trie = Trie.open(shard_trie(before[learned], context[learned], word[learned], word_chance, mass, least_count).pack())
             chance, known = token_chances(trie, before, context, word)
             # The sums by words alone have each word's own probability, which does not count for known tokens.
             own = known & (word < RARE)
             chance[own] -= np.log10(word_chance[word[own]])
-            keys = np.concatenate(keys)
-            yield batch(keys, score=np.bincount(text, chance, len(keys)))
-            other = known & (word >= RARE)
-            yield batch(keys[text[other]], np.concatenate(rare)[known[word >= RARE]], score=-1.0)
+            for block, hashes, start, end in zip(blocks, rare, np.r_[0, ends], ends):
+                texts, place = np.unique(text[start:end] >> 1, return_inverse=True)
+                other = word[start:end] >= RARE
+                both = other & known[start:end]
+                yield back(block, packed(np.diff(texts, prepend=np.uint32(0))), np.bincount(place, chance[start:end]).astype(np.float32).tobytes(),
+                           packed(text[start:end][both] >> 1), hashes[known[start:end][other]].tobytes(), None)
 
     return look_up
 
 
+def _in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The sums of each text; and for rare words, how often their own probability counts in them."""
+    def batch(keys, code, copies, sizes, known, base, score) -> pa.RecordBatch:
+        kinds = [pa.int64()] * 5 + [pa.float64()] * 2
+        return pa.RecordBatch.from_arrays(
+            [pa.nulls(len(keys), kind) if c is None else pa.array(np.broadcast_to(c, len(keys))).cast(kind)
+             for c, kind in zip((keys, code, copies, sizes, known, base, score), kinds)],
+            ["key", "code", "copies", "n_tokens", "n_known", "base", "score"])
+
+    for _, rows in groupby(_rows(batches), key=lambda row: row[0]):
+        for _, texts, values, rare_texts, rare, own in rows:  # the block's own row is the first
+            rare_texts, rare = unpacked(rare_texts, 1)[0], np.frombuffer(rare, np.int64)
+            if own is not None:
+                keys = np.frombuffer(own, np.int64)
+                sizes, known, base = np.frombuffer(values).reshape(3, -1)
+                score = base.copy()
+                yield batch(keys[rare_texts], rare, 0, 0, 1, 1.0, 1.0)
+            else:
+                score[np.cumsum(unpacked(texts, 1)[0], dtype=np.uint32)] += np.frombuffer(values, np.float32)
+                yield batch(keys[rare_texts], rare, 0, 0, 0, 0.0, -1.0)
+        yield batch(keys, None, 1, sizes.astype(np.int64), known.astype(np.int64), base, score)
+
+
 def score_texts(documents: DataFrame, trains: Column | bool = True, least_count: int = LEAST_COUNT) -> DataFrame:
     """Log10 probabilities of whole texts, with all columns of ``documents`` but the text.
 
@@ -347,8 +372,12 @@ def score_texts(documents: DataFrame, trains: Column | bool = True, least_count:
         Trie([EliasFano.build(codes[order])], [frequent["count"].to_numpy()[order]]).pack())
 
     shards = 1 + tokens // SHARD_TOKENS
-    found = stored(rows.mapInArrow(_to_shards(sent, mass, shards), "shard INT, tokens BINARY, keys BINARY, trains BINARY, rare BINARY, sums BINARY")
-                   .repartition(shards, "shard").sortWithinPartitions("shard").mapInArrow(_in_shards(sent, mass, least_count), _FOUND), "token-scores")
+    looked_up = (rows.mapInArrow(_to_shards(sent, mass, shards), "shard INT, block BIGINT, tokens BINARY, rare BINARY, keys BINARY, sums BINARY")
+                 .repartition(shards, "shard").sortWithinPartitions("shard")
+                 .mapInArrow(_in_shards(sent, mass, least_count),
+                             "block BIGINT, texts BINARY, values BINARY, rare_texts BINARY, rare BINARY, keys BINARY"))
+    found = stored(looked_up.repartition("block").sortWithinPartitions("block", F.col("keys").isNull())
+                   .mapInArrow(_in_blocks, _FOUND), "token-scores")
     # Rare words: none is frequent, so no task gets many rows of one.
     own = F.log10((F.coalesce("count", F.lit(0)) + 1) / F.lit(mass))
     rare = (found.where("code IS NOT NULL").join(words, "code", "left")
