@@ -123,8 +123,8 @@ def reading_anomalies(observations: DataFrame, threshold: float = 6.0) -> DataFr
     """
     values = reuse(observations.where(F.col("temperature_c").isNotNull())
                    .select("partition", "seq", "city", "timestamp", "temperature_c"))
-    counts = values.groupBy("city", "temperature_c").agg(F.count(F.lit(1)).alias("n"))
-    medians = _median(counts, "temperature_c", "city_median")
+    counts = reuse(values.groupBy("city", "temperature_c").agg(F.count(F.lit(1)).alias("n")))
+    medians = reuse(_median(counts, "temperature_c", "city_median"))
     distances = (counts.join(medians, "city")
                  .groupBy("city", "city_median", F.abs(F.col("temperature_c") - F.col("city_median")).alias("_far"))
                  .agg(F.sum("n").alias("n")))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from weatherline.functions.conditions import (
     alert_level, alert_message, celsius_to_fahrenheit, kmh_to_mph, weather_description,
 )
-from weatherline.schemas import ALERT_COLUMNS, SNAPSHOT_COLUMNS
+from weatherline.schemas import ALERT_COLUMNS
 
 
 def enrich(observations: DataFrame) -> DataFrame:
@@ -32,11 +32,6 @@ def enrich(observations: DataFrame) -> DataFrame:
         c("temperature_c"), c("wind_speed_kmh"), c("precipitation_mm")))
 
 
-def stored_columns(enriched: DataFrame) -> DataFrame:
-    """Arrival position and the 19 table columns (the message is not stored)."""
-    return enriched.select(*SNAPSHOT_COLUMNS)
-
-
 def alert_events(enriched: DataFrame) -> DataFrame:
     """Records that raise an alert, with the alert fields only."""
     cols = [c for c in ALERT_COLUMNS if c != "id"]

@@ -49,22 +49,13 @@ def arrival_bucket(bucket_width: int = DEFAULT_BUCKET_WIDTH) -> Column:
     return F.floor(F.col("seq") / F.lit(bucket_width)).cast("bigint")
 
 
-def level_changes(rows: DataFrame, levels_before: DataFrame | None = None,
-                  bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
+def level_changes(rows: DataFrame, bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
     """Rows whose alert level differs from the city's previous arrival.
 
     ``rows`` holds partition, seq, city, timestamp and alert_level.
-    ``levels_before`` (city, alert_level; one row per city) gives each city's
-    level before the first of ``rows``, as kept by a stream between batches.
-    Only the first row of each city needs it, so only those rows are joined.
     A city with no earlier level reports its first row unless it is normal.
     """
     scanned = with_previous(rows, "city", ["seq", "partition"], ["alert_level"], arrival_bucket(bucket_width))
-    if levels_before is not None:
-        before = levels_before.select("city", F.col("alert_level").alias("_before"))
-        first = scanned.where(F.col("prev_alert_level").isNull()).join(before, "city", "left") \
-            .withColumn("prev_alert_level", F.col("_before")).drop("_before")
-        scanned = scanned.where(F.col("prev_alert_level").isNotNull()).unionByName(first)
     prev = F.col("prev_alert_level")
     changed = (prev.isNull() & (F.col("alert_level") != F.lit("normal"))) | \
               (prev.isNotNull() & (prev != F.col("alert_level")))
@@ -79,7 +70,7 @@ def alert_transitions(enriched: DataFrame, bucket_width: int = DEFAULT_BUCKET_WI
     previous level). Observation time plays no part.
     """
     rows = reuse(enriched.select("partition", "seq", "city", "timestamp", "alert_level"))
-    return level_changes(rows, None, bucket_width)
+    return level_changes(rows, bucket_width)
 
 
 def _in_episodes(rows: DataFrame, order: Sequence[str], bucket: Column) -> DataFrame:

@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from weatherline.functions.timefmt import utc_date
+from weatherline.operators import archive, responses
 from weatherline.operators import forecast as forecast_ops
-from weatherline.operators import responses
 from weatherline.operators.decode import decode_messages, parse_records
 from weatherline.operators.encode import (
     encode_observations, message_key, read_message_files, to_message_rows, write_message_files,
@@ -25,7 +26,7 @@ from weatherline.plans import store as tables
 from weatherline.plans import views
 from weatherline.plans.reports import AS_OF
 from weatherline.schemas import OBSERVATION_FIELDS, STORED_COLUMNS
-from weatherline.session import scratch_path
+from weatherline.session import reuse, scratch_path
 from weatherline.sources.api import fetch_current_conditions, offline_transport
 from weatherline.sources.landed import read_messages, read_responses, read_stations
 
@@ -256,6 +257,34 @@ def table_scan(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
         for store, st in stores.items() for name, table in _named_tables(spark, st).items()])
 
 
+# --- archive ----------------------------------------------------------------
+
+def update_archive(messages: DataFrame, stations: DataFrame, root: str, since: str | None = None) -> None:
+    """Write the archive under ``root``, divided by UTC date; records without a station go to a side table.
+
+    With ``since``, only the dates of records sent from then on are written
+    again, from all records of those dates. Running it again changes nothing.
+    """
+    records = reuse(archive.with_station(archive.sent_records(messages), stations).withColumn("event_date", utc_date(F.col("timestamp"))))
+    if since is not None:
+        dates = records.where(F.col("sent") >= views.as_of_column(since)).select("event_date").distinct()
+        records = records.join(F.broadcast(dates), "event_date", "left_semi")  # one row per day
+    tables_by_name = {
+        "observations": archive.archive_rows(records).withColumn("event_date", utc_date(F.col("timestamp"))),
+        "without_station": records.where("station IS NULL").drop("station"),
+    }
+    for name, rows in tables_by_name.items():
+        (rows.hint("rebalance", "event_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("event_date").parquet(f"{root}/{name}"))
+
+
+def observation_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive the whole topic by station and return the archive."""
+    root = scratch_path(spark, "archive")
+    update_archive(read_messages(spark, folder), read_stations(spark, folder), root)
+    return spark.read.schema(archive.ARCHIVE_SCHEMA).parquet(f"{root}/observations").drop("event_date")
+
+
 # --- learned job ------------------------------------------------------------
 
 def temperature_forecast(spark: SparkSession, folder: str) -> DataFrame:
