@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from weatherline.functions.timefmt import utc_date
-from weatherline.operators import archive, responses
+from weatherline.operators import archive, maps, responses
 from weatherline.operators import forecast as forecast_ops
 from weatherline.operators.decode import decode_messages, parse_records
 from weatherline.operators.encode import (
@@ -285,6 +285,11 @@ def observation_archive(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(archive.ARCHIVE_SCHEMA).parquet(f"{root}/observations").drop("event_date")
 
 
+def temperature_map(spark: SparkSession, folder: str, reach_km: float = 1000.0) -> DataFrame:
+    """Archive the whole topic and map its hourly temperatures on a grid of five degrees."""
+    return maps.temperature_map(observation_archive(spark, folder), read_stations(spark, folder), reach_km)
+
+
 # --- learned job ------------------------------------------------------------
 
 def temperature_forecast(spark: SparkSession, folder: str) -> DataFrame:

@@ -22,7 +22,7 @@ from weatherline.functions.conditions import (
 )
 from weatherline.functions.rounding import round_tenths
 from weatherline.functions.timefmt import iso_timestamp
-from weatherline.operators import analytics, estimates, feed, responses, sequences, storms
+from weatherline.operators import analytics, estimates, feed, outlook, responses, sequences, storms
 from weatherline.operators.decode import decode_messages, message_rejects as rejects_of, parse_records
 from weatherline.operators.encode import encode_observations
 from weatherline.operators.enrich import alert_events as alert_events_of, enrich as enrich_records
@@ -363,6 +363,11 @@ def measure_estimates(spark: SparkSession, folder: str, learn_until: str = estim
     return estimates.measure_estimates(_observations(spark, folder, ["city", "timestamp", *estimates.PARTNERS]), learn_until)
 
 
+def alert_forecast(spark: SparkSession, folder: str, learn_until: str = outlook.LEARN_UNTIL) -> DataFrame:
+    """Per city, the chance of an alert in each hour of the day after ``learn_until``."""
+    return outlook.alert_forecast(_levels(spark, folder, "city", "timestamp"), learn_until)
+
+
 def message_fields(spark: SparkSession, folder: str) -> DataFrame:
     """Fields that producers send, by JSON kind, with the records that have them so."""
     return feed.message_fields(parse_records(read_messages(spark, folder)))
