@@ -48,9 +48,15 @@ class Network:
         return [self.bytes, self.filters, self.bias, self.joint]
 
     def responses(self, data: np.ndarray) -> np.ndarray:
-        """What each filter gives at each of its places over ``data``."""
-        seen = np.lib.stride_tricks.sliding_window_view(self.bytes[data].ravel(), WIDTH * DEPTH)[::STRIDE * DEPTH]
-        return seen @ self.filters
+        """What each filter gives at each of its places over each row of ``data``: (filter, row, place).
+
+        A filter sees several strides. Each stride meets each part of the filters once,
+        and the parts are added where they belong together.
+        """
+        strides = np.take(self.bytes, data.ravel(), axis=0).reshape(-1, STRIDE * DEPTH).T
+        parts = [(part.T @ strides).reshape(FILTERS, len(data), -1) for part in np.split(self.filters, WIDTH // STRIDE)]
+        places = data.shape[1] // STRIDE - len(parts) + 1
+        return sum(part[:, :, i:i + places] for i, part in enumerate(parts))
 
     def score(self, texts: list[bytes]) -> np.ndarray:
         """The probability of each text being good, from all of its chunks."""
@@ -61,9 +67,9 @@ class Network:
         counts = -(-places // CHUNK)
         owner = np.repeat(np.arange(len(texts)), counts)
         within = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)
-        responses = self.responses(np.frombuffer(b"".join(padded) + bytes(WIDTH - STRIDE), np.uint8))
-        responses[firsts + places - 1] = -np.inf  # these reach into the next text
-        pooled = np.maximum(np.maximum.reduceat(responses, firsts[owner] + within * CHUNK) + self.bias, 0)
+        responses = self.responses(np.frombuffer(b"".join(padded) + bytes(WIDTH - STRIDE), np.uint8)[None])[:, 0]
+        responses[:, firsts + places - 1] = -np.inf  # these reach into the next text
+        pooled = np.maximum(np.maximum.reduceat(responses, firsts[owner] + within * CHUNK, axis=1).T + self.bias, 0)
         together = np.add.reduceat(pooled, np.cumsum(counts) - counts) / counts[:, None]
         return 1 / (1 + np.exp(-(together @ self.joint[:-1] + self.joint[-1]).astype(float)))
 
@@ -101,21 +107,19 @@ def train(examples: list[np.ndarray], good: np.ndarray, steps: int = 1200, batch
         counts = np.array([len(c) for c in chunks])
         owner = np.repeat(np.arange(batch), counts)
         data = np.concatenate(chunks)
-        seen = np.lib.stride_tricks.sliding_window_view(
-            network.bytes[data].reshape(len(data), -1), WIDTH * DEPTH, axis=1)[:, ::STRIDE * DEPTH]
-        responses = seen @ network.filters
-        strongest = responses.argmax(axis=1)                                   # chunk, filter -> place
-        pooled = np.take_along_axis(responses, strongest[:, None], axis=1)[:, 0] + network.bias
+        responses = network.responses(data)
+        strongest = responses.argmax(axis=2)                                   # filter, chunk -> place
+        pooled = np.take_along_axis(responses, strongest[:, :, None], axis=2)[:, :, 0].T + network.bias
         active = np.maximum(pooled, 0)
         together = np.add.reduceat(active, np.cumsum(counts) - counts) / counts[:, None]
         given = 1 / (1 + np.exp(-(together @ network.joint[:-1] + network.joint[-1])))
         error = (given - good[rows]) / batch
         back = (error / counts)[owner][:, None] * network.joint[:-1] * (pooled > 0)
-        windows = np.take_along_axis(seen, strongest[:, :, None], axis=1)      # chunk, filter, number
-        places = strongest[:, :, None] * STRIDE + np.arange(WIDTH)
-        found = np.take_along_axis(data[:, None, :], places, axis=2)           # chunk, filter, byte
-        to_bytes = np.zeros_like(network.bytes)
-        np.add.at(to_bytes, found, (back[:, :, None] * network.filters.T).reshape(*found.shape, DEPTH))
+        places = strongest.T[:, :, None] * STRIDE + np.arange(WIDTH)
+        found = data[np.arange(len(data))[:, None, None], places]              # chunk, filter, byte
+        windows = network.bytes[found].reshape(*back.shape, -1)                # chunk, filter, number
+        given_back = (back[:, :, None] * network.filters.T).reshape(-1, DEPTH)
+        to_bytes = np.stack([np.bincount(found.ravel(), column, 256) for column in given_back.T], axis=1)
         slopes = [to_bytes, np.einsum("cf,cfk->kf", back, windows), back.sum(axis=0),
                   np.append(error @ together, error.sum()) + 1e-4 * network.joint]
         for part, slope, (first, second) in zip(network.parts(), slopes, moments):
