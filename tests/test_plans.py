@@ -45,3 +45,8 @@ def test_scans_read_only_needed_columns(spark, small):
     plan = _plan(reports.top_message_cities(spark, small))
     schemas = re.findall(r"ReadSchema: struct<([^>]*)>", plan)
     assert schemas == ["value:binary,topic:string,partition:int,offset:bigint"]
+
+
+def test_storms_are_not_gathered_in_the_driver(spark, small):
+    plan = _plan(reports.storm_events(spark, small))
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan

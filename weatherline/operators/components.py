@@ -15,6 +15,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     the smallest node that it knows, until all nodes hang on their root. The
     number of links never grows, and the rounds grow with the logarithm of the
     longest chain. Links stay in tables; only their count and checksum are read.
+    Ids compress so well that a table of many links looks small enough to
+    broadcast, which would gather it in the driver: the joins are all by sorting.
     """
     links = stored(links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
                    .distinct(), "links")
@@ -23,10 +25,10 @@ def connected_components(links: DataFrame) -> DataFrame:
         both = links.union(links.select("b", "a"))
         # Tables of their own, so that Spark can split the links of a hub in the joins.
         least = stored(both.groupBy("a").agg(F.least("a", F.min("b")).alias("least")), "least-neighbours")
-        large = both.join(least, "a").where("b > a and b != least").select(F.col("b").alias("a"), F.col("least").alias("b"))
+        large = both.join(least.hint("merge"), "a").where("b > a and b != least").select(F.col("b").alias("a"), F.col("least").alias("b"))
         links = stored(large.distinct(), "links")
         least = stored(links.groupBy("a").agg(F.min("b").alias("least")), "least-neighbours")
-        small = links.join(least, "a").where("b != least").select(F.col("b").alias("a"), F.col("least").alias("b"))
+        small = links.join(least.hint("merge"), "a").where("b != least").select(F.col("b").alias("a"), F.col("least").alias("b"))
         links = stored(small.union(least).distinct(), "links")
         before, state = state, links.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
         if state == before:

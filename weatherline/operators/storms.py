@@ -5,7 +5,8 @@ follows grows with the places that report storms and not with the records.
 Places are sorted into cubes around the globe, small enough for any two places
 in one cube to be linked. A cube is therefore one node an hour, however many
 places it holds, and only places of neighbouring cubes are compared. Cubes know
-neither poles nor a date line.
+neither poles nor a date line. Tables of cells are joined by sorting: they
+compress so well that Spark would take large ones for small and broadcast them.
 """
 
 from __future__ import annotations
@@ -66,25 +67,25 @@ def storm_events(observations: DataFrame, distance_km: float = 250.0) -> DataFra
     # Same cube, next hour.
     cubes = cells.select("node", "hour", "x", "y", "z").distinct()
     later = cubes.select("node", node(F.col("hour") + 1, F.col("x"), F.col("y"), F.col("z")).alias("next"))
-    in_cube = later.join(cubes.select(F.col("node").alias("next")), "next").select(F.col("node").alias("a"), F.col("next").alias("b"))
+    in_cube = later.join(cubes.select(F.col("node").alias("next")).hint("merge"), "next").select(F.col("node").alias("a"), F.col("next").alias("b"))
 
     # Other cubes within reach: half of them in the same hour, as links have no direction, and all in the next.
     steps = [step for step in product((0, 1), *[range(-2, 3)] * 3) if step[1:] != (0, 0, 0) and step > (0, 0, 0, 0)]
     around = F.array(*[F.struct(*[F.lit(s).alias(name) for s, name in zip(step, ("hour", "x", "y", "z"))]) for step in steps])
     ahead = (cubes.select("node", "hour", "x", "y", "z", F.explode(around).alias("by"))
              .select("node", node(*[F.col(c) + F.col(f"by.{c}") for c in ("hour", "x", "y", "z")]).alias("next")))
-    pairs = ahead.join(cubes.select(F.col("node").alias("next")), "next")
+    pairs = ahead.join(cubes.select(F.col("node").alias("next")).hint("merge"), "next")
     one = cells.select("node", F.radians("latitude").alias("lat"), F.radians("longitude").alias("lon"))
     other = one.toDF("next", "next_lat", "next_lon")
     haversine = (F.pow(F.sin((F.col("next_lat") - F.col("lat")) / 2), 2)
                  + F.cos("lat") * F.cos("next_lat") * F.pow(F.sin((F.col("next_lon") - F.col("lon")) / 2), 2))
-    between = (pairs.join(one, "node").join(other, "next").where(haversine <= math.sin(angle / 2) ** 2)
+    between = (pairs.join(one.hint("merge"), "node").join(other.hint("merge"), "next").where(haversine <= math.sin(angle / 2) ** 2)
                .select(F.col("node").alias("a"), F.col("next").alias("b")).distinct())
 
     roots = connected_components(in_cube.union(between))
     first = F.min(F.struct("hour", "latitude", "longitude"))
     # Hours of one place are added up first, so that a long storm is not one group of cells.
-    places = (cells.join(roots, "node", "left").groupBy(F.coalesce("root", "node").alias("storm"), "latitude", "longitude")
+    places = (cells.join(roots.hint("merge"), "node", "left").groupBy(F.coalesce("root", "node").alias("storm"), "latitude", "longitude")
               .agg(first.alias("first"), F.max("hour").alias("last"), F.sum("n").alias("n")))
     storms = places.groupBy("storm").agg(F.min("first").alias("first"), F.max("last").alias("last"),
                                          F.count(F.lit(1)).alias("n_places"), F.sum("n").alias("n_records"))
