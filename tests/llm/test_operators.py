@@ -303,7 +303,7 @@ def test_chances_after_any_words_sum_to_one():
         assert 0.98 < (10 ** chance * np.where(known, 1, alone)).sum() <= 1.0001
 
 
-@pytest.mark.parametrize(("one_in", "shard"), [(ngrams.ONE_IN, ngrams.SHARD_TOKENS), (2_000, 20_000)])
+@pytest.mark.parametrize(("one_in", "shard"), [(ngrams.ONE_IN, ngrams.SHARD_TOKENS), (2_000, 20_000), (2_000, 1_500)])
 def test_ngrams_seen_twice_count_in_a_corpus_of_any_size(spark, one_in, shard, monkeypatch):
     monkeypatch.setattr(ngrams, "ONE_IN", one_in)
     monkeypatch.setattr(ngrams, "SHARD_TOKENS", shard)
@@ -339,6 +339,17 @@ def test_ngrams_seen_twice_count_in_a_corpus_of_any_size(spark, one_in, shard, m
         assert row.n_known == sum((w,) in counts[0] for w in text)
 
 
+def test_tokens_after_a_common_word_are_dealt_over_shards(spark):
+    rng = np.random.default_rng(4)
+    texts = [" ".join(f"the w{int(w)}" for w in rng.integers(0, 3000, 500)) for _ in range(100)]
+    rows = spark.createDataFrame([(i, True, t) for i, t in enumerate(texts)], "key BIGINT, trains BOOLEAN, text STRING")
+    hashes, counts = np.unique(ngrams.token_hashes([t.encode() for t in texts])[0], return_counts=True)
+    sent = spark.sparkContext.broadcast(ngrams.Trie([ngrams.EliasFano.build(hashes)], [counts]).pack())
+    dealt = (rows.mapInArrow(ngrams._to_shards(sent, 1e5, 50, 2_000), ngrams._SENT_TYPES).where("keys is null")
+             .groupBy("shard").agg((F.sum(F.length("tokens")) / 16).alias("n")))
+    assert dealt.agg(F.sum("n"), F.max("n") < 10_000).first() == (99_900 + 100, True)
+
+
 def test_elias_fano_finds_members_only():
     rng = np.random.default_rng(3)
     for top in (50, 10**4, 2**40, 2**63):

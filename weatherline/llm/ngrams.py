@@ -8,6 +8,10 @@ triples, builds a trie of those seen at least twice, looks its own tokens up
 there and returns what they add to the score of their text. Texts stay where
 they are, and nothing but words is ever gathered.
 
+What follows a very common word would be too much for one shard. It is dealt over
+several by the word before the common one, and each of them also gets the counts
+of all pairs that begin with the common word. A shard's own tokens wait in a file.
+
 Each level of a trie is an Elias-Fano sequence of places in the level above and
 words, next to quantised smoothed probabilities. It is mapped into memory, and
 searched for the successor of a word within its context.
@@ -137,20 +141,49 @@ def _pairs(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return first.astype(np.uint64) << np.uint64(32) | second.astype(np.uint64)
 
 
+def _counted(keys: np.ndarray, copies: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
+    if copies is None:
+        return np.unique(keys, return_counts=True)
+    found, place = np.unique(keys, return_inverse=True)
+    return found, np.bincount(place, copies, len(found)).astype(np.int64)
+
+
+def distinct_triples(before: np.ndarray, context: np.ndarray, word: np.ndarray, copies: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The same tokens with each triple of words once, and its copies added up."""
+    pairs, pair = np.unique(_pairs(context, before), return_inverse=True)
+    triples, counts = _counted(_pairs(pair, word), copies)
+    of = pairs[(triples >> np.uint64(32)).astype(np.int64)]
+    return of.astype(np.uint32), (of >> np.uint64(32)).astype(np.uint32), triples.astype(np.uint32), counts
+
+
 def shard_trie(before: np.ndarray, context: np.ndarray, word: np.ndarray, word_chance: np.ndarray, mass: float,
-               least_count: int = LEAST_COUNT) -> Trie:
+               least_count: int = LEAST_COUNT, copies: np.ndarray | None = None,
+               common: tuple[np.ndarray, np.ndarray] | None = None, followers: np.ndarray | None = None) -> Trie:
     """The trie of a shard, from its training tokens with the two words before each.
 
     Levels: contexts, with what they leave to unknown followers; their known
     followers; pairs of the context and the word before it, with what they leave;
     the known followers of pairs. ``word_chance`` has the probabilities of words
     by code; of a rare word only the count in its context is known, which gives
-    less than its probability, so that sums stay below one.
+    less than its probability, so that sums stay below one. ``copies`` says how
+    often each token counts. ``common`` has contexts of which the shard sees a part
+    only, with their totals, and ``followers`` the (context, word, count) of all
+    their pairs that the model knows.
     """
-    contexts, owner, totals = np.unique(context, return_inverse=True, return_counts=True)
-    after, counts = np.unique(_pairs(owner, word), return_counts=True)
+    contexts = np.unique(context if common is None else np.concatenate([context, common[0]]))
+    owner = np.searchsorted(contexts, context)
+    totals = np.bincount(owner, copies, len(contexts))
+    after, counts = _counted(_pairs(owner, word), copies)
     known = counts >= least_count
-    after, counts = after[known], counts[known]
+    if common is not None:
+        place = np.searchsorted(contexts, common[0])
+        totals[place] = common[1]
+        known &= ~np.isin(after >> np.uint64(32), place)
+        after = np.concatenate([after[known], _pairs(np.searchsorted(contexts, followers[0]), followers[1])])
+        order = np.argsort(after)
+        after, counts = after[order], np.concatenate([counts[known], followers[2]])[order]
+    else:
+        after, counts = after[known], counts[known]
     at, last = (after >> np.uint64(32)).astype(np.int64), (after & np.uint64(NOTHING)).astype(np.int64)
     chance = (counts - DISCOUNT) / totals[at]
     frequent = last < len(word_chance)
@@ -160,8 +193,10 @@ def shard_trie(before: np.ndarray, context: np.ndarray, word: np.ndarray, word_c
         return (1 - np.bincount(owners, taken, size)) / np.maximum(1 - np.bincount(owners, given, size), 1e-9)
 
     real = before != NOTHING
-    pairs, pair, pair_totals = np.unique(_pairs(owner[real], before[real]), return_inverse=True, return_counts=True)
-    triples, triple_counts = np.unique(_pairs(pair, word[real]), return_counts=True)
+    copies = None if copies is None else copies[real]
+    pairs, pair = np.unique(_pairs(owner[real], before[real]), return_inverse=True)
+    pair_totals = np.bincount(pair, copies, len(pairs))
+    triples, triple_counts = _counted(_pairs(pair, word[real]), copies)
     known = triple_counts >= least_count
     triples, triple_counts = triples[known], triple_counts[known]
     of, follower = (triples >> np.uint64(32)).astype(np.int64), triples & np.uint64(NOTHING)
@@ -194,28 +229,31 @@ def unpacked(data: bytes, columns: int) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(columns, 4, -1).transpose(0, 2, 1)).view("<u4")[:, :, 0]
 
 
-def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(code, count) of all tokens, counted within the task first."""
-    words, counts, waiting, size = np.zeros(0, np.uint64), np.zeros(0, np.int64), [], 0
+def _counts(keys_of):
+    """(code, count) of the keys of all texts, counted within the task first."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys, counts, waiting, size = np.zeros(0, np.uint64), np.zeros(0, np.int64), [], 0
+
+        def gathered() -> tuple[np.ndarray, np.ndarray]:
+            found, place = np.unique(np.concatenate([keys, *waiting]), return_inverse=True)
+            return found, np.bincount(place, np.concatenate([counts, np.ones(size, np.int64)]), len(found)).astype(np.int64)
 
-    def gathered() -> tuple[np.ndarray, np.ndarray]:
-        found, place = np.unique(np.concatenate([words, *waiting]), return_inverse=True)
-        return found, np.bincount(place, np.concatenate([counts, np.ones(size, np.int64)]), len(found)).astype(np.int64)
+        def batch() -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts)], ["code", "count"])
 
-    def batch() -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(counts)], ["code", "count"])
+        for _, texts in slices(batches):
+            waiting.append(keys_of(texts))
+            size += len(waiting[-1])
+            if size > 4 * FLUSH:
+                keys, counts = gathered()
+                waiting, size = [], 0
+                if len(keys) > FLUSH:
+                    yield batch()
+                    keys, counts = keys[:0], counts[:0]
+        keys, counts = gathered()
+        yield batch()
 
-    for _, texts in slices(batches):
-        waiting.append(token_hashes(texts)[0])
-        size += len(waiting[-1])
-        if size > 4 * FLUSH:
-            words, counts = gathered()
-            waiting, size = [], 0
-            if len(words) > FLUSH:
-                yield batch()
-                words, counts = words[:0], counts[:0]
-    words, counts = gathered()
-    yield batch()
+    return count
 
 
 _trie: dict[int, Trie] = {}
@@ -230,22 +268,75 @@ def _opened(sent) -> Trie:
     return _trie[id(value)]
 
 
+def _codes(words: Trie, hashes: np.ndarray) -> np.ndarray:
+    """Places of the words that are on every worker, and hashes from RARE on of the others."""
+    place = words.levels[0].find(hashes)
+    return np.where(place >= 0, place, RARE + (mix(hashes) % np.uint64(NOTHING - RARE)).astype(np.int64)).astype(np.uint32)
+
+
+def _shares(words: Trie, context: np.ndarray, limit: int) -> np.ndarray:
+    """Over how many shards the tokens after each context are dealt: one, unless it is a common word."""
+    counts = words.values[0]
+    frequent = context < len(counts)
+    return np.where(frequent, 1 + counts[np.where(frequent, context, 0)] // limit, 1) if len(counts) else np.ones(len(context), np.int64)
+
+
+def _common_pairs(sent, limit: int):
+    def keys(texts: list[bytes]) -> np.ndarray:
+        """Each common word of the texts with the word after it."""
+        hashes, offsets = token_hashes(texts)
+        code = _codes(_opened(sent), hashes)
+        at = np.setdiff1d(np.arange(len(code)), offsets, assume_unique=True)
+        at = at[_shares(_opened(sent), code[at - 1], limit) > 1]
+        return _pairs(code[at - 1], code[at])
+
+    return keys
+
+
+def _to_shares(sent, shards: int, limit: int):
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The counted pairs of common words, in order, as rows for all shards of the word."""
+        def rows() -> Iterator[pa.RecordBatch]:
+            keys, counts = map(np.concatenate, zip(*waiting))
+            context, word = (keys >> 32).astype(np.uint32), (keys & NOTHING).astype(np.uint32)
+            contexts, starts = np.unique(context, return_index=True)
+            shares = _shares(_opened(sent), contexts, limit)
+            for one, start, end, share in zip(contexts, starts, [*starts[1:], len(keys)], shares):
+                data = packed(context[start:end], np.diff(word[start:end], prepend=np.uint32(0)), counts[start:end])
+                first = int(mix(np.array([one], np.uint64))[0]) % shards
+                for i in range(share):
+                    yield pa.RecordBatch.from_arrays([pa.array([(first + i) % shards], pa.int32()), pa.nulls(1, pa.int64()),
+                                                      pa.array([data], pa.binary()), *[pa.nulls(1, pa.binary())] * 3], _SENT)
+
+        waiting, size = [], 0
+        for batch in batches:
+            waiting.append((batch.column("code").to_numpy(), batch.column("count").to_numpy()))
+            size += batch.num_rows
+            if size > FLUSH:
+                yield from rows()
+                waiting, size = [], 0
+        if size:
+            yield from rows()
+
+    return send
+
+
 _SENT = ["shard", "block", "tokens", "rare", "keys", "sums"]
+_SENT_TYPES = "shard INT, block BIGINT, tokens BINARY, rare BINARY, keys BINARY, sums BINARY"
 _BACK = ["block", "texts", "values", "rare_texts", "rare", "keys"]
 _FOUND = "key BIGINT, code BIGINT, copies BIGINT, n_tokens BIGINT, n_known BIGINT, base DOUBLE, score DOUBLE"
 
 
-def _to_shards(sent, mass: float, shards: int):
+def _to_shards(sent, mass: float, shards: int, limit: int):
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Each block of texts as one row for each shard, and one with the keys and sums of its texts by words alone."""
         def block(number: int) -> Iterator[pa.RecordBatch]:
             hashes, sizes, keys, trains = map(np.concatenate, zip(*waiting))
             words = _opened(sent)
-            place = words.levels[0].find(hashes)
-            frequent = place >= 0
-            code = np.where(frequent, place, RARE + (mix(hashes) % np.uint64(NOTHING - RARE)).astype(np.int64)).astype(np.uint32)
+            code = _codes(words, hashes)
+            frequent = code < RARE
             alone = np.zeros(len(code))
-            alone[frequent] = np.log10((words.values[0][place[frequent]] + 1) / mass)
+            alone[frequent] = np.log10((words.values[0][code[frequent]] + 1) / mass)
             firsts, text = np.cumsum(sizes) - sizes, np.repeat(np.arange(len(sizes), dtype=np.uint32), sizes)
             sums = np.stack([sizes, np.add.reduceat(frequent.astype(float), firsts), np.add.reduceat(alone, firsts)])
             rows = [(number % shards, packed(text[~frequent]), hashes[~frequent].tobytes(), keys.tobytes(), sums.tobytes())]
@@ -256,7 +347,8 @@ def _to_shards(sent, mass: float, shards: int):
             before = np.where(first[at - 1], np.uint32(NOTHING), code[at - 2])
             order = np.argsort(_pairs(code[at - 1], before))
             at, before = at[order], before[order]
-            shard = (mix(code[at - 1].astype(np.uint64)) % np.uint64(shards)).astype(np.int32)
+            share = mix(before.astype(np.uint64)) % _shares(words, code[at - 1], limit).astype(np.uint64)
+            shard = ((mix(code[at - 1].astype(np.uint64)) % np.uint64(shards) + share) % np.uint64(shards)).astype(np.int32)
             order = np.argsort(shard, kind="stable")
             ends = np.searchsorted(shard[order], np.arange(shards + 1))
             for place in np.flatnonzero(np.diff(ends)):
@@ -287,30 +379,16 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     return (tuple(x.as_py() for x in row) for batch in batches for row in zip(*batch.columns))
 
 
-def _in_shards(sent, mass: float, least_count: int):
+def _in_shards(sent, mass: float, least_count: int, limit: int):
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """For each block, what the tokens of a shard add to its texts, and the rare words that the model knows there."""
         def back(*row) -> pa.RecordBatch:
             return pa.RecordBatch.from_arrays([pa.array([row[0]]), *(pa.array([x], pa.binary()) for x in row[1:])], _BACK)
 
-        for _, sent_rows in groupby(_rows(batches), key=lambda row: row[0]):
-            blocks, parts, rare = [], [], []
-            for _, block, tokens, hashes, keys, sums in sent_rows:
-                if keys is not None:
-                    yield back(block, None, sums, tokens, hashes, keys)
-                    continue
-                columns = unpacked(tokens, 4)
-                blocks.append(block)
-                parts.append([*np.cumsum(columns[:2], axis=1, dtype=np.uint32), *columns[2:]])
-                rare.append(np.frombuffer(hashes, np.int64))
-            if not parts:
-                continue
+        def scores(trie: Trie, chunk: list[tuple]) -> Iterator[pa.RecordBatch]:
+            blocks, rare, parts = zip(*chunk)
             ends = np.cumsum([len(part[0]) for part in parts])
             context, before, word, text = (np.concatenate(column) for column in zip(*parts))
-            del parts
-            learned = (text & 1).astype(bool)
-            word_chance = (_opened(sent).values[0] + 1) / mass
-            trie = Trie.open(shard_trie(before[learned], context[learned], word[learned], word_chance, mass, least_count).pack())
             chance, known = token_chances(trie, before, context, word)
             # The sums by words alone have each word's own probability, which does not count for known tokens.
             own = known & (word < RARE)
@@ -320,7 +398,52 @@ def _in_shards(sent, mass: float, least_count: int):
                 other = word[start:end] >= RARE
                 both = other & known[start:end]
                 yield back(block, packed(np.diff(texts, prepend=np.uint32(0))), np.bincount(place, chance[start:end]).astype(np.float32).tobytes(),
-                           packed(text[start:end][both] >> 1), hashes[known[start:end][other]].tobytes(), None)
+                           packed(text[start:end][both] >> 1), np.frombuffer(hashes, np.int64)[known[start:end][other]].tobytes(), None)
+
+        def learned(chunk: list[tuple]) -> tuple[np.ndarray, ...]:
+            context, before, word, text = (np.concatenate(column) for column in zip(*(part for _, _, part in chunk)))
+            trains = (text & 1).astype(bool)
+            return before[trains], context[trains], word[trains]
+
+        word_chance = (_opened(sent).values[0] + 1) / mass
+        for _, sent_rows in groupby(_rows(batches), key=lambda row: row[0]):
+            with tempfile.TemporaryFile() as file:
+                chunk, size, chunks, triples, contexts = [], 0, 0, None, []
+                followers = [np.zeros((3, 0), np.uint32)]
+                for _, block, tokens, hashes, keys, sums in sent_rows:
+                    if keys is not None:
+                        yield back(block, None, sums, tokens, hashes, keys)
+                    elif block is None:
+                        context, word, count = unpacked(tokens, 3)
+                        followers.append(np.stack([context, np.cumsum(word, dtype=np.uint32), count]))
+                    else:
+                        columns = unpacked(tokens, 4)
+                        chunk.append((block, hashes, (*np.cumsum(columns[:2], axis=1, dtype=np.uint32), *columns[2:])))
+                        contexts.append(np.unique(chunk[-1][2][0][_shares(_opened(sent), chunk[-1][2][0], limit) > 1]))
+                        size += columns.shape[1]
+                    if size > 2 * limit:  # more than most shards get
+                        new = learned(chunk)
+                        new = (*new, np.ones(len(new[0]), np.int64))
+                        triples = distinct_triples(*(new if triples is None else map(np.concatenate, zip(triples, new))))
+                        pickle.dump(chunk, file)
+                        chunk, size, chunks = [], 0, chunks + 1
+                if not contexts:
+                    continue
+                tokens = learned(chunk) if chunk else (np.zeros(0, np.uint32),) * 3
+                if triples is not None:
+                    tokens = tuple(map(np.concatenate, zip(triples, (*tokens, np.ones(len(tokens[0]), np.int64)))))
+                common = np.unique(np.concatenate(contexts))
+                split = (common, _opened(sent).values[0][common]) if len(common) else None
+                # Pairs of a common word may come without any token after it.
+                followers = np.concatenate(followers, axis=1)
+                followers = followers[:, np.isin(followers[0], common)]
+                trie = Trie.open(shard_trie(*tokens[:3], word_chance, mass, least_count, *tokens[3:] or [None], split, followers).pack())
+                del tokens, triples
+                if chunk:
+                    yield from scores(trie, chunk)
+                file.seek(0)
+                for _ in range(chunks):
+                    yield from scores(trie, pickle.load(file))
 
     return look_up
 
@@ -361,7 +484,7 @@ def score_texts(documents: DataFrame, trains: Column | bool = True, least_count:
     added = ["n_tokens", "n_known", "train_tokens", "base_score", "score"]
     learns = F.coalesce(trains if isinstance(trains, Column) else F.lit(trains), F.lit(False))
     rows = documents.select(row_key().alias("key"), learns.alias("trains"), "text")
-    words = stored(rows.where("trains").select("text").mapInArrow(_word_counts, "code BIGINT, count BIGINT")
+    words = stored(rows.where("trains").select("text").mapInArrow(_counts(lambda texts: token_hashes(texts)[0]), "code BIGINT, count BIGINT")
                    .groupBy("code").agg(F.sum("count").alias("count")), "word-counts")
     tokens, distinct = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
     mass = float(tokens + distinct + 1)  # of all words with one added to each, and to an unknown one
@@ -372,9 +495,13 @@ def score_texts(documents: DataFrame, trains: Column | bool = True, least_count:
         Trie([EliasFano.build(codes[order])], [frequent["count"].to_numpy()[order]]).pack())
 
     shards = 1 + tokens // SHARD_TOKENS
-    looked_up = (rows.mapInArrow(_to_shards(sent, mass, shards), "shard INT, block BIGINT, tokens BINARY, rare BINARY, keys BINARY, sums BINARY")
-                 .repartition(shards, "shard").sortWithinPartitions("shard")
-                 .mapInArrow(_in_shards(sent, mass, least_count),
+    sent_rows = rows.mapInArrow(_to_shards(sent, mass, shards, SHARD_TOKENS), _SENT_TYPES)
+    if len(frequent) and frequent["count"].to_numpy().max() >= SHARD_TOKENS:
+        pairs = (rows.where("trains").select("text").mapInArrow(_counts(_common_pairs(sent, SHARD_TOKENS)), "code BIGINT, count BIGINT")
+                 .groupBy("code").agg(F.sum("count").alias("count")).where(F.col("count") >= least_count).sortWithinPartitions("code"))
+        sent_rows = sent_rows.union(pairs.mapInArrow(_to_shares(sent, shards, SHARD_TOKENS), _SENT_TYPES))
+    looked_up = (sent_rows.repartition(shards, "shard").sortWithinPartitions("shard")
+                 .mapInArrow(_in_shards(sent, mass, least_count, SHARD_TOKENS),
                              "block BIGINT, texts BINARY, values BINARY, rare_texts BINARY, rare BINARY, keys BINARY"))
     found = stored(looked_up.repartition("block").sortWithinPartitions("block", F.col("keys").isNull())
                    .mapInArrow(_in_blocks, _FOUND), "token-scores")
