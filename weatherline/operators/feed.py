@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,9 +20,18 @@ KINDS = {int: "integer", float: "fraction", complex: "nonfinite", str: "string",
          type(None): "null", list: "array", dict: "object"}
 
 
-@F.udf(T.MapType(T.StringType(), T.StringType()), useArrow=True)
-def field_kinds(value: bytes) -> dict[str, str] | None:
-    """The kind of each top-level field of a JSON object, the last of repeated names; NULL for other values."""
+@lru_cache(10_000)
+def _shape(fields: tuple[tuple[str, str], ...]) -> str:
+    return json.dumps(sorted(fields))
+
+
+@F.udf(T.StringType(), useArrow=True)
+def field_kinds(value: bytes) -> str | None:
+    """The names and kinds of a JSON object's top-level fields, in order, as JSON; NULL for other values.
+
+    The last of repeated names counts. One text for each object costs far less
+    to return, and to compare, than a map.
+    """
     try:
         # Only kinds matter, so numbers of any length are read as 0.
         fields = json.loads(bytes(value or b"").decode().removeprefix("\ufeff"), parse_int=lambda _: 0, parse_constant=lambda _: 0j)
@@ -29,7 +39,7 @@ def field_kinds(value: bytes) -> dict[str, str] | None:
         return None
     if not isinstance(fields, dict):
         return None
-    return {name.encode("utf-8", "replace").decode(): KINDS[type(v)] for name, v in fields.items()}
+    return _shape(tuple({name.encode("utf-8", "replace").decode(): KINDS[type(v)] for name, v in fields.items()}.items()))
 
 
 def _time_without(shapes: DataFrame, time: str, order: Column) -> DataFrame:
@@ -54,11 +64,12 @@ def message_fields(parsed: DataFrame) -> DataFrame:
     few sets.
     """
     objects = parsed.where("reason is null or reason in ('no_city', 'bad_timestamp')")
-    kinds = F.array_sort(F.map_entries(field_kinds("value")))
     times = [F.min("first_sent").alias("first_sent"), F.max("last_sent").alias("last_sent")]
-    profiles = reuse(objects.select(*RECORD_KEY, "timestamp", kinds.alias("fields")).where("fields is not null").distinct()
-                     .groupBy("fields").agg(F.count(F.lit(1)).alias("n_records"), F.min("timestamp").alias("first_sent"),
-                                            F.max("timestamp").alias("last_sent")))
+    profiles = reuse(objects.select(*RECORD_KEY, "timestamp", field_kinds("value").alias("shape")).where("shape is not null").distinct()
+                     .groupBy("shape").agg(F.count(F.lit(1)).alias("n_records"), F.min("timestamp").alias("first_sent"),
+                                           F.max("timestamp").alias("last_sent"))
+                     .withColumn("fields", F.transform(F.from_json("shape", "array<array<string>>"),
+                                                       lambda pair: F.struct(pair[0].alias("key"), pair[1].alias("value")))))
     present = (profiles.select(F.inline("fields").alias("field_name", "kind"), "n_records", "first_sent", "last_sent")
                .groupBy("field_name", "kind").agg(F.sum("n_records").alias("n_records"), *times))
     shapes = profiles.groupBy(F.col("fields.key").alias("names")).agg(F.sum("n_records").alias("n_records"), *times)
