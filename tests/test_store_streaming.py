@@ -21,6 +21,7 @@ from weatherline.plans import views
 from weatherline.schemas import MESSAGE_SCHEMA, SNAPSHOT_COLUMNS
 from weatherline.session import scratch_path
 from weatherline.sources.landed import read_messages
+from weatherline.streaming import consumer
 from weatherline.streaming import jobs as stream_jobs
 from weatherline.streaming.consumer import run_until_caught_up, start_consumer
 
@@ -334,3 +335,17 @@ def test_store_upkeep_report(spark, odd):
             assert rows.pop((name, date)) == (sum(kept), len(kept) - sum(kept))
     assert all(name == "current_weather" and expired == 0 for (name, _), (_, expired) in rows.items())
     assert sum(kept for kept, _ in rows.values()) == len({r["city"] for r in enriched})
+
+
+def test_a_restarted_consumer_catches_up_at_once(spark, tmp_path, monkeypatch):
+    # Records made up for the test.
+    at = dt.datetime(2026, 3, 8, 12, tzinfo=dt.timezone.utc)
+    rows = [(None, f'{{"city": "City {i % 3}", "timestamp": "{at.isoformat()}"}}'.encode(), "made-up", 0, i, at, 0) for i in range(50)]
+    names = ["key", "value", "topic", "partition", "offset", "timestamp", "timestampType"]
+    (spark.createDataFrame([dict(zip(names, r)) for r in rows], MESSAGE_SCHEMA).repartition(5)
+     .write.parquet(f"{tmp_path}/messages.parquet"))
+    batches = []
+    apply_batch = consumer.apply_batch
+    monkeypatch.setattr(consumer, "apply_batch", lambda *args, **kwargs: batches.append(args[3]) or apply_batch(*args, **kwargs))
+    assert sorted(r.seq for r in stream_jobs.stream_resume(spark, str(tmp_path)).collect()) == list(range(50))
+    assert max(batches) <= 1

@@ -60,16 +60,18 @@ def stream_resume(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
 
     The first run takes one landed file per micro-batch and is stopped as soon as
     one has begun, wherever it is then; a batch cut off half-way is run again and
-    rewrites only its own partitions.
+    rewrites only its own partitions. All that landed since then is one more batch,
+    so catching up does not take longer for many small files.
     """
     root = scratch_path(spark, "resume")
     store = tables.TableStore(f"{root}/tables")
     first = start_consumer(message_stream(spark, folder, max_files_per_trigger=1), store, f"{root}/checkpoint",
                            trigger="availableNow", as_of=as_of)
-    while first.isActive and not first.status["isTriggerActive"]:
+    # Data is available once the batch's offsets are in the checkpoint. Stopped while they are written, it can't be resumed.
+    while first.isActive and not first.status["isDataAvailable"]:
         first.awaitTermination(0.1)
     first.stop()
-    consume(spark, folder, "resume", as_of=as_of, max_files_per_trigger=1, root=root)
+    consume(spark, folder, "resume", as_of=as_of, root=root)
     return tables.read_history(spark, store, tables.published_batch(spark, store))
 
 
