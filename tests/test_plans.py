@@ -6,6 +6,7 @@ import re
 
 import pytest
 
+from weatherline.operators.storms import storm_events
 from weatherline.plans import reports
 
 
@@ -47,6 +48,8 @@ def test_scans_read_only_needed_columns(spark, small):
     assert schemas == ["value:binary,topic:string,partition:int,offset:bigint"]
 
 
-def test_storms_are_not_gathered_in_the_driver(spark, small):
-    plan = _plan(reports.storm_events(spark, small))
+def test_storms_are_not_gathered_in_the_driver(spark):
+    reports_of_storms = spark.range(40).selectExpr("id * 1.0D as latitude", "id * 2.0D as longitude", "95 as weather_code",
+                                                   "timestamp_seconds(id * 1800) as timestamp")
+    plan = _plan(storm_events(reports_of_storms))
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
