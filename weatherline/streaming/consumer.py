@@ -11,6 +11,7 @@ skipped, so a restart from the checkpoint loses and repeats nothing.
 from __future__ import annotations
 
 from datetime import datetime
+from threading import Event
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -74,15 +75,18 @@ def _trigger(trigger: str | None) -> dict:
 def start_consumer(stream: DataFrame, store: TableStore, checkpoint: str,
                    trigger: str | None = DEFAULT_TRIGGER, as_of=None,
                    retention_hours: float = RETENTION_HOURS,
-                   outputs: tuple[str, ...] = ALL_OUTPUTS) -> StreamingQuery:
+                   outputs: tuple[str, ...] = ALL_OUTPUTS, begun: Event | None = None) -> StreamingQuery:
     """Start the consumer; each micro-batch is applied to ``store``.
 
     ``trigger`` is a processing-time interval such as ``"30 seconds"``, or
     ``"availableNow"`` to process what exists and stop. ``as_of`` fixes the
-    retention clock (default: the time each batch runs).
+    retention clock (default: the time each batch runs). ``begun`` is set once a
+    batch has begun; its offsets are in the checkpoint by then.
     """
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
+        if begun is not None:
+            begun.set()
         apply_batch(batch.sparkSession, store, batch, batch_id,
                     as_of=as_of, retention_hours=retention_hours, outputs=outputs)
 

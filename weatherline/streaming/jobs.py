@@ -9,6 +9,8 @@ Kafka (:func:`weatherline.streaming.consumer.message_stream`).
 
 from __future__ import annotations
 
+from threading import Event
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -66,10 +68,10 @@ def stream_resume(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
     root = scratch_path(spark, "resume")
     store = tables.TableStore(f"{root}/tables")
     first = start_consumer(message_stream(spark, folder, max_files_per_trigger=1), store, f"{root}/checkpoint",
-                           trigger="availableNow", as_of=as_of)
-    # Data is available once the batch's offsets are in the checkpoint. Stopped while they are written, it can't be resumed.
-    while first.isActive and not first.status["isDataAvailable"]:
-        first.awaitTermination(0.1)
+                           trigger="availableNow", as_of=as_of, begun=(begun := Event()))
+    # Stopped while a batch's offsets are written to the checkpoint, it can't be resumed.
+    while first.isActive and not begun.wait(0.1):
+        pass
     first.stop()
     consume(spark, folder, "resume", as_of=as_of, root=root)
     return tables.read_history(spark, store, tables.published_batch(spark, store))
