@@ -337,6 +337,25 @@ def test_store_upkeep_report(spark, odd):
     assert sum(kept for kept, _ in rows.values()) == len({r["city"] for r in enriched})
 
 
+def test_upkeep_fills_its_store_in_the_order_of_the_topic(spark, odd, monkeypatch):
+    spans, files = [], []
+    apply_batch, upkeep = consumer.apply_batch, tables.upkeep
+
+    def seen(*args, **kwargs):
+        spans.append(args[2].agg(F.min("offset"), F.max("offset")).first())
+        return apply_batch(*args, **kwargs)
+
+    def filled(spark, store, *args):
+        files.extend(spark.read.parquet(f"{store.root}/../messages.parquet").inputFiles())
+        upkeep(spark, store, *args)
+
+    monkeypatch.setattr(consumer, "apply_batch", seen)
+    monkeypatch.setattr(tables, "upkeep", filled)
+    stream_jobs.store_upkeep(spark, odd)
+    assert len(spans) == 4 and all(a[1] < b[0] for a, b in zip(spans, spans[1:]))
+    assert len(files) > 4  # no batch is left to a single task
+
+
 def test_a_restarted_consumer_catches_up_at_once(spark, tmp_path, monkeypatch):
     # Records made up for the test.
     at = dt.datetime(2026, 3, 8, 12, tzinfo=dt.timezone.utc)

@@ -15,6 +15,8 @@ Layout under one root folder (one root per stream checkpoint):
   readers take the highest committed N and never see a half-applied batch.
 * ``positions/version=V/batch_id=N/`` - the topic positions that a batch applied,
   as spans of successive offsets in the order of the topic.
+* ``work/`` - the rows of the batch being applied, parsed and enriched; empty
+  between batches.
 
 Applying a batch:
 
@@ -25,7 +27,7 @@ Applying a batch:
    first and the last of these records are read. Copies inside the batch are
    removed by the decoder. So each record is applied once for any split of the
    input into batches, in any order.
-3. Decode once, checkpoint, then write rejects, history, alerts and the new
+3. Decode once, keep the rows as a table, then write rejects, history, alerts and the new
    snapshot (for each city the record of the greatest offset so far), then the
    positions and the commit.
 
@@ -52,8 +54,6 @@ from weatherline.operators.latest import latest_per_city
 from weatherline.operators.row_ids import with_row_ids
 from weatherline.operators.sequences import level_changes
 from weatherline.plans.views import RETENTION_HOURS, as_of_column
-from weatherline.session import reuse
-from weatherline.sources.landed import spread_over_cores
 from weatherline.schemas import (
     ALERT_COLUMNS, ALERT_SCHEMA, ENRICHED_COLUMNS, ENRICHED_TYPES, HISTORY_COLUMNS,
     HISTORY_SCHEMA, MESSAGE_SCHEMA, REJECT_COLUMNS, REJECT_SCHEMA, SNAPSHOT_COLUMNS, SNAPSHOT_SCHEMA, struct_of,
@@ -201,6 +201,13 @@ def _overwrite_with_nothing(spark: SparkSession, path: str, schema) -> None:
     spark.createDataFrame([], schema).write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
 
 
+def _work(spark: SparkSession, store: TableStore, name: str, rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once for all that a batch writes; columns that a reader doesn't need are not read again."""
+    path = store.path(f"work/{name}")
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def _retained(rows: DataFrame, cutoff: int | None) -> DataFrame:
     return rows if cutoff is None else rows.where(F.col("timestamp") >= F.timestamp_micros(F.lit(cutoff)))
 
@@ -227,7 +234,7 @@ def apply_batch(spark: SparkSession, store: TableStore, batch: DataFrame, batch_
         return False
     known = {} if state.batch_id is None else {
         (r["topic"], r["partition"]): r["max_offset"] for r in _high_water(spark, store, state).collect()}
-    fresh = spread_over_cores(batch)
+    fresh = batch
     if known:
         # One row per topic partition: a bounded broadcast side.
         marks = spark.createDataFrame([(*k, v) for k, v in known.items()], "topic STRING, partition INT, max_offset BIGINT")
@@ -238,11 +245,13 @@ def apply_batch(spark: SparkSession, store: TableStore, batch: DataFrame, batch_
         bounds = late.groupBy("topic", "partition").agg(F.min("offset").alias("first"), F.max("offset").alias("last")).collect()
         if bounds:
             fresh = fresh.unionByName(late.join(_applied(late, _spans(spark, store, state, bounds)), RECORD_KEY, "left_anti"))
-    # Parsed once. The raw bytes are kept only where the rejects need them.
+    # Parsed once. The raw bytes are kept only where the rejects need them. The splits of landed files may hold
+    # most rows in a few of them, and parsing costs far more than dealing the rows out.
     records = fresh
     if outputs != ("landed",):
+        tasks = max(spark.sparkContext.defaultParallelism, batch.rdd.getNumPartitions())
         undecoded = {c: F.when(F.col("reason").isNotNull(), F.col(c)) for c in ("key", "value")}
-        records = reuse(parse_records(fresh).withColumns(undecoded))
+        records = _work(spark, store, "parsed", parse_records(fresh.repartition(tasks)).withColumns(undecoded))
     # The new high marks are one row per topic partition, so they can be
     # brought to the driver; no rows at all means an empty batch.
     batch_marks = records.groupBy("topic", "partition").agg(F.max("offset").alias("max_offset")).collect()
@@ -262,17 +271,22 @@ def apply_batch(spark: SparkSession, store: TableStore, batch: DataFrame, batch_
     _write_spans(spans, f"{store.path('positions', state.version)}/batch_id={batch_id}")
     cutoff = _later(_cutoff_micros(spark, as_of, retention_hours), state.cutoff)
     _commit(spark, store, _State(batch_id, state.version, cutoff), known, "overwrite")
+    if outputs != ("landed",):
+        for name in ("parsed", "enriched"):
+            _overwrite_with_nothing(spark, store.path(f"work/{name}"), SPAN_SCHEMA)
     return True
 
 
 def _joined_spans(spans: DataFrame) -> DataFrame:
     """Spans of offsets, those that touch within a range of 2^SPAN_BITS offsets made one."""
-    part = ["topic", "partition", F.shiftright("first", SPAN_BITS)]
+    part = ["topic", "partition", "range"]
     order = Window.partitionBy(*part).orderBy("first", "last")
     reached = F.max("last").over(order.rowsBetween(Window.unboundedPreceding, -1))
     begins = F.coalesce((F.col("first") > reached + 1).cast("int"), F.lit(1))
-    numbered = spans.distinct().withColumn("begins", begins).withColumn("run", F.sum("begins").over(order))
-    return (numbered.groupBy(*[p if isinstance(p, str) else p.alias("range") for p in part], "run")
+    # With the range as a column, both windows and the totals need the rows dealt out and sorted only once.
+    numbered = (spans.distinct().withColumn("range", F.shiftright("first", SPAN_BITS)).repartition(*part)
+                .withColumn("begins", begins).withColumn("run", F.sum("begins").over(order)))
+    return (numbered.groupBy(*part, "run")
             .agg(F.min("first").alias("first"), F.max("last").alias("last")).select("topic", "partition", "first", "last"))
 
 
@@ -312,7 +326,7 @@ def _write_outputs(spark: SparkSession, store: TableStore, parsed: DataFrame, ba
         rejects = rejected(parsed).select(*REJECT_COLUMNS, bid)
         (rejects.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
                 .partitionBy("batch_id").parquet(store.path("rejects")))
-    enriched = reuse(enrich(accepted(parsed)))
+    enriched = _work(spark, store, "enriched", enrich(accepted(parsed)))
     if "enriched" in outputs:
         _write_partitioned(enriched.select(*ENRICHED_COLUMNS, bid), store.path("enriched"))
     if "history" in outputs:

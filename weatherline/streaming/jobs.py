@@ -84,9 +84,13 @@ def store_upkeep(spark: SparkSession, folder: str, as_of=AS_OF, hours: float = R
     afterwards and how many have expired.
     """
     root = scratch_path(spark, "upkeep")
-    (read_messages(spark, folder).repartitionByRange(4, "offset").sortWithinPartitions("partition", "offset")
-     .write.parquet(f"{root}/messages.parquet"))
-    store = consume(spark, root, "upkeep", as_of=as_of, max_files_per_trigger=1, root=root, retention_hours=None)
+    messages, offset = read_messages(spark, folder), F.col("offset")
+    quarters = sorted(set(messages.agg(F.percentile_approx("offset", [0.25, 0.5, 0.75], 1000)).first()[0] or []))
+    # The topic lands a quarter at a time, in its order and in as many files as it was read in splits.
+    for after, last in zip([None, *quarters], [*quarters, None]):
+        part = messages if after is None else messages.where(offset > after)
+        (part if last is None else part.where(offset <= last)).write.mode("append").parquet(f"{root}/messages.parquet")
+        store = consume(spark, root, "upkeep", as_of=as_of, root=root, retention_hours=None)
     batch = tables.published_batch(spark, store)
     snapshot = tables.read_snapshot(spark, store, batch)
     # Counted before upkeep replaces the files.
