@@ -4,8 +4,10 @@ import hashlib
 import math
 import os
 from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -350,6 +352,28 @@ def test_tokens_after_a_common_word_are_dealt_over_shards(spark):
     assert dealt.agg(F.sum("n"), F.max("n") < 10_000).first() == (99_900 + 100, True)
 
 
+def test_texts_go_to_many_shards_in_few_batches(monkeypatch):
+    monkeypatch.setattr(ngrams, "TaskContext", SimpleNamespace(get=lambda: SimpleNamespace(partitionId=lambda: 0)))
+    texts = [" ".join(f"w{i * j % 997}" for j in range(300)) for i in range(50)]
+    hashes, counts = np.unique(ngrams.token_hashes([t.encode() for t in texts])[0], return_counts=True)
+    sent = SimpleNamespace(value=ngrams.Trie([ngrams.EliasFano.build(hashes)], [counts]).pack())
+    rows = pa.RecordBatch.from_pydict({"key": list(range(50)), "trains": [True] * 50, "text": texts})
+    batches = list(ngrams._to_shards(sent, 1e5, 400, 10**6)(iter([rows])))
+    assert len(batches) <= 16
+    assert len({s for b in batches for s in b.column("shard").to_pylist()}) > 300
+    assert sum(len(t) for b in batches for t, k in zip(b.column("tokens").to_pylist(), b.column("keys").to_pylist()) if k is None) == 16 * 50 * 300
+
+
+def test_tokens_are_as_different_as_their_words():
+    texts = [b"", b" ", b"A b\0 a\0 b a", b"x" * 40 + b" " + b"X" * 40 + b" y" * 3, b"\t\n\x0b\x0c\r a\x1c ", "é É 中文".encode(),
+             b"abcdefgh abcdefghi ABCDEFGH abcdefghijklmnopq " * 2, b"\0 \0\0", b"z" * 32 + b" " + b"z" * 33]
+    tokens = [w for t in texts for w in [*t.lower().split(), b"\n"]]
+    hashes, offsets = ngrams.token_hashes(texts)
+    assert np.diff(offsets).tolist() == [len(t.split()) + 1 for t in texts]
+    assert len(hashes) == len(tokens)
+    assert len(set(zip(tokens, hashes.tolist()))) == len(set(tokens)) == len(set(hashes.tolist()))
+
+
 def test_elias_fano_finds_members_only():
     rng = np.random.default_rng(3)
     for top in (50, 10**4, 2**40, 2**63):

@@ -14,7 +14,8 @@ of all pairs that begin with the common word. A shard's own tokens wait in a fil
 
 Each level of a trie is an Elias-Fano sequence of places in the level above and
 words, next to quantised smoothed probabilities. It is mapped into memory, and
-searched for the successor of a word within its context.
+searched for the successor of a word within its context. A shard looks up each
+triple of words once, whatever number of tokens has it, and all of them together.
 """
 
 from __future__ import annotations
@@ -27,14 +28,16 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weatherline.llm.common import held_out, mix, read_table, row_key, slices, word_hashes
+from weatherline.llm.common import held_out, mix, read_table, row_key, slices
 from weatherline.session import stored
 
-END = b"\n"                 # token after the last word; no word is white space
+END = np.uint64(10)         # hash of the token after the last word
+LONG_WORD = 32              # bytes; longer words are hashed one by one
 ONE_IN = 4_000_000          # words with at least this share of the tokens, so at most as many, are on every worker
 LEAST_COUNT = 2             # of longer n-grams in the model
 DISCOUNT = 0.5              # taken from each count for what was not seen
@@ -52,10 +55,6 @@ class EliasFano:
 
     def __init__(self, count: int, shift: int, high: np.ndarray, low: np.ndarray):
         self.count, self.shift, self.high, self.low = count, shift, high, low
-        tops = np.flatnonzero(np.unpackbits(high))[:count] - np.arange(count)
-        # Where each high part begins: what selecting its bit in ``high`` gives.
-        self.starts = np.searchsorted(tops, np.arange((int(tops[-1]) if count else 0) + 2))
-        self.rounds = int(np.diff(self.starts).max(initial=0)).bit_length()
 
     @classmethod
     def build(cls, values: np.ndarray) -> EliasFano:
@@ -68,23 +67,17 @@ class EliasFano:
         kind = {8: np.uint8, 16: np.uint16, 32: np.uint32, 56: np.uint64}[width]
         return cls(len(values), width, np.packbits(bits), (values & np.uint64((1 << width) - 1)).astype(kind))
 
+    def decoded(self) -> np.ndarray:
+        tops = np.flatnonzero(np.unpackbits(self.high))[:self.count] - np.arange(self.count)
+        return tops.astype(np.uint64) << np.uint64(self.shift) | self.low
+
     def find(self, values: np.ndarray) -> np.ndarray:
-        """The place of each value in the sequence, or -1."""
-        values = values.astype(np.uint64)
+        """The place of each value in the sequence, or -1. Decodes the sequence once for all of them."""
         if not self.count:
             return np.full(len(values), -1)
-        top = (values >> np.uint64(self.shift)).astype(np.int64)
-        there = top < len(self.starts) - 1
-        top[~there] = 0
-        first, last = self.starts[top], self.starts[top + 1]
-        stop, low = last.copy(), (values & np.uint64((1 << self.shift) - 1)).astype(self.low.dtype)
-        for _ in range(self.rounds):  # the successor of the low part among those with this high part
-            middle = (first + last) >> 1
-            less = (first < last) & (self.low[np.minimum(middle, self.count - 1)] < low)
-            first, last = np.where(less, middle + 1, first), np.where(less, last, middle)
-        found = there & (first < stop)
-        found &= self.low[np.minimum(first, self.count - 1)] == low
-        return np.where(found, first, -1)
+        members, values = self.decoded(), values.astype(np.uint64)
+        place = np.minimum(np.searchsorted(members, values), self.count - 1)
+        return np.where(members[place] == values, place, -1)
 
 
 class Trie:
@@ -134,7 +127,28 @@ def quantised(chances: np.ndarray) -> np.ndarray:
 
 def token_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the tokens of all texts, A-Z in lower case, and the offset of each text."""
-    return word_hashes([[*t.lower().split(), END] for t in texts])
+    joined = b" ".join([b"", *texts, bytes(8)]).lower()
+    data = np.frombuffer(joined, np.uint8)
+    space = (data == 32) | (data - np.uint8(9) < 5)
+    edges = np.flatnonzero(space[1:] != space[:-1]) + 1
+    starts, ends = edges[:-1:2], edges[1::2]  # the last edge begins the zeros
+    sizes = ends - starts
+    hashes = mix(sizes.astype(np.uint64))
+    eights = np.ndarray(len(data) - 7, "<u8", data, 0, (1,))
+    for at in range(0, LONG_WORD, 8):
+        more = np.flatnonzero(sizes > at) if at else slice(None)
+        unused = np.maximum(8 - (sizes[more] - at), 0).astype(np.uint64) * np.uint64(8)
+        hashes[more] = mix(hashes[more] + (eights[starts[more] + at] << unused))
+    for i in np.flatnonzero(sizes > LONG_WORD).tolist():
+        hashes[i] = xxhash.xxh64_intdigest(joined[starts[i]:ends[i]])
+
+    firsts = np.cumsum([1, *(len(t) + 1 for t in texts)])
+    offsets = np.searchsorted(starts, firsts) + np.arange(len(firsts))
+    tokens = np.full(offsets[-1], END)
+    is_word = np.ones(len(tokens), bool)
+    is_word[offsets[1:] - 1] = False
+    tokens[is_word] = hashes
+    return tokens, offsets
 
 
 def _pairs(first: np.ndarray, second: np.ndarray) -> np.ndarray:
@@ -148,12 +162,14 @@ def _counted(keys: np.ndarray, copies: np.ndarray | None) -> tuple[np.ndarray, n
     return found, np.bincount(place, copies, len(found)).astype(np.int64)
 
 
-def distinct_triples(before: np.ndarray, context: np.ndarray, word: np.ndarray, copies: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The same tokens with each triple of words once, and its copies added up."""
+def distinct_triples(before: np.ndarray, context: np.ndarray, word: np.ndarray,
+                     copies: np.ndarray) -> tuple[tuple[np.ndarray, ...], np.ndarray]:
+    """The same tokens with each triple of words once, in order, and its copies added up; and the triple of each token."""
     pairs, pair = np.unique(_pairs(context, before), return_inverse=True)
-    triples, counts = _counted(_pairs(pair, word), copies)
+    triples, place = np.unique(_pairs(pair, word), return_inverse=True)
     of = pairs[(triples >> np.uint64(32)).astype(np.int64)]
-    return of.astype(np.uint32), (of >> np.uint64(32)).astype(np.uint32), triples.astype(np.uint32), counts
+    return (of.astype(np.uint32), (of >> np.uint64(32)).astype(np.uint32), triples.astype(np.uint32),
+            np.bincount(place, copies, len(triples)).astype(np.int64)), place.astype(np.uint32)
 
 
 def shard_trie(before: np.ndarray, context: np.ndarray, word: np.ndarray, word_chance: np.ndarray, mass: float,
@@ -235,8 +251,12 @@ def _counts(keys_of):
         keys, counts, waiting, size = np.zeros(0, np.uint64), np.zeros(0, np.int64), [], 0
 
         def gathered() -> tuple[np.ndarray, np.ndarray]:
-            found, place = np.unique(np.concatenate([keys, *waiting]), return_inverse=True)
-            return found, np.bincount(place, np.concatenate([counts, np.ones(size, np.int64)]), len(found)).astype(np.int64)
+            new, times = np.unique(np.concatenate([keys[:0], *waiting]), return_counts=True)
+            both = np.concatenate([keys, new])
+            order = np.argsort(both, kind="stable")  # merges the two sorted parts
+            both = both[order]
+            firsts = np.flatnonzero(np.r_[True, both[1:] != both[:-1]][:len(both)])
+            return both[firsts], np.add.reduceat(np.concatenate([counts, times])[order], firsts) if len(both) else counts
 
         def batch() -> pa.RecordBatch:
             return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts)], ["code", "count"])
@@ -285,10 +305,11 @@ def _common_pairs(sent, limit: int):
     def keys(texts: list[bytes]) -> np.ndarray:
         """Each common word of the texts with the word after it."""
         hashes, offsets = token_hashes(texts)
-        code = _codes(_opened(sent), hashes)
-        at = np.setdiff1d(np.arange(len(code)), offsets, assume_unique=True)
-        at = at[_shares(_opened(sent), code[at - 1], limit) > 1]
-        return _pairs(code[at - 1], code[at])
+        words = _opened(sent)
+        after = np.r_[False, np.isin(hashes[:-1], words.levels[0].decoded()[words.values[0] >= limit])]
+        after[offsets[:-1]] = False
+        at = np.flatnonzero(after)
+        return _pairs(_codes(words, hashes[at - 1]), _codes(words, hashes[at]))
 
     return keys
 
@@ -332,13 +353,16 @@ def _to_shards(sent, mass: float, shards: int, limit: int):
         """Each block of texts as one row for each shard, and one with the keys and sums of its texts by words alone."""
         def block(number: int) -> Iterator[pa.RecordBatch]:
             hashes, sizes, keys, trains = map(np.concatenate, zip(*waiting))
+            waiting.clear()
             words = _opened(sent)
-            code = _codes(words, hashes)
+            distinct, place = np.unique(hashes, return_inverse=True)
+            code = _codes(words, distinct)[place]
+            del distinct, place
             frequent = code < RARE
-            alone = np.zeros(len(code))
-            alone[frequent] = np.log10((words.values[0][code[frequent]] + 1) / mass)
+            alone = np.append(word_chance, 0)[np.minimum(code, len(word_chance))]
             firsts, text = np.cumsum(sizes) - sizes, np.repeat(np.arange(len(sizes), dtype=np.uint32), sizes)
             sums = np.stack([sizes, np.add.reduceat(frequent.astype(float), firsts), np.add.reduceat(alone, firsts)])
+            del alone
             rows = [(number % shards, packed(text[~frequent]), hashes[~frequent].tobytes(), keys.tobytes(), sums.tobytes())]
 
             first = np.zeros(len(code), bool)
@@ -347,20 +371,27 @@ def _to_shards(sent, mass: float, shards: int, limit: int):
             before = np.where(first[at - 1], np.uint32(NOTHING), code[at - 2])
             order = np.argsort(_pairs(code[at - 1], before))
             at, before = at[order], before[order]
-            share = mix(before.astype(np.uint64)) % _shares(words, code[at - 1], limit).astype(np.uint64)
-            shard = ((mix(code[at - 1].astype(np.uint64)) % np.uint64(shards) + share) % np.uint64(shards)).astype(np.int32)
-            order = np.argsort(shard, kind="stable")
+            context = code[at - 1]
+            starts = np.flatnonzero(np.r_[True, context[1:] != context[:-1]][:len(context)])
+            shard = np.repeat((mix(context[starts].astype(np.uint64)) % np.uint64(shards)).astype(np.int32), np.diff(starts, append=len(context)))
+            shares = _shares(words, context, limit)
+            dealt = np.flatnonzero(shares > 1)
+            shard[dealt] = (shard[dealt] + (mix(before[dealt].astype(np.uint64)) % shares[dealt].astype(np.uint64)).astype(np.int32)) % shards
+            order = np.argsort(shard.astype(np.uint16) if shards <= 1 << 16 else shard, kind="stable")  # short numbers sort faster
             ends = np.searchsorted(shard[order], np.arange(shards + 1))
             for place in np.flatnonzero(np.diff(ends)):
                 mine = order[ends[place]:ends[place + 1]]
                 tokens = at[mine]
-                columns = packed(np.diff(code[tokens - 1], prepend=np.uint32(0)), np.diff(before[mine], prepend=np.uint32(0)),
+                columns = packed(np.diff(context[mine], prepend=np.uint32(0)), np.diff(before[mine], prepend=np.uint32(0)),
                                  code[tokens], text[tokens] * 2 + trains[text[tokens]])
                 rows.append((int(place), columns, hashes[tokens[~frequent[tokens]]].tobytes(), None, None))
-            for shard, *data in rows:
-                yield pa.RecordBatch.from_arrays([pa.array([shard], pa.int32()), pa.array([number]),
-                                                  *(pa.array([x], pa.binary()) for x in data)], _SENT)
+            some = -(-len(rows) // 16)  # small batches, however many shards there are
+            for i in range(0, len(rows), some):
+                shard, *data = zip(*rows[i:i + some])
+                yield pa.RecordBatch.from_arrays([pa.array(shard, pa.int32()), pa.array([number] * len(shard)),
+                                                  *(pa.array(x, pa.binary()) for x in data)], _SENT)
 
+        word_chance = np.log10((_opened(sent).values[0] + 1) / mass)
         waiting, size, number = [], 0, TaskContext.get().partitionId() << 32
         for rows, texts in slices(batches):
             hashes, offsets = token_hashes(texts)
@@ -382,28 +413,36 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
 def _in_shards(sent, mass: float, least_count: int, limit: int):
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """For each block, what the tokens of a shard add to its texts, and the rare words that the model knows there."""
-        def back(*row) -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array([row[0]]), *(pa.array([x], pa.binary()) for x in row[1:])], _BACK)
+        def back(*rows: tuple) -> pa.RecordBatch:
+            block, *data = zip(*rows)
+            return pa.RecordBatch.from_arrays([pa.array(block, pa.int64()), *(pa.array(x, pa.binary()) for x in data)], _BACK)
 
-        def scores(trie: Trie, chunk: list[tuple]) -> Iterator[pa.RecordBatch]:
+        def learned(chunk: list[tuple]) -> tuple[tuple[np.ndarray, ...], tuple]:
+            """The distinct training tokens of a chunk with their counts, and what scoring the chunk needs."""
             blocks, rare, parts = zip(*chunk)
-            ends = np.cumsum([len(part[0]) for part in parts])
             context, before, word, text = (np.concatenate(column) for column in zip(*parts))
-            chance, known = token_chances(trie, before, context, word)
+            triples, place = distinct_triples(before, context, word, text & 1)
+            trained = triples[3] > 0
+            return tuple(x[trained] for x in triples), (blocks, rare, [len(part[0]) for part in parts], triples[:3], place, text >> 1)
+
+        def scores(trie: Trie, blocks: tuple, rare: tuple, sizes: list[int], triples: tuple[np.ndarray, ...],
+                   place: np.ndarray, text: np.ndarray) -> pa.RecordBatch:
+            word = triples[2]
+            chance, known = token_chances(trie, *triples)
             # The sums by words alone have each word's own probability, which does not count for known tokens.
             own = known & (word < RARE)
             chance[own] -= np.log10(word_chance[word[own]])
-            for block, hashes, start, end in zip(blocks, rare, np.r_[0, ends], ends):
-                texts, place = np.unique(text[start:end] >> 1, return_inverse=True)
-                other = word[start:end] >= RARE
-                both = other & known[start:end]
-                yield back(block, packed(np.diff(texts, prepend=np.uint32(0))), np.bincount(place, chance[start:end]).astype(np.float32).tobytes(),
-                           packed(text[start:end][both] >> 1), np.frombuffer(hashes, np.int64)[known[start:end][other]].tobytes(), None)
-
-        def learned(chunk: list[tuple]) -> tuple[np.ndarray, ...]:
-            context, before, word, text = (np.concatenate(column) for column in zip(*(part for _, _, part in chunk)))
-            trains = (text & 1).astype(bool)
-            return before[trains], context[trains], word[trains]
+            chance, known, other = chance[place], known[place], (word >= RARE)[place]
+            rows, ends = [], np.cumsum(sizes)
+            for block, hashes, start, end in zip(blocks, rare, ends - sizes, ends):
+                texts, at = np.unique(text[start:end], return_inverse=True)
+                both = known[start:end][other[start:end]]
+                rows.append((block, packed(np.diff(texts, prepend=np.uint32(0))), np.bincount(at, chance[start:end]).astype(np.float32).tobytes(),
+                             packed(text[start:end][other[start:end]][both]), np.frombuffer(hashes, np.int64)[both].tobytes(), None))
+            return back(*rows)
+
+        def common_words(context: np.ndarray) -> np.ndarray:
+            return np.unique(context[_shares(_opened(sent), context, limit) > 1])
 
         word_chance = (_opened(sent).values[0] + 1) / mass
         for _, sent_rows in groupby(_rows(batches), key=lambda row: row[0]):
@@ -412,38 +451,40 @@ def _in_shards(sent, mass: float, least_count: int, limit: int):
                 followers = [np.zeros((3, 0), np.uint32)]
                 for _, block, tokens, hashes, keys, sums in sent_rows:
                     if keys is not None:
-                        yield back(block, None, sums, tokens, hashes, keys)
+                        yield back((block, None, sums, tokens, hashes, keys))
                     elif block is None:
                         context, word, count = unpacked(tokens, 3)
                         followers.append(np.stack([context, np.cumsum(word, dtype=np.uint32), count]))
                     else:
                         columns = unpacked(tokens, 4)
                         chunk.append((block, hashes, (*np.cumsum(columns[:2], axis=1, dtype=np.uint32), *columns[2:])))
-                        contexts.append(np.unique(chunk[-1][2][0][_shares(_opened(sent), chunk[-1][2][0], limit) > 1]))
                         size += columns.shape[1]
                     if size > 2 * limit:  # more than most shards get
-                        new = learned(chunk)
-                        new = (*new, np.ones(len(new[0]), np.int64))
-                        triples = distinct_triples(*(new if triples is None else map(np.concatenate, zip(triples, new))))
-                        pickle.dump(chunk, file)
+                        new, waiting = learned(chunk)
+                        contexts.append(common_words(waiting[3][1]))
+                        triples = new if triples is None else distinct_triples(*map(np.concatenate, zip(triples, new)))[0]
+                        pickle.dump(waiting, file)
                         chunk, size, chunks = [], 0, chunks + 1
-                if not contexts:
+                if not chunk and triples is None:
                     continue
-                tokens = learned(chunk) if chunk else (np.zeros(0, np.uint32),) * 3
-                if triples is not None:
-                    tokens = tuple(map(np.concatenate, zip(triples, (*tokens, np.ones(len(tokens[0]), np.int64)))))
+                waiting = None
+                if chunk:
+                    new, waiting = learned(chunk)
+                    contexts.append(common_words(waiting[3][1]))
+                    triples = new if triples is None else tuple(map(np.concatenate, zip(triples, new)))
+                    del chunk, new
                 common = np.unique(np.concatenate(contexts))
                 split = (common, _opened(sent).values[0][common]) if len(common) else None
                 # Pairs of a common word may come without any token after it.
                 followers = np.concatenate(followers, axis=1)
                 followers = followers[:, np.isin(followers[0], common)]
-                trie = Trie.open(shard_trie(*tokens[:3], word_chance, mass, least_count, *tokens[3:] or [None], split, followers).pack())
-                del tokens, triples
-                if chunk:
-                    yield from scores(trie, chunk)
+                trie = Trie.open(shard_trie(*triples[:3], word_chance, mass, least_count, triples[3], split, followers).pack())
+                del triples
+                if waiting:
+                    yield scores(trie, *waiting)
                 file.seek(0)
                 for _ in range(chunks):
-                    yield from scores(trie, pickle.load(file))
+                    yield scores(trie, *pickle.load(file))
 
     return look_up
 
@@ -458,6 +499,7 @@ def _in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["key", "code", "copies", "n_tokens", "n_known", "base", "score"])
 
     for _, rows in groupby(_rows(batches), key=lambda row: row[0]):
+        known_texts, known_words = [np.zeros(0, np.uint32)], [np.zeros(0, np.int64)]
         for _, texts, values, rare_texts, rare, own in rows:  # the block's own row is the first
             rare_texts, rare = unpacked(rare_texts, 1)[0], np.frombuffer(rare, np.int64)
             if own is not None:
@@ -467,7 +509,9 @@ def _in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield batch(keys[rare_texts], rare, 0, 0, 1, 1.0, 1.0)
             else:
                 score[np.cumsum(unpacked(texts, 1)[0], dtype=np.uint32)] += np.frombuffer(values, np.float32)
-                yield batch(keys[rare_texts], rare, 0, 0, 0, 0.0, -1.0)
+                known_texts.append(rare_texts)
+                known_words.append(rare)
+        yield batch(keys[np.concatenate(known_texts)], np.concatenate(known_words), 0, 0, 0, 0.0, -1.0)
         yield batch(keys, None, 1, sizes.astype(np.int64), known.astype(np.int64), base, score)
 
 
